@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What a wrong character set leaves of an accented letter.
 MARKS = ["?", "\N{REPLACEMENT CHARACTER}"]
 
+# Each accented Latin letter that is a plain letter with something added, and that plain letter.
+_PLAIN_LETTERS = {
+    letter: base for letter in map(chr, range(0xC0, 0x250)) if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
+
 
 def is_garbled(name: Column) -> Column:
     """Whether the name holds a mark."""
@@ -19,6 +26,11 @@ def skeleton(name: Column) -> Column:
     return F.regexp_replace(name, r"[^\x00-\x7F]", "?")
 
 
+def without_accents(name: Column) -> Column:
+    """The name with plain letters for accented Latin ones."""
+    return F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+
+
 def _characters(name: Column) -> Column:
     return F.regexp_extract_all(name, F.lit("(?s)."), 0)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.names import canonical, spellings
+from scoreline.names import canonical, people, spellings
 from scoreline.sources.archive import Archive
 
 
@@ -39,3 +39,14 @@ def team_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 def player_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
     """The spellings that stand for one player within a team."""
     return spellings.player_groups(Archive(spark, root).lines)
+
+
+def link_players_across_teams(spark: SparkSession, root: str) -> DataFrame:
+    """One identity per person across spellings, renamed teams and successor states, with namesakes kept apart."""
+    archive = Archive(spark, root)
+    return people.link_people(archive.lines, archive.matches, archive.rules)
+
+
+def alltime_person_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """The all-time scorer ranking by person, in which no career is split by a spelling or a change of state."""
+    return people.scorer_ranking(link_players_across_teams(spark, root))

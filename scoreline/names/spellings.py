@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions import spelling
 from scoreline.operators.graph import group_by_shared_keys
-from scoreline.operators.joins import join_on
+from scoreline.operators.joins import with_aggregates
 from scoreline.operators.lines import PLAYER_KEY
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.sources.workspace import materialize
@@ -17,10 +17,7 @@ from scoreline.sources.workspace import materialize
 
 def _with_smallest_member(grouped: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each group's ``smallest`` member, as a struct, and its ``group_size``."""
-    groups = grouped.groupBy("group_id").agg(
-        F.min(F.struct(*order)).alias("smallest"), F.count("*").alias("group_size")
-    )
-    return join_on(grouped, groups, ["group_id"])
+    return with_aggregates(grouped, ["group_id"], smallest=F.min(F.struct(*order)), group_size=F.count("*"))
 
 
 def team_groups(matches: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.equal_null(key, right_key) for key, right_key in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def with_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give every row aggregates over its whole group: a window that never sends a group to one task.
+
+    The rows are read twice, so costly ones should be materialized first.
+    """
+    groups = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return join_on(rows, groups, keys)

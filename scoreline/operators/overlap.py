@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.joins import join_on
+from scoreline.operators.joins import with_aggregates
 from scoreline.operators.ranking import number_rows
 from scoreline.sources.workspace import materialize
 
@@ -20,14 +20,10 @@ from scoreline.sources.workspace import materialize
 _SLACK = 1e-6
 
 
-def _with_count(members: DataFrame, key: str, name: str) -> DataFrame:
-    return join_on(members, members.groupBy(key).agg(F.count("*").alias(name)), [key])
-
-
 def _sets_of_at_least(members: DataFrame, min_size: int) -> DataFrame:
     """The members of large enough sets, with the set's ``size`` and the item's ``frequency`` among those."""
-    sized = _with_count(materialize(members, "members"), "set_id", "size").where(F.col("size") >= min_size)
-    return _with_count(sized, "item", "frequency")
+    sized = with_aggregates(materialize(members, "members"), ["set_id"], size=F.count("*"))
+    return with_aggregates(sized.where(F.col("size") >= min_size), ["item"], frequency=F.count("*"))
 
 
 def pairs_sharing(members: DataFrame, min_overlap: int) -> DataFrame:
