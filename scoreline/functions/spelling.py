@@ -12,7 +12,9 @@ MARKS = ["?", "\N{REPLACEMENT CHARACTER}"]
 
 # Each accented Latin letter that is a plain letter with something added, and that plain letter.
 _PLAIN_LETTERS = {
-    letter: base for letter in map(chr, range(0xC0, 0x250)) if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+    letter: base
+    for letter in map(chr, range(0xC0, 0x250))
+    if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
 
@@ -21,6 +23,11 @@ def is_garbled(name: Column) -> Column:
     return F.greatest(*(name.contains(mark) for mark in MARKS))
 
 
+def has_non_ascii(name: Column) -> Column:
+    """Whether the name holds a character beyond ASCII."""
+    return F.octet_length(name) > F.length(name)
+
+
 def skeleton(name: Column) -> Column:
     """The name with ``?`` for every mark and non-ASCII character: the same before and after garbling."""
     return F.regexp_replace(name, r"[^\x00-\x7F]", "?")
@@ -28,7 +35,8 @@ def skeleton(name: Column) -> Column:
 
 def without_accents(name: Column) -> Column:
     """The name with plain letters for accented Latin ones."""
-    return F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.when(has_non_ascii(name), plain).otherwise(name)
 
 
 def _characters(name: Column) -> Column:
@@ -56,6 +64,18 @@ def surname(name: Column) -> Column:
     return F.try_element_at(pieces(name), F.lit(-1))
 
 
+def halves(name: Column) -> list[Column]:
+    """Digests of the first and second half of a name, both for its own length and for one character less.
+
+    One edit leaves a half untouched, so names that are one edit apart have one of these four in common.
+    """
+    return [
+        F.xxhash64(length, F.lit(side), half(name, F.shiftright(length + side, 1)))
+        for length in (F.length(name), F.length(name) - 1)
+        for side, half in enumerate((F.left, F.right))
+    ]
+
+
 def one_edit_patterns(name: Column) -> Column:
     """The ``head`` and ``tail`` around each single character of a name, and around each gap in it.
 

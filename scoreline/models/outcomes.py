@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import outcomes
-from scoreline.operators.matches import GOALS, INITIALS, dated_results, sides
+from scoreline.operators.matches import GOALS, INITIALS, NAMES, dated_results, sides
 from scoreline.sources.workspace import materialize
 
 # Outcome labels in the order of the model's classes, with the column that holds the chance of each.
@@ -52,10 +52,7 @@ def _strength_before_each_day(results: DataFrame) -> DataFrame:
 def _examples(matches: DataFrame) -> DataFrame:
     """Per match: its ``label``, and as ``features`` how far the home team was ahead in each kind of strength."""
     day = F.unix_date(F.col("kickoff").cast("date")).alias("day")
-    results = materialize(
-        dated_results(matches).select("match_id", day, "home_team_name", "away_team_name", *INITIALS, *GOALS),
-        "results",
-    )
+    results = materialize(dated_results(matches).select("match_id", day, *NAMES, *INITIALS, *GOALS), "results")
     strengths = _strength_before_each_day(results)
     home_margin = outcomes.margin(*map(F.col, GOALS))
     return (

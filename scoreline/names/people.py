@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import events, spelling
-from scoreline.operators.graph import group_by_shared_keys
+from scoreline.operators.graph import with_linked_group
 from scoreline.operators.joins import join_on, with_aggregates
-from scoreline.operators.lines import LINE_KEY, PLAYER_KEY
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, with_event_counts
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.operators.ranking import dense_rank_by_count, most_frequent
 from scoreline.sources.rulebook import Rulebook
@@ -32,7 +32,8 @@ MIN_NAMESAKE_SHARE = 0.1
 # What may follow a surname: a full name in brackets, or "junior" and "senior".
 _AFTER_SURNAME = r"(?s) (?:\(.*|[JS]R\.? *)\z"
 
-_FAMILY = ["lineage", "surname", "era"]
+_SURNAME = ["lineage", "surname"]
+_FAMILY = [*_SURNAME, "era"]
 
 
 def _match_year() -> Column:
@@ -46,15 +47,15 @@ def team_lineages(matches: DataFrame, rules: Rulebook) -> DataFrame:
     A lineage is all the codes that shared names connect, after repairs and the merging of former states.
     """
     named = rules.merge_successors(rules.repair_team_names(sides(identified(matches))))
-    labels = (
+    labels = materialize(
         filled(named, "team_initials")
         .groupBy(F.upper("team_initials").alias("team_code"), F.trim("team_name").alias("name"))
         .agg(F.max(_match_year()).alias("last_year"), F.count("*").alias("n_sides"))
-        .where("name != ''")
+        .where("name != ''"),
+        "labels",
     )
-    keys = F.array(F.concat(F.lit("code:"), "team_code"), F.concat(F.lit("name:"), F.upper("name")))
     lineages = with_aggregates(
-        group_by_shared_keys(labels, keys),
+        with_linked_group(labels, "team_code", labels.select("team_code", F.upper("name"))),
         ["group_id"],
         lineage=F.min("team_code"),
         team_name=F.max(F.struct("last_year", "n_sides", "name"))["name"],
@@ -63,26 +64,20 @@ def team_lineages(matches: DataFrame, rules: Rulebook) -> DataFrame:
 
 
 def _stints(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    """The stints with their goals. Each distinct line counts in exactly one, even if its match is unknown."""
-    cell = F.col("event_codes")
+    """The stints with their goals. Each goal counts in exactly one, even if its match is unknown."""
     settings = (
         identified(matches)
         .groupBy("match_id")
         .agg(F.min("competition_id").alias("competition_id"), F.min(_match_year()).alias("match_year"))
     )
-    distinct_lines = (
-        filled(lines, "match_id", "player_name")
-        .groupBy(LINE_KEY)
-        .agg(F.expr("max(IF(shirt_number > 0, shirt_number, NULL)) AS shirt"), F.min("received_at").alias("received"))
+    lines = filled(lines, "match_id", "player_name").selectExpr(
+        *LINE_KEY, "IF(shirt_number > 0, shirt_number, NULL) AS shirt", "year(received_at) AS year_received"
     )
+    counted = with_event_counts(lines, {"goals": events.GOALS, "penalty_goals": [events.PENALTY_GOAL]})
     return (
-        join_on(distinct_lines, settings, ["match_id"], "left")
-        .groupBy(*PLAYER_KEY, "shirt", "competition_id", F.coalesce("match_year", F.year("received")).alias("year"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(events.count_tokens(cell, events.GOALS)).alias("goals"),
-            F.sum(events.count_tokens(cell, [events.PENALTY_GOAL])).alias("penalty_goals"),
-        )
+        join_on(counted, settings, ["match_id"], "left")
+        .groupBy(*PLAYER_KEY, "shirt", "competition_id", F.coalesce("match_year", "year_received").alias("year"))
+        .agg(F.count("*").alias("n_lines"), *(F.sum(name).alias(name) for name in ("goals", "penalty_goals")))
     )
 
 
@@ -101,35 +96,48 @@ def _with_name_parts(stints: DataFrame, rules: Rulebook) -> DataFrame:
 def _with_plain_surname(stints: DataFrame) -> DataFrame:
     """Repair garbled surnames from the intact ones of their lineage, and take off all accents."""
     surname = F.col("surname")
+    garbled = spelling.is_garbled(surname).eqNullSafe(True)
     # The unified names already have a C for every lost Ć.
-    keyed = stints.withColumn("skeleton", spelling.skeleton(F.translate(surname, "Ć", "C")))
-    accented = keyed.where(F.col("skeleton").contains("?") & ~spelling.is_garbled(surname))
-    repairs = most_frequent(accented, ["lineage", "skeleton"], "surname").withColumnRenamed("surname", "intact")
-    repaired = F.coalesce(F.when(spelling.is_garbled(surname), F.col("intact")), surname)
-    joined = join_on(keyed, repairs, ["lineage", "skeleton"], "left")
-    return joined.withColumn("surname", spelling.without_accents(repaired)).drop("skeleton", "intact")
+    keyed = stints.withColumn("skeleton", spelling.skeleton(F.replace(surname, F.lit("Ć"), F.lit("C"))))
+    accented = keyed.where(spelling.has_non_ascii(surname) & ~garbled)
+    repairs = materialize(most_frequent(accented, ["lineage", "skeleton"], "surname"), "repairs")
+    repaired = (
+        keyed.where(garbled)
+        .join(repairs.withColumnRenamed("surname", "intact"), ["lineage", "skeleton"], "left")
+        .withColumn("surname", F.coalesce("intact", surname))
+    )
+    whole = stints.where(~garbled).union(repaired.select(stints.columns))
+    return whole.withColumn("surname", spelling.without_accents(surname))
 
 
 def _with_era(stints: DataFrame) -> DataFrame:
     """Add the ``era``: the year since which the surname has been in the lineage without a long break."""
-    dated = with_aggregates(stints, ["lineage", "surname"], years=F.sort_array(F.collect_set("year")))
+    dated = with_aggregates(stints, _SURNAME, years=F.sort_array(F.collect_set("year")))
     starts = f"filter(years, (y, i) -> i = 0 OR bigint(y) - get(years, i - 1) > {MAX_BREAK_YEARS})"
     return dated.withColumn("era", F.expr(f"array_max(filter({starts}, y -> y <= year OR year IS NULL))")).drop("years")
 
 
-def _agreed_given_name() -> Column:
-    """The fullest given name in a group of stints; null if there is none, or two of them contradict each other."""
-    initial, full = F.left("given", F.lit(1)), F.when(F.length("given") > 1, F.col("given"))
-    return F.when((F.min(initial) == F.max(initial)) & F.min(full).eqNullSafe(F.max(full)), F.max("given"))
+def _at_most_one(value: Column) -> Column:
+    """Whether a group has no two different non-null values."""
+    digest = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.min(digest).eqNullSafe(F.max(digest))
 
 
-def _with_person(stints: DataFrame) -> DataFrame:
-    """Add the ``person_id``, a digest of the family and of what tells the person from namesakes in it."""
+def _initial() -> Column:
+    return F.left("given", F.lit(1))
+
+
+def _given_names_agree() -> Column:
+    return _at_most_one(_initial()) & _at_most_one(F.when(F.length("given") > 1, F.col("given")))
+
 
-    def with_evidence(rows: DataFrame, source: DataFrame, keys: Sequence[str], *findings: Column) -> DataFrame:
-        return join_on(rows, source.groupBy(*_FAMILY, *keys).agg(*findings), [*_FAMILY, *keys], "left")
+def _told_apart(stints: DataFrame) -> DataFrame:
+    """Add the ``distinction`` of a person within the family: a given name, else a shirt number if one is needed."""
 
-    agreed, one_shirt = _agreed_given_name(), F.min("shirt").eqNullSafe(F.max("shirt"))
+    def with_evidence(rows: DataFrame, source: DataFrame, keys: Sequence[str], finding: Column) -> DataFrame:
+        return join_on(rows, source.groupBy(*_FAMILY, *keys).agg(finding), [*_FAMILY, *keys], "left")
+
+    agreed, one_shirt = F.when(_given_names_agree(), F.max("given")), _at_most_one(F.col("shirt"))
     squads = stints.groupBy(*_FAMILY, "competition_id", "year").agg(one_shirt.alias("one_shirt"))
     has_namesakes = F.expr("avg(int(NOT one_shirt))") >= MIN_NAMESAKE_SHARE
     informed = with_evidence(stints, squads, [], has_namesakes.alias("has_namesakes"))
@@ -138,11 +146,23 @@ def _with_person(stints: DataFrame) -> DataFrame:
     informed = with_evidence(informed, stints, [], F.when(one_shirt, agreed).alias("by_family"))
     borrowed = F.expr("coalesce(by_shirt, given, IF(has_namesakes, NULL, by_competition), by_family)")
 
-    initial = F.left("given", F.lit(1))
-    informed = informed.withColumn("given", borrowed).withColumn("initial", initial)
-    informed = with_evidence(informed, stints.withColumn("initial", initial), ["initial"], agreed.alias("by_initial"))
-    distinction = F.expr("coalesce(by_initial, given, IF(has_namesakes, string(shirt), NULL)) AS distinction")
-    return informed.withColumn("person_id", F.md5(F.to_json(F.struct(*_FAMILY, distinction))))
+    informed = informed.withColumn("given", borrowed).withColumn("initial", _initial())
+    informed = with_evidence(informed, stints.withColumn("initial", _initial()), ["initial"], agreed.alias("in_full"))
+    distinction = F.expr("coalesce(in_full, given, IF(has_namesakes, string(shirt), NULL)) AS distinction")
+    return informed.select(*stints.columns, distinction)
+
+
+def _with_person(stints: DataFrame) -> DataFrame:
+    """Add the ``person_id``. Nearly all surnames plainly are one person, and only the others get a closer look."""
+    span = F.zeroifnull(F.max("year").cast("bigint") - F.min("year"))
+    is_plain = _given_names_agree() & _at_most_one(F.col("shirt")) & (span <= MAX_BREAK_YEARS)
+    doubtful = materialize(stints.groupBy(_SURNAME).agg(is_plain.alias("plain")).where("NOT plain"), "surnames")
+    families = materialize(_with_era(join_on(stints, doubtful, _SURNAME, "left_semi")), "families")
+    return (
+        join_on(stints, doubtful, _SURNAME, "left_anti")
+        .unionByName(_told_apart(families), allowMissingColumns=True)
+        .withColumn("person_id", F.md5(F.to_json(F.struct(*_FAMILY, "distinction"))))
+    )
 
 
 def _best_name() -> Column:
@@ -163,9 +183,8 @@ def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFr
         .join(team_lineages(matches, rules), "team_code", "left")
         .withColumn("lineage", F.coalesce("lineage", "team_code"))
     )
-    families = materialize(_with_era(_with_plain_surname(materialize(stints, "stints"))), "families")
     spellings = materialize(
-        _with_person(families)
+        _with_person(_with_plain_surname(materialize(stints, "stints")))
         .groupBy("person_id", "team_name", "team_initials", "raw_name", "player_name")
         .agg(
             F.min("year").alias("first_year"),

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import spelling
-from scoreline.operators.graph import group_by_shared_keys
-from scoreline.operators.joins import with_aggregates
+from scoreline.operators.graph import with_linked_group
+from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import PLAYER_KEY
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.sources.workspace import materialize
 
+_SHIRT = ["team_initials", "shirt_number"]
+
 
 def _with_smallest_member(grouped: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each group's ``smallest`` member, as a struct, and its ``group_size``."""
@@ -23,36 +25,45 @@ def _with_smallest_member(grouped: DataFrame, order: Sequence[str]) -> DataFrame
 def team_groups(matches: DataFrame) -> DataFrame:
     """Every pair of team name and initials, with the group it reaches through shared names or initials."""
     label = ["team_name", "team_initials"]
-    labels = filled(sides(identified(matches)), *label).select(label).distinct()
-    keys = F.array(*(F.concat(F.lit(f"{column}:"), column) for column in label))
-    return _with_smallest_member(group_by_shared_keys(labels, keys), label).selectExpr(
+    labels = materialize(filled(sides(identified(matches)), *label).select(label).distinct(), "labels")
+    grouped = with_linked_group(labels, "team_initials", labels.select("team_initials", "team_name"))
+    return _with_smallest_member(grouped, label).selectExpr(
         *label, "smallest.team_name AS group_name", "smallest.team_initials AS group_initials", "group_size"
     )
 
 
+def _typo_keys(names: DataFrame) -> DataFrame:
+    """Each ``family`` with the one-edit patterns of those of its names that share a half with another family."""
+    name = F.col("player_name")
+    halves = names.withColumn("half", F.explode(F.array(*(F.xxhash64(*_SHIRT, h) for h in spelling.halves(name)))))
+    family = F.xxhash64("family")
+    contested = halves.groupBy("half").agg((F.min(family) != F.max(family)).alias("shared")).where("shared")
+    suspects = materialize(join_on(halves, contested, ["half"], "left_semi").drop("half").distinct(), "suspects")
+
+    def digest(pattern: Column) -> Column:
+        """128 bits, so that the keys of a long name take no more room than those of a short one."""
+        return F.struct(*(F.xxhash64(*_SHIRT, pattern[part]).alias(part) for part in ("head", "tail")))
+
+    return suspects.select("family", F.explode(F.transform(spelling.one_edit_patterns(name), digest)))
+
+
 def player_groups(lines: DataFrame) -> DataFrame:
     """Spellings under one shirt number of a team, grouped through equal surnames or single typing errors.
 
-    Names are never compared in pairs. Each is filed under its surname and its one-edit patterns, and
-    names that are filed together are linked.
+    Names are never compared in pairs. Those with one surname form a family from the start, and families are
+    linked where their names have a one-edit pattern in common.
     """
-    shirt = ["team_initials", "shirt_number"]
-    names = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*shirt, "player_name").distinct()
-
-    def filed_under(head: Column, tail: Column) -> Column:
-        """A digest of 128 bits, so that the keys of a long name take no more room than those of a short one."""
-        return F.struct(F.xxhash64(*shirt, head).alias("head"), F.xxhash64(*shirt, tail).alias("tail"))
-
     name = F.col("player_name")
-    surname = spelling.surname(name)
-    keys = F.array_append(
-        F.transform(spelling.one_edit_patterns(name), lambda around: filed_under(around["head"], around["tail"])),
-        F.when(surname.isNotNull(), filed_under(F.lit(None), surname)),
-    )
+    surname = F.coalesce(spelling.surname(name), name)
+    # The length at the end keeps the key unambiguous whatever the texts hold.
+    family = F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
+    spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, name).distinct()
+    names = materialize(spellings.withColumn("family", family), "names")
+    grouped = with_linked_group(names, "family", _typo_keys(names))
     return (
-        _with_smallest_member(group_by_shared_keys(names, keys), ["player_name"])
+        _with_smallest_member(grouped, ["player_name"])
         .where("group_size > 1")
-        .selectExpr(*shirt, "player_name", "smallest.player_name AS group_name", "group_size")
+        .selectExpr(*_SHIRT, "player_name", "smallest.player_name AS group_name", "group_size")
     )
 
 
@@ -64,10 +75,9 @@ def garbled_repairs(lines: DataFrame) -> DataFrame:
     and the outcomes are counted and joined.
     """
     name = F.col("player_name")
-    accented_or_marked = (F.octet_length(name) > F.length(name)) | spelling.is_garbled(name)
     spellings = materialize(
         filled(lines, *PLAYER_KEY)
-        .where(accented_or_marked)
+        .where(spelling.has_non_ascii(name) | spelling.is_garbled(name))
         .groupBy(PLAYER_KEY)
         .agg(F.count("*").alias("n_lines"))
         .withColumn("skeleton", spelling.skeleton(name)),

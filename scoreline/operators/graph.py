@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.joins import join_on
+from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.sources.workspace import materialize
 
 
 def _leader_among(node: str) -> Column:
     """The first node in a scrambled order. In the order of ids, a chain would shrink by one node per step."""
-    return F.min_by(node, F.xxhash64(node)).alias("leader")
+    return F.min_by(node, F.xxhash64(node))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("explode(array(a, b)) AS node", "IF(xxhash64(a) < xxhash64(b), a, b) AS best")
-        leaders = materialize(ends.groupBy("node").agg(_leader_among("best")), "leaders")
+        leaders = materialize(ends.groupBy("node").agg(_leader_among("best").alias("leader")), "leaders")
         merges.append(leaders)
         contracted = (
             edges.join(leaders.toDF("a", "x"), "a")
@@ -44,18 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(followed_by, reversed(merges))
 
 
-def group_by_shared_keys(rows: DataFrame, keys: Column) -> DataFrame:
-    """Add a ``group_id`` that rows have in common if a chain of shared keys leads from one to the other.
+def with_linked_group(rows: DataFrame, node: str, holders: DataFrame) -> DataFrame:
+    """Add a ``group_id`` that rows have in common if a chain of shared keys leads from one's node to the other's.
 
-    ``keys`` gives an array for each row, in which nulls link nothing. The holders of a key are tied to one of
-    them instead of to each other, so a key that n rows share makes n - 1 edges.
+    ``holders`` has two columns: a node and a key that it holds. The holders of a key are tied to one of them
+    instead of to each other, so a key that n nodes share makes n - 1 edges.
     """
-    nodes = materialize(rows.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    holders = nodes.select("node", F.explode(keys).alias("key")).where("key IS NOT NULL")
-    hubs = holders.groupBy("key").agg(_leader_among("node"), F.count("*").alias("n")).where("n > 1")
-    edges = join_on(holders, hubs, ["key"]).where("node != leader").selectExpr("node AS a", "leader AS b")
-    grouped = nodes.join(connected_components(edges), "node", "left")
-    return grouped.select(*rows.columns, F.coalesce("leader", "node").alias("group_id"))
+    tied = with_aggregates(holders.toDF("a", "key"), ["key"], b=_leader_among("a"))
+    leaders = connected_components(tied.where("a != b")).toDF(node, "leader")
+    return rows.join(leaders, node, "left").select(*rows.columns, F.coalesce("leader", node).alias("group_id"))
 
 
 def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:

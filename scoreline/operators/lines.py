@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,20 @@ def scoring_lines(lines: DataFrame, key: Sequence[str] = tuple(LINE_KEY)) -> Dat
     )
 
 
+def with_event_counts(lines: DataFrame, counted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add, under each name in ``counted``, how many tokens of its kinds a line holds.
+
+    Lines with such tokens lose their repeats, keeping the highest value of every further column. The others, which
+    are most, add nothing to a count however often they occur, and so pass without a shuffle.
+    """
+    cell = F.col("event_codes")
+    eventful = events.has_token(cell, sorted({kind for kinds in counted.values() for kind in kinds}))
+    further = [F.max(name).alias(name) for name in lines.columns if name not in LINE_KEY]
+    counts = [events.count_tokens(cell, kinds).alias(name) for name, kinds in counted.items()]
+    quiet = lines.where(cell.isNull() | ~eventful).withColumns(dict.fromkeys(counted, F.lit(0)))
+    return lines.where(eventful).groupBy(LINE_KEY).agg(*further, *counts).unionByName(quiet)
+
+
 def decode_events(lines: DataFrame) -> DataFrame:
     """One typed row for each distinct token of each distinct line.
 

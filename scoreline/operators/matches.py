@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators.versions import last_per_key, newest_per_key
 
+NAMES = ["home_team_name", "away_team_name"]
 INITIALS = ["home_team_initials", "away_team_initials"]
 GOALS = ["home_team_goals", "away_team_goals"]
 

@@ -1,107 +1,104 @@
-"""Exact joins of sets by their overlap, without pairing all sets that share an item.
+"""Exact joins of sets by their overlap, without pairing all sets that share a common item.
 
 Both joins use prefix filtering (Chaudhuri, Ganti, Kaushik 2006; Xiao, Wang, Lin, Yu 2008). With items sorted
 from rare to common, two sets that share k items must share one outside the last k - 1 of either. So the most
 common items, where pairing would explode, produce no candidates and are only looked up afterwards.
 
-Members are distinct rows of ``set_id`` and ``item``. No set is ever collected into one row or task.
+``members`` has one distinct row per set and item. Results name a pair's sets by the structs ``a`` < ``b`` of
+their key columns and ``size``. No set is ever collected into one row or task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.joins import with_aggregates
+from scoreline.operators.joins import join_on
 from scoreline.operators.ranking import number_rows
 from scoreline.sources.workspace import materialize
 
+# An item that is in at most this many sets makes so few candidates that looking it up later would cost more.
+RARE_UP_TO = 16
+
 # Keeps floating-point error in a bound from losing a pair. The final test uses no slack.
 _SLACK = 1e-6
 
 
-def _sets_of_at_least(members: DataFrame, min_size: int) -> DataFrame:
-    """The members of large enough sets, with the set's ``size`` and the item's ``frequency`` among those."""
-    sized = with_aggregates(materialize(members, "members"), ["set_id"], size=F.count("*"))
-    return with_aggregates(sized.where(F.col("size") >= min_size), ["item"], frequency=F.count("*"))
+def _numbered(
+    members: DataFrame, set_key: Sequence[str], item_key: Sequence[str], min_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sets of at least ``min_size`` items, each with a ``set_id``, and their members under that id."""
+    members = materialize(members, "members")
+    sizes = members.groupBy(*set_key).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sets = materialize(sizes.withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    return sets, members.join(sets, list(set_key)).select("set_id", "size", *item_key)
 
 
-def pairs_sharing(members: DataFrame, min_overlap: int) -> DataFrame:
-    """All pairs of sets with at least ``min_overlap`` common items.
+def _named(pairs: DataFrame, sets: DataFrame, measure: str) -> DataFrame:
+    """Turn the ids ``x`` and ``y`` back into the sets' keys."""
+    names = sets.select("set_id", F.struct(sets.drop("set_id").columns))
+    named = pairs.join(names.toDF("x", "x_name"), "x").join(names.toDF("y", "y_name"), "y")
+    return named.selectExpr("least(x_name, y_name) AS a", "greatest(x_name, y_name) AS b", measure)
 
-    The result has ``set_a`` < ``set_b``, their sizes ``size_a`` and ``size_b``, and the ``overlap``.
-    """
-    members = materialize(_sets_of_at_least(members, min_overlap), "members")
-    rarity = F.struct("frequency", "item")
 
-    # A limit on row_number is applied in every task before the shuffle, so a huge set sends few rows.
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("item"))
-    sets = materialize(
-        members.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= min_overlap)
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(rarity)).alias("top"))
-        .selectExpr("set_id", "size", "top[0] AS prefix_end", f"slice(top.item, 2, {min_overlap}) AS suffix"),
-        "sets",
-    )
+def _commoner_than(members: DataFrame, item_key: Sequence[str], n_sets: int) -> DataFrame:
+    """The members whose item is in more than ``n_sets`` sets, with a ``rarity`` that is lowest for the commonest."""
+    items = members.groupBy(*item_key).agg(F.expr("-count(*) AS rarity")).where(F.col("rarity") < -n_sets)
+    return join_on(members, items, item_key)
 
-    prefixes = members.join(sets.select("set_id", "prefix_end"), "set_id").where(rarity <= F.col("prefix_end"))
-    candidates = (
-        prefixes.selectExpr("item", "set_id AS set_a")
-        .join(prefixes.selectExpr("item", "set_id AS set_b"), "item")
-        .where("set_a < set_b")
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("in_prefixes"))
-    )
 
-    # Any common item not counted yet lies in the suffix of the set whose prefix ends first.
-    lookups = (
-        candidates.join(sets.selectExpr("set_id AS set_a", "struct(size, prefix_end, suffix) AS a"), "set_a")
-        .join(sets.selectExpr("set_id AS set_b", "struct(size, prefix_end, suffix) AS b"), "set_b")
-        .selectExpr(
-            "set_a",
-            "set_b",
-            "a.size AS size_a",
-            "b.size AS size_b",
-            "in_prefixes",
-            "IF(a.prefix_end <= b.prefix_end, set_b, set_a) AS set_id",
-            "explode_outer(IF(a.prefix_end <= b.prefix_end, a.suffix, b.suffix)) AS item",
-        )
-    )
-    return (
-        lookups.join(members.selectExpr("set_id", "item", "true AS found"), ["set_id", "item"], "left")
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.expr("max(in_prefixes) + count(found) AS overlap"))
-        .where(F.col("overlap") >= min_overlap)
-    )
+def pairs_sharing(members: DataFrame, set_key: Sequence[str], item_key: Sequence[str], min_overlap: int) -> DataFrame:
+    """All pairs of sets whose ``overlap`` is at least ``min_overlap`` items."""
+    sets, members = _numbered(members, set_key, item_key, min_overlap)
 
+    def of(role: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("set_id").alias(role), *item_key)
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs ``set_a`` < ``set_b`` whose Jaccard ``similarity`` is at least ``threshold``."""
-    ordered = number_rows(_sets_of_at_least(members, min_size), ["set_id"], ["frequency", "item"], "position")
-    members = materialize(ordered.selectExpr("set_id", "item", "size", "size - position AS rest"), "members")
+    # A limit on row_number is applied in every task before the shuffle, so a huge set sends few rows.
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("rarity", *item_key))
+    common = _commoner_than(members, item_key, RARE_UP_TO).withColumn("place", place)
+    suffixes = materialize(common.where(F.col("place") < min_overlap), "suffixes")
+    all_rare = suffixes.isEmpty()
+
+    prefixes = members if all_rare else members.join(suffixes, ["set_id", *item_key], "left_anti")
+    shared = of("x", prefixes).join(of("y", prefixes), list(item_key)).where("x < y")
+    overlaps = shared.groupBy("x", "y").agg(F.count("*").alias("overlap"))
+    if not all_rare:
+        in_x_suffix = overlaps.join(of("x", suffixes), "x").join(of("y", members), ["y", *item_key])
+        in_y_suffix_only = overlaps.join(of("y", suffixes), "y").join(of("x", prefixes), ["x", *item_key])
+        looked_up = in_x_suffix.unionByName(in_y_suffix_only).selectExpr("x", "y", "1L")
+        overlaps = overlaps.union(looked_up).groupBy("x", "y").agg(F.sum("overlap").alias("overlap"))
+    return _named(overlaps.where(F.col("overlap") >= min_overlap), sets, "overlap")
+
+
+def similar_sets(members: DataFrame, set_key: Sequence[str], item: str, threshold: float, min_size: int) -> DataFrame:
+    """All pairs of sets of at least ``min_size`` items whose Jaccard ``similarity`` is at least ``threshold``."""
+    sets, members = _numbered(members, set_key, [item], min_size)
+    # Counted from the commonest item, a place is also the most that can be shared from that item on.
+    placed = number_rows(_commoner_than(members, [item], 1), ["set_id"], ["rarity", item], "place")
 
     def prefixes(role: str, needed_share: float) -> DataFrame:
-        in_prefix = F.col("rest") + 1 + _SLACK >= needed_share * F.col("size")
-        return members.where(in_prefix).toDF(role, "item", f"{role}_size", f"{role}_rest")
+        in_prefix = placed.where(F.col("place") + _SLACK >= needed_share * F.col("size"))
+        return in_prefix.select("set_id", "size", "place", item).toDF(role, f"{role}_size", f"{role}_place", item)
 
-    # Similar sets share at least this part of their summed sizes.
+    # Similar sets share at least this part of their summed sizes. The smaller of the two is x.
     share = threshold / (1 + threshold)
-    sizes = F.col("small_size") + F.col("large_size")
-    pair = ["small", "large", "small_size", "large_size"]
+    sizes = F.col("x_size") + F.col("y_size")
+    pair = ["x", "y", "x_size", "y_size"]
     candidates = (
-        prefixes("small", 2 * share)
-        .join(prefixes("large", threshold), "item")
-        .where("small_size < large_size OR small_size = large_size AND small < large")
+        prefixes("x", 2 * share)
+        .join(prefixes("y", threshold), item)
+        .where("x_size < y_size OR x_size = y_size AND x < y")
         .groupBy(pair)
-        .agg(F.expr("count(*) + least(min(small_rest), min(large_rest)) AS most_overlap"))
+        .agg(F.expr("count(*) + least(min(x_place), min(y_place)) - 1 AS most_overlap"))
         .where(F.col("most_overlap") + _SLACK >= share * sizes)
     )
-    return (
-        candidates.join(members.selectExpr("set_id AS small", "item"), "small")
-        .join(members.selectExpr("set_id AS large", "item"), ["large", "item"])
+    similarities = (
+        candidates.join(placed.select(F.col("set_id").alias("x"), item), "x")
+        .join(placed.select(F.col("set_id").alias("y"), item), ["y", item])
         .groupBy(pair)
         .agg((F.count("*") / (sizes - F.count("*"))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .selectExpr("least(small, large) AS set_a", "greatest(small, large) AS set_b", "similarity")
     )
+    return _named(similarities.where(F.col("similarity") >= threshold), sets, "similarity")

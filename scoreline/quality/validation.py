@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.matches import GOALS, INITIALS, distinct_reports, identified
+from scoreline.operators.matches import GOALS, INITIALS, NAMES, distinct_reports, identified
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
 
@@ -14,11 +14,10 @@ VALID = "valid"
 
 def with_verdict(matches: DataFrame, editions: DataFrame, rules: Rulebook) -> DataFrame:
     """Every report with a ``verdict``: its first fault, or ``valid``."""
-    team_columns = ["home_team_name", "away_team_name", *INITIALS]
     faults = {
         "no_id": "match_id IS NULL",
         "no_edition": "edition_known IS NULL",
-        "no_team": " OR ".join(f"{column} IS NULL" for column in team_columns),
+        "no_team": " OR ".join(f"{column} IS NULL" for column in [*NAMES, *INITIALS]),
         "same_team": "home_team_initials = away_team_initials",
         "bad_score": "(home_team_goals >= 0 AND away_team_goals >= 0) IS NOT TRUE",
         "unknown_stage": "stage_ordinal IS NULL",

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from scoreline.functions import events
 from scoreline.operators.joins import join_on
-from scoreline.operators.lines import APPEARANCE_KEY, LINE_KEY, PLAYER_KEY, SIDE_KEY, goals_per_edition, named_lines
+from scoreline.operators.lines import (
+    APPEARANCE_KEY,
+    LINE_KEY,
+    PLAYER_KEY,
+    SIDE_KEY,
+    goals_per_edition,
+    named_lines,
+    with_event_counts,
+)
 from scoreline.operators.matches import identified
 from scoreline.operators.periods import year_by_year
 from scoreline.operators.ranking import rank_by_scores
@@ -31,15 +39,11 @@ def top_scorers(lines: DataFrame, matches: DataFrame, rules: Rulebook, places: i
 def careers(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFrame:
     """Every player's matches, starts, goals, hat-tricks, cards and years, under the unified name."""
     counted = {"goals": events.GOALS, "yellow_cards": [events.YELLOW_CARD], "red_cards": [events.RED_CARD]}
-    cell = F.col("event_codes")
-    distinct_lines = named_lines(lines).groupBy(LINE_KEY).agg(F.expr("bool_or(line_up = 'S') AS started"))
+    lines = named_lines(lines).selectExpr(*LINE_KEY, "line_up = 'S' AS started")
     appearances = (
-        rules.unify_player_names(distinct_lines)
+        rules.unify_player_names(with_event_counts(lines, counted))
         .groupBy(APPEARANCE_KEY)
-        .agg(
-            F.bool_or("started").alias("started"),
-            *(F.sum(events.count_tokens(cell, kinds)).alias(name) for name, kinds in counted.items()),
-        )
+        .agg(F.bool_or("started").alias("started"), *(F.sum(name).alias(name) for name in counted))
     )
     years = (
         identified(matches)

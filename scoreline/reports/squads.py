@@ -39,24 +39,20 @@ def retention(editions: DataFrame, matches: DataFrame, lines: DataFrame) -> Data
 def teammate_pairs(lines: DataFrame, min_starts: int = 10) -> DataFrame:
     """The pairs of players who started at least ``min_starts`` matches together for one team."""
     starts = named_lines(lines).where("line_up = 'S'").select(APPEARANCE_KEY).distinct()
-    sheets_of_players = starts.select(F.struct(PLAYER_KEY).alias("set_id"), F.struct(SIDE_KEY).alias("item"))
-    return overlap.pairs_sharing(sheets_of_players, min_starts).selectExpr(
-        "set_a.team_initials",
-        "set_a.player_name AS player_a",
-        "set_b.player_name AS player_b",
+    return overlap.pairs_sharing(starts, PLAYER_KEY, SIDE_KEY, min_starts).selectExpr(
+        "a.team_initials",
+        "a.player_name AS player_a",
+        "b.player_name AS player_b",
         "overlap AS starts_together",
-        "size_a AS starts_a",
-        "size_b AS starts_b",
-        "overlap / (size_a + size_b - overlap) AS together_share",
+        "a.size AS starts_a",
+        "b.size AS starts_b",
+        "overlap / (a.size + b.size - overlap) AS together_share",
     )
 
 
 def similar_squads(matches: DataFrame, lines: DataFrame, threshold: float = 0.5, min_players: int = 11) -> DataFrame:
     """All pairs of squads that largely consist of the same names: renamed teams, or editions filed twice."""
-    members = squad_members(lines, matches).select(F.struct(_SQUAD_KEY), "player_name").toDF("set_id", "item")
-    squads = (
-        f"set_{side}.{column} AS {name}_{side}"
-        for side in "ab"
-        for column, name in zip(_SQUAD_KEY, ("competition", "year", "team"))
-    )
-    return overlap.similar_sets(members, threshold, min_players).selectExpr(*squads, "similarity")
+    pairs = overlap.similar_sets(squad_members(lines, matches), _SQUAD_KEY, "player_name", threshold, min_players)
+    names = dict(zip(_SQUAD_KEY, ("competition", "year", "team")))
+    squads = (f"{side}.{column} AS {name}_{side}" for side in "ab" for column, name in names.items())
+    return pairs.selectExpr(*squads, "similarity")

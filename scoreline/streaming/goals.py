@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import times
-from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, SIDE_KEY, scoring_lines
-from scoreline.operators.matches import filled, sides
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, scoring_lines
+from scoreline.operators.matches import INITIALS, NAMES, filled
 from scoreline.sources import storage
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
@@ -45,43 +46,50 @@ class GoalAttribution(AppendJob):
     state down to the last few days, and release a line as unpaired once no report can come for it any more.
     While a feed is silent its watermark stands still; ``advance_clock`` and ``close`` move it on.
 
-    The lines of one side are spread over ``salts`` state partitions, each of which gets a copy of the side.
+    The lines of one match are spread over ``salts`` state partitions, each of which gets a copy of its reports.
     """
 
     def __init__(self, lines: DataFrame, reports: DataFrame, root: str, disorder: str = "1 hour", salts: int = 4):
         self._clock_folder = storage.child(root, "clock")
+        # As a pattern, the folder need not exist before the first tick.
         ticks = lines.sparkSession.readStream.schema("tick timestamp").parquet(storage.child(root, "{clock}"))
 
-        def watermarked(rows: DataFrame, time: str) -> DataFrame:
-            # A tick is a time without rows. Packing the rows keeps later filters from dropping ticks too early.
-            packed = rows.select(_event_time(F.col("received_at")), F.array(F.struct("*"))).toDF(time, "rows")
+        def watermarked(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
+            # A tick is a time without a row. Packing the rows keeps later filters from dropping ticks too early.
+            packed = filled(rows, "match_id", "received_at").select(
+                _event_time(F.col("received_at")).alias(time), F.array(F.struct(*columns)).alias("packed")
+            )
             with_ticks = packed.unionByName(ticks.toDF(time), allowMissingColumns=True)
-            return with_ticks.withWatermark(time, disorder).select(time, F.inline(F.slice("rows", 1, 1)))
+            return with_ticks.withWatermark(time, disorder).select(time, F.inline(F.slice("packed", 1, 1)))
 
         line = [*LINE_KEY, "received_at"]
-        scorers = scoring_lines(watermarked(filled(lines, "received_at"), "line_time"), [*line, "line_time"])
-        scorers = scorers.withColumn("salt", F.pmod(F.hash("player_name", "event_codes"), F.lit(salts)))
-        teams = (
-            sides(watermarked(filled(reports, "match_id", "received_at"), "report_time"))
-            .select(*SIDE_KEY, *EDITION_KEY, "team_name", "report_time")
+        scorers = scoring_lines(watermarked(lines, line, "line_time"), [*line, "line_time"]).withColumn(
+            "salt", F.pmod(F.hash("player_name", "event_codes"), F.lit(salts))
+        )
+        partners = (
+            watermarked(reports, ["match_id", *EDITION_KEY, *NAMES, *INITIALS], "report_time")
             .distinct()
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            .withColumnRenamed("match_id", "report_id")
+            .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
-
-        reach = F.expr(f"INTERVAL {PAIRING_HOURS} HOURS")
-        in_time = F.col("report_time").between(F.col("line_time") - reach, F.col("line_time") + reach)
-        same_side = [F.col(f"scorer.{key}") == F.col(f"team.{key}") for key in [*SIDE_KEY, "salt"]]
-        paired = (
-            scorers.alias("scorer")
-            .join(teams.alias("team"), [*same_side, in_time], "left")
-            .select(
-                *(f"scorer.{column}" for column in line),
-                "goals",
-                *EDITION_KEY,
-                "team_name",
-                F.isnotnull("report_time").alias("paired"),
-                "line_time",
-            )
+        belong_together = F.expr(
+            f"""match_id = report_id AND salt = report_salt
+            AND team_initials IN (home_team_initials, away_team_initials)
+            AND report_time >= line_time - INTERVAL {PAIRING_HOURS} HOURS
+            AND report_time <= line_time + INTERVAL {PAIRING_HOURS} HOURS"""
+        )
+        # Twice the same name, unless the report has the team play itself.
+        own_names = F.array(
+            F.expr("IF(team_initials = home_team_initials, home_team_name, away_team_name)"),
+            F.expr("IF(team_initials = away_team_initials, away_team_name, home_team_name)"),
+        )
+        paired = scorers.join(partners, belong_together, "left").select(
+            *line,
+            "goals",
+            *EDITION_KEY,
+            F.explode(F.array_distinct(own_names)).alias("team_name"),
+            F.isnotnull("report_id").alias("paired"),
+            "line_time",
         )
         super().__init__(paired.distinct().drop("line_time"), root)
 
