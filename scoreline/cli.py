@@ -25,7 +25,7 @@ def _session(args: Arguments) -> SparkSession:
 
 
 def _source(args: Arguments) -> extract.CsvSource:
-    options = CsvOptions(args.infer_types, args.encoding, not args.single_line, args.competition_id)
+    options = CsvOptions(args.infer_types, args.encoding, args.multiline, args.competition_id)
     return extract.CsvSource(args.source, dict(args.file), options)
 
 
@@ -99,7 +99,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--competition-id", type=int, help="the competition of files that have no such column")
     source.add_argument("--infer-types", action="store_true", help="infer types instead of using the declared ones")
     source.add_argument("--encoding", default=CsvOptions.encoding)
-    source.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+    source.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether cells may hold line breaks; default: large files are checked, and split if they have none",
+    )
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--rules", help="folder with stage_rules.parquet and name_rules.parquet; default: built in")

@@ -76,14 +76,14 @@ def halves(name: Column) -> list[Column]:
     ]
 
 
-def one_edit_patterns(name: Column) -> Column:
-    """The ``head`` and ``tail`` around each single character of a name, and around each gap in it.
+def holes(name: Column) -> Column:
+    """The places at which one edit can change a name: even numbers are its gaps, odd ones its characters."""
+    return F.sequence(F.lit(0), 2 * F.length(name))
 
-    Two names have a pattern in common exactly if one insertion, deletion or replacement turns one into the other.
-    """
 
-    def around(hole: Column) -> Column:
-        head_length, tail_start = F.shiftright(hole, 1), F.shiftright(hole + 1, 1) + 1
-        return F.struct(F.left(name, head_length).alias("head"), F.substr(name, tail_start).alias("tail"))
+def around_hole(name: Column, hole: Column) -> tuple[Column, Column]:
+    """What stands before and after one of the name's ``holes``.
 
-    return F.transform(F.sequence(F.lit(0), 2 * F.length(name)), around)
+    Two names have such a pair in common exactly if one insertion, deletion or replacement turns one into the other.
+    """
+    return F.left(name, F.shiftright(hole, 1)), F.substr(name, F.shiftright(hole + 1, 1) + 1)

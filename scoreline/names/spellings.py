@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import spelling
@@ -39,12 +39,9 @@ def _typo_keys(names: DataFrame) -> DataFrame:
     family = F.xxhash64("family")
     contested = halves.groupBy("half").agg((F.min(family) != F.max(family)).alias("shared")).where("shared")
     suspects = materialize(join_on(halves, contested, ["half"], "left_semi").drop("half").distinct(), "suspects")
-
-    def digest(pattern: Column) -> Column:
-        """128 bits, so that the keys of a long name take no more room than those of a short one."""
-        return F.struct(*(F.xxhash64(*_SHIRT, pattern[part]).alias(part) for part in ("head", "tail")))
-
-    return suspects.select("family", F.explode(F.transform(spelling.one_edit_patterns(name), digest)))
+    # 128 bits, so that the keys of a long name take no more room than those of a short one.
+    pattern = F.struct(*(F.xxhash64(*_SHIRT, part) for part in spelling.around_hole(name, F.col("hole"))))
+    return suspects.withColumn("hole", F.explode(spelling.holes(name))).select("family", pattern)
 
 
 def player_groups(lines: DataFrame) -> DataFrame:

@@ -24,14 +24,15 @@ def named_lines(lines: DataFrame) -> DataFrame:
     return filled(lines, *APPEARANCE_KEY)
 
 
-def scoring_lines(lines: DataFrame, key: Sequence[str] = tuple(LINE_KEY)) -> DataFrame:
-    """The distinct lines that hold a goal, with their ``goals`` and ``penalty_goals``.
+def lines_with_goal(lines: DataFrame) -> DataFrame:
+    """The lines that have a match id and hold a goal, repeats included."""
+    return identified(lines).where(events.has_token(F.col("event_codes"), events.GOALS))
 
-    Tokens are counted inside the cell, so only lines with a goal are shuffled, each of them once.
-    """
+
+def with_goal_counts(lines: DataFrame) -> DataFrame:
+    """Add each line's ``goals`` and ``penalty_goals``. A token that is repeated in the cell counts once."""
     cell = F.col("event_codes")
-    with_goal = identified(lines).where(events.has_token(cell, events.GOALS)).select(*key).distinct()
-    return with_goal.withColumns(
+    return lines.withColumns(
         {
             "goals": events.count_tokens(cell, events.GOALS),
             "penalty_goals": events.count_tokens(cell, [events.PENALTY_GOAL]),
@@ -39,6 +40,14 @@ def scoring_lines(lines: DataFrame, key: Sequence[str] = tuple(LINE_KEY)) -> Dat
     )
 
 
+def scoring_lines(lines: DataFrame, key: Sequence[str] = tuple(LINE_KEY)) -> DataFrame:
+    """The distinct lines that hold a goal, with their ``goals`` and ``penalty_goals``.
+
+    Tokens are counted inside the cell, so only lines with a goal are shuffled, each of them once.
+    """
+    return with_goal_counts(lines_with_goal(lines).select(*key).distinct())
+
+
 def with_event_counts(lines: DataFrame, counted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add, under each name in ``counted``, how many tokens of its kinds a line holds.
 

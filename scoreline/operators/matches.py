@@ -15,6 +15,7 @@ from scoreline.operators.versions import last_per_key, newest_per_key
 NAMES = ["home_team_name", "away_team_name"]
 INITIALS = ["home_team_initials", "away_team_initials"]
 GOALS = ["home_team_goals", "away_team_goals"]
+CHANGE_ORDER = ["changed_at", "change_id"]
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def dated_results(matches: DataFrame) -> DataFrame:
 
 def last_changes(corrections: DataFrame) -> DataFrame:
     """The last correction of each match, by time and then by id, with the flag ``is_deleted``."""
-    last = last_per_key(corrections, "match_id", ["changed_at", "change_id"])
+    last = last_per_key(corrections, "match_id", CHANGE_ORDER)
     return last.withColumn("is_deleted", F.expr("change_kind = 'delete'"))
 
 

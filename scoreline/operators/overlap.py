@@ -91,6 +91,7 @@ def similar_sets(members: DataFrame, set_key: Sequence[str], item: str, threshol
         prefixes("x", 2 * share)
         .join(prefixes("y", threshold), item)
         .where("x_size < y_size OR x_size = y_size AND x < y")
+        .where(F.col("x_size") + _SLACK >= threshold * F.col("y_size"))
         .groupBy(pair)
         .agg(F.expr("count(*) + least(min(x_place), min(y_place)) - 1 AS most_overlap"))
         .where(F.col("most_overlap") + _SLACK >= share * sizes)

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from scoreline.sources import storage
 from scoreline.sources.layers import Lake, Layer
@@ -86,16 +87,25 @@ def audit_layer(layer: Layer) -> DataFrame:
     return columns.join(list_layer(layer), "dataset")
 
 
-def _profile(dataset: str, rows: DataFrame) -> DataFrame:
-    """Stack the cells, so that one count by value serves all columns and no value is shuffled twice."""
-    cells = F.array(*(column_named(name).cast("string") for name in rows.columns))
-    values = rows.select(F.posexplode(cells).alias("position", "value")).dropna().groupBy("position", "value")
-    spread = values.count().groupBy((F.col("position") + 1).alias("column_no")).agg(
-        F.count("*").alias("n_distinct"), F.sum(F.length("value") * F.col("count")).alias("n_chars")
+def _spread_of_values(rows: DataFrame, data_type: DataType) -> DataFrame:
+    """Distinct values and text length of the columns of one type, stacked so that one count by value serves all."""
+    names = [field.name for field in rows.schema if field.dataType == data_type]
+    cells = rows.select(F.posexplode(F.array(*map(column_named, names))).alias("position", "value"))
+    length = F.length("value") if data_type == TEXT else F.lit(0)
+    return (
+        cells.where("value IS NOT NULL")
+        .groupBy("position", "value")
+        .count()
+        .groupBy(F.get(F.lit(names), "position").alias("column_name"))
+        .agg(F.count("*").alias("n_distinct"), F.sum(length * F.col("count")).alias("n_chars"))
     )
+
+
+def _profile(dataset: str, rows: DataFrame) -> DataFrame:
+    types = dict.fromkeys(field.dataType for field in rows.schema)
     return (
         _describe_columns(dataset, rows)
-        .join(spread, "column_no", "left")
+        .join(_stack(_spread_of_values(rows, data_type) for data_type in types), "column_name", "left")
         .select(
             "dataset",
             "column_name",

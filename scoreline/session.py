@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans again and again, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -38,14 +38,16 @@ class CsvOptions:
 
     infer_types: take the types from the values, which costs a second pass over the files.
     encoding: the character set. Bytes that do not fit it become U+FFFD.
-    multiline: quoted cells may hold line breaks. Turn it off to let several tasks share one large file.
+    multiline: whether quoted cells may hold line breaks. Only if they do not can several tasks share one file.
+        By default files are checked for that, provided that one of them is larger than ``split_above_bytes``.
     competition_id: the competition of files that have no such column.
     """
 
     infer_types: bool = False
     encoding: str = "UTF-8"
-    multiline: bool = True
+    multiline: bool | None = None
     competition_id: int | None = None
+    split_above_bytes: int = 128 * 2**20
 
 
 def header_key(name: str) -> str:
@@ -65,10 +67,15 @@ def _match_header(header: Sequence[str], schema: StructType) -> dict[str, str]:
     return found
 
 
-def _reader(spark: SparkSession, options: CsvOptions) -> DataFrameReader:
-    return spark.read.options(
-        **DIALECT, encoding=options.encoding, multiLine=options.multiline, mode="FAILFAST"
-    )
+def _is_read_whole(spark: SparkSession, path: str, options: CsvOptions) -> bool:
+    """Whether each file goes to one task. A cell can only span lines if some line has an odd number of quotes."""
+    if options.multiline is not None:
+        return options.multiline
+    if "\n".encode(options.encoding) != b"\n":
+        return True
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > options.split_above_bytes)
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return large_files.isEmpty() or not spark.read.text(path).where(leaves_quote_open).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -78,7 +85,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     A value that does not fit its type, or a file with another header, fails the read instead of turning
     into nulls; ``scoreline.quality.deliveries`` is the way in for files that cannot be trusted.
     """
-    as_found = _reader(spark, options).csv(path, inferSchema=options.infer_types)
+    dialect = dict(DIALECT, encoding=options.encoding, multiLine=_is_read_whole(spark, path, options), mode="FAILFAST")
+    as_found = spark.read.csv(path, inferSchema=options.infer_types, **dialect)
     sources = _match_header(as_found.columns, schema)
 
     fallbacks: dict[str, int | None] = dict.fromkeys(OPTIONAL_COLUMNS)
@@ -90,7 +98,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
 
     declared_types = {source: schema[name].dataType for name, source in sources.items()}
     file_schema = StructType([_typed(field, declared_types.get(field.name)) for field in as_found.schema])
-    rows = _reader(spark, options).csv(path, schema=file_schema, enforceSchema=False)
+    rows = spark.read.csv(path, schema=file_schema, enforceSchema=False, **dialect)
     return rows.select(
         *(
             column_named(sources[field.name]).alias(field.name)

@@ -26,15 +26,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = storage.child(shared_root(spark), f"scoreline-{uuid4().hex}")
+def _session_folder(spark: SparkSession, root: str) -> str:
+    folder = storage.child(root, f"scoreline-{uuid4().hex}")
     storage.make_temporary_folder(spark, folder)
     return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return storage.child(_session_folder(spark), f"{label}-{uuid4().hex}")
+    return storage.child(_session_folder(spark, shared_root(spark)), f"{label}-{uuid4().hex}")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

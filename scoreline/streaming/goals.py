@@ -9,21 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import times
-from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, scoring_lines
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, lines_with_goal, scoring_lines, with_goal_counts
 from scoreline.operators.matches import INITIALS, NAMES, filled
 from scoreline.sources import storage
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
-from scoreline.streaming.job import AppendJob, UpsertJob, cached
+from scoreline.streaming.job import AppendJob, UpsertJob, cached, first_arrivals
 
 PAIRING_HOURS = 48
 
+# Lines only meet the reports of their own stretch of time. A report near the edge of one is copied to the next.
+_STRETCH_HOURS = 8 * PAIRING_HOURS
+
 
 class LiveScorers(UpsertJob):
     """Goals per team and unified player name. A line counts once, however late or often it arrives."""
 
     def __init__(self, lines: DataFrame, root: str, rules: Rulebook):
-        new_goals = scoring_lines(lines).selectExpr(
+        new_goals = with_goal_counts(first_arrivals(lines_with_goal(lines).select(LINE_KEY))).selectExpr(
             *PLAYER_KEY, "goals AS total_goals", "penalty_goals AS total_penalty_goals"
         )
         super().__init__(new_goals, root, PLAYER_KEY)
@@ -39,6 +42,10 @@ def _event_time(received_at: Column) -> Column:
     return F.timestamp_seconds(times.seconds(times.since_year_one(received_at)) + 1)
 
 
+def _stretch(event_time: str, shift_hours: int = 0) -> Column:
+    return F.expr(f"(unix_seconds({event_time}) div 3600 + {shift_hours}) div {_STRETCH_HOURS}")
+
+
 class GoalAttribution(AppendJob):
     """Pairs each scorer's line with the sides reported for its match and team within 48 hours of it.
 
@@ -46,7 +53,7 @@ class GoalAttribution(AppendJob):
     state down to the last few days, and release a line as unpaired once no report can come for it any more.
     While a feed is silent its watermark stands still; ``advance_clock`` and ``close`` move it on.
 
-    The lines of one match are spread over ``salts`` state partitions, each of which gets a copy of its reports.
+    A busy match is split by time, and then over ``salts`` state partitions that each get a copy of its reports.
     """
 
     def __init__(self, lines: DataFrame, reports: DataFrame, root: str, disorder: str = "1 hour", salts: int = 4):
@@ -63,17 +70,19 @@ class GoalAttribution(AppendJob):
             return with_ticks.withWatermark(time, disorder).select(time, F.inline(F.slice("packed", 1, 1)))
 
         line = [*LINE_KEY, "received_at"]
-        scorers = scoring_lines(watermarked(lines, line, "line_time"), [*line, "line_time"]).withColumn(
-            "salt", F.pmod(F.hash("player_name", "event_codes"), F.lit(salts))
+        scorers = scoring_lines(watermarked(lines, line, "line_time"), [*line, "line_time"]).withColumns(
+            {"stretch": _stretch("line_time"), "salt": F.pmod(F.hash("player_name", "event_codes"), F.lit(salts))}
         )
+        in_reach = F.sequence(_stretch("report_time", -PAIRING_HOURS), _stretch("report_time", PAIRING_HOURS))
         partners = (
             watermarked(reports, ["match_id", *EDITION_KEY, *NAMES, *INITIALS], "report_time")
             .distinct()
             .withColumnRenamed("match_id", "report_id")
+            .withColumn("report_stretch", F.explode(in_reach))
             .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
         belong_together = F.expr(
-            f"""match_id = report_id AND salt = report_salt
+            f"""match_id = report_id AND stretch = report_stretch AND salt = report_salt
             AND team_initials IN (home_team_initials, away_team_initials)
             AND report_time >= line_time - INTERVAL {PAIRING_HOURS} HOURS
             AND report_time <= line_time + INTERVAL {PAIRING_HOURS} HOURS"""

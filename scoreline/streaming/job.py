@@ -6,12 +6,35 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 
+# State that never expires outgrows the executors' heaps, so it goes to RocksDB unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Hold the defaults while a stream starts and copies its settings; then leave the session as it was."""
+    unchosen = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
@@ -22,6 +45,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them before the
+    shuffle. A row is new if all its copies so far carry the time of one micro-batch, which a replay keeps.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A stream that is stored below ``root``. A job started on the same root goes on where the last stopped."""
 
@@ -38,16 +72,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
-    def _checkpointed_sink(self) -> DataStreamWriter:
-        return self._sink().option("checkpointLocation", storage.child(self.root, "checkpoint"))
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self._sink().option("checkpointLocation", storage.child(self.root, "checkpoint"))
+        with _state_defaults(self.spark):
+            return writer.trigger(**trigger).start()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, with a micro-batch every ``interval``."""
-        return self._checkpointed_sink().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the ``result``."""
-        query = self._checkpointed_sink().trigger(availableNow=True).start()
+        query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -67,7 +103,7 @@ class AppendJob(StreamJob):
         return self.stream.writeStream.format("parquet").option("path", self.folder)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.stream.schema).parquet(self.folder)
+        return self.spark.read.schema(self.stream.schema).parquet(self.folder).select(self.stream.columns)
 
 
 class UpsertJob(StreamJob):

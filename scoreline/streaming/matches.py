@@ -7,32 +7,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from scoreline.functions import times
-from scoreline.operators.matches import (
-    GOALS,
-    distinct_reports,
-    filled,
-    identified,
-    last_changes,
-    sides,
-    tally,
-    with_score,
-)
+from scoreline.operators.matches import GOALS, filled, identified, last_changes, sides, tally, with_score
 from scoreline.operators.versions import newest_per_key
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.schemas import EDITION_KEY
-from scoreline.streaming.job import AppendJob, UpsertJob, cached
+from scoreline.streaming.job import AppendJob, UpsertJob, cached, first_arrivals
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
 class ReportLanding(AppendJob):
-    """Lands each distinct report that has a match id exactly once."""
+    """Lands each distinct report that has a match id exactly once.
+
+    Every micro-batch adds the partition ``batch=<id>`` to the folder, so a replay only replaces its own rows.
+    """
 
     def __init__(self, reports: DataFrame, root: str):
-        super().__init__(distinct_reports(reports), root)
+        super().__init__(first_arrivals(identified(reports)), root)
+
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(storage.child(self.folder, f"batch={batch_id}"))
+
+    def _sink(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._land)
 
 
 def landed_per_edition(landed: DataFrame) -> DataFrame:

@@ -7,61 +7,97 @@ from pyspark.sql import functions as F
 
 from scoreline.operators.blocks import Blocks
 from scoreline.operators.joins import join_on
-from scoreline.operators.matches import GOALS, identified, last_changes, latest_reports
+from scoreline.operators.matches import CHANGE_ORDER, GOALS, filled, identified, last_changes, latest_reports
 from scoreline.plans.standings import team_standings
+from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY, MATCH_COLUMNS
 from scoreline.sources.workspace import materialize
 
 
+def _unapplied(corrections: DataFrame, applied: DataFrame) -> DataFrame:
+    """The last change of each match in a feed, unless the same change or a later one has been applied already."""
+    done = filled(applied, "change_id").select("match_id", F.struct(CHANGE_ORDER).alias("done"))
+    changes = last_changes(corrections).join(done, "match_id", "left")
+    return changes.where(F.isnull("done") | (F.struct(CHANGE_ORDER) > F.col("done"))).drop("done")
+
+
+def _corrected(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports after one change per match: an upsert replaces all of its reports, and a delete removes them."""
+    upserts = changes.where("NOT is_deleted").select(MATCH_COLUMNS)
+    return reports.join(changes, "match_id", "left_anti").unionByName(upserts, allowMissingColumns=True)
+
+
 class StoredMatches:
-    """One row per match, with the ``change_id`` of the correction that it comes from, if any."""
+    """One row per match, kept current with corrections that may come in any number of feeds, in any order.
+
+    A deleted match keeps a hidden row, so that an older upsert in a later feed cannot bring it back.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, ["match_id"])
 
     def rebuild(self, matches: DataFrame) -> None:
         """Start afresh from the latest report of each match."""
-        uncorrected = F.lit(None).cast("bigint").alias("change_id")
-        self.table.replace_all(latest_reports(matches).select(*MATCH_COLUMNS, uncorrected))
+        uncorrected = ["NULL::timestamp_ntz AS changed_at", "NULL::bigint AS change_id", "false AS is_deleted"]
+        self.table.replace_all(latest_reports(matches).selectExpr(*MATCH_COLUMNS, *uncorrected))
 
     def correct(self, corrections: DataFrame) -> None:
         """Insert, replace or delete each match in the feed by its last change. Only these matches are written."""
-        applied = F.expr("IF(is_deleted, NULL, change_id) AS change_id")
-        self.table.merge(last_changes(corrections).select(*MATCH_COLUMNS, applied), removes=F.isnull("change_id"))
+        stored = self.table.read()
+        self.table.merge(_unapplied(corrections, stored).select(stored.columns))
+
+    def read(self) -> DataFrame:
+        """The matches, each with the ``change_id`` of the correction that it comes from, if any."""
+        return self.table.read().where("NOT is_deleted").select(*MATCH_COLUMNS, "change_id")
 
 
 class StoredStandings:
-    """The team table, with a flag ``refreshed`` on the editions that were recomputed after corrections."""
+    """The team table, with a flag ``refreshed`` on the editions that were recomputed after corrections.
+
+    The changes applied so far are stored beside it, so each refresh needs only the corrections that are new.
+    """
 
-    def __init__(self, root: str, editions: DataFrame, rules: Rulebook):
-        self.table = KeyedTable(editions.sparkSession, root, ["competition_id", "wc_year"])
+    def __init__(self, root: str, matches: DataFrame, editions: DataFrame, rules: Rulebook):
+        spark = matches.sparkSession
+        self.table = KeyedTable(spark, storage.child(root, "standings"), ["competition_id", "wc_year"])
+        self._applied = KeyedTable(spark, storage.child(root, "changes"), ["match_id"])
+        self._matches = identified(matches)
         self._editions = editions
         self._rules = rules
 
-    def _standings(self, matches: DataFrame, refreshed: bool) -> DataFrame:
-        return team_standings(matches, self._editions, self._rules).withColumn("refreshed", F.lit(refreshed))
+    def _current_reports(self) -> DataFrame:
+        return _corrected(self._matches, self._applied.read()) if self._applied.exists else self._matches
 
-    def rebuild(self, matches: DataFrame) -> None:
-        """Start afresh from the uncorrected reports."""
-        self.table.replace_all(self._standings(matches, refreshed=False))
+    def _standings(self, reports: DataFrame, refreshed: bool) -> DataFrame:
+        return team_standings(reports, self._editions, self._rules).withColumn("refreshed", F.lit(refreshed))
+
+    def rebuild(self) -> None:
+        """Compute all editions from the reports and the changes applied so far."""
+        self.table.replace_all(self._standings(self._current_reports(), refreshed=False))
 
-    def refresh(self, matches: DataFrame, corrections: DataFrame) -> None:
+    def refresh(self, corrections: DataFrame) -> None:
         """Recompute and replace only the editions that lose or gain a report through the corrections.
 
-        Teams and editions that are left without a match vanish.
+        Teams and editions that are left without a match vanish. The changes are noted last, so a refresh that
+        stops is simply run again.
         """
-        matches = identified(matches)
-        changes = materialize(last_changes(corrections), "changes")
-        added = changes.where("NOT is_deleted").select(MATCH_COLUMNS)
-        removed = matches.join(changes, "match_id", "left_semi")
-        touched = materialize(removed.select(EDITION_KEY).union(added.select(EDITION_KEY)).distinct(), "touched")
-
-        kept = join_on(matches, touched, EDITION_KEY, "left_semi").join(changes, "match_id", "left_anti")
-        fresh = self._standings(kept.unionByName(added, allowMissingColumns=True), refreshed=True)
+        news = _unapplied(corrections, self._applied.read()) if self._applied.exists else last_changes(corrections)
+        changes, reports = materialize(news, "changes"), self._current_reports()
+        losing = reports.join(changes, "match_id", "left_semi").select(EDITION_KEY)
+        gaining = changes.where("NOT is_deleted").select(EDITION_KEY)
+        touched = materialize(losing.union(gaining).distinct(), "touched")
+
+        of_touched = join_on(reports, touched, EDITION_KEY, "left_semi")
+        fresh = self._standings(_corrected(of_touched, changes), refreshed=True)
         cleared = touched.toDF(*self.table.keys)
         self.table.merge(fresh.unionByName(cleared, allowMissingColumns=True), removes=F.isnull("refreshed"))
+        self._applied.merge(changes)
+
+    def read(self) -> DataFrame:
+        """The team table as of now."""
+        return self.table.read()
 
 
 def score_history(corrections: DataFrame) -> DataFrame:
@@ -77,7 +113,7 @@ def score_history(corrections: DataFrame) -> DataFrame:
     differs = ~state.eqNullSafe(before)
     opens = (differs & F.col("is_upsert")).cast("int")
     ordered = (
-        Blocks.cut(changes, ["match_id"], ["changed_at", "change_id"])
+        Blocks.cut(changes, ["match_id"], CHANGE_ORDER)
         .with_previous("previous", state, 1)
         .with_totals_before(versions_before=opens)
         .rows()

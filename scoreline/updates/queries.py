@@ -17,16 +17,16 @@ def merge_match_corrections(spark: SparkSession, root: str) -> DataFrame:
     stored = StoredMatches(spark, new_folder(spark, "matches"))
     stored.rebuild(archive.matches)
     stored.correct(archive.corrections)
-    return stored.table.read()
+    return stored.read()
 
 
 def refresh_changed_standings(spark: SparkSession, root: str) -> DataFrame:
     """Store the team table, and refresh only the editions that the corrections touch."""
     archive = Archive(spark, root)
-    stored = StoredStandings(new_folder(spark, "standings"), archive.editions, archive.rules)
-    stored.rebuild(archive.matches)
-    stored.refresh(archive.matches, archive.corrections)
-    return stored.table.read()
+    stored = StoredStandings(new_folder(spark, "standings"), archive.matches, archive.editions, archive.rules)
+    stored.rebuild()
+    stored.refresh(archive.corrections)
+    return stored.read()
 
 
 def match_score_history(spark: SparkSession, root: str) -> DataFrame:

@@ -9,14 +9,16 @@ import pytest
 
 from scoreline.session import build_session
 from tests import hostile
-from tests.support import write_archive
+from tests.support import AS_ON_A_CLUSTER, write_archive
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Lets the sessions of the tests share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("scoreline-tests", "local[*]", settings)
@@ -44,8 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small data take the paths of large data: many partitions, and no joins turned into broadcasts."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

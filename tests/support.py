@@ -14,6 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import ARCHIVE
 
+# Makes small data take the paths of large data: many partitions, and no joins turned into broadcasts.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",

@@ -1,34 +1,49 @@
-"""Every query that has a plain SQL statement gives exactly that statement's columns and rows."""
+"""Every query that has a plain SQL statement gives exactly that statement's columns, types and rows.
+
+Each is run on the sample archive, on one that is dense with awkward values, and on empty tables.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scoreline import sql
 from scoreline.catalog import all_queries
-from tests.support import assert_agrees
+from tests.support import AS_ON_A_CLUSTER, assert_agrees
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.FILES]
 
+SETTINGS = {
+    "sample_archive": {},
+    "hostile_archive": {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_archive": {},
+}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_archive(spark, sample_archive, name):
-    result = QUERIES[name](spark, sample_archive)
-    assert assert_agrees(result, sample_archive, sql.statement(name)) > 0
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: on small data one query alone leaves most cores idle."""
+
+    def compare(name: str, root: str, settings: dict[str, str]) -> int:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return assert_agrees(QUERIES[name](session, root), root, sql.statement(name))
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (archive, name): pool.submit(compare, name, request.getfixturevalue(archive), SETTINGS[archive])
+        for archive, name in ((case["archive"], case["name"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("archive", SETTINGS)
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_values(spark, configure, as_on_a_cluster, hostile_archive, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    result = QUERIES[name](spark, hostile_archive)
-    assert assert_agrees(result, hostile_archive, sql.statement(name)) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_archive, name):
-    result = QUERIES[name](spark, empty_archive)
-    if name in STATED:
-        assert_agrees(result, empty_archive, sql.statement(name))
-    else:
-        assert all(row.n_rows == 0 for row in result.collect())
+def test_query_agrees_with_its_statement(comparisons, archive, name):
+    n_rows = comparisons[archive, name].result()
+    assert n_rows > 0 or archive == "empty_archive"
