@@ -1,24 +1,43 @@
-"""The command line: each stage on its own, the whole chain, an audit, and any query by name."""
+"""The command line: the chain and its stages, the jobs that keep tables current, and any query by name."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from scoreline.catalog import all_queries
 from scoreline.plans import audit, chain, extract, load, transform
+from scoreline.quality import deliveries
 from scoreline.session import build_session
-from scoreline.sources.archive import Archive
+from scoreline.sources import schemas, storage
+from scoreline.sources.archive import FILES_PER_BATCH, Archive
 from scoreline.sources.csv_files import CsvOptions
 from scoreline.sources.layers import Lake, Layer
 from scoreline.sources.rulebook import Rulebook
+from scoreline.streaming.goals import GoalAttribution, LiveScorers
+from scoreline.streaming.matches import LateReports, LiveStandings, MatchStates, ReportLanding
+from scoreline.updates.corrections import StoredMatches, StoredStandings
+from scoreline.updates.scorer_totals import ScorerTotals
 
 Arguments = argparse.Namespace
 
+_ARCHIVE_HELP = "folder with one <table>.parquet per input table"
+
+# Each streaming job with the tables that it follows.
+STREAMS = {
+    "landing": (ReportLanding, ["match_results"]),
+    "standings": (LiveStandings, ["match_results"]),
+    "late-reports": (LateReports, ["match_results"]),
+    "match-states": (MatchStates, ["match_corrections"]),
+    "scorers": (LiveScorers, ["player_lines"]),
+    "attribution": (GoalAttribution, ["player_lines", "match_results"]),
+}
+
 
 def _session(args: Arguments) -> SparkSession:
     return build_session(f"scoreline-{args.command}", args.master, dict(args.conf))
@@ -41,7 +60,8 @@ def _extract(args: Arguments) -> None:
 def _transform(args: Arguments) -> None:
     """Build the edition, team and scorer tables from the raw layer."""
     spark = _session(args)
-    transform.transform(Layer(spark, args.raw, dict(args.path)), Layer(spark, args.transformed), _rules(spark, args))
+    raw, transformed = Layer(spark, args.raw, dict(args.path)), Layer(spark, args.transformed)
+    transform.transform(raw, transformed, _rules(spark, args), repaired=args.repair_tiebreaks)
 
 
 def _load(args: Arguments) -> None:
@@ -54,7 +74,49 @@ def _run(args: Arguments) -> None:
     """Extract, transform and load in order, or resume a run that stopped."""
     spark = _session(args)
     lake = Lake.at(spark, args.lake, args.outputs)
-    chain.run_chain(lake, chain.stages(_source(args), lake, _rules(spark, args)), args.run_id or uuid4().hex)
+    stages = chain.stages(_source(args), lake, _rules(spark, args), repaired=args.repair_tiebreaks)
+    chain.run_chain(lake, stages, args.run_id or uuid4().hex)
+
+
+def _land(args: Arguments) -> None:
+    """Land an archive's delivered CSV files as typed tables, and quarantine their faulty lines."""
+    spark = _session(args)
+    files, target = Archive(spark, args.archive).deliveries, Layer(spark, args.folder)
+    deliveries.land(files, target)
+    deliveries.quarantine(files, target).groupBy("dataset", "reason").count().show()
+
+
+def _correct(args: Arguments) -> None:
+    """Apply an archive's corrections to stored matches and standings, which the first call builds."""
+    archive = Archive(_session(args), args.archive)
+    folder = partial(storage.child, args.folder)
+    matches = StoredMatches(archive.spark, folder("matches"))
+    standings = StoredStandings(folder("teams"), archive.matches, archive.editions, archive.rules)
+    if args.rebuild or not standings.table.exists:
+        matches.rebuild(archive.matches)
+        standings.rebuild()
+    matches.correct(archive.corrections)
+    standings.refresh(archive.corrections)
+
+
+def _add_load(args: Arguments) -> None:
+    """Add a load of player lines to stored scorer totals, and show how the top of the ranking moved."""
+    spark = _session(args)
+    totals = ScorerTotals(spark, args.folder)
+    totals.add_load(schemas.conform(spark.read.parquet(args.lines), schemas.PLAYER_LINES, "load"), args.load_id)
+    totals.movement().orderBy("ranking").show()
+
+
+def _stream(args: Arguments) -> None:
+    """Run a streaming job on the files that arrive in an archive, from where it last stopped."""
+    archive = Archive(_session(args), args.archive)
+    job_class, tables = STREAMS[args.name]
+    rules = [archive.rules] if job_class is LiveScorers else []
+    job = job_class(*(archive.stream(table, args.files_per_batch) for table in tables), args.folder, *rules)
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up().show(truncate=40)
 
 
 def _audit(args: Arguments) -> None:
@@ -88,59 +150,90 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, form: str, meaning: s
     parser.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=f"{meaning}; repeatable")
 
 
-def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    _add_pairs(session, "--conf", "KEY=VALUE", "a Spark setting, such as an object store's endpoint")
-
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("source", help="root of the CSV files")
-    _add_pairs(source, "--file", "DATASET=NAME", "a file or pattern below the root, in place of DATASET.csv")
-    source.add_argument("--competition-id", type=int, help="the competition of files that have no such column")
-    source.add_argument("--infer-types", action="store_true", help="infer types instead of using the declared ones")
-    source.add_argument("--encoding", default=CsvOptions.encoding)
-    source.add_argument(
+def _session_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    _add_pairs(parser, "--conf", "KEY=VALUE", "a Spark setting, such as an object store's endpoint")
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="root of the CSV files")
+    _add_pairs(parser, "--file", "DATASET=NAME", "a file or pattern below the root, in place of DATASET.csv")
+    parser.add_argument("--competition-id", type=int, help="the competition of files that have no such column")
+    parser.add_argument("--infer-types", action="store_true", help="infer types instead of using the declared ones")
+    parser.add_argument("--encoding", default=CsvOptions.encoding)
+    parser.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,
         help="whether cells may hold line breaks; default: large files are checked, and split if they have none",
     )
 
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--rules", help="folder with stage_rules.parquet and name_rules.parquet; default: built in")
 
+def _rule_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rules", help="folder with stage_rules.parquet and name_rules.parquet; default: built in")
+
+
+def _reading_options(parser: argparse.ArgumentParser) -> None:
+    meaning = "find tiebreak winners by their whole name, and let the score decide where the text is missing"
+    parser.add_argument("--repair-tiebreaks", action="store_true", help=meaning)
+
+
+def _archive_and_folder(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("archive", help=_ARCHIVE_HELP)
+    parser.add_argument("folder", help="where the job keeps its tables")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreline", description="Every path may be an object-store address.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable[[Arguments], None], *parents) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable[[Arguments], None], *shared: Callable) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for add_options in shared:
+            add_options(subparser)
         return subparser
 
-    options = command("extract", _extract, session, source)
+    options = command("extract", _extract, _session_options, _source_options)
     options.add_argument("raw", help="root of the raw layer")
     options.add_argument("--datasets", nargs="+", default=extract.DATASETS)
 
-    options = command("transform", _transform, session, rules)
+    options = command("transform", _transform, _session_options, _rule_options, _reading_options)
     options.add_argument("raw", help="root of the raw layer")
     options.add_argument("transformed", help="root of the transformed layer")
     _add_pairs(options, "--path", "DATASET=PATTERN", "Parquet files to read in place of RAW/DATASET")
 
-    options = command("load", _load, session, rules)
+    options = command("load", _load, _session_options, _rule_options)
     options.add_argument("transformed", help="root of the transformed layer")
     options.add_argument("outputs", help="root of the dashboard tables")
 
-    options = command("run", _run, session, source, rules)
+    options = command("run", _run, _session_options, _source_options, _rule_options, _reading_options)
     options.add_argument("lake", help="root of the three layers")
     options.add_argument("--outputs", help="publish here instead of in LAKE/outputs")
     options.add_argument("--run-id", help="the id of a stopped run resumes it; default: a new run")
 
-    options = command("audit", _audit, session)
+    options = command("audit", _audit, _session_options)
     options.add_argument("layer", help="root of any layer")
     options.add_argument("--rows", type=int, default=1000, help="rows to show")
 
-    options = command("query", _query, session)
+    command("land", _land, _session_options, _archive_and_folder)
+
+    options = command("correct", _correct, _session_options, _archive_and_folder)
+    options.add_argument("--rebuild", action="store_true", help="start from the reports again, as new ones have come")
+
+    options = command("add-load", _add_load, _session_options)
+    options.add_argument("lines", help="Parquet files with the load's player lines")
+    options.add_argument("folder", help="where the totals are kept")
+    options.add_argument("--load-id", required=True, help="a load whose id is known is not read again")
+
+    options = command("stream", _stream, _session_options)
+    options.add_argument("name", choices=STREAMS)
+    _archive_and_folder(options)
+    options.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; default: catch up once")
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    options = command("query", _query, _session_options)
     options.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    options.add_argument("archive", help="folder with one <table>.parquet per input table")
+    options.add_argument("archive", help=_ARCHIVE_HELP)
     options.add_argument("--output", help="store the result in this Parquet folder")
     options.add_argument("--overwrite", action="store_true", help="replace the output folder's content")
     options.add_argument("--rows", type=int, default=20, help="rows to show")

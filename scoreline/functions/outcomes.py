@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Stage ordinals, as the stage rules give them.
 PRELIMINARY, GROUP, FIRST_ROUND, ROUND_OF_16, QUARTER_FINAL, SEMI_FINAL, THIRD_PLACE, FINAL = range(1, 9)
 
+# The stages in which a match needs no winner.
+LEAGUE_STAGES = [GROUP, FIRST_ROUND]
+
 WIN, DRAW, LOSS = "W", "D", "L"
 
 # Labels of the last stage a team reached, as the dashboard shows them.
@@ -49,7 +52,7 @@ def by_full_name(team_name: Column, opponent_name: Column, win_conditions: Colum
 
 def result(stage_ordinal: Column, tiebreak: Column, score: Column) -> Column:
     """The tiebreak's outcome where there is one and the stage needs a winner; otherwise the score's."""
-    return F.when(stage_ordinal.isin(GROUP, FIRST_ROUND), score).otherwise(F.coalesce(tiebreak, score))
+    return F.when(stage_ordinal.isin(LEAGUE_STAGES), score).otherwise(F.coalesce(tiebreak, score))
 
 
 def points(wins: Column, draws: Column) -> Column:

@@ -70,12 +70,10 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
         sides(reports).where("team_initials < opponent_initials"),
         ["edition_year", "team_initials", "opponent_initials"],
     )
-    meetings = materialize(
-        pairs.selectExpr(
-            "edition_year", "team_initials AS a", "opponent_initials AS b", "played", "w + d / 2 AS earned"
-        ).sortWithinPartitions("edition_year"),
-        "meetings",
+    pairs = pairs.selectExpr(
+        "team_initials AS a", "opponent_initials AS b", "played", "w + d / 2 AS earned", "edition_year"
     )
+    meetings = materialize(pairs.repartitionByRange("edition_year", "a", "b"), "meetings", "edition_year")
     years = sorted(meetings.agg(F.collect_set("edition_year")).first()[0])
 
     ratings = meetings.selectExpr("a AS team", "played", "earned AS rating").limit(0)

@@ -31,6 +31,12 @@ def garbled_name_repair(spark: SparkSession, root: str) -> DataFrame:
     return spellings.garbled_repairs(Archive(spark, root).lines)
 
 
+def suggested_name_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Ready-made rows for the name rules that mend the garbled player names which no rule covers yet."""
+    archive = Archive(spark, root)
+    return spellings.suggested_rules(archive.lines, archive.rules)
+
+
 def team_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """Teams traced through changes of name and initials."""
     return spellings.team_groups(Archive(spark, root).matches)

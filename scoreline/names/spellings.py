@@ -12,6 +12,8 @@ from scoreline.operators.graph import with_linked_group
 from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import PLAYER_KEY
 from scoreline.operators.matches import filled, identified, sides
+from scoreline.operators.ranking import number_rows
+from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.workspace import materialize
 
 _SHIRT = ["team_initials", "shirt_number"]
@@ -103,3 +105,24 @@ def garbled_repairs(lines: DataFrame) -> DataFrame:
             "repaired_name",
         )
     )
+
+
+def suggested_rules(lines: DataFrame, rules: Rulebook) -> DataFrame:
+    """New rows for ``name_rules``, each of which sends a garbled name to where its intact spelling goes.
+
+    Only names with a single candidate get one, and only if no rule fits them yet. The ids follow the highest in use,
+    starting with the rule that mends the most lines.
+    """
+    certain = garbled_repairs(lines).where("n_candidates = 1").withColumnRenamed("repaired_name", "player_name")
+    unruled = rules.player_rules.with_rule_id(certain, "garbled_name", "team_initials").where("rule_id IS NULL")
+    proposals = rules.unify_player_names(unruled).selectExpr(
+        "garbled_name AS fit_text", "team_initials AS only_initials", "player_name AS new_name", "-n_lines AS rarity"
+    )
+    return number_rows(proposals, [], ["rarity", "only_initials", "fit_text"], "number").select(
+        (rules.highest_name_rule_id() + F.col("number")).alias("rule_id"),
+        F.lit("player").alias("rule_set"),
+        F.lit("exact").alias("fit_kind"),
+        "fit_text",
+        "only_initials",
+        "new_name",
+    )

@@ -2,15 +2,15 @@
 
 A plain window sends a whole group to one task, and all rows to one task if there is no group. Here the rows
 are range-partitioned on group and order into blocks of about equal size, however the groups are skewed.
-The window runs inside each block, and a summary of the group's earlier blocks is added afterwards.
-Only the first group of a block can have begun in an earlier one, so at most one summary per block is
+The window runs inside each block, and what the group's earlier blocks contribute is added afterwards.
+Only the first group of a block can have begun in an earlier one, so at most one row per block is
 broadcast: a number that the shuffle partitions bound, not the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,91 +19,111 @@ from scoreline.operators.joins import join_on
 from scoreline.sources.workspace import materialize
 
 BLOCK = "_block"
-CARRIED = "_carried"
 
 
 def _before(window: WindowSpec, rows: int | None = None) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding if rows is None else -rows, -1)
 
 
-def _last(values: Column, count: int) -> Column:
-    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _added(in_block: Column, carried: Column) -> Column:
+    return F.zeroifnull(in_block) + F.zeroifnull(carried)
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """Rows in groups of ``by``, sorted by ``order`` (ascending, nulls first), and cut into blocks.
+class Running:
+    """A window function in the parts that let it run block by block.
 
-    The ``with_`` methods add columns and can be chained; ``rows`` ends the chain.
+    in_block: its value over the window of a group's rows in one block.
+    summary: what later blocks need to know, as it stands at the last of these rows.
+    carried: what a block takes over, from the summaries and the window of the group's blocks.
+    combined: the final value from ``in_block`` and ``carried``, which is null in a group's first block.
     """
 
-    blocked: DataFrame
-    by: Sequence[str]
-    order: Sequence[str]
-
-    @classmethod
-    def cut(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Blocks:
-        """Cut ``df`` into blocks. They are stored, so that a repeated task sees the same cuts."""
-        numbered = df.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(numbered, "blocks"), by, order)
-
-    def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.blocked.drop(BLOCK)
-
-    def with_totals_before(self, **values: Column) -> Blocks:
-        """Add, under each name, the sum of the value over the group's earlier rows; 0 at its first row."""
-        summaries = self._summarize(self.blocked, *(F.sum(v).alias(name) for name, v in values.items()))
-        carried = F.struct(*(F.sum(name).over(_before(self._across)).alias(name) for name in values))
-        totals = {
-            name: F.zeroifnull(F.sum(value).over(_before(self._within))) + F.zeroifnull(f"{CARRIED}.{name}")
-            for name, value in values.items()
-        }
-        return self._extend(summaries, carried, totals)
-
-    def with_previous(self, name: str, value: Column, count: int) -> Blocks:
-        """Add an array with the non-null ``value`` of up to ``count`` preceding rows, oldest first."""
-        newest_first = Window.partitionBy(BLOCK, *self.by).orderBy(*(F.desc(key) for key in self.order))
-        ends = self.blocked.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= count)
-        oldest_first = F.sort_array(F.collect_list(F.struct("_age", value.alias("value"))), asc=False)
-        summaries = self._summarize(ends, oldest_first["value"].alias("tail"))
-        carried = F.flatten(F.collect_list("tail").over(_before(self._across, count)))
-        in_block = F.collect_list(value).over(_before(self._within, count))
-        previous = _last(F.concat(F.coalesce(CARRIED, F.array()), in_block), count)
-        return self._extend(summaries, carried, {name: previous})
-
-    def with_dense_rank(self, name: str, level: Sequence[str]) -> Blocks:
-        """Add the dense rank by ``level``, the leading order columns. The others only help to split ties."""
-        key = F.struct(*level)
-        in_block = F.dense_rank().over(Window.partitionBy(BLOCK, *self.by).orderBy(*level))
-        summaries = self._summarize(
-            self.blocked.withColumn(name, in_block),
-            F.max(name).alias("levels"),
-            F.min(key).alias("first"),
-            F.max(key).alias("last"),
-        ).withColumn("split_tie", F.equal_null("first", F.lag("last").over(self._across)).cast("int"))
-        carried = F.sum("levels").over(_before(self._across)) - F.sum("split_tie").over(self._across)
-        return self._extend(summaries, carried, {name: (in_block + F.zeroifnull(CARRIED)).cast("int")})
-
-    @property
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(BLOCK, *self.by).orderBy(*self.order)
-
-    @property
-    def _across(self) -> WindowSpec:
-        """The summaries of one group, of which there is at most one per block."""
-        return Window.partitionBy(*self.by).orderBy(BLOCK)
-
-    def _summarize(self, rows: DataFrame, *measures: Column) -> DataFrame:
-        return rows.groupBy(BLOCK, *self.by).agg(*measures)
-
-    def _extend(self, summaries: DataFrame, carried: Column, columns: dict[str, Column]) -> Blocks:
-        """Hand ``carried`` to the groups that go on from an earlier block, and compute ``columns``."""
-        keys = [BLOCK, *self.by]
-        continued = (
-            summaries.select(*keys, carried.alias(CARRIED), F.row_number().over(self._across).alias("_part"))
-            .where("_part > 1")
-            .drop("_part")
-        )
-        joined = join_on(self.blocked, F.broadcast(continued), keys, "left")
-        return replace(self, blocked=joined.withColumns(columns).drop(CARRIED))
+    in_block: Callable[[WindowSpec], Column]
+    summary: Callable[[WindowSpec], Column]
+    carried: Callable[[Column, WindowSpec], Column]
+    combined: Callable[[Column, Column], Column] = _added
+
+
+def total_before(value: Column) -> Running:
+    """The sum of ``value`` over the group's earlier rows; 0 at its first row."""
+    return Running(
+        in_block=lambda rows: F.sum(value).over(_before(rows)),
+        summary=lambda rows: F.sum(value).over(_so_far(rows)),
+        carried=lambda summary, blocks: F.sum(summary).over(_before(blocks)),
+    )
+
+
+def previous(value: Column, count: int) -> Running:
+    """An array with the ``value`` of up to ``count`` preceding rows, oldest first. The value must not be null."""
+
+    def latest(in_block: Column, carried: Column) -> Column:
+        values = F.concat(F.coalesce(carried, F.array()), in_block)
+        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+
+    return Running(
+        in_block=lambda rows: F.collect_list(value).over(_before(rows, count)),
+        summary=lambda rows: F.array_append(F.collect_list(value).over(_before(rows, count)), value),
+        carried=lambda summary, blocks: F.flatten(F.collect_list(summary).over(_before(blocks, count))),
+        combined=latest,
+    )
+
+
+def run_number(key: Column) -> Running:
+    """How many runs of rows with an equal, non-null ``key`` have begun. By the sort key, this is the dense rank."""
+
+    def runs(rows: WindowSpec) -> Column:
+        return F.count(F.when(~key.eqNullSafe(F.lag(key).over(rows)), key)).over(_so_far(rows))
+
+    def summary(rows: WindowSpec) -> Column:
+        return F.struct(runs(rows).alias("runs"), F.first(key).over(_so_far(rows)).alias("first"), key.alias("last"))
+
+    def carried(block: Column, blocks: WindowSpec) -> Column:
+        goes_on = block["first"] == F.lag(block["last"]).over(blocks)
+        return F.sum(block["runs"]).over(_before(blocks)) - F.count_if(goes_on).over(_so_far(blocks))
+
+    return Running(runs, summary, carried)
+
+
+def cut_into_blocks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number ranges of ``keys`` that hold about equally many rows, and give each of these blocks a task of its own.
+
+    A window accepts only a partitioning by its own columns, and hashing the number would pile blocks onto one task.
+    """
+    n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(n_blocks, *keys).withColumn(BLOCK, F.spark_partition_id())
+    return ranges.repartitionById(n_blocks, BLOCK)
+
+
+def over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], **functions: Running) -> DataFrame:
+    """Add each function under its name, over groups of ``by`` sorted by ``order``, ascending with nulls first."""
+    keys = [BLOCK, *by]
+    rows, blocks = Window.partitionBy(keys).orderBy(*order), Window.partitionBy(*by).orderBy(BLOCK)
+
+    def each(part: Callable[[Running, str], Column]) -> Column:
+        return F.struct(*(part(function, name).alias(name) for name, function in functions.items()))
+
+    is_last = F.lead(BLOCK).over(rows).isNull()
+    in_blocks = cut_into_blocks(df, [*by, *order]).select(
+        "*",
+        each(lambda function, _: function.in_block(rows)).alias("_in_block"),
+        F.when(is_last, each(lambda function, _: function.summary(rows))).alias("_summary"),
+    )
+    # The cuts come from a sample. Stored, they are the same for both readers and for any repeated task.
+    stored = materialize(in_blocks, "blocks")
+
+    carried = each(lambda function, name: function.carried(F.col("_summary")[name], blocks))
+    continued = (
+        stored.where("_summary IS NOT NULL")
+        .select(*keys, F.when(F.row_number().over(blocks) > 1, carried).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    results = (
+        function.combined(F.col("_in_block")[name], F.col("_carried")[name]).alias(name)
+        for name, function in functions.items()
+    )
+    return join_on(stored, F.broadcast(continued), keys, "left").select(*df.columns, *results)

@@ -40,12 +40,12 @@ def with_goal_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def scoring_lines(lines: DataFrame, key: Sequence[str] = tuple(LINE_KEY)) -> DataFrame:
+def scoring_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines that hold a goal, with their ``goals`` and ``penalty_goals``.
 
     Tokens are counted inside the cell, so only lines with a goal are shuffled, each of them once.
     """
-    return with_goal_counts(lines_with_goal(lines).select(*key).distinct())
+    return with_goal_counts(lines_with_goal(lines).select(LINE_KEY).distinct())
 
 
 def with_event_counts(lines: DataFrame, counted: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.functions import outcomes
 from scoreline.operators.versions import last_per_key, newest_per_key
 
 NAMES = ["home_team_name", "away_team_name"]
@@ -77,6 +78,13 @@ def sides(reports: DataFrame) -> DataFrame:
     return reports.selectExpr("*", "explode(array(true, false)) AS at_home").selectExpr("*", *columns)
 
 
+def knock_out_result() -> Column:
+    """A side's W or L by goals, or else by the winner that the win conditions name in full; null if neither decides."""
+    score = outcomes.by_goals(F.col("team_goals"), F.col("opponent_goals"))
+    tiebreak = outcomes.by_full_name(F.col("team_name"), F.col("opponent_name"), F.col("win_conditions"))
+    return F.when(score == outcomes.DRAW, tiebreak).otherwise(score)
+
+
 def tally(team_sides: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """Per group of sides: played, w, d, l by goals alone, goals_for, goals_against and ``more`` aggregates."""
     return team_sides.groupBy(*by).agg(

@@ -33,7 +33,7 @@ class Stage:
     run: Callable[[], object]
 
 
-def stages(source: extract.CsvSource, lake: Lake, rules: Rulebook) -> list[Stage]:
+def stages(source: extract.CsvSource, lake: Lake, rules: Rulebook, *, repaired: bool = False) -> list[Stage]:
     """The three stages from source files to dashboard tables. The first two list what they wrote."""
 
     def extract_and_list() -> None:
@@ -41,7 +41,7 @@ def stages(source: extract.CsvSource, lake: Lake, rules: Rulebook) -> list[Stage
         log_layer(lake.raw)
 
     def transform_and_list() -> None:
-        transform.transform(lake.raw, lake.transformed, rules)
+        transform.transform(lake.raw, lake.transformed, rules, repaired=repaired)
         log_layer(lake.transformed)
 
     return [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.sources import storage
 from scoreline.sources.csv_files import CsvOptions, read_csv
-from scoreline.sources.layers import Layer
+from scoreline.sources.layers import Layer, side_by_side
 from scoreline.sources.schemas import ARCHIVE, RAW_LAYER, schema_of
 
 DATASETS = tuple(RAW_LAYER)
@@ -43,5 +43,7 @@ def extract(source: CsvSource, raw: Layer, datasets: Iterable[str] = DATASETS) -
     """Replace each raw dataset with the rows of its source files, and return scans of what was stored.
 
     Nothing is cleaned: repeated rows, empty rows and stray blanks all arrive as they were delivered.
+    All headers are checked before any dataset is replaced.
     """
-    return raw.write_all(datasets, lambda dataset: source.read(raw.spark, dataset))
+    delivered = side_by_side(raw.spark, datasets, lambda dataset: source.read(raw.spark, dataset))
+    return raw.write_all(delivered, delivered.get)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import cache
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,23 @@ from scoreline.sources.layers import Layer
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import TRANSFORMED_LAYER
 
-DATASETS = ("champions", "scorers", "general")
+# The transformed tables that each dashboard table is built from.
+INPUTS = {"champions": ["teams", "main"], "scorers": ["scorers"], "general": ["main"]}
+DATASETS = tuple(INPUTS)
 
 
 def publish(
-    transformed: Layer, outputs: Layer, rules: Rulebook, datasets: Iterable[str] = DATASETS
+    transformed: Layer, outputs: Layer, rules: Rulebook, datasets: Sequence[str] = DATASETS
 ) -> dict[str, DataFrame]:
     """Replace the dashboard tables, and return scans of what was stored.
 
-    The schema of each transformed table is checked and logged when it is read.
+    The schemas of all inputs are checked and logged before any table is replaced.
     """
-    read = cache(lambda dataset: transformed.read(dataset, TRANSFORMED_LAYER[dataset]))
+    inputs = transformed.read_all({name for dataset in datasets for name in INPUTS[dataset]}, TRANSFORMED_LAYER)
     tables = {
-        "champions": lambda: dashboard.champions(read("teams"), read("main"), rules),
-        "scorers": lambda: dashboard.alltime_scorers(read("scorers")),
-        "general": lambda: read("main"),
+        "champions": lambda: dashboard.champions(inputs["teams"], inputs["main"], rules),
+        "scorers": lambda: dashboard.alltime_scorers(inputs["scorers"]),
+        "general": lambda: inputs["main"],
     }
     return outputs.write_all(datasets, lambda dataset: tables[dataset]())
 

@@ -25,9 +25,9 @@ def _transformed(spark: SparkSession, root: str, datasets: Sequence[str]) -> dic
     return transform.transform(archive.raw_layer, _scratch_lake(spark).transformed, archive.rules, datasets)
 
 
-def _published(spark: SparkSession, root: str, dataset: str, needs: Sequence[str]) -> DataFrame:
+def _published(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     archive, lake = Archive(spark, root), _scratch_lake(spark)
-    transform.transform(archive.raw_layer, lake.transformed, archive.rules, needs)
+    transform.transform(archive.raw_layer, lake.transformed, archive.rules, load.INPUTS[dataset])
     return load.publish(lake.transformed, lake.outputs, archive.rules, [dataset])[dataset]
 
 
@@ -75,12 +75,12 @@ def run_transform_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def load_champion_next_edition(spark: SparkSession, root: str) -> DataFrame:
     """Publish the champions, each with how far it got in the next edition."""
-    return _published(spark, root, "champions", needs=["teams", "main"])
+    return _published(spark, root, "champions")
 
 
 def load_alltime_scorers(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ranking of scorers over all editions."""
-    return _published(spark, root, "scorers", needs=["scorers"])
+    return _published(spark, root, "scorers")
 
 
 def load_titles_per_country(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.blocks import Blocks
+from scoreline.operators.blocks import over_blocks, run_number
 from scoreline.operators.lines import PLAYER_KEY, SIDE_KEY, scoring_lines
 from scoreline.operators.matches import identified, sides
 from scoreline.plans.editions import named_editions
@@ -38,9 +38,5 @@ def edition_scorers(lines: DataFrame, matches: DataFrame, editions: DataFrame, r
     """
     totals = scorer_totals(lines, matches, editions, rules).withColumn("fewer_goals", F.negative("total_goals"))
     level = ["fewer_goals", "team_initials"]
-    return (
-        Blocks.cut(totals, _NAMED_EDITION, [*level, "player_name"])
-        .with_dense_rank("ranking", level)
-        .rows()
-        .select(TRANSFORMED_LAYER["scorers"].names)
-    )
+    ranked = over_blocks(totals, _NAMED_EDITION, [*level, "player_name"], ranking=run_number(F.struct(level)))
+    return ranked.withColumn("ranking", F.col("ranking").cast("int")).select(TRANSFORMED_LAYER["scorers"].names)

@@ -14,10 +14,10 @@ from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY, PLACINGS, TRANSFORMED_LAYER
 
 
-def judged_sides(matches: DataFrame, rules: Rulebook, *, repaired: bool = False) -> DataFrame:
-    """Both sides of every distinct report, with ``result`` and ``result_tiebreak``.
+def reading(*, repaired: bool) -> dict[str, Column]:
+    """The ``result`` and ``result_tiebreak`` of a side that has a ``stage_ordinal``.
 
-    The default is the reading behind the published dashboard. The first word of the win conditions names the
+    Unrepaired, this is the reading behind the published dashboard. The first word of the win conditions names the
     tiebreak winner, so a name of several words never wins one. Whatever cannot be decided is a loss: an
     incomplete score, or a knock-out match whose win conditions are null instead of blank.
 
@@ -32,9 +32,12 @@ def judged_sides(matches: DataFrame, rules: Rulebook, *, repaired: bool = False)
         tiebreak = outcomes.by_first_word(team, first_word(text))
         deciding = F.when(text.isNull(), LOSS).otherwise(tiebreak)
         score = F.coalesce(score, F.lit(LOSS))
-    return sides(rules.with_stage_ordinal(distinct_reports(matches))).withColumns(
-        {"result": outcomes.result(F.col("stage_ordinal"), deciding, score), "result_tiebreak": tiebreak}
-    )
+    return {"result": outcomes.result(F.col("stage_ordinal"), deciding, score), "result_tiebreak": tiebreak}
+
+
+def judged_sides(matches: DataFrame, rules: Rulebook, *, repaired: bool = False) -> DataFrame:
+    """Both sides of every distinct report, with their ``stage_ordinal`` and the chosen ``reading`` of the result."""
+    return sides(rules.with_stage_ordinal(distinct_reports(matches))).withColumns(reading(repaired=repaired))
 
 
 def _count(column: str, outcome: str | None) -> Column:
@@ -77,14 +80,14 @@ def match_sides(matches: DataFrame, editions: DataFrame, rules: Rulebook) -> Dat
     )
 
 
-def team_standings(matches: DataFrame, editions: DataFrame, rules: Rulebook) -> DataFrame:
+def team_standings(matches: DataFrame, editions: DataFrame, rules: Rulebook, *, repaired: bool = False) -> DataFrame:
     """The team table: outcomes, goals and final stage per edition, raw team name and initials.
 
     Sides are summed up before the editions are joined. Placings are looked up by the raw name, as the
     editions spell it; names are repaired last, which merges no rows.
     """
     records = (
-        judged_sides(matches, rules)
+        judged_sides(matches, rules, repaired=repaired)
         .groupBy(*EDITION_KEY, "team_name", "team_initials")
         .agg(*_outcome_counts(), F.sum("team_goals").alias("team_goals"), F.max("stage_ordinal").alias("reach"))
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,22 +12,29 @@ from scoreline.plans.scorers import edition_scorers
 from scoreline.plans.standings import team_standings
 from scoreline.sources.layers import Layer
 from scoreline.sources.rulebook import Rulebook
-from scoreline.sources.schemas import RAW_LAYER, TRANSFORMED_LAYER
+from scoreline.sources.schemas import RAW_LAYER
 
-DATASETS = tuple(TRANSFORMED_LAYER)
+# The raw datasets that each table is built from.
+INPUTS = {
+    "main": ["editions"],
+    "teams": ["match_results", "editions"],
+    "scorers": ["player_lines", "match_results", "editions"],
+}
+DATASETS = tuple(INPUTS)
 
 
 def transform(
-    raw: Layer, transformed: Layer, rules: Rulebook, datasets: Iterable[str] = DATASETS
+    raw: Layer, transformed: Layer, rules: Rulebook, datasets: Sequence[str] = DATASETS, *, repaired: bool = False
 ) -> dict[str, DataFrame]:
     """Replace the transformed tables, and return scans of what was stored.
 
-    The schema of each raw dataset is checked and logged when it is read.
+    The schemas of all inputs are checked and logged before any table is replaced. ``repaired`` chooses how the
+    team table reads tiebreaks; see ``standings.reading``.
     """
-    read = cache(lambda dataset: raw.read(dataset, RAW_LAYER[dataset]))
-    tables = {
-        "main": lambda: edition_table(read("editions"), rules),
-        "teams": lambda: team_standings(read("match_results"), read("editions"), rules),
-        "scorers": lambda: edition_scorers(read("player_lines"), read("match_results"), read("editions"), rules),
-    }
-    return transformed.write_all(datasets, lambda dataset: tables[dataset]())
+    inputs = raw.read_all({name for dataset in datasets for name in INPUTS[dataset]}, RAW_LAYER)
+    builders = {"main": edition_table, "teams": partial(team_standings, repaired=repaired), "scorers": edition_scorers}
+
+    def build(dataset: str) -> DataFrame:
+        return builders[dataset](*(inputs[name] for name in INPUTS[dataset]), rules)
+
+    return transformed.write_all(datasets, build)

@@ -65,3 +65,15 @@ def edition_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each edition's stated totals against those counted from its match reports."""
     archive = Archive(spark, root)
     return reconciliation.edition_totals(archive.editions, archive.matches)
+
+
+def placing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each edition's stated first four against the results of its final and third-place match."""
+    archive = Archive(spark, root)
+    return reconciliation.placings(archive.editions, archive.matches, archive.rules)
+
+
+def misjudged_sides(spark: SparkSession, root: str) -> DataFrame:
+    """The sides whose published result would change if tiebreaks were read with the repairs on, and why."""
+    archive = Archive(spark, root)
+    return validation.misjudged_sides(archive.matches, archive.rules)

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.functions import events
+from scoreline.functions import events, outcomes
 from scoreline.operators.joins import join_on
 from scoreline.operators.lines import SIDE_KEY
-from scoreline.operators.matches import between_two_teams, filled, identified, latest_reports, sides, with_score
-from scoreline.sources.schemas import EDITION_KEY
+from scoreline.operators.matches import (
+    between_two_teams,
+    filled,
+    identified,
+    knock_out_result,
+    latest_reports,
+    sides,
+    with_score,
+)
+from scoreline.sources.rulebook import Rulebook
+from scoreline.sources.schemas import EDITION_KEY, PLACINGS
 
 # Each total that an organiser states, and the name of the figure counted from the reports.
 _STATED_TOTALS = {
@@ -99,3 +108,34 @@ def edition_totals(editions: DataFrame, matches: DataFrame) -> DataFrame:
         .fillna(0, list(_STATED_TOTALS.values()))
         .select(*EDITION_KEY, *(name for pair in _STATED_TOTALS.items() for name in pair), status.alias("status"))
     )
+
+
+def placings(editions: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFrame:
+    """Each edition's four stated placings beside the teams that its final and third-place match put there.
+
+    The team table finds a champion only if the two names are equal, so even a ``spelling`` that differs in
+    nothing but case or outer blanks takes a title off the dashboard.
+    """
+    ordinal = F.col("stage_ordinal")
+    at_stake = F.when(ordinal == outcomes.FINAL, 1).when(ordinal == outcomes.THIRD_PLACE, 3)
+    played = (
+        sides(rules.with_stage_ordinal(latest_reports(matches)))
+        .withColumn("place", at_stake + (knock_out_result() == outcomes.LOSS).cast("int"))
+        .where("place IS NOT NULL")
+        .groupBy(*EDITION_KEY, "place")
+        .agg(F.min("team_name").alias("played_team"), F.expr("min(team_name) != max(team_name) AS contested"))
+    )
+    status = (
+        F.when(F.isnull("played_team"), "not_decided")
+        .when(F.col("contested"), "contested")
+        .when(F.isnull("stated_team"), "not_stated")
+        .when(F.expr("stated_team = played_team"), "ok")
+        .when(F.expr("lower(trim(stated_team)) = lower(trim(played_team))"), "spelling")
+        .otherwise("differs")
+    )
+    return (
+        editions.select(*EDITION_KEY, F.posexplode(F.array(*PLACINGS)).alias("place", "stated_team"))
+        .withColumn("place", F.col("place") + 1)
+        .join(played, [*EDITION_KEY, "place"], "left")
+        .select(*EDITION_KEY, "place", "stated_team", "played_team", status.alias("status"))
+    )

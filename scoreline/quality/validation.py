@@ -1,11 +1,14 @@
-"""Checks of the match reports on their own: invalid rows, rival versions and unknown stage labels."""
+"""Checks of the match reports on their own: invalid rows, rival versions, unknown stages and misread results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.functions.outcomes import LEAGUE_STAGES
+from scoreline.functions.text import first_word
 from scoreline.operators.matches import GOALS, INITIALS, NAMES, distinct_reports, identified
+from scoreline.plans.standings import judged_sides, reading
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
 
@@ -73,3 +76,30 @@ def stage_coverage(matches: DataFrame, rules: Rulebook) -> DataFrame:
     )
     covered = rules.stage_rules.with_rule_id(rules.with_stage_ordinal(labels), "stage")
     return covered.select("stage", "rule_id", "stage_ordinal", "n_reports", "n_competitions")
+
+
+def misjudged_sides(matches: DataFrame, rules: Rulebook) -> DataFrame:
+    """The sides whose published result would change under the repaired reading, each with the ``cause``."""
+    repaired = reading(repaired=True)
+    goals_decide = F.col("stage_ordinal").isin(LEAGUE_STAGES) | (first_word(F.col("win_conditions")) == "")
+    cause = (
+        F.when(goals_decide, "incomplete_score")
+        .when(F.isnull("win_conditions"), "missing_text")
+        .when(repaired["result_tiebreak"].isNotNull(), "name_of_several_words")
+        .otherwise("no_winner_named")
+    )
+    return (
+        judged_sides(matches, rules)
+        .withColumns({"repaired_result": repaired["result"], "cause": cause})
+        .where("result IS DISTINCT FROM repaired_result")
+        .selectExpr(
+            "match_id",
+            *EDITION_KEY,
+            "team_name",
+            "team_initials",
+            "win_conditions",
+            "result AS published_result",
+            "repaired_result",
+            "cause",
+        )
+    )

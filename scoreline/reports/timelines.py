@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import outcomes
-from scoreline.operators.blocks import Blocks
+from scoreline.operators.blocks import Running, over_blocks, previous, total_before
 from scoreline.operators.graph import follow_chains
-from scoreline.operators.matches import dated_results, filled, identified, sides
+from scoreline.operators.matches import dated_results, filled, identified, knock_out_result, sides
 from scoreline.operators.ranking import number_rows
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
@@ -20,11 +20,11 @@ from scoreline.sources.workspace import materialize
 _TIME_ORDER = ["kickoff", "match_id"]
 
 
-def _team_timelines(matches: DataFrame) -> Blocks:
-    """Every team's matches in order, each with the ``margin`` by which the team won."""
+def _team_timelines(matches: DataFrame, **functions: Running) -> DataFrame:
+    """Every team's matches, with the ``margin`` by which the team won and the functions of its matches in order."""
     margin = outcomes.margin(F.col("team_goals"), F.col("opponent_goals")).alias("margin")
     played = sides(dated_results(matches)).select("team_initials", *_TIME_ORDER, margin)
-    return Blocks.cut(played, ["team_initials"], _TIME_ORDER)
+    return over_blocks(played, ["team_initials"], _TIME_ORDER, **functions)
 
 
 def match_sequence(matches: DataFrame) -> DataFrame:
@@ -39,21 +39,21 @@ def team_form(matches: DataFrame, recent_matches: int = 5) -> DataFrame:
     def points(margin: Column) -> Column:
         return outcomes.points((margin > 0).cast("int"), (margin == 0).cast("int"))
 
+    timelines = _team_timelines(
+        matches,
+        matches_before=total_before(F.lit(1)),
+        points_before=total_before(points(F.col("margin"))),
+        recent=previous(F.col("margin"), recent_matches),
+    )
     zero = F.lit(0).cast("bigint")
-    return (
-        _team_timelines(matches)
-        .with_totals_before(matches_before=F.lit(1), points_before=points(F.col("margin")))
-        .with_previous("recent", F.col("margin"), recent_matches)
-        .rows()
-        .select(
-            "match_id",
-            "team_initials",
-            "kickoff",
-            "matches_before",
-            "points_before",
-            F.aggregate("recent", zero, lambda total, margin: total + points(margin)).alias("form_points"),
-            F.aggregate("recent", zero, lambda total, margin: total + margin).alias("form_goal_difference"),
-        )
+    return timelines.select(
+        "match_id",
+        "team_initials",
+        "kickoff",
+        "matches_before",
+        "points_before",
+        F.aggregate("recent", zero, lambda total, margin: total + points(margin)).alias("form_points"),
+        F.aggregate("recent", zero, lambda total, margin: total + margin).alias("form_goal_difference"),
     )
 
 
@@ -63,9 +63,7 @@ def unbeaten_runs(matches: DataFrame) -> DataFrame:
     The matches of a run, and the defeat that ends it, all have the same number of defeats before them.
     """
     runs = (
-        _team_timelines(matches)
-        .with_totals_before(defeats_before=F.expr("int(margin < 0)"))
-        .rows()
+        _team_timelines(matches, defeats_before=total_before(F.expr("int(margin < 0)")))
         .groupBy("team_initials", "defeats_before")
         .agg(
             F.expr("count_if(margin >= 0) AS run_length"),
@@ -87,11 +85,9 @@ def _exits(matches: DataFrame, rules: Rulebook) -> DataFrame:
     knock_outs = rules.with_stage_ordinal(filled(dated_results(matches), *EDITION_KEY)).where(
         ordinal.isNull() | ~ordinal.isin(outcomes.GROUP, outcomes.THIRD_PLACE)
     )
-    score = outcomes.by_goals(F.col("team_goals"), F.col("opponent_goals"))
-    tiebreak = outcomes.by_full_name(F.col("team_name"), F.col("opponent_name"), F.col("win_conditions"))
     return (
         sides(knock_outs)
-        .where(F.when(score == outcomes.DRAW, tiebreak).otherwise(score) == outcomes.LOSS)
+        .where(knock_out_result() == outcomes.LOSS)
         .groupBy(*EDITION_KEY, "team_initials")
         .agg(F.max(F.struct(*_TIME_ORDER, "opponent_initials")).alias("last"))
         .selectExpr(*EDITION_KEY, "team_initials", "last.kickoff", "last.opponent_initials AS beaten_by")

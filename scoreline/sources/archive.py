@@ -10,6 +10,9 @@ from scoreline.sources import schemas, storage
 from scoreline.sources.layers import Layer
 from scoreline.sources.rulebook import Rulebook
 
+# A backlog is worked off in steps of this many files, so that a stop loses at most one step.
+FILES_PER_BATCH = 10_000
+
 
 class Archive:
     """The input tables under their declared schemas. A table is not touched until it is asked for."""
@@ -26,7 +29,7 @@ class Archive:
         """The table as a batch."""
         return self.spark.read.schema(schemas.ARCHIVE[table]).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that arrive later."""
         reader = self.spark.readStream.schema(schemas.ARCHIVE[table])
         if files_per_batch:

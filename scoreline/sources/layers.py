@@ -17,6 +17,18 @@ from scoreline.sources.schemas import conform
 log = logging.getLogger(__name__)
 
 
+def side_by_side(
+    spark: SparkSession, datasets: Iterable[str], work: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Work on all datasets at once, so that the tail of one Spark job leaves no executor idle.
+
+    All work has ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        jobs = {dataset: pool.submit(inheritable_thread_target(spark)(work), dataset) for dataset in datasets}
+    return {dataset: job.result() for dataset, job in jobs.items()}
+
+
 @dataclass(frozen=True)
 class Layer:
     """Datasets below ``root``, which is a folder or an object-store address.
@@ -45,6 +57,10 @@ class Layer:
         stored = self.spark.read.parquet(self.path(dataset))
         return stored if expected is None else conform(stored, expected, dataset)
 
+    def read_all(self, datasets: Iterable[str], expected: Mapping[str, StructType]) -> dict[str, DataFrame]:
+        """Read several datasets, each checked against its entry in ``expected``."""
+        return side_by_side(self.spark, datasets, lambda dataset: self.read(dataset, expected[dataset]))
+
     def write(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset's content, and return a scan of what was stored."""
         path = self.path(dataset)
@@ -53,20 +69,8 @@ class Layer:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(self, datasets: Iterable[str], build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        """Build and write datasets side by side, so that the tail of one job leaves no executor idle.
-
-        Every write has ended by the time this returns or raises.
-        """
-
-        def build_and_write(dataset: str) -> DataFrame:
-            return self.write(dataset, build(dataset))
-
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                dataset: pool.submit(inheritable_thread_target(self.spark)(build_and_write), dataset)
-                for dataset in datasets
-            }
-        return {dataset: write.result() for dataset, write in writes.items()}
+        """Build and write several datasets, and return scans of what was stored."""
+        return side_by_side(self.spark, datasets, lambda dataset: self.write(dataset, build(dataset)))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from scoreline.sources import default_rules, schemas
 class Rulebook:
     """Applies the ordered rules in the tables ``stage_rules`` and ``name_rules``.
 
-    ``read_table`` is asked for each of the two at most once, when one of its rules is first needed.
+    ``read_table`` is not asked for either of the two until one of its rules is needed.
     """
 
     def __init__(self, read_table: Callable[[str], DataFrame]):
@@ -49,6 +49,10 @@ class Rulebook:
         """The rules that unify the spellings of players."""
         return self._name_rules.rule_set("player")
 
+    def highest_name_rule_id(self) -> Column:
+        """The id after which new name rules can be numbered."""
+        return self._read_table("name_rules").agg(F.zeroifnull(F.max("rule_id"))).scalar()
+
     def with_stage_ordinal(self, df: DataFrame) -> DataFrame:
         """Add ``stage_ordinal`` for the ``stage`` label; null where no rule fits."""
         return self.stage_rules.apply(df, "stage", into="stage_ordinal")

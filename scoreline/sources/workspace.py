@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return storage.child(_session_folder(spark, shared_root(spark)), f"{label}-{uuid4().hex}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and return a scan of that table.
 
     This cuts the lineage like a checkpoint. Unlike one, the table can be read column by column, and it
@@ -45,5 +45,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import times
-from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, lines_with_goal, scoring_lines, with_goal_counts
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, lines_with_goal, with_goal_counts
 from scoreline.operators.matches import INITIALS, NAMES, filled
 from scoreline.sources import storage
 from scoreline.sources.rulebook import Rulebook
@@ -46,6 +46,11 @@ def _stretch(event_time: str, shift_hours: int = 0) -> Column:
     return F.expr(f"(unix_seconds({event_time}) div 3600 + {shift_hours}) div {_STRETCH_HOURS}")
 
 
+def _without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, when the watermark has passed it. As an aggregate it merges copies before the shuffle."""
+    return stream.groupBy(stream.columns).count().drop("count")
+
+
 class GoalAttribution(AppendJob):
     """Pairs each scorer's line with the sides reported for its match and team within 48 hours of it.
 
@@ -70,13 +75,12 @@ class GoalAttribution(AppendJob):
             return with_ticks.withWatermark(time, disorder).select(time, F.inline(F.slice("packed", 1, 1)))
 
         line = [*LINE_KEY, "received_at"]
-        scorers = scoring_lines(watermarked(lines, line, "line_time"), [*line, "line_time"]).withColumns(
+        scorers = with_goal_counts(_without_copies(watermarked(lines_with_goal(lines), line, "line_time"))).withColumns(
             {"stretch": _stretch("line_time"), "salt": F.pmod(F.hash("player_name", "event_codes"), F.lit(salts))}
         )
         in_reach = F.sequence(_stretch("report_time", -PAIRING_HOURS), _stretch("report_time", PAIRING_HOURS))
         partners = (
-            watermarked(reports, ["match_id", *EDITION_KEY, *NAMES, *INITIALS], "report_time")
-            .distinct()
+            _without_copies(watermarked(reports, ["match_id", *EDITION_KEY, *NAMES, *INITIALS], "report_time"))
             .withColumnRenamed("match_id", "report_id")
             .withColumn("report_stretch", F.explode(in_reach))
             .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

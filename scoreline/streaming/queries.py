@@ -40,6 +40,8 @@ def stream_scorer_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_goal_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Scorers' lines paired with their match reports, or flagged if no report came within 48 hours."""
     archive = Archive(spark, root)
-    job = GoalAttribution(archive.stream("player_lines"), archive.stream("match_results"), new_folder(spark, "goals"))
+    # An archive's files need not be in order of time, and within a single micro-batch no row is late.
+    lines, reports = (archive.stream(table, files_per_batch=None) for table in ("player_lines", "match_results"))
+    job = GoalAttribution(lines, reports, new_folder(spark, "goals"))
     job.close()
     return job.catch_up()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators.blocks import Blocks
+from scoreline.operators.blocks import over_blocks, previous, run_number
 from scoreline.operators.joins import join_on
 from scoreline.operators.matches import CHANGE_ORDER, GOALS, filled, identified, last_changes, latest_reports
 from scoreline.plans.standings import team_standings
@@ -109,20 +109,15 @@ def score_history(corrections: DataFrame) -> DataFrame:
     changes = corrections.selectExpr(
         "match_id", "changed_at", "change_id", "change_kind != 'delete' AS is_upsert", *GOALS
     ).distinct()
-    state, before = F.struct("is_upsert", *GOALS), F.get("previous", 0)
-    differs = ~state.eqNullSafe(before)
-    opens = (differs & F.col("is_upsert")).cast("int")
-    ordered = (
-        Blocks.cut(changes, ["match_id"], CHANGE_ORDER)
-        .with_previous("previous", state, 1)
-        .with_totals_before(versions_before=opens)
-        .rows()
+    is_upsert, state, before = F.col("is_upsert"), F.struct("is_upsert", *GOALS), F.get("previous", 0)
+    ordered = over_blocks(
+        changes, ["match_id"], CHANGE_ORDER, previous=previous(state, 1), versions=run_number(F.when(is_upsert, state))
     )
 
     # A change may belong to one version, and end the one before it.
-    member = F.struct((F.col("versions_before") + opens).alias("version"), F.lit(True).alias("belongs"))
-    ender = F.struct(F.col("versions_before").alias("version"), F.lit(False).alias("belongs"))
-    roles = F.array(F.when(F.col("is_upsert"), member), F.when(differs & before["is_upsert"], ender))
+    member = F.expr("struct(versions AS version, true AS belongs)")
+    ender = F.expr("struct(versions - int(is_upsert) AS version, false AS belongs)")
+    roles = F.array(F.when(is_upsert, member), F.when(before["is_upsert"] & (state != before), ender))
     return (
         ordered.select("*", F.inline(roles))
         .where("version IS NOT NULL")

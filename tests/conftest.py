@@ -37,7 +37,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield set_options
-    for key, value in former.items():
+    for key, value in reversed(former.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -59,6 +59,11 @@ def sample_archive(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_archive(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("hostile"), **hostile.tables(seed=1))

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import ARCHIVE
@@ -76,6 +77,13 @@ def frame(spark, table: str, rows):
     return spark.createDataFrame(arrow_table(table, rows), ARCHIVE[table])
 
 
+def table_of(spark, schema: str | StructType, rows):
+    """Tuples as a DataFrame of any schema."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def rulebook(spark, *name_rules) -> Rulebook:
     """Name rules of (set, fit kind, fit text, only initials, new name), numbered in the order given."""
     rows = [dict(zip(ARCHIVE["name_rules"].names, (number, *rule))) for number, rule in enumerate(name_rules)]
@@ -96,6 +104,11 @@ def add_file(archive, table: str, rows) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
+def files_below(folder) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def connect(archive) -> duckdb.DuckDBPyConnection:
     """DuckDB in this process, with the archive's tables as views."""
     connection = duckdb.connect()
