@@ -43,7 +43,9 @@ def tokens_of(cell: Column, kinds: Sequence[str]) -> Column:
 
 def count_tokens(cell: Column, kinds: Sequence[str]) -> Column:
     """The number of different tokens of these kinds in the cell; 0 for a null cell."""
-    return F.when(has_token(cell, kinds), F.size(F.array_distinct(tokens_of(cell, kinds)))).otherwise(0)
+    # Most cells hold a single token, and need no regular expression.
+    count = F.when(cell.contains(" "), F.size(F.array_distinct(tokens_of(cell, kinds)))).otherwise(1)
+    return F.when(has_token(cell, kinds), count).otherwise(0)
 
 
 def _timed(kinds: Sequence[str]) -> Column:

@@ -82,32 +82,36 @@ def _stints(lines: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _with_name_parts(stints: DataFrame, rules: Rulebook) -> DataFrame:
-    """Add the ``surname`` and ``given`` name of the unified name. An abbreviated given name is its initial."""
+    """Add the ``surname`` and ``given`` name of the unified name, without accents.
+
+    An abbreviated given name is its initial. A surname that is ``garbled`` or had accents also gets a ``skeleton``.
+    """
     unified = rules.unify_player_names(stints.withColumn("raw_name", F.col("player_name")))
     pieces = spelling.pieces(F.regexp_replace(F.upper("player_name"), _AFTER_SURNAME, ""))
     first = spelling.without_accents(F.when(F.size("pieces") > 1, F.get("pieces", 0)))
+    last = F.try_element_at("pieces", F.lit(-1))
+    garbled = spelling.is_garbled(last).eqNullSafe(True)
+    # The unified names already have a C for every lost Ć.
+    skeleton = spelling.skeleton(F.replace(last, F.lit("Ć"), F.lit("C")))
     parts = {
-        "surname": F.try_element_at("pieces", F.lit(-1)),
+        "surname": spelling.without_accents(last),
         "given": F.when(F.length(first) > 2, first).otherwise(F.left(first, F.lit(1))),
+        "garbled": garbled,
+        "skeleton": F.when(garbled | spelling.has_non_ascii(last), skeleton),
     }
     return unified.withColumn("pieces", pieces).withColumns(parts).drop("pieces")
 
 
-def _with_plain_surname(stints: DataFrame) -> DataFrame:
-    """Repair garbled surnames from the intact ones of their lineage, and take off all accents."""
-    surname = F.col("surname")
-    garbled = spelling.is_garbled(surname).eqNullSafe(True)
-    # The unified names already have a C for every lost Ć.
-    keyed = stints.withColumn("skeleton", spelling.skeleton(F.replace(surname, F.lit("Ć"), F.lit("C"))))
-    accented = keyed.where(spelling.has_non_ascii(surname) & ~garbled)
-    repairs = materialize(most_frequent(accented, ["lineage", "skeleton"], "surname"), "repairs")
+def _with_repaired_surname(stints: DataFrame) -> DataFrame:
+    """Replace each garbled surname by the most used intact one of its lineage that has the same skeleton."""
+    alike = ["lineage", "skeleton"]
+    repairs = most_frequent(stints.where("skeleton IS NOT NULL AND NOT garbled"), alike, "surname")
     repaired = (
-        keyed.where(garbled)
-        .join(repairs.withColumnRenamed("surname", "intact"), ["lineage", "skeleton"], "left")
-        .withColumn("surname", F.coalesce("intact", surname))
+        stints.where("garbled")
+        .join(repairs.withColumnRenamed("surname", "intact"), alike, "left")
+        .withColumn("surname", F.coalesce("intact", "surname"))
     )
-    whole = stints.where(~garbled).union(repaired.select(stints.columns))
-    return whole.withColumn("surname", spelling.without_accents(surname))
+    return stints.where("NOT garbled").union(materialize(repaired.select(stints.columns), "repaired"))
 
 
 def _with_era(stints: DataFrame) -> DataFrame:
@@ -184,7 +188,7 @@ def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFr
         .withColumn("lineage", F.coalesce("lineage", "team_code"))
     )
     spellings = materialize(
-        _with_person(_with_plain_surname(materialize(stints, "stints")))
+        _with_person(_with_repaired_surname(materialize(stints, "stints")))
         .groupBy("person_id", "team_name", "team_initials", "raw_name", "player_name")
         .agg(
             F.min("year").alias("first_year"),

@@ -34,16 +34,33 @@ def team_groups(matches: DataFrame) -> DataFrame:
     )
 
 
+def _family() -> Column:
+    """What the spellings of one surname under one shirt have in common."""
+    surname = F.coalesce(spelling.surname(F.col("player_name")), "player_name")
+    # The length at the end keeps the key unambiguous whatever the texts hold.
+    return F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
+
+
+def _contested(keyed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is also held by another ``family``."""
+    family = F.xxhash64("family")
+    keys = keyed.groupBy("key").agg((F.min(family) != F.max(family)).alias("contested")).where("contested")
+    return join_on(keyed, materialize(keys, "keys"), ["key"], "left_semi")
+
+
 def _typo_keys(names: DataFrame) -> DataFrame:
-    """Each ``family`` with the one-edit patterns of those of its names that share a half with another family."""
+    """Each ``family`` with the one-edit patterns that it shares. Only names that share a half are taken apart."""
     name = F.col("player_name")
-    halves = names.withColumn("half", F.explode(F.array(*(F.xxhash64(*_SHIRT, h) for h in spelling.halves(name)))))
-    family = F.xxhash64("family")
-    contested = halves.groupBy("half").agg((F.min(family) != F.max(family)).alias("shared")).where("shared")
-    suspects = materialize(join_on(halves, contested, ["half"], "left_semi").drop("half").distinct(), "suspects")
+    halves = F.array(*(F.xxhash64(*_SHIRT, half) for half in spelling.halves(name)))
+    suspects = _contested(names.withColumn("key", F.explode(halves))).select(*_SHIRT, name).distinct()
     # 128 bits, so that the keys of a long name take no more room than those of a short one.
     pattern = F.struct(*(F.xxhash64(*_SHIRT, part) for part in spelling.around_hole(name, F.col("hole"))))
-    return suspects.withColumn("hole", F.explode(spelling.holes(name))).select("family", pattern)
+    patterns = (
+        materialize(suspects.withColumn("family", _family()), "suspects")
+        .withColumn("hole", F.explode(spelling.holes(name)))
+        .select("family", pattern.alias("key"))
+    )
+    return materialize(_contested(patterns), "patterns")
 
 
 def player_groups(lines: DataFrame) -> DataFrame:
@@ -52,12 +69,8 @@ def player_groups(lines: DataFrame) -> DataFrame:
     Names are never compared in pairs. Those with one surname form a family from the start, and families are
     linked where their names have a one-edit pattern in common.
     """
-    name = F.col("player_name")
-    surname = F.coalesce(spelling.surname(name), name)
-    # The length at the end keeps the key unambiguous whatever the texts hold.
-    family = F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
-    spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, name).distinct()
-    names = materialize(spellings.withColumn("family", family), "names")
+    spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, "player_name").distinct()
+    names = materialize(spellings.withColumn("family", _family()), "names")
     grouped = with_linked_group(names, "family", _typo_keys(names))
     return (
         _with_smallest_member(grouped, ["player_name"])

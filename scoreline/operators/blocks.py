@@ -1,15 +1,16 @@
-"""Ordered window functions for groups that are too large for one task.
+"""Ordered window functions that stay parallel when a group is too large for one task.
 
-A plain window sends a whole group to one task, and all rows to one task if there is no group. Here the rows
-are range-partitioned on group and order into blocks of about equal size, however the groups are skewed.
-The window runs inside each block, and what the group's earlier blocks contribute is added afterwards.
-Only the first group of a block can have begun in an earlier one, so at most one row per block is
-broadcast: a number that the shuffle partitions bound, not the data.
+A plain window sends a whole group to one task, and all rows to one task if there is no group. Here a group with
+more than one task's share of the rows is range-partitioned into blocks of about equal size. The window runs
+inside each block, and what the group's earlier blocks contribute is added afterwards.
+
+There are fewer such groups than shuffle partitions, and as many blocks. So what is broadcast does not grow with
+the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -73,11 +74,8 @@ def previous(value: Column, count: int) -> Running:
     )
 
 
-def run_number(key: Column) -> Running:
-    """How many runs of rows with an equal, non-null ``key`` have begun. By the sort key, this is the dense rank."""
-
-    def runs(rows: WindowSpec) -> Column:
-        return F.count(F.when(~key.eqNullSafe(F.lag(key).over(rows)), key)).over(_so_far(rows))
+def _numbered_runs(key: Column, runs: Callable[[WindowSpec], Column]) -> Running:
+    """Add up the ``runs`` of the blocks, and count a run that goes on across a cut only once."""
 
     def summary(rows: WindowSpec) -> Column:
         return F.struct(runs(rows).alias("runs"), F.first(key).over(_so_far(rows)).alias("first"), key.alias("last"))
@@ -89,18 +87,34 @@ def run_number(key: Column) -> Running:
     return Running(runs, summary, carried)
 
 
+def run_number(key: Column) -> Running:
+    """How many runs of rows with an equal, non-null ``key`` have begun."""
+
+    def runs(rows: WindowSpec) -> Column:
+        return F.count(F.when(~key.eqNullSafe(F.lag(key).over(rows)), key)).over(_so_far(rows))
+
+    return _numbered_runs(key, runs)
+
+
+def dense_rank(level: Sequence[str]) -> Running:
+    """The dense rank by ``level``, the leading order columns. The others only let a tie be cut into blocks."""
+    return _numbered_runs(F.struct(*level), lambda rows: F.dense_rank().over(rows.orderBy(*level)))
+
+
+def _n_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def cut_into_blocks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number ranges of ``keys`` that hold about equally many rows, and give each of these blocks a task of its own.
 
     A window accepts only a partitioning by its own columns, and hashing the number would pile blocks onto one task.
     """
-    n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = df.repartitionByRange(n_blocks, *keys).withColumn(BLOCK, F.spark_partition_id())
-    return ranges.repartitionById(n_blocks, BLOCK)
+    ranges = df.repartitionByRange(_n_tasks(df), *keys).withColumn(BLOCK, F.spark_partition_id())
+    return ranges.repartitionById(_n_tasks(df), BLOCK)
 
 
-def over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], **functions: Running) -> DataFrame:
-    """Add each function under its name, over groups of ``by`` sorted by ``order``, ascending with nulls first."""
+def _over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], functions: Mapping[str, Running]) -> DataFrame:
     keys = [BLOCK, *by]
     rows, blocks = Window.partitionBy(keys).orderBy(*order), Window.partitionBy(*by).orderBy(BLOCK)
 
@@ -110,8 +124,8 @@ def over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], **functi
     is_last = F.lead(BLOCK).over(rows).isNull()
     in_blocks = cut_into_blocks(df, [*by, *order]).select(
         "*",
-        each(lambda function, _: function.in_block(rows)).alias("_in_block"),
         F.when(is_last, each(lambda function, _: function.summary(rows))).alias("_summary"),
+        each(lambda function, _: function.in_block(rows)).alias("_in_block"),
     )
     # The cuts come from a sample. Stored, they are the same for both readers and for any repeated task.
     stored = materialize(in_blocks, "blocks")
@@ -127,3 +141,24 @@ def over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], **functi
         for name, function in functions.items()
     )
     return join_on(stored, F.broadcast(continued), keys, "left").select(*df.columns, *results)
+
+
+def _over_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], functions: Mapping[str, Running]) -> DataFrame:
+    rows = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumns({name: f.combined(f.in_block(rows), F.lit(None)) for name, f in functions.items()})
+
+
+def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **functions: Running) -> DataFrame:
+    """Add each function under its name, over groups of ``by`` sorted by ``order``, ascending with nulls first."""
+    if not by:
+        return _over_blocks(df, by, order, functions)
+
+    rows = materialize(df, "groups")
+    sizes = rows.groupBy(*by).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest * _n_tasks(df) <= total:
+        return _over_groups(rows, by, order, functions)
+
+    too_large = F.broadcast(sizes.where(F.col("count") * _n_tasks(df) > total))
+    whole = _over_groups(join_on(rows, too_large, by, "left_anti"), by, order, functions)
+    return whole.unionByName(_over_blocks(join_on(rows, too_large, by, "left_semi"), by, order, functions))

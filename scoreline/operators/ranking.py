@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreline.operators.blocks import over_blocks, total_before
+from scoreline.operators.blocks import total_before, with_running
 from scoreline.operators.joins import join_on
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, by ``order`` ascending with nulls first."""
-    counted = over_blocks(df, by, order, **{name: total_before(F.lit(1))})
+    counted = with_running(df, by, order, **{name: total_before(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
 

@@ -6,6 +6,7 @@ A rule fits a text that equals (``exact``), starts with (``prefix``) or holds (`
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -23,6 +24,11 @@ FIT_KINDS = {
 MAX_INLINE_RULES = 256
 
 
+def _constant(values: list, element_type: str) -> Column:
+    """A constant array that reaches the JVM in one call instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 class RuleSet(ABC):
     """One ordered list of rules. ``text`` and ``initials`` name the columns that the rules look at."""
 
@@ -60,31 +66,42 @@ class RuleSet(ABC):
 
 
 class InlineRules(RuleSet):
-    """A short list compiled into one CASE expression, so that applying it needs no join or shuffle."""
+    """A short list compiled into one expression, so that applying it needs no join or shuffle."""
 
     def __init__(self, table: DataFrame, rules: Sequence[Row]):
         super().__init__(table)
         self._rules = sorted((rule for rule in rules if rule.fit_kind in FIT_KINDS), key=lambda r: r.rule_id)
 
-    def _tests(self, text: str, initials: str | None) -> list[tuple[Column, Row]]:
-        subject, tests = F.col(text), []
-        for rule in self._rules:
-            fits = FIT_KINDS[rule.fit_kind](subject, rule.fit_text)
-            if rule.only_initials is None:
-                tests.append((fits, rule))
-            elif initials is not None:
-                tests.append(((F.col(initials) == rule.only_initials) & fits, rule))
-        return tests
+    @staticmethod
+    def _fits(rule: Row, text: str, initials: str | None) -> Column:
+        fits = FIT_KINDS[rule.fit_kind](F.col(text), rule.fit_text)
+        if rule.only_initials is None:
+            return fits
+        return F.lit(False) if initials is None else (F.col(initials) == rule.only_initials) & fits
+
+    def _first_position(self, text: str, initials: str | None) -> Column:
+        """From 1, where the first fitting rule stands in the list.
+
+        Exact rules for all teams are looked up in a hash set. With a branch for each of them, the generated method
+        would be too large for the JVM to compile.
+        """
+        exact, branches = [], F.when(F.lit(False), None)
+        for position, rule in enumerate(self._rules, start=1):
+            is_plain = rule.fit_kind == "exact" and rule.only_initials is None
+            exact.append(rule.fit_text if is_plain else None)
+            if not is_plain:
+                branches = branches.when(self._fits(rule, text, initials), position)
+        name = F.col(text)
+        looked_up = F.when(name.isin(set(exact) - {None}), F.array_position(_constant(exact, "string"), name))
+        return F.least(looked_up.cast("int"), branches)
 
     def all_fits(self, df: DataFrame, text: str, initials: str | None = None) -> DataFrame:
-        ids = F.array(*(F.when(fits, rule.rule_id) for fits, rule in self._tests(text, initials)))
-        return df.withColumn("rule_id", F.explode(ids.cast("array<bigint>"))).dropna(subset="rule_id")
+        fitting = df.where(self._first_position(text, initials).isNotNull())
+        return JoinedRules(self.table).all_fits(fitting, text, initials)
 
     def _first_fit(self, df: DataFrame, text: str, initials: str | None, field: str, into: str) -> DataFrame:
-        case = F.when(F.lit(False), None)
-        for fits, rule in self._tests(text, initials):
-            case = case.when(fits, rule[field])
-        return df.withColumn(into, case.cast(self.table.schema[field].dataType))
+        values = _constant([rule[field] for rule in self._rules], dict(self.table.dtypes)[field])
+        return df.withColumn(into, F.element_at(values, self._first_position(text, initials)))
 
 
 class JoinedRules(RuleSet):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.blocks import over_blocks, run_number
+from scoreline.operators.blocks import dense_rank, with_running
 from scoreline.operators.lines import PLAYER_KEY, SIDE_KEY, scoring_lines
 from scoreline.operators.matches import identified, sides
 from scoreline.plans.editions import named_editions
@@ -33,10 +33,10 @@ def scorer_totals(lines: DataFrame, matches: DataFrame, editions: DataFrame, rul
 def edition_scorers(lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> DataFrame:
     """The scorer table: ``scorer_totals`` ranked within the edition by goals, then by team initials.
 
-    Only team-mates with equal goals share a rank. The ranking runs in blocks, because one edition, or the
-    group of goals without an edition, may hold a large share of all scorers.
+    Only team-mates with equal goals share a rank. One edition, or the group of goals without an edition, may
+    hold a large share of all scorers, and is then ranked in blocks.
     """
     totals = scorer_totals(lines, matches, editions, rules).withColumn("fewer_goals", F.negative("total_goals"))
     level = ["fewer_goals", "team_initials"]
-    ranked = over_blocks(totals, _NAMED_EDITION, [*level, "player_name"], ranking=run_number(F.struct(level)))
+    ranked = with_running(totals, _NAMED_EDITION, [*level, "player_name"], ranking=dense_rank(level))
     return ranked.withColumn("ranking", F.col("ranking").cast("int")).select(TRANSFORMED_LAYER["scorers"].names)

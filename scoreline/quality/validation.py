@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions.outcomes import LEAGUE_STAGES
 from scoreline.functions.text import first_word
+from scoreline.operators.joins import join_on
 from scoreline.operators.matches import GOALS, INITIALS, NAMES, distinct_reports, identified
 from scoreline.plans.standings import judged_sides, reading
 from scoreline.sources.rulebook import Rulebook
@@ -50,8 +51,10 @@ def conflicts(matches: DataFrame) -> DataFrame:
     compared = [column for column in matches.columns if column != "match_id"]
     # Inside a struct null is a value like any other, so min and max see it.
     differs = {column: F.expr(f"min(struct(`{column}`)) != max(struct(`{column}`))") for column in compared}
+    # Most matches have one row, so their ids alone rule them out.
+    repeated = identified(matches).groupBy("match_id").count().where("count > 1")
     return (
-        identified(matches)
+        join_on(identified(matches), repeated, ["match_id"], "left_semi")
         .groupBy(matches.columns)
         .count()
         .groupBy("match_id")

@@ -1,6 +1,6 @@
 """Reports that follow matches in order of time.
 
-One team may have played a third of all matches, so timelines are worked through in blocks.
+One team may have played a third of all matches, so long timelines are worked through in blocks.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import outcomes
-from scoreline.operators.blocks import Running, over_blocks, previous, total_before
+from scoreline.operators.blocks import Running, previous, total_before, with_running
 from scoreline.operators.graph import follow_chains
 from scoreline.operators.matches import dated_results, filled, identified, knock_out_result, sides
 from scoreline.operators.ranking import number_rows
@@ -24,7 +24,7 @@ def _team_timelines(matches: DataFrame, **functions: Running) -> DataFrame:
     """Every team's matches, with the ``margin`` by which the team won and the functions of its matches in order."""
     margin = outcomes.margin(F.col("team_goals"), F.col("opponent_goals")).alias("margin")
     played = sides(dated_results(matches)).select("team_initials", *_TIME_ORDER, margin)
-    return over_blocks(played, ["team_initials"], _TIME_ORDER, **functions)
+    return with_running(played, ["team_initials"], _TIME_ORDER, **functions)
 
 
 def match_sequence(matches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.operators.blocks import over_blocks, previous, run_number
+from scoreline.operators.blocks import previous, run_number, with_running
 from scoreline.operators.joins import join_on
 from scoreline.operators.matches import CHANGE_ORDER, GOALS, filled, identified, last_changes, latest_reports
 from scoreline.plans.standings import team_standings
@@ -103,14 +103,14 @@ class StoredStandings:
 def score_history(corrections: DataFrame) -> DataFrame:
     """One row per version of a match's score: a run of upserts with the same goals, and when it was valid.
 
-    A delete ends a version without starting one. The changes are read in blocks, as a faulty sender
-    can give one match any number of them.
+    A delete ends a version without starting one. A faulty sender can give one match any number of changes,
+    which are then read in blocks.
     """
     changes = corrections.selectExpr(
         "match_id", "changed_at", "change_id", "change_kind != 'delete' AS is_upsert", *GOALS
     ).distinct()
     is_upsert, state, before = F.col("is_upsert"), F.struct("is_upsert", *GOALS), F.get("previous", 0)
-    ordered = over_blocks(
+    ordered = with_running(
         changes, ["match_id"], CHANGE_ORDER, previous=previous(state, 1), versions=run_number(F.when(is_upsert, state))
     )
 

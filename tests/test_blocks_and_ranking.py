@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scoreline.operators import ranking
-from scoreline.operators.blocks import cut_into_blocks, over_blocks, previous, run_number, total_before
+from scoreline.operators.blocks import cut_into_blocks, dense_rank, previous, run_number, total_before, with_running
 from tests.support import assert_rows, rows_of, table_of
 
 SCHEMA = "team string, position int, value int"
@@ -28,7 +28,7 @@ def skewed(spark):
 def test_running_functions_equal_plain_windows(spark, skewed, by, n_rows):
     df = table_of(spark, SCHEMA, skewed.head(n_rows))
     value, filled = F.col("value"), F.zeroifnull("value")
-    found = over_blocks(
+    found = with_running(
         df, by, ["position"], total=total_before(value), recent=previous(filled, 4), run=run_number(value)
     )
 
@@ -42,8 +42,8 @@ def test_running_functions_equal_plain_windows(spark, skewed, by, n_rows):
     assert rows_of(found.withColumn("recent", F.col("recent").cast("string"))) == rows_of(expected)
 
 
-def test_runs_of_the_sort_key_are_the_dense_rank_even_if_a_tie_fills_several_blocks(skewed):
-    found = over_blocks(skewed, ["team"], ["value", "position"], rank=run_number(F.struct("value")))
+def test_the_dense_rank_is_right_even_if_a_tie_fills_several_blocks(skewed):
+    found = with_running(skewed, ["team"], ["value", "position"], rank=dense_rank(["value"]))
     expected = skewed.withColumn("rank", F.dense_rank().over(Window.partitionBy("team").orderBy("value")))
     assert rows_of(found) == rows_of(expected)
 
