@@ -6,7 +6,8 @@ WITH teams AS (
 names AS (
     SELECT 'team' AS rule_set, name, initials FROM teams
     UNION SELECT 'successor', name, initials FROM teams
-    UNION SELECT 'successor', unnest((SELECT list(new_name) FROM name_rules WHERE rule_set = 'team')), initials FROM teams
+    UNION SELECT 'successor', unnest((SELECT list(new_name) FROM name_rules WHERE rule_set = 'team')), initials
+        FROM teams
     UNION SELECT 'placing', unnest([winner, runners_up, third, fourth]), NULL FROM editions
     UNION SELECT 'player', player_name, team_initials FROM player_lines
 )

@@ -6,13 +6,13 @@ A rule fits a text that equals (``exact``), starts with (``prefix``) or holds (`
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from scoreline.functions.constants import constant_array
 from scoreline.operators.joins import join_on
 
 FIT_KINDS = {
@@ -24,11 +24,6 @@ FIT_KINDS = {
 MAX_INLINE_RULES = 256
 
 
-def _constant(values: list, element_type: str) -> Column:
-    """A constant array that reaches the JVM in one call instead of one for each element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 class RuleSet(ABC):
     """One ordered list of rules. ``text`` and ``initials`` name the columns that the rules look at."""
 
@@ -92,7 +87,7 @@ class InlineRules(RuleSet):
             if not is_plain:
                 branches = branches.when(self._fits(rule, text, initials), position)
         name = F.col(text)
-        looked_up = F.when(name.isin(set(exact) - {None}), F.array_position(_constant(exact, "string"), name))
+        looked_up = F.when(name.isin(set(exact) - {None}), F.array_position(constant_array(exact, "string"), name))
         return F.least(looked_up.cast("int"), branches)
 
     def all_fits(self, df: DataFrame, text: str, initials: str | None = None) -> DataFrame:
@@ -100,7 +95,7 @@ class InlineRules(RuleSet):
         return JoinedRules(self.table).all_fits(fitting, text, initials)
 
     def _first_fit(self, df: DataFrame, text: str, initials: str | None, field: str, into: str) -> DataFrame:
-        values = _constant([rule[field] for rule in self._rules], dict(self.table.dtypes)[field])
+        values = constant_array([rule[field] for rule in self._rules], dict(self.table.dtypes)[field])
         return df.withColumn(into, F.element_at(values, self._first_position(text, initials)))
 
 

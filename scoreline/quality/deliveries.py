@@ -6,14 +6,17 @@ the lines are then spread over all tasks before they are parsed, so one huge fil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from scoreline.functions import csv_text
+from scoreline.functions.constants import constant_array
 from scoreline.sources.csv_files import header_key
 from scoreline.sources.layers import Layer
-from scoreline.sources.schemas import BIGINT, RAW_LAYER, TEXT, TIME
+from scoreline.sources.schemas import BIGINT, INT, RAW_LAYER, TIME
 
 # A file cannot know when it will be received.
 EXPECTED: dict[str, list[StructField]] = {
@@ -28,9 +31,14 @@ def _header() -> Column:
     return csv_text.header_names(F.col("csv_text"))
 
 
-def _per_dataset(values: dict[str, Column]) -> Column:
-    """The value for the row's dataset. The others are not evaluated."""
-    return F.coalesce(*(F.when(F.col("dataset") == dataset, value) for dataset, value in values.items()))
+def _expected(attribute: Callable[[StructField], str]) -> Column:
+    """An array with an attribute of each column that is expected in the row's dataset."""
+    return F.coalesce(
+        *(
+            F.when(F.col("dataset") == dataset, constant_array([attribute(field) for field in fields], "string"))
+            for dataset, fields in EXPECTED.items()
+        )
+    )
 
 
 def _with_layout(files: DataFrame, *datasets: str) -> DataFrame:
@@ -38,7 +46,7 @@ def _with_layout(files: DataFrame, *datasets: str) -> DataFrame:
 
     Positions count from 1, and 0 stands for a column that the header lacks.
     """
-    wanted = _per_dataset({d: F.lit([header_key(field.name) for field in EXPECTED[d]]) for d in datasets})
+    wanted = _expected(lambda field: header_key(field.name))
     positions = F.transform(wanted, lambda key: F.array_position("keys", key).cast("int"))
     return (
         files.where(F.col("dataset").isin(*datasets))
@@ -59,39 +67,37 @@ def _data_lines(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _cells(dataset: str) -> list[tuple[StructField, Column]]:
-    """Each expected column with its field in the line, which is null if the header lacks the column."""
-    return [(field, F.expr(f"get(fields, positions[{i}] - 1)")) for i, field in enumerate(EXPECTED[dataset])]
-
-
-def _leftmost_bad_column(dataset: str) -> Column:
-    faults = [
-        F.when(
-            (cell != "") & csv_text.typed(cell, field.dataType).isNull(),
-            F.expr(f"struct(positions[{i}] AS position, '{field.name}' AS name)"),
-        )
-        for i, (field, cell) in enumerate(_cells(dataset))
-        if field.dataType != TEXT
-    ]
-    return F.least(*faults)["name"]
+def _position_if_bad(position: Column, type_name: Column) -> Column:
+    """The position, if the line's field there is filled but is not of the named type."""
+    field = F.get("fields", position - 1)
+    is_bad = F.coalesce(
+        *(F.when(type_name == t.simpleString(), csv_text.typed(field, t).isNull()) for t in (INT, BIGINT, TIME))
+    )
+    return F.when((field != "") & is_bad, position)
 
 
 def _judged_lines(files: DataFrame, *datasets: str) -> DataFrame:
-    """The data lines of these datasets, with the ``reason`` why one cannot land and its ``bad_column``."""
+    """The data lines of these datasets, with the ``reason`` why one cannot land and its leftmost ``bad_column``."""
     lines = _data_lines(_with_layout(files, *datasets), "file_id", "dataset", "n_names", "positions")
     fits_header = F.size("fields") == F.col("n_names")
-    bad_column = _per_dataset({dataset: _leftmost_bad_column(dataset) for dataset in datasets})
+    bad_positions = F.zip_with("positions", _expected(lambda field: field.dataType.simpleString()), _position_if_bad)
     reason = (
         F.when(F.isnull("fields"), "bad_quotes")
         .when(~fits_header, "field_count")
-        .when(F.isnotnull("bad_column"), "bad_value")
+        .when(F.isnotnull("bad_position"), "bad_value")
+    )
+    column_no = F.array_position("positions", F.col("bad_position")).cast("int")
+    return lines.withColumn("bad_position", F.when(fits_header, F.array_min(bad_positions))).withColumns(
+        {"reason": reason, "bad_column": F.element_at(_expected(lambda field: field.name), column_no)}
     )
-    return lines.withColumn("bad_column", F.when(fits_header, bad_column)).withColumn("reason", reason)
 
 
 def landed_rows(files: DataFrame, dataset: str) -> DataFrame:
     """The sound lines of one dataset as typed rows, with the file and line that each came from."""
-    values = (csv_text.typed(cell, field.dataType).alias(field.name) for field, cell in _cells(dataset))
+    values = (
+        csv_text.typed(F.expr(f"get(fields, positions[{i}] - 1)"), field.dataType).alias(field.name)
+        for i, field in enumerate(EXPECTED[dataset])
+    )
     return _judged_lines(files, dataset).where("reason IS NULL").select("file_id", "line_no", *values)
 
 
@@ -113,7 +119,7 @@ def quarantine(files: DataFrame, target: Layer) -> DataFrame:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file: which expected columns its header lacks, how many names are extra, and if the order differs."""
-    expected = _per_dataset({d: F.lit([field.name for field in fields]) for d, fields in EXPECTED.items()})
+    expected = _expected(lambda field: field.name)
     found = F.array_remove("positions", 0)
     findings = {
         "missing_columns": F.array_join(F.filter(expected, lambda _, i: F.get("positions", i) == 0), ","),
