@@ -6,6 +6,7 @@ is not limited by one machine's memory.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -94,6 +95,12 @@ def _fit_factor(fixtures: DataFrame, role: str, other_role: str, other_factors:
     )
 
 
+def _per_team(**factors: DataFrame) -> DataFrame:
+    """Tables of one factor per team as the columns of a single table."""
+    named = (factor.toDF("team_initials", name) for name, factor in factors.items())
+    return reduce(lambda left, right: left.join(right, "team_initials"), named)
+
+
 def goal_strengths(matches: DataFrame, tolerance: float = 0.005, max_iterations: int = 200) -> DataFrame:
     """Every team's ``attack`` and ``leakiness`` in a Poisson model of goals.
 
@@ -118,11 +125,11 @@ def goal_strengths(matches: DataFrame, tolerance: float = 0.005, max_iterations:
     leakiness = records.select("team_initials", F.lit(1.0).alias("factor"))
     for _ in range(max_iterations):
         attack = _fit_factor(fixtures, "attacker", "defender", leakiness)
-        refitted = materialize(_fit_factor(fixtures, "defender", "attacker", attack), "leakiness")
-        moves = refitted.join(leakiness.toDF("team_initials", "before"), "team_initials")
-        if moves.where(F.expr("abs(factor / before - 1)") > tolerance).isEmpty():
-            return records.join(attack.toDF("team_initials", "attack"), "team_initials").join(
-                leakiness.toDF("team_initials", "leakiness"), "team_initials"
-            )
-        leakiness = refitted
+        refitted = _fit_factor(fixtures, "defender", "attacker", attack)
+        fit = materialize(_per_team(attack=attack, leakiness=leakiness, refitted=refitted), "strengths")
+        move, imbalance = fit.selectExpr("max(abs(refitted / leakiness - 1))", "sum(attack) / sum(refitted)").first()
+        if move is None or move <= tolerance:
+            return records.join(fit.drop("refitted"), "team_initials")
+        # Both factors have the same sum in the solution. Fitting them in turn would only creep towards that.
+        leakiness = fit.select("team_initials", F.col("refitted") * math.sqrt(imbalance))
     raise RuntimeError(f"Team strengths did not settle within {max_iterations} iterations")

@@ -6,7 +6,8 @@ WITH placed AS (
 ),
 waits AS (
     SELECT *,
-        edition_year - lag(edition_year) OVER (PARTITION BY competition_id, team_name, place ORDER BY edition_year) AS wait
+        edition_year
+            - lag(edition_year) OVER (PARTITION BY competition_id, team_name, place ORDER BY edition_year) AS wait
     FROM placed
     WHERE team_name IS NOT NULL
 )

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoreline.sources.default_rules import STAGE_RULES
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import ARCHIVE
 
@@ -85,9 +86,9 @@ def table_of(spark, schema: str | StructType, rows):
 
 
 def rulebook(spark, *name_rules) -> Rulebook:
-    """Name rules of (set, fit kind, fit text, only initials, new name), numbered in the order given."""
-    rows = [dict(zip(ARCHIVE["name_rules"].names, (number, *rule))) for number, rule in enumerate(name_rules)]
-    return Rulebook(lambda table: frame(spark, table, rows if table == "name_rules" else []))
+    """The built-in stage rules, with name rules of (set, fit kind, fit text, only initials, new name) in order."""
+    rules = {"stage_rules": STAGE_RULES, "name_rules": name_rules}
+    return Rulebook(lambda table: table_of(spark, ARCHIVE[table], [(i, *rule) for i, rule in enumerate(rules[table])]))
 
 
 def write_archive(folder: Path, **tables) -> str:
