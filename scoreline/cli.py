@@ -44,7 +44,7 @@ def _session(args: Arguments) -> SparkSession:
 
 
 def _source(args: Arguments) -> extract.CsvSource:
-    options = CsvOptions(args.infer_types, args.encoding, args.multiline, args.competition_id)
+    options = CsvOptions(args.infer_types, args.encoding, args.multiline, args.competition_id, args.lenient)
     return extract.CsvSource(args.source, dict(args.file), options)
 
 
@@ -160,6 +160,7 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     _add_pairs(parser, "--file", "DATASET=NAME", "a file or pattern below the root, in place of DATASET.csv")
     parser.add_argument("--competition-id", type=int, help="the competition of files that have no such column")
     parser.add_argument("--infer-types", action="store_true", help="infer types instead of using the declared ones")
+    parser.add_argument("--lenient", action="store_true", help="read unfit or missing values as null, without failing")
     parser.add_argument("--encoding", default=CsvOptions.encoding)
     parser.add_argument(
         "--multiline",

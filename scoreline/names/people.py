@@ -29,6 +29,9 @@ MAX_BREAK_YEARS = 12
 # Two shirt numbers in one squad are two people, unless it happens in so few of a family's squads that it is a slip.
 MIN_NAMESAKE_SHARE = 0.1
 
+# In a name of more pieces than this, nothing says which of them the player goes by.
+MAX_NAME_PIECES = 3
+
 # What may follow a surname: a full name in brackets, or "junior" and "senior".
 _AFTER_SURNAME = r"(?s) (?:\(.*|[JS]R\.? *)\z"
 
@@ -88,7 +91,7 @@ def _with_name_parts(stints: DataFrame, rules: Rulebook) -> DataFrame:
     """
     unified = rules.unify_player_names(stints.withColumn("raw_name", F.col("player_name")))
     pieces = spelling.pieces(F.regexp_replace(F.upper("player_name"), _AFTER_SURNAME, ""))
-    first = spelling.without_accents(F.when(F.size("pieces") > 1, F.get("pieces", 0)))
+    first = spelling.without_accents(F.when(F.size("pieces").between(2, MAX_NAME_PIECES), F.get("pieces", 0)))
     last = F.try_element_at("pieces", F.lit(-1))
     garbled = spelling.is_garbled(last).eqNullSafe(True)
     # The unified names already have a C for every lost Ć.

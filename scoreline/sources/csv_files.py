@@ -41,12 +41,14 @@ class CsvOptions:
     multiline: whether quoted cells may hold line breaks. Only if they do not can several tasks share one file.
         By default files are checked for that, provided that one of them is larger than ``split_above_bytes``.
     competition_id: the competition of files that have no such column.
+    lenient: let values that do not fit their type, and the missing end of a short line, become null.
     """
 
     infer_types: bool = False
     encoding: str = "UTF-8"
     multiline: bool | None = None
     competition_id: int | None = None
+    lenient: bool = False
     split_above_bytes: int = 128 * 2**20
 
 
@@ -82,10 +84,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     """Read a file, folder or pattern of CSV files that share one header, under the declared column names.
 
     Columns are found by header name, never by position. Undeclared ones are kept after the declared ones.
-    A value that does not fit its type, or a file with another header, fails the read instead of turning
-    into nulls; ``scoreline.quality.deliveries`` is the way in for files that cannot be trusted.
+    A file with another header fails the read, and by default so does a value that does not fit its type;
+    ``scoreline.quality.deliveries`` is the way in for files that cannot be trusted.
     """
-    dialect = dict(DIALECT, encoding=options.encoding, multiLine=_is_read_whole(spark, path, options), mode="FAILFAST")
+    mode = "PERMISSIVE" if options.lenient else "FAILFAST"
+    dialect = dict(DIALECT, encoding=options.encoding, multiLine=_is_read_whole(spark, path, options), mode=mode)
     as_found = spark.read.csv(path, inferSchema=options.infer_types, **dialect)
     sources = _match_header(as_found.columns, schema)
 

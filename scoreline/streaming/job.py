@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,20 +14,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 
-# State that never expires outgrows the executors' heaps, so it goes to RocksDB unless the session says otherwise.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State that never expires outgrows the executors' heaps, so it goes to RocksDB unless the session names a provider.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Streams that start at the same time must not take each other's defaults for the caller's choice.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Hold the defaults while a stream starts and copies its settings; then leave the session as it was."""
-    unchosen = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_DEFAULTS
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unchosen:
         spark.conf.set(key, STATE_DEFAULTS[key])
     try:
@@ -74,7 +81,7 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._sink().option("checkpointLocation", storage.child(self.root, "checkpoint"))
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:

@@ -54,9 +54,11 @@ def test_a_file_of_one_competition_may_use_short_names_and_leave_the_competition
         read("Year\n1990\n", schema)
 
 
-def test_a_value_of_the_wrong_type_fails_the_read(read):
+@pytest.mark.parametrize("faulty, lenient_row", [("n/a,Final", (None, "Final", None)), ("7", (7, None, None))])
+def test_a_faulty_line_fails_the_read_unless_that_is_lenient(read, faulty, lenient_row):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read("match_id,stage\nn/a,Final\n").collect()
+        read(f"match_id,stage\n{faulty}\n").collect()
+    assert_rows(read(f"match_id,stage\n{faulty}\n", lenient=True), [lenient_row])
 
 
 def test_files_with_different_headers_fail_the_read(spark, tmp_path):

@@ -29,6 +29,7 @@ PERSONS = {
     "garbled": [("ALB", "MÖRIĆ", 7, 1990), ("ALB", "M�RI?", 7, 1990), ("ALB", "MORIC", 0, 1994)],
     "team changes its initials": [("ALB", "ZORN", 5, 1994), ("ALN", "ZORN", 5, 1998)],
     "state is succeeded": [("BFR", "Uwe LANDT", 11, 1990), ("BOR", "LANDT", 11, 1994)],
+    "written out in full once": [("CEL", "M. SELD", 6, 1990), ("CEL", "Ivo Tam Lenz Marek SELD", 6, 1990)],
     "changes shirt": [("CEL", "VESK", 14, 1990), ("CEL", "VESK", 8, 1994)],
     "told apart by shirt alone": [("BOR", "DORN", 3, 1994), ("BOR", "DORN", 3, 1998)],
     "the other shirt": [("BOR", "DORN", 16, 1994)],
@@ -74,3 +75,12 @@ def test_linking_neither_loses_nor_doubles_a_goal(request, spark, archive):
     linked = queries.link_players_across_teams(spark, root).where("goals > 0")
     expected = query(root, sql.expand(f"{goals} GROUP BY ALL"))
     assert_rows(linked.groupBy("team_initials", "player_name").sum("goals"), expected)
+
+
+@pytest.mark.parametrize("archive", ["hostile_archive", "empty_archive"])
+def test_the_ranking_has_each_person_once_and_all_goals(request, spark, archive):
+    root = request.getfixturevalue(archive)
+    scorers = queries.alltime_person_scorers(spark, root).collect()
+    goals = query(root, sql.expand("SELECT token FROM ${event_tokens} WHERE is_goal AND player_name NOT NULL"))
+    assert len({row.person_id for row in scorers}) == len(scorers)
+    assert sum(row.total_goals for row in scorers) == len(goals)

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline.plans.audit import audit_layer, profile_columns
+from scoreline.plans.queries import stage_audit
 from scoreline.sources import storage, workspace
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.layers import Layer
-from scoreline.sources.schemas import BIGINT, INT, TEXT, SchemaError, conform, schema_of
-from tests.support import assert_rows, files_below, table_of
+from scoreline.sources.schemas import BIGINT, INT, RAW_LAYER, TEXT, SchemaError, conform, schema_of
+from tests.support import assert_rows, files_below, query, table_of
 
 
 def test_the_schema_check_ignores_case_widens_integers_and_keeps_further_columns(spark):
@@ -46,6 +47,27 @@ def test_the_audit_finds_the_datasets_from_the_root_and_changes_nothing(spark, t
     assert files_below(tmp_path) == before
 
 
+@pytest.mark.parametrize("archive", ["hostile_archive", "empty_archive"])
+def test_the_audit_of_the_raw_layer_counts_every_row_and_null(request, spark, archive):
+    root = request.getfixturevalue(archive)
+    expected = [
+        (table, field.name, number, field.dataType.simpleString(), *counts)
+        for table, schema in RAW_LAYER.items()
+        for number, field in enumerate(schema, start=1)
+        for counts in query(root, f"SELECT count(*), count(*) - count({field.name}) FROM {table}")
+    ]
+    assert_rows(stage_audit(spark, root).where("n_files > 0 AND n_bytes > 0").drop("n_files", "n_bytes"), expected)
+
+
+def test_tables_can_lie_on_any_hadoop_file_system(spark, configure, tmp_path):
+    configure({"fs.viewfs.mounttable.football.link./lake": tmp_path.as_uri()})
+    layer = Layer(spark, "viewfs://football/lake/raw")
+    KeyedTable(spark, "viewfs://football/lake/table", ["id"]).merge(layer.write("numbers", spark.range(2)))
+    assert layer.holds(["numbers"])
+    assert_rows(audit_layer(layer).select("dataset", "n_rows"), [("numbers", 2)])
+    assert_rows(KeyedTable(spark, "viewfs://football/lake/table", ["id"]).read(), [(0,), (1,)])
+
+
 def test_the_audit_of_an_empty_root_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No datasets"):
         audit_layer(Layer(spark, str(tmp_path)))
