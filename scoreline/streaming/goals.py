@@ -18,9 +18,15 @@ from scoreline.streaming.job import AppendJob, UpsertJob, cached, first_arrivals
 
 PAIRING_HOURS = 48
 
-# Lines only meet the reports of their own stretch of time. A report near the edge of one is copied to the next.
+# Reports that say the same within this many hours are one burst, of which only the first and last time are kept.
+_BURST_HOURS = 6
+
+# Lines only meet the bursts of their own stretch of time. A burst near the edge of one is copied to the next.
 _STRETCH_HOURS = 8 * PAIRING_HOURS
 
+_LINE = [*LINE_KEY, "received_at"]
+_REPORT = ["match_id", *EDITION_KEY, *NAMES, *INITIALS]
+
 
 class LiveScorers(UpsertJob):
     """Goals per team and unified player name. A line counts once, however late or often it arrives."""
@@ -39,16 +45,62 @@ class LiveScorers(UpsertJob):
 
 def _event_time(received_at: Column) -> Column:
     """A time that a watermark can follow: it has a zone, and is moved to lie after 1970 whatever the year."""
-    return F.timestamp_seconds(times.seconds(times.since_year_one(received_at)) + 1)
+    return F.timestamp_seconds(times.seconds(times.since_year_one(received_at)) + 1).alias("event_time")
 
 
 def _stretch(event_time: str, shift_hours: int = 0) -> Column:
     return F.expr(f"(unix_seconds({event_time}) div 3600 + {shift_hours}) div {_STRETCH_HOURS}")
 
 
-def _without_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, when the watermark has passed it. As an aggregate it merges copies before the shuffle."""
-    return stream.groupBy(stream.columns).count().drop("count")
+def _distinct_lines(lines: DataFrame, salts: int) -> DataFrame:
+    """Each line once. Unlike ``distinct`` on a stream, an aggregate merges copies before the shuffle."""
+    return with_goal_counts(lines.groupBy(*_LINE, "event_time").count().drop("count")).withColumns(
+        {"stretch": _stretch("event_time"), "salt": F.pmod(F.hash(*_LINE), F.lit(salts))}
+    )
+
+
+def _report_bursts(reports: DataFrame, salts: int) -> DataFrame:
+    """The bursts of reports, with a copy for every stretch and salt in which they may have lines."""
+    in_reach = F.sequence(_stretch("burst_end", -PAIRING_HOURS - _BURST_HOURS), _stretch("burst_end", PAIRING_HOURS))
+    return (
+        reports.groupBy(*_REPORT, F.window("event_time", f"{_BURST_HOURS} hours"))
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+        .select(*_REPORT, "first_at", "last_at", F.window_time("window").alias("burst_end"))
+        .withColumnRenamed("match_id", "report_id")
+        .withColumn("report_stretch", F.explode(in_reach))
+        .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+
+
+def _paired(lines: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Each line with the editions and team names of its reports.
+
+    A burst is shorter than a line's reach, so one of its reports is in time exactly if its first or its last is.
+    """
+    belong_together = F.expr(
+        f"""match_id = report_id AND stretch = report_stretch AND salt = report_salt
+        AND team_initials IN (home_team_initials, away_team_initials)
+        AND burst_end >= event_time - INTERVAL {PAIRING_HOURS} HOURS
+        AND burst_end <= event_time + INTERVAL {PAIRING_HOURS + _BURST_HOURS} HOURS
+        AND (
+            abs(first_at - received_at) <= INTERVAL {PAIRING_HOURS} HOURS
+            OR abs(last_at - received_at) <= INTERVAL {PAIRING_HOURS} HOURS
+        )"""
+    )
+    # Twice the same name, unless the report has the team play itself.
+    own_names = F.array(
+        F.expr("IF(team_initials = home_team_initials, home_team_name, away_team_name)"),
+        F.expr("IF(team_initials = away_team_initials, away_team_name, home_team_name)"),
+    )
+    paired = lines.join(bursts, belong_together, "left").select(
+        *_LINE,
+        "goals",
+        *EDITION_KEY,
+        F.explode(F.array_distinct(own_names)).alias("team_name"),
+        F.isnotnull("report_id").alias("paired"),
+        "event_time",
+    )
+    return paired.distinct().drop("event_time")
 
 
 class GoalAttribution(AppendJob):
@@ -64,50 +116,22 @@ class GoalAttribution(AppendJob):
     def __init__(self, lines: DataFrame, reports: DataFrame, root: str, disorder: str = "1 hour", salts: int = 4):
         self._clock_folder = storage.child(root, "clock")
         # As a pattern, the folder need not exist before the first tick.
-        ticks = lines.sparkSession.readStream.schema("tick timestamp").parquet(storage.child(root, "{clock}"))
+        ticks = lines.sparkSession.readStream.schema("event_time timestamp").parquet(storage.child(root, "{clock}"))
 
-        def watermarked(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
+        def watermarked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             # A tick is a time without a row. Packing the rows keeps later filters from dropping ticks too early.
             packed = filled(rows, "match_id", "received_at").select(
-                _event_time(F.col("received_at")).alias(time), F.array(F.struct(*columns)).alias("packed")
+                _event_time(F.col("received_at")), F.array(F.struct(*columns)).alias("packed")
             )
-            with_ticks = packed.unionByName(ticks.toDF(time), allowMissingColumns=True)
-            return with_ticks.withWatermark(time, disorder).select(time, F.inline(F.slice("packed", 1, 1)))
+            with_ticks = packed.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", disorder)
+            return with_ticks.select("event_time", F.inline(F.slice("packed", 1, 1)))
 
-        line = [*LINE_KEY, "received_at"]
-        scorers = with_goal_counts(_without_copies(watermarked(lines_with_goal(lines), line, "line_time"))).withColumns(
-            {"stretch": _stretch("line_time"), "salt": F.pmod(F.hash("player_name", "event_codes"), F.lit(salts))}
-        )
-        in_reach = F.sequence(_stretch("report_time", -PAIRING_HOURS), _stretch("report_time", PAIRING_HOURS))
-        partners = (
-            _without_copies(watermarked(reports, ["match_id", *EDITION_KEY, *NAMES, *INITIALS], "report_time"))
-            .withColumnRenamed("match_id", "report_id")
-            .withColumn("report_stretch", F.explode(in_reach))
-            .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        )
-        belong_together = F.expr(
-            f"""match_id = report_id AND stretch = report_stretch AND salt = report_salt
-            AND team_initials IN (home_team_initials, away_team_initials)
-            AND report_time >= line_time - INTERVAL {PAIRING_HOURS} HOURS
-            AND report_time <= line_time + INTERVAL {PAIRING_HOURS} HOURS"""
-        )
-        # Twice the same name, unless the report has the team play itself.
-        own_names = F.array(
-            F.expr("IF(team_initials = home_team_initials, home_team_name, away_team_name)"),
-            F.expr("IF(team_initials = away_team_initials, away_team_name, home_team_name)"),
-        )
-        paired = scorers.join(partners, belong_together, "left").select(
-            *line,
-            "goals",
-            *EDITION_KEY,
-            F.explode(F.array_distinct(own_names)).alias("team_name"),
-            F.isnotnull("report_id").alias("paired"),
-            "line_time",
-        )
-        super().__init__(paired.distinct().drop("line_time"), root)
+        scorers = _distinct_lines(watermarked(lines_with_goal(lines), _LINE), salts)
+        bursts = _report_bursts(watermarked(reports, [*_REPORT, "received_at"]), salts)
+        super().__init__(_paired(scorers, bursts), root)
 
     def _tick(self, time: str) -> None:
-        tick = _event_time(F.lit(time).cast("timestamp_ntz")).alias("tick")
+        tick = _event_time(F.lit(time).cast("timestamp_ntz"))
         self.spark.range(1, numPartitions=1).select(tick).write.mode("append").parquet(self._clock_folder)
 
     def advance_clock(self, now: datetime) -> None:

@@ -127,3 +127,22 @@ def test_a_line_waits_48_hours_for_its_report(archive, root):
     reports += [report(2, "ALB", "BOR", 1, 0, received_at=just_too_late)]
     add_file(archive.root, "match_results", reports)
     assert_rows(attributed_at(day(3)), [(1, "Alb", True), (2, None, False)])
+
+
+def test_a_match_that_is_reported_in_bursts_pairs_exactly_the_lines_in_reach(archive, root):
+    """Lines come every 20 minutes, so they fall on all edges of bursts, stretches and micro-batches."""
+    minutes = [start + offset for start in range(0, 60_000, 7_300) for offset in range(0, 500, 7)]
+    arrivals = {
+        "match_results": [report(1, "ALB", "BOR", 1, 0, received_at=day(minute / 1440)) for minute in minutes],
+        "player_lines": [line(1, "BOR", "ZORN", "G5'", received_at=day(step / 72)) for step in range(3_200)],
+    }
+    for start in range(0, 45, 9):
+        for table, rows in arrivals.items():
+            add_file(archive.root, table, [row for row in rows if day(start) <= row["received_at"] < day(start + 9)])
+    job = GoalAttribution(*(archive.stream(table, files_per_batch=1) for table in reversed(arrivals)), root)
+    job.catch_up()
+    job.close()
+
+    result = job.catch_up()
+    assert_agrees(result, archive.root, sql.statement("stream_goal_attribution"))
+    assert_rows(result.select("paired").distinct(), [(True,), (False,)])
