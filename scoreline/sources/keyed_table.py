@@ -87,9 +87,10 @@ class KeyedTable:
         snapshot = self.log.read(current[:1])
         if len(current) == 1:
             return snapshot
+        reader = self.log.spark.read.schema(snapshot.withColumn(_REMOVED, F.lit(False)).schema)
         changes = reduce(
-            DataFrame.unionByName,
-            (self.log.read([commit]).withColumn(_VERSION, F.lit(commit.version)) for commit in current[1:]),
+            DataFrame.union,
+            (reader.parquet(commit.path).withColumn(_VERSION, F.lit(commit.version)) for commit in current[1:]),
         )
         if len(current) > 2:
             newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))

@@ -41,6 +41,13 @@ def test_every_value_survives_a_write_and_a_read(spark, configure, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA), [*rows, (1, None, None)])
 
 
+@pytest.mark.parametrize("left_out", ["\n", "\r\n"])
+def test_values_also_survive_in_files_that_are_large_enough_to_be_split(spark, tmp_path, left_out):
+    rows = [(None, text, None) for text in [*AWKWARD_TEXTS, None] if not set(text or "") & set(left_out)]
+    write_csv(table_of(spark, SCHEMA, rows), str(tmp_path / "out"))
+    assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA, CsvOptions(split_above_bytes=1)), rows)
+
+
 def test_columns_are_found_by_name_and_undeclared_ones_are_kept(read):
     rows = read("\N{BYTE ORDER MARK}STAGE,Half-time No.,MatchID\r\n ,1,7\r\n,,8\r\n")
     assert rows.dtypes == [*((f.name, f.dataType.simpleString()) for f in SCHEMA), ("Half-time No.", "string")]
