@@ -113,6 +113,8 @@ def _stream(args: Arguments) -> None:
     job_class, tables = STREAMS[args.name]
     rules = [archive.rules] if job_class is LiveScorers else []
     job = job_class(*(archive.stream(table, args.files_per_batch) for table in tables), args.folder, *rules)
+    if args.ended and isinstance(job, GoalAttribution):
+        job.close()
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -230,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=STREAMS)
     _archive_and_folder(options)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; default: catch up once")
+    options.add_argument("--ended", action="store_true", help="no more files will ever come: release waiting lines")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     options = command("query", _query, _session_options)

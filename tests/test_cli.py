@@ -7,7 +7,7 @@ import pytest
 from scoreline import cli, sql
 from scoreline.catalog import all_queries
 from scoreline.updates.corrections import StoredMatches
-from tests.support import assert_agrees, line, write_archive
+from tests.support import assert_agrees, day, line, write_archive
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -52,6 +52,12 @@ def test_scorers_are_counted_by_load_and_as_a_stream(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("KOVAR") == 2
 
 
+def test_the_end_of_the_feeds_releases_the_lines_that_wait_for_a_report(spark, tmp_path, capsys):
+    archive = write_archive(tmp_path / "archive", player_lines=[line(1, "ALB", "KOVAR", "G5'", received_at=day(0))])
+    cli.main(["stream", "attribution", archive, str(tmp_path / "live"), "--ended"])
+    assert "KOVAR" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("arguments", [["query", "no_such_query", "."], ["audit", ".", "--conf", "no-value"], []])
 def test_wrong_arguments_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):

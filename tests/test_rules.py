@@ -8,9 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scoreline.operators.rules import InlineRules, JoinedRules, RuleTable
+from scoreline import sql
+from scoreline.catalog import all_queries
+from scoreline.operators.rules import MAX_INLINE_RULES, InlineRules, JoinedRules, RuleTable
 from scoreline.sources.schemas import NAME_RULES
-from tests.support import assert_rows, rulebook, table_of
+from tests import hostile
+from tests.support import assert_agrees, assert_rows, rulebook, table_of, write_archive
 
 # Made-up texts over an alphabet of characters that patterns would read as wildcards, and one beyond 16 bits.
 TEXTS = ["".join(letters) for size in range(4) for letters in itertools.product("a_%.\U0001d538", repeat=size)]
@@ -71,3 +74,17 @@ def test_a_name_is_rewritten_once_and_marks_are_replaced_only_where_no_rule_fits
 def test_an_empty_rule_set_changes_nothing(spark):
     teams = table_of(spark, "team_name string, team_initials string", [("Alba", "ALB"), (None, None)])
     assert_rows(rulebook(spark).repair_team_names(teams), [("Alba", "ALB"), (None, None)])
+
+
+@pytest.mark.parametrize("n_rules", [MAX_INLINE_RULES, MAX_INLINE_RULES + 1])
+def test_the_jobs_are_right_on_both_sides_of_the_limit_for_compiled_rules(spark, tmp_path, n_rules):
+    tables = hostile.tables(seed=3, n_matches=100)
+    spellings = itertools.product(FITS, hostile.PLAYERS[6:], hostile.TEAMS)
+    for rule_id, (kind, name, team) in zip(range(len(tables["name_rules"]), n_rules), spellings):
+        rule = (rule_id, "player", kind, name, team, f"No. {rule_id}")
+        tables["name_rules"].append(dict(zip(NAME_RULES.names, rule)))
+    assert len(tables["name_rules"]) == n_rules
+
+    root = write_archive(tmp_path, **tables)
+    for name in ("transform_edition_scorers", "load_champion_next_edition", "name_rule_usage"):
+        assert assert_agrees(all_queries()[name](spark, root), root, sql.statement(name)) > 0
