@@ -9,6 +9,8 @@ from scoreline.functions import events, outcomes
 from scoreline.operators.joins import join_on
 from scoreline.operators.lines import SIDE_KEY
 from scoreline.operators.matches import (
+    GOALS,
+    INITIALS,
     between_two_teams,
     filled,
     identified,
@@ -69,17 +71,20 @@ def goal_differences(matches: DataFrame, lines: DataFrame) -> DataFrame:
     Matches without any player line are left alone, since nothing can be checked there.
     """
 
-    def from_sheet(initials: str, measure: str) -> Column:
-        return F.expr(f"sum(IF(sheet_initials = {initials}, {measure}, 0))")
+    def side(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_team_initials").alias("team_initials"),
+            F.col(f"{own}_team_goals").alias("reported_goals"),
+            F.expr(f"sum(IF(sheet_initials = {own}_team_initials, scored, 0))").alias("player_goals"),
+            F.expr(f"sum(IF(sheet_initials = {other}_team_initials, gifted, 0))").alias("own_goals"),
+        )
 
     reports = between_two_teams(with_score(latest_reports(matches)))
     return (
-        sides(join_on(_goals_on_sheets(lines), reports, ["match_id"]))
-        .groupBy(*SIDE_KEY, F.col("team_goals").alias("reported_goals"))
-        .agg(
-            from_sheet("team_initials", "scored").alias("player_goals"),
-            from_sheet("opponent_initials", "gifted").alias("own_goals"),
-        )
+        join_on(_goals_on_sheets(lines), reports, ["match_id"])
+        .groupBy("match_id", *INITIALS, *GOALS)
+        .agg(F.array(side("home", "away"), side("away", "home")).alias("sides"))
+        .select("match_id", F.inline("sides"))
         .withColumn("difference", F.expr("reported_goals - player_goals - own_goals"))
         .where("difference != 0")
     )
