@@ -8,17 +8,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreline.session import configured
 from scoreline.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a finished query's shuffle files stay on the executors until its plan is garbage-collected.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may do without one."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreline-"))
@@ -42,8 +45,10 @@ def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> D
 
     This cuts the lineage like a checkpoint. Unlike one, the table can be read column by column, and it
     tells the optimizer its true size, so later joins broadcast it exactly when it is small.
+    The shuffles that led to the table are never read again, so Spark may release their disk space at once.
     """
     spark = df.sparkSession
     folder = new_folder(spark, label)
-    df.write.parquet(folder, partitionBy=partition_by)
+    with configured(spark, RELEASE_SHUFFLES):
+        df.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)
