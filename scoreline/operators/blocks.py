@@ -59,6 +59,22 @@ def total_before(value: Column) -> Running:
     )
 
 
+def total_since_reset(value: Column, resets: Column) -> Running:
+    """The sum of ``value`` over the group's earlier rows, back to and including the last one that ``resets``."""
+
+    def since_reset(value: Column, resets: Column, ordered: WindowSpec, frame: WindowSpec) -> Column:
+        forgotten = F.last(F.when(resets, F.zeroifnull(F.sum(value).over(_before(ordered)))), True).over(frame)
+        total = F.zeroifnull(F.sum(value).over(frame)) - F.zeroifnull(forgotten)
+        return F.struct(total.alias("total"), forgotten.isNotNull().alias("was_reset"))
+
+    return Running(
+        in_block=lambda rows: since_reset(value, resets, rows, _before(rows)),
+        summary=lambda rows: since_reset(value, resets, rows, _so_far(rows)),
+        carried=lambda block, blocks: since_reset(block["total"], block["was_reset"], blocks, _before(blocks))["total"],
+        combined=lambda own, carried: _added(own["total"], F.when(~own["was_reset"], carried)),
+    )
+
+
 def previous(value: Column, count: int) -> Running:
     """An array with the ``value`` of up to ``count`` preceding rows, oldest first. The value must not be null."""
 
@@ -114,7 +130,8 @@ def cut_into_blocks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.repartitionById(_n_tasks(df), BLOCK)
 
 
-def _over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], functions: Mapping[str, Running]) -> DataFrame:
+def over_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str], **functions: Running) -> DataFrame:
+    """Like ``with_running`` for groups that are known to be few and large: all rows go into blocks, unmeasured."""
     keys = [BLOCK, *by]
     rows, blocks = Window.partitionBy(keys).orderBy(*order), Window.partitionBy(*by).orderBy(BLOCK)
 
@@ -151,7 +168,7 @@ def _over_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], functio
 def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **functions: Running) -> DataFrame:
     """Add each function under its name, over groups of ``by`` sorted by ``order``, ascending with nulls first."""
     if not by:
-        return _over_blocks(df, by, order, functions)
+        return over_blocks(df, by, order, **functions)
 
     rows = materialize(df, "groups")
     sizes = rows.groupBy(*by).count()
@@ -161,4 +178,4 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **funct
 
     too_large = F.broadcast(sizes.where(F.col("count") * _n_tasks(df) > total))
     whole = _over_groups(join_on(rows, too_large, by, "left_anti"), by, order, functions)
-    return whole.unionByName(_over_blocks(join_on(rows, too_large, by, "left_semi"), by, order, functions))
+    return whole.unionByName(over_blocks(join_on(rows, too_large, by, "left_semi"), by, order, **functions))
