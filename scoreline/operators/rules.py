@@ -7,7 +7,7 @@ A rule fits a text that equals (``exact``), starts with (``prefix``) or holds (`
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,12 +35,12 @@ class RuleSet(ABC):
         """One row for each row of ``df`` and rule that fits it, with that rule's ``rule_id``."""
 
     @abstractmethod
-    def _first_fit(self, df: DataFrame, text: str, initials: str | None, field: str, into: str) -> DataFrame:
-        """Add the ``field`` of the first fitting rule as the new column ``into``."""
+    def with_first_fit(self, df: DataFrame, text: str, initials: str | None) -> DataFrame:
+        """Add the struct ``_rule``, whose ``rule_id`` and ``value`` are those of the first fitting rule, or null."""
 
     def with_rule_id(self, df: DataFrame, text: str, initials: str | None = None) -> DataFrame:
         """Add the ``rule_id`` of the first fitting rule; null where none fits."""
-        return self._first_fit(df, text, initials, "rule_id", "rule_id")
+        return self.with_first_fit(df, text, initials).withColumn("rule_id", F.col("_rule.rule_id")).drop("_rule")
 
     def apply(
         self,
@@ -52,8 +52,8 @@ class RuleSet(ABC):
         otherwise: Column | None = None,
     ) -> DataFrame:
         """Set the column ``into`` to the value of the first fitting rule, or else to ``otherwise``."""
-        fitted = self._first_fit(df, text, initials, "value", "_rule_value")
-        return fitted.withColumn(into, F.coalesce("_rule_value", F.lit(otherwise))).drop("_rule_value")
+        fitted = self.with_first_fit(df, text, initials)
+        return fitted.withColumn(into, F.coalesce("_rule.value", F.lit(otherwise))).drop("_rule")
 
     def rewrite(self, df: DataFrame, text: str, initials: str | None = None) -> DataFrame:
         """Replace the text, once, by the value of its first fitting rule. Other texts stay."""
@@ -94,13 +94,17 @@ class InlineRules(RuleSet):
         fitting = df.where(self._first_position(text, initials).isNotNull())
         return JoinedRules(self.table).all_fits(fitting, text, initials)
 
-    def _first_fit(self, df: DataFrame, text: str, initials: str | None, field: str, into: str) -> DataFrame:
-        values = constant_array([rule[field] for rule in self._rules], dict(self.table.dtypes)[field])
-        return df.withColumn(into, F.element_at(values, self._first_position(text, initials)))
+    def with_first_fit(self, df: DataFrame, text: str, initials: str | None) -> DataFrame:
+        position, types = self._first_position(text, initials), dict(self.table.dtypes)
+        fields = (
+            F.element_at(constant_array([rule[field] for rule in self._rules], types[field]), position).alias(field)
+            for field in ("rule_id", "value")
+        )
+        return df.withColumn("_rule", F.struct(*fields))
 
 
 class JoinedRules(RuleSet):
-    """A list of any length, applied with an equi-join between the rules and pieces of the texts."""
+    """Any number of patterns, applied with an equi-join between the rules and pieces of the distinct texts."""
 
     def _pieces(self, text: Column) -> Column:
         """Every (fit_kind, fit_text) that a rule of the list could have if it fits the text."""
@@ -140,7 +144,7 @@ class JoinedRules(RuleSet):
             .drop("fit_kind", "fit_text", "only_initials")
         )
 
-    def _first_fit(self, df: DataFrame, text: str, initials: str | None, field: str, into: str) -> DataFrame:
+    def with_first_fit(self, df: DataFrame, text: str, initials: str | None) -> DataFrame:
         keys = [text] if initials is None else [text, initials]
         winners = (
             self.all_fits(df.select(keys).distinct(), text, initials)
@@ -148,22 +152,62 @@ class JoinedRules(RuleSet):
             .agg(F.min("rule_id").alias("rule_id"))
             .join(self.table.select("rule_id", "value"), "rule_id")
         )
-        return join_on(df, winners.select(*keys, F.col(field).alias(into)), keys, "left")
+        return join_on(df, winners.select(*keys, F.struct("rule_id", "value").alias("_rule")), keys, "left")
+
+
+class LookedUpRules(RuleSet):
+    """A long list. Its exact rules, which are what grows, are joined straight to the rows, so these are read once."""
+
+    def __init__(self, table: DataFrame, patterns: RuleSet):
+        super().__init__(table)
+        self.patterns = patterns
+
+    def all_fits(self, df: DataFrame, text: str, initials: str | None = None) -> DataFrame:
+        return JoinedRules(self.table).all_fits(df, text, initials)
+
+    def _look_up(self, df: DataFrame, condition: str, keys: Mapping[str, str]) -> DataFrame:
+        """Let the first exact rule whose ``keys`` equal the row's take the place of a later ``_rule``."""
+        exact = self.table.where(f"fit_kind = 'exact' AND fit_text IS NOT NULL AND {condition}")
+        firsts = exact.groupBy(*keys).agg(F.min(F.struct("rule_id", "value"))).toDF(*keys.values(), "_exact")
+        earlier = F.least(F.when(F.isnotnull("_rule.rule_id"), F.col("_rule")), "_exact")
+        return join_on(df, firsts, list(keys.values()), "left").withColumn("_rule", earlier).drop("_exact")
+
+    def with_first_fit(self, df: DataFrame, text: str, initials: str | None) -> DataFrame:
+        fitted = self.patterns.with_first_fit(df, text, initials)
+        fitted = self._look_up(fitted, "only_initials IS NULL", {"fit_text": text})
+        if initials is None:
+            return fitted
+        return self._look_up(fitted, "only_initials IS NOT NULL", {"fit_text": text, "only_initials": initials})
 
 
 class RuleTable:
-    """Named rule sets in one table. Its size is checked once, and decides how the rules are applied."""
+    """Named rule sets in one table. Each set's own size decides how it is applied."""
 
     def __init__(self, table: DataFrame, value: str, max_inline: int = MAX_INLINE_RULES):
         self._table = table.select(
             "rule_id", "rule_set", "fit_kind", "fit_text", "only_initials", F.col(value).alias("value")
         )
-        head = self._table.take(max_inline + 1)
-        self._all_rules = head if len(head) <= max_inline else None
+        self._max_inline = max_inline
+        self._all_rules = self._if_few(self._table)
+        self._sets: dict[str, RuleSet] = {}
+
+    def _if_few(self, table: DataFrame) -> list[Row] | None:
+        head = table.take(self._max_inline + 1)
+        return head if len(head) <= self._max_inline else None
+
+    def _inline(self, table: DataFrame) -> InlineRules | None:
+        rules = self._if_few(table)
+        return None if rules is None else InlineRules(table, rules)
+
+    def _compile(self, name: str) -> RuleSet:
+        table = self._table.where(F.col("rule_set") == name)
+        if self._all_rules is not None:
+            return InlineRules(table, [rule for rule in self._all_rules if rule.rule_set == name])
+        patterns = table.where("fit_kind != 'exact'")
+        return self._inline(table) or LookedUpRules(table, self._inline(patterns) or JoinedRules(patterns))
 
     def rule_set(self, name: str) -> RuleSet:
         """The set of that name, which may be empty."""
-        table = self._table.where(F.col("rule_set") == name)
-        if self._all_rules is None:
-            return JoinedRules(table)
-        return InlineRules(table, [rule for rule in self._all_rules if rule.rule_set == name])
+        if name not in self._sets:
+            self._sets[name] = self._compile(name)
+        return self._sets[name]

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from scoreline.operators.joins import with_aggregates
 from scoreline.operators.matches import latest_reports
-from scoreline.plans import scorers, standings
+from scoreline.plans import editions, scorers, standings
 from scoreline.sources.archive import Archive
+from scoreline.sources.rulebook import Rulebook
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -47,6 +49,20 @@ def test_the_scorer_table_reads_only_the_columns_that_it_needs(archive, plan_of)
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)
 
 
+def test_thousands_of_player_rules_add_no_scan(spark, archive, plan_of):
+    idle_rules = spark.range(10_000, 15_000).selectExpr(
+        "id", "'player'", "'exact'", "concat('NOBODY ', id)", "IF(id % 2 = 0, 'VLD', NULL)", "'SOMEBODY'"
+    )
+    rules = Rulebook(lambda _: archive.table("name_rules").union(idle_rules))
+    inputs = archive.lines, archive.matches, archive.editions
+
+    totals, table = scorers.scorer_totals(*inputs, rules), editions.edition_table(archive.editions, rules)
+    assert len(scans_of("player_lines", plan_of(totals))) == len(scans_of("editions", plan_of(table))) == 1
+    assert plan_of(table).count("Exchange") == 1
+    assert rows_of(totals) == rows_of(scorers.scorer_totals(*inputs, archive.rules))
+    assert rows_of(table) == rows_of(editions.edition_table(archive.editions, archive.rules))
+
+
 def test_the_latest_reports_take_one_shuffle_of_rows_that_are_already_reduced(archive, plan_of):
     plan = plan_of(latest_reports(archive.matches))
     assert plan.count("Exchange") == 1

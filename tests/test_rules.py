@@ -35,11 +35,13 @@ def fitting_rules(name, initials):
     ]
 
 
-@pytest.fixture(scope="module", params=[InlineRules, JoinedRules])
+@pytest.fixture(scope="module", params=["inline", "exact rules joined", "all rules joined"])
 def rules(request, spark):
     table = table_of(spark, NAME_RULES, [*reversed(RULES), (-1, "team", "prefix", "", None, "another set")])
-    rule_set = RuleTable(table, "new_name", max_inline=100 if request.param is InlineRules else 10).rule_set("player")
-    assert isinstance(rule_set, request.param)
+    max_inline = {"inline": len(RULES), "exact rules joined": len(RULES) - 1, "all rules joined": 10}[request.param]
+    rule_set = RuleTable(table, "new_name", max_inline).rule_set("player")
+    patterns = rule_set if request.param == "inline" else rule_set.patterns
+    assert isinstance(patterns, JoinedRules if request.param == "all rules joined" else InlineRules)
     return rule_set
 
 
@@ -80,6 +82,7 @@ def test_an_empty_rule_set_changes_nothing(spark):
 def test_the_jobs_are_right_on_both_sides_of_the_limit_for_compiled_rules(spark, tmp_path, n_rules):
     tables = hostile.tables(seed=3, n_matches=100)
     spellings = itertools.product(FITS, hostile.PLAYERS[6:], hostile.TEAMS)
+    n_rules += sum(rule["rule_set"] != "player" for rule in tables["name_rules"])
     for rule_id, (kind, name, team) in zip(range(len(tables["name_rules"]), n_rules), spellings):
         rule = (rule_id, "player", kind, name, team, f"No. {rule_id}")
         tables["name_rules"].append(dict(zip(NAME_RULES.names, rule)))
