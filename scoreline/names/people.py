@@ -1,10 +1,10 @@
 """One identity per person, although the archive has no player id.
 
 Lines are condensed to stints: one spelling under one shirt number, for one team in one competition and year.
-Stints can be one person's only if they are in the same *family*: the same surname, in the same team through all
-its renamings, with no long break in between. Within a family, given names tell namesakes apart, and a stint
-that lacks one borrows it from related stints, provided that those agree. Two different given names therefore
-never end up in one person. Every step is an aggregate joined back; stints are never compared in pairs.
+Stints can be one person's only if they are in the same *family*: the same surname but for garbling and typing
+errors, in the same team through all its renamings, with no long break in between. Within a family, given names tell
+namesakes apart, and a stint that lacks one borrows it from related stints, provided that those agree. Players who go
+by different given names therefore never end up in one person. Stints are never compared in pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import events, spelling
+from scoreline.names.spellings import typo_groups
 from scoreline.operators.graph import with_linked_group
 from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, with_event_counts
@@ -29,13 +30,15 @@ MAX_BREAK_YEARS = 12
 # Two shirt numbers in one squad are two people, unless it happens in so few of a family's squads that it is a slip.
 MIN_NAMESAKE_SHARE = 0.1
 
-# In a name of more pieces than this, nothing says which of them the player goes by.
-MAX_NAME_PIECES = 3
-
 # What may follow a surname: a full name in brackets, or "junior" and "senior".
 _AFTER_SURNAME = r"(?s) (?:\(.*|[JS]R\.? *)\z"
 
+# A dotted piece before the surname, such as "TH.", with its initial as the first group.
+_ABBREVIATION = r"(?<![^ .])([^ .])[^ .]*+\.(?=[ .]*+[^ .])"
+
+_SHIRT = ["lineage", "shirt"]
 _SURNAME = ["lineage", "surname"]
+_PLACE = [*_SURNAME, "shirt"]
 _FAMILY = [*_SURNAME, "era"]
 
 
@@ -85,24 +88,24 @@ def _stints(lines: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _with_name_parts(stints: DataFrame, rules: Rulebook) -> DataFrame:
-    """Add the ``surname`` and ``given`` name of the unified name, without accents.
+    """Add the unified name as a ``plain_name``, and its ``surname`` and ``givens`` without accents.
 
     An abbreviated given name is its initial. A surname that is ``garbled`` or had accents also gets a ``skeleton``.
     """
     unified = rules.unify_player_names(stints.withColumn("raw_name", F.col("player_name")))
-    pieces = spelling.pieces(F.regexp_replace(F.upper("player_name"), _AFTER_SURNAME, ""))
-    first = spelling.without_accents(F.when(F.size("pieces").between(2, MAX_NAME_PIECES), F.get("pieces", 0)))
+    plain = unified.withColumn("plain_name", F.regexp_replace(F.upper("player_name"), _AFTER_SURNAME, ""))
+    pieces = spelling.pieces(F.regexp_replace("plain_name", _ABBREVIATION, "$1."))
     last = F.try_element_at("pieces", F.lit(-1))
     garbled = spelling.is_garbled(last).eqNullSafe(True)
     # The unified names already have a C for every lost Ć.
     skeleton = spelling.skeleton(F.replace(last, F.lit("Ć"), F.lit("C")))
     parts = {
         "surname": spelling.without_accents(last),
-        "given": F.when(F.length(first) > 2, first).otherwise(F.left(first, F.lit(1))),
+        "givens": F.transform(F.expr("slice(pieces, 1, greatest(size(pieces) - 1, 0))"), spelling.without_accents),
         "garbled": garbled,
         "skeleton": F.when(garbled | spelling.has_non_ascii(last), skeleton),
     }
-    return unified.withColumn("pieces", pieces).withColumns(parts).drop("pieces")
+    return plain.withColumn("pieces", pieces).withColumns(parts).drop("pieces")
 
 
 def _with_repaired_surname(stints: DataFrame) -> DataFrame:
@@ -117,6 +120,41 @@ def _with_repaired_surname(stints: DataFrame) -> DataFrame:
     return stints.where("NOT garbled").union(materialize(repaired.select(stints.columns), "repaired"))
 
 
+def _with_typos_mended(stints: DataFrame) -> DataFrame:
+    """Give names that single typing errors link under one shirt the surname that most of their lines have.
+
+    A stint without a shirt follows if its surname has gone the same way under every shirt.
+    """
+    worn = filled(stints, *_SHIRT, "surname")
+    names = worn.groupBy(*_SHIRT, "plain_name", "surname").agg(F.sum("n_lines").alias("n_lines"))
+    names = names.toDF("team_initials", "shirt_number", "player_name", "surname", "n_lines")
+    variants = typo_groups(names).groupBy("team_initials", "shirt_number", "surname", "group_id").sum("n_lines")
+    variants = materialize(variants.toDF(*_SHIRT, "surname", "group_id", "n_lines"), "variants")
+    most_used = F.expr("min(struct(-n_lines, surname)).surname")
+    slips = with_aggregates(variants, ["group_id"], mended=most_used).where("mended != surname")
+    slips = slips.select(*_PLACE, "mended")
+
+    shirts = worn.select(_PLACE).join(slips, _SURNAME, "left_semi").join(slips, _PLACE, "left")
+    outcome = F.coalesce("mended", "surname")
+    shirtless = shirts.groupBy(_SURNAME).agg(F.when(_at_most_one(outcome), F.max("mended")).alias("mended"))
+    mendings = materialize(slips.unionByName(shirtless, allowMissingColumns=True), "mendings")
+    return join_on(stints, mendings, _PLACE, "left").withColumn("surname", outcome).drop("mended")
+
+
+def _with_given_name(stints: DataFrame) -> DataFrame:
+    """Add the ``given`` name that the player goes by: of several, one that stands alone under the same shirt.
+
+    Failing that it is one whose initial does, or else the first.
+    """
+    several = materialize(stints.where("size(givens) > 1").select(*_PLACE, "givens").distinct(), "givens")
+    names_then_initials = F.expr("concat(givens, transform(givens, name -> left(name, 1)))")
+    forms = several.select("*", F.posexplode(names_then_initials).alias("at", "form"))
+    alone = stints.where("size(givens) = 1").select(*_PLACE, F.get("givens", 0).alias("form"))
+    in_use = join_on(alone, forms, [*_PLACE, "form"]).groupBy(*_PLACE, "givens").agg(F.min("at").alias("at"))
+    chosen = join_on(stints, materialize(in_use, "in-use"), [*_PLACE, "givens"], "left")
+    return chosen.withColumn("given", F.expr("get(givens, nvl(try_mod(at, size(givens)), 0))")).drop("at", "givens")
+
+
 def _with_era(stints: DataFrame) -> DataFrame:
     """Add the ``era``: the year since which the surname has been in the lineage without a long break."""
     dated = with_aggregates(stints, _SURNAME, years=F.sort_array(F.collect_set("year")))
@@ -190,8 +228,9 @@ def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFr
         .join(team_lineages(matches, rules), "team_code", "left")
         .withColumn("lineage", F.coalesce("lineage", "team_code"))
     )
+    mended = _with_typos_mended(_with_repaired_surname(materialize(stints, "stints")))
     spellings = materialize(
-        _with_person(_with_repaired_surname(materialize(stints, "stints")))
+        _with_person(_with_given_name(mended))
         .groupBy("person_id", "team_name", "team_initials", "raw_name", "player_name")
         .agg(
             F.min("year").alias("first_year"),

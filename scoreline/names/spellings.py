@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import spelling
@@ -17,6 +17,8 @@ from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.workspace import materialize
 
 _SHIRT = ["team_initials", "shirt_number"]
+_ALIKE = ["team_initials", "skeleton"]
+_LANES = 6
 
 
 def _with_smallest_member(grouped: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -34,9 +36,8 @@ def team_groups(matches: DataFrame) -> DataFrame:
     )
 
 
-def _family() -> Column:
+def _family(surname: Column) -> Column:
     """What the spellings of one surname under one shirt have in common."""
-    surname = F.coalesce(spelling.surname(F.col("player_name")), "player_name")
     # The length at the end keeps the key unambiguous whatever the texts hold.
     return F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
 
@@ -52,17 +53,24 @@ def _typo_keys(names: DataFrame) -> DataFrame:
     """Each ``family`` with the one-edit patterns that it shares. Only names that share a half are taken apart."""
     name = F.col("player_name")
     halves = F.array(*(F.xxhash64(*_SHIRT, half) for half in spelling.halves(name)))
-    suspects = _contested(names.withColumn("key", F.explode(halves))).select(*_SHIRT, name).distinct()
+    suspects = _contested(names.withColumn("key", F.explode(halves))).select(*_SHIRT, name, "family").distinct()
     # 128 bits, so that the keys of a long name take no more room than those of a short one.
     pattern = F.struct(*(F.xxhash64(*_SHIRT, part) for part in spelling.around_hole(name, F.col("hole"))))
     patterns = (
-        materialize(suspects.withColumn("family", _family()), "suspects")
+        materialize(suspects, "suspects")
         .withColumn("hole", F.explode(spelling.holes(name)))
         .select("family", pattern.alias("key"))
     )
     return materialize(_contested(patterns), "patterns")
 
 
+def typo_groups(names: DataFrame) -> DataFrame:
+    """Those names whose ``surname`` one typing error links to another under their team's shirt, with a ``group_id``."""
+    names = materialize(names.withColumn("family", _family(F.col("surname"))), "names")
+    keys = _typo_keys(names)
+    return with_linked_group(names.join(keys, "family", "left_semi"), "family", keys)
+
+
 def player_groups(lines: DataFrame) -> DataFrame:
     """Spellings under one shirt number of a team, grouped through equal surnames or single typing errors.
 
@@ -70,7 +78,8 @@ def player_groups(lines: DataFrame) -> DataFrame:
     linked where their names have a one-edit pattern in common.
     """
     spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, "player_name").distinct()
-    names = materialize(spellings.withColumn("family", _family()), "names")
+    surname = F.coalesce(spelling.surname(F.col("player_name")), "player_name")
+    names = materialize(spellings.withColumn("family", _family(surname)), "names")
     grouped = with_linked_group(names, "family", _typo_keys(names))
     return (
         _with_smallest_member(grouped, ["player_name"])
@@ -79,12 +88,32 @@ def player_groups(lines: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(intact: DataFrame, garbled: DataFrame) -> DataFrame:
+    """Each intact name beside the garbled forms of its team and skeleton that it may lie behind.
+
+    A name's characters are dealt in turn into a few lanes. An intact name is looked up by its characters in the lanes
+    that hold no mark, once for each choice of lanes that occurs. There are at most 2 ** ``_LANES`` such choices, also
+    where all names of a length share one skeleton, as in scripts other than Latin.
+    """
+
+    def outside_lanes(name: Column) -> Column:
+        hidden = F.transform(F.sequence(F.lit(0), F.length(name) - 1), lambda at: F.getbit("lanes", at % _LANES) == 1)
+        return spelling.masked(name, hidden).alias("block")
+
+    bits = F.expr(f"transform(places, (marked, at) -> shiftleft(int(marked), at % {_LANES}))")
+    forms = garbled.select(*_ALIKE, "masked", "places").distinct()
+    forms = forms.withColumn("lanes", F.aggregate(bits, F.lit(0), lambda lanes, bit: lanes.bitwiseOR(bit)))
+    return (
+        join_on(intact, forms.select(*_ALIKE, "lanes").distinct(), _ALIKE)
+        .select("*", outside_lanes(F.col("player_name")))
+        .join(forms.select("*", outside_lanes(F.col("masked"))), [*_ALIKE, "lanes", "block"])
+    )
+
+
 def garbled_repairs(lines: DataFrame) -> DataFrame:
     """Every garbled player name with the intact spelling in its team that most likely lies behind it.
 
     A candidate has a non-ASCII character wherever the garbled name has a mark, and equals it elsewhere.
-    Instead of comparing names in pairs, each intact name is garbled in the ways that occur for its skeleton,
-    and the outcomes are counted and joined.
     """
     name = F.col("player_name")
     spellings = materialize(
@@ -95,28 +124,24 @@ def garbled_repairs(lines: DataFrame) -> DataFrame:
         .withColumn("skeleton", spelling.skeleton(name)),
         "spellings",
     )
-    family = ["team_initials", "skeleton"]
-    masked = spelling.masked(name, F.col("places")).alias("masked")
+    masked = spelling.masked(name, F.col("places"))
     garbled = spellings.where(spelling.is_garbled(name)).withColumn("places", spelling.marked_places(name))
+    garbled = garbled.withColumn("masked", masked)
     candidates = (
-        spellings.where(~spelling.is_garbled(name))
-        .join(garbled.select(*family, "places").distinct(), family)
-        .groupBy(*family, masked)
+        candidate_pairs(spellings.where(~spelling.is_garbled(name)), garbled)
+        .where(masked == F.col("masked"))
+        .groupBy(*_ALIKE, "masked")
         .agg(
             F.count("*").alias("n_candidates"),
             F.expr("min(struct(-n_lines, player_name)).player_name AS repaired_name"),
         )
     )
-    return (
-        garbled.select("*", masked)
-        .join(candidates, [*family, "masked"], "left")
-        .selectExpr(
-            "team_initials",
-            "player_name AS garbled_name",
-            "n_lines",
-            "zeroifnull(n_candidates) AS n_candidates",
-            "repaired_name",
-        )
+    return garbled.join(candidates, [*_ALIKE, "masked"], "left").selectExpr(
+        "team_initials",
+        "player_name AS garbled_name",
+        "n_lines",
+        "zeroifnull(n_candidates) AS n_candidates",
+        "repaired_name",
     )
 
 

@@ -30,6 +30,14 @@ PERSONS = {
     "team changes its initials": [("ALB", "ZORN", 5, 1994), ("ALN", "ZORN", 5, 1998)],
     "state is succeeded": [("BFR", "Uwe LANDT", 11, 1990), ("BOR", "LANDT", 11, 1994)],
     "written out in full once": [("CEL", "M. SELD", 6, 1990), ("CEL", "Ivo Tam Lenz Marek SELD", 6, 1990)],
+    "many given names of one's own": [("CEL", "Ana Bo Cy Di SELD", 12, 1990)],
+    "mistyped": [("CEL", "GURLIMO", 11, 1990), ("CEL", "GURLIM", 11, 1994)],
+    "one letter away under another shirt": [("CEL", "GURLIMA", 13, 1990)],
+    "short given name": [("ALB", "Jo BERG", 14, 1990)],
+    "another short given name": [("ALB", "Ji BERG", 15, 1990)],
+    "short name that is no initial": [("ALB", "Ed LUND", 17, 1990)],
+    "longer name with that initial": [("ALB", "Erik LUND", 18, 1990)],
+    "abbreviated to two letters": [("ALB", "Th. MOOR", 19, 1990), ("ALB", "Theo MOOR", 19, 1994)],
     "changes shirt": [("CEL", "VESK", 14, 1990), ("CEL", "VESK", 8, 1994)],
     "told apart by shirt alone": [("BOR", "DORN", 3, 1994), ("BOR", "DORN", 3, 1998)],
     "the other shirt": [("BOR", "DORN", 16, 1994)],
@@ -68,6 +76,13 @@ def test_the_ranking_shows_whole_careers_under_the_best_spelling_and_the_latest_
     assert_rows(ranking.drop("person_id"), expected)
 
 
+def test_a_mistyped_name_without_a_shirt_follows_its_spelling(spark):
+    worn = [("D. VRIMGLOUN", 26), ("D. VRIMGLOUN", 26), ("D. VRIMGLOU", 26), ("D. VRIMGLOU", 0), ("VRIMGLOUN", 0)]
+    lines = [line(match_id, "ALB", name, "G5'", shirt_number=shirt) for match_id, (name, shirt) in enumerate(worn)]
+    linked = people.link_people(frame(spark, "player_lines", lines), frame(spark, "match_results", []), rulebook(spark))
+    assert_rows(people.scorer_ranking(linked).select("person_name", "total_goals"), [("D. VRIMGLOUN", 5)])
+
+
 @pytest.mark.parametrize("archive", ["hostile_archive", "empty_archive"])
 def test_linking_neither_loses_nor_doubles_a_goal(request, spark, archive):
     root = request.getfixturevalue(archive)

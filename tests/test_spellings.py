@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from scoreline.names import spellings
-from tests.support import assert_rows, frame, line, rulebook
+import random
+
+from scoreline import sql
+from scoreline.names import queries, spellings
+from tests.support import assert_agrees, assert_rows, frame, line, rulebook, write_archive
 
 
 def test_suggested_rules_mend_the_certain_names_and_leave_nothing_to_suggest(spark):
@@ -28,3 +31,32 @@ def test_one_typing_error_links_names_wherever_it_stands_and_however_long_they_a
     lines += [line(1, "ALB", f"D{stem}", shirt_number=10), line(1, "BOR", f"E{stem}", shirt_number=9)]
     groups = spellings.player_groups(frame(spark, "player_lines", lines))
     assert_rows(groups, [("ALB", 9, name, min(linked), len(linked)) for name in linked])
+
+
+def cyrillic_team(n_names: int, letters: str, length: int, most_marks: int) -> list[dict]:
+    """Lines of equally long names, every fifth of which also comes garbled."""
+    dice = random.Random(n_names)
+    names = [dice.choices(letters, k=length) for _ in range(n_names)]
+    for name in names[::5]:
+        marked = dice.sample(range(length), dice.randint(1, most_marks))
+        names.append([dice.choice("?�") if at in marked else letter for at, letter in enumerate(name)])
+    return [line(1, "ALB", "".join(name)) for name in names]
+
+
+def test_names_of_one_skeleton_are_repaired_exactly_however_many_marks_they_have(spark, tmp_path):
+    archive = write_archive(tmp_path, player_lines=cyrillic_team(600, "АБ", 9, most_marks=9))
+    assert assert_agrees(queries.garbled_name_repair(spark, archive), archive, sql.statement("garbled_name_repair")) > 0
+
+
+def test_the_pairs_compared_grow_linearly_with_the_names_of_one_skeleton(spark, monkeypatch):
+    n_pairs, candidate_pairs = [], spellings.candidate_pairs
+
+    def counted_pairs(*sides):
+        n_pairs.append(candidate_pairs(*sides).count())
+        return candidate_pairs(*sides)
+
+    monkeypatch.setattr(spellings, "candidate_pairs", counted_pairs)
+    for n_names in (1_000, 10_000):
+        lines = cyrillic_team(n_names, "АБВГДЕИКЛМНОРСТ", 14, most_marks=3)
+        spellings.garbled_repairs(frame(spark, "player_lines", lines))
+    assert n_pairs[0] >= 200 and n_pairs[1] <= 11 * n_pairs[0]
