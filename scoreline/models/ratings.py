@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.graph import page_rank
 from scoreline.operators.joins import join_on
 from scoreline.operators.matches import between_two_teams, filled, scored_reports, sides, tally
+from scoreline.session import sized_for
 from scoreline.sources.workspace import materialize
 
 ELO_START = 1500
@@ -43,47 +44,50 @@ def win_rank(matches: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     )
 
 
-def _play_year(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
-    """All teams' ratings after one year's meetings, with how often each ``played`` in that year."""
-    lead = f"coalesce(rating_a, {ELO_START}) - coalesce(rating_b, {ELO_START})"
-    surprises = (
-        meetings.join(ratings.selectExpr("team AS a", "rating AS rating_a"), "a", "left")
-        .join(ratings.selectExpr("team AS b", "rating AS rating_b"), "b", "left")
-        .selectExpr("a", "b", "played", f"earned - played / (1 + pow(10, -({lead}) / {ELO_SCALE})) AS surprise")
-        .selectExpr("stack(2, a, surprise, b, -surprise) AS (team, surprise)", "played", "NULL AS rating")
-    )
-    change = f"{ELO_YEAR_WEIGHT} * sum(surprise) / greatest({ELO_MIN_MATCHES}, sum(played))"
-    return (
-        surprises.union(ratings.selectExpr("team", "0D", "0L", "rating"))
-        .groupBy("team")
-        .agg(F.expr("sum(played) AS played"), F.expr(f"coalesce(max(rating), {ELO_START}) + {change} AS rating"))
-    )
+def _play_year(ratings: DataFrame, meetings: DataFrame, record: str) -> DataFrame:
+    """Every ``team``'s ``rating`` after one year's meetings, also noted in the new column ``record``.
+
+    The former ratings are read only once, so several years can be chained in one plan.
+    """
+    pair = Window.partitionBy(F.least("team", "opponent"), F.greatest("team", "opponent")).orderBy("team")
+    lead = F.col("rating") - F.coalesce(F.lag("rating").over(pair), F.lead("rating").over(pair))
+    surprise = F.col("earned") - F.col("played") / (1 + 10 ** (-lead / ELO_SCALE))
+    change = f"{ELO_YEAR_WEIGHT} * nvl(sum(surprise), 0) / greatest({ELO_MIN_MATCHES}, sum(played))"
+    updated = {name: f"max({name})" for name in ratings.columns if name != "team"}
+    updated["rating"] = updated[record] = f"max(rating) + {change}"
+    met = ratings.join(meetings, "team", "left").withColumn("surprise", surprise)
+    return met.groupBy("team").agg(*(F.expr(f"{value} AS {name}") for name, value in updated.items()))
 
 
-def elo_ratings(matches: DataFrame) -> DataFrame:
+def elo_ratings(matches: DataFrame, store_every: int = 4) -> DataFrame:
     """Every team's Elo rating after each year in which it played.
 
-    All matches of a year are judged by the ratings from before it, so a year is one parallel step, and the
-    number of steps is that of the calendar years.
+    All matches of a year are judged by the ratings from before it, so a year is one parallel step. Every
+    ``store_every`` years are one job. Its shuffles are sized beforehand from the busiest year, since adaptive
+    execution would plan the whole chain anew after each of them.
     """
     reports = scored_reports(between_two_teams(filled(matches, "edition_year")))
-    pairs = tally(
-        sides(reports).where("team_initials < opponent_initials"),
-        ["edition_year", "team_initials", "opponent_initials"],
-    )
-    pairs = pairs.selectExpr(
-        "team_initials AS a", "opponent_initials AS b", "played", "w + d / 2 AS earned", "edition_year"
+    pairs = tally(sides(reports), ["edition_year", "team_initials", "opponent_initials"]).selectExpr(
+        "team_initials AS team", "opponent_initials AS opponent", "played", "w + d / 2 AS earned", "edition_year"
     )
-    meetings = materialize(pairs.repartitionByRange("edition_year", "a", "b"), "meetings", "edition_year")
-    years = sorted(meetings.agg(F.collect_set("edition_year")).first()[0])
-
-    ratings = meetings.selectExpr("a AS team", "played", "earned AS rating").limit(0)
-    history = [ratings.withColumn("edition_year", F.lit(0))]
-    for year in years:
-        ratings = materialize(_play_year(ratings, meetings.where(f"edition_year = {year}")), "ratings")
-        history.append(ratings.withColumn("edition_year", F.lit(year)))
-    active = reduce(DataFrame.union, history).where("played > 0")
-    return active.selectExpr("team AS team_initials", "edition_year", "played", "rating")
+    meetings = materialize(pairs.repartitionByRange("edition_year", "team", "opponent"), "meetings", "edition_year")
+    seasons = materialize(meetings.groupBy("team", "edition_year").agg(F.sum("played").alias("played")), "seasons")
+    ratings = materialize(seasons.select("team").distinct().withColumn("rating", F.lit(float(ELO_START))), "ratings")
+    n_meetings = dict(meetings.groupBy("edition_year").count().collect())
+    years = sorted(n_meetings)
+
+    history = [ratings.selectExpr("team", "0 AS edition_year", "rating").limit(0)]
+    with sized_for(matches.sparkSession, ratings.count() + max(n_meetings.values(), default=0)):
+        for first in range(0, len(years), store_every):
+            records = {f"after_{step}": year for step, year in enumerate(years[first : first + store_every])}
+            ratings = ratings.select("team", "rating")
+            for record, year in records.items():
+                ratings = _play_year(ratings, meetings.where(f"edition_year = {year}"), record)
+            ratings = materialize(ratings, "ratings")
+            cells = ", ".join(f"int({year}), {record}" for record, year in records.items())
+            history.append(ratings.selectExpr("team", f"stack({len(records)}, {cells})"))
+    rated = seasons.join(reduce(DataFrame.union, history), ["team", "edition_year"])
+    return rated.withColumnRenamed("team", "team_initials")
 
 
 def _fit_factor(fixtures: DataFrame, role: str, other_role: str, other_factors: DataFrame) -> DataFrame:

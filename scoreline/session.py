@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+# With fewer rows than this, starting a task costs more than its work.
+ROWS_PER_TASK = 10_000
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression more than doubles the time to build a plan.
@@ -54,3 +59,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """A block in which shuffles of about ``n_rows`` get their partitions up front, instead of adaptively."""
+    n_partitions = min(int(spark.conf.get(PARTITIONS)), n_rows // ROWS_PER_TASK + 1)
+    return configured(spark, {PARTITIONS: str(n_partitions), "spark.sql.adaptive.enabled": "false"})
