@@ -1,26 +1,30 @@
 """Parquet tables that take updates without being rewritten, and that readers never see half-changed.
 
-Every write goes to a new numbered folder, and counts only once Spark has marked that folder complete. Nothing
+Every write goes to a new numbered folder, and counts only once that folder is marked complete. Nothing
 is changed in place and nothing is deleted. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from scoreline.operators.joins import join_on
 from scoreline.sources import storage
+from scoreline.sources.ranged_files import KeyRange, RangedFiles
+from scoreline.sources.workspace import materialize
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
 _FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{CHANGES})-([\w.-]*)")
 _REMOVED, _VERSION = "_removed", "_version"
+_LISTING = "files.json"
 
 
 @dataclass(frozen=True)
@@ -34,41 +38,56 @@ class Commit:
 
 
 class CommitLog:
-    """The finished writes below ``root``. Read together, they are an append-only table."""
+    """The finished writes below ``root``. Without snapshots, they are together an append-only table.
+
+    ``commits`` goes back to the last snapshot; older folders are not looked into unless their label is asked for.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         found = filter(None, map(_FOLDER_NAME.fullmatch, storage.subfolders(spark, root)))
-        started = (Commit(int(name[1]), name[2], name[3], storage.child(root, name[0])) for name in found)
-        self.commits = [commit for commit in started if storage.is_complete(spark, commit.path)]
+        self.older = [Commit(int(name[1]), name[2], name[3], storage.child(root, name[0])) for name in found]
+        self.commits: list[Commit] = []
+        while self.older and not (self.commits and self.commits[0].kind == SNAPSHOT):
+            commit = self.older.pop()
+            if storage.is_complete(spark, commit.path):
+                self.commits.insert(0, commit)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits)
+        labelled = (commit for commit in [*self.commits, *self.older] if commit.label == label)
+        return any(storage.is_complete(self.spark, commit.path) for commit in labelled)
 
-    def append(self, rows: DataFrame, label: str, kind: str = CHANGES) -> None:
-        """Write the rows as the next commit, over whatever a stopped attempt at that commit left."""
+    def commit(self, write: Callable[[str], None], label: str, kind: str) -> None:
+        """Let ``write`` fill the next commit's folder, over whatever a stopped attempt left, and mark it complete."""
         version = self.commits[-1].version + 1 if self.commits else 0
         folder = f"{version:010d}-{kind}-{label}"
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         commit = Commit(version, kind, label, storage.child(self.root, folder))
-        rows.write.mode("overwrite").parquet(commit.path)
+        write(commit.path)
+        if not storage.is_complete(self.spark, commit.path):
+            storage.write_text(self.spark, storage.child(commit.path, storage.SUCCESS_MARKER), "")
+        if kind == SNAPSHOT:
+            self.older, self.commits = [*self.older, *self.commits], []
         self.commits.append(commit)
 
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Write the rows as the next commit."""
+        self.commit(rows.write.mode("overwrite").parquet, label, CHANGES)
+
     def read(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of these commits."""
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been stored in {storage.printable(self.root)} yet")
         return self.spark.read.parquet(*(commit.path for commit in commits))
 
 
 class KeyedTable:
     """A table in which all rows of a key are replaced or removed together. Null is a key like any other.
 
-    A merge stores only the changed keys, and readers lay those over the last snapshot. After ``max_changes``
-    merges the next one writes a new snapshot, which keeps reading cheap.
+    A snapshot lists files that each hold a range of keys. A merge stores only the changed keys, and readers lay those
+    over the last snapshot. After ``max_changes`` merges the next one also folds them into the files that they touch.
+    So neither looking keys up nor merging them reads or writes the rest of the table.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_changes: int = 16):
@@ -83,37 +102,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not disturb the returned DataFrame."""
-        current = self._current_commits()
-        snapshot = self.log.read(current[:1])
-        if len(current) == 1:
-            return snapshot
-        reader = self.log.spark.read.schema(snapshot.withColumn(_REMOVED, F.lit(False)).schema)
-        changes = reduce(
-            DataFrame.union,
-            (reader.parquet(commit.path).withColumn(_VERSION, F.lit(commit.version)) for commit in current[1:]),
-        )
-        if len(current) > 2:
-            newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
-            changes = join_on(changes, newest, [*self.keys, _VERSION], "left_semi")
-        return self._overlay(snapshot, changes.drop(_VERSION))
+        snapshot = self._snapshot()
+        return self._overlay(snapshot.read(), self._stored_changes(snapshot))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return join_on(self.read(), wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        """The stored rows whose keys occur in ``wanted``, which is read twice."""
+        snapshot, keys = self._snapshot(), wanted.select(self.keys).distinct()
+        nearby = self._overlay(snapshot.touched_by(keys).read(), self._stored_changes(snapshot))
+        return join_on(nearby, keys, self.keys, "left_semi")
 
     def replace_all(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        self.log.append(rows, label, SNAPSHOT)
+        self._commit_snapshot(rows, [], label)
 
     def merge(self, rows: DataFrame, label: str = "", removes: Column | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Rows for which ``removes`` holds add nothing."""
         changes = rows.withColumn(_REMOVED, F.coalesce(F.lit(removes), F.lit(False)))
         if not self.exists:
-            self.replace_all(changes.where(~F.col(_REMOVED)).drop(_REMOVED), label)
-        elif len(self._current_commits()) > self.max_changes:
-            self.replace_all(self._overlay(self.read(), changes), label)
-        else:
-            self.log.append(changes, label)
+            # Cutting rows into ranges reads them twice, which would run a micro-batch's stateful steps twice.
+            self.replace_all(materialize(changes.where(~F.col(_REMOVED)).drop(_REMOVED), "first-rows"), label)
+            return
+        self.log.append(changes, label)
+        if len(self.log.commits[1:]) > self.max_changes:
+            self._fold(label)
 
     def add(self, increments: DataFrame, label: str = "", removes: Column | None = None) -> None:
         """Add increments to a table whose columns are all keys or totals. ``removes`` sees the new totals."""
@@ -122,14 +133,46 @@ class KeyedTable:
         self.merge(parts.groupBy(self.keys).agg(*totals), label, removes)
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs any more, for a retention job to expire."""
-        return [commit.path for commit in self.log.commits[: -len(self._current_commits())]]
+        """The files and folders that no new reader needs any more, for a retention job to expire in this order."""
+        spark, older = self.log.spark, self.log.older
+        snapshots = (commit for commit in older if commit.kind == SNAPSHOT and storage.is_complete(spark, commit.path))
+        once_used = {path for commit in snapshots for path in self._snapshot(commit).paths}
+        return [*sorted(once_used.difference(self._snapshot().paths)), *(commit.path for commit in older)]
 
-    def _current_commits(self) -> list[Commit]:
-        """The last snapshot and the changes after it."""
-        snapshots = [at for at, commit in enumerate(self.log.commits) if commit.kind == SNAPSHOT]
-        return self.log.commits[snapshots[-1] :] if snapshots else []
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_on(base, changes.select(self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+    def _snapshot(self, commit: Commit | None = None) -> RangedFiles:
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been stored in {storage.printable(self.log.root)} yet")
+        listing = storage.read_text(self.log.spark, storage.child((commit or self.log.commits[0]).path, _LISTING))
+        return RangedFiles.from_json(self.log.spark, self.log.root, listing)
+
+    def _commit_snapshot(self, rows: DataFrame, kept: Sequence[KeyRange], label: str) -> None:
+        def write(folder: str) -> None:
+            written = RangedFiles.write(rows, self.log.root, self.keys)
+            listing = replace(written, files=[*kept, *written.files]).to_json()
+            storage.write_text(self.log.spark, storage.child(folder, _LISTING), listing)
+
+        self.log.commit(write, label, SNAPSHOT)
+
+    def _fold(self, label: str) -> None:
+        """Rewrite the touched files with all changes. The smallest goes along, so that small ones do not pile up."""
+        snapshot = self._snapshot()
+        changes = self._stored_changes(snapshot)
+        touched = snapshot.touched_by(reduce(DataFrame.union, (each.select(self.keys) for each in changes)))
+        rewritten = {*touched.files, *sorted(snapshot.files, key=lambda file: file.n_rows)[:1]}
+        rows = self._overlay(replace(snapshot, files=list(rewritten)).read(), changes)
+        self._commit_snapshot(rows, [file for file in snapshot.files if file not in rewritten], label)
+
+    def _stored_changes(self, snapshot: RangedFiles) -> list[DataFrame]:
+        reader = self.log.spark.read.schema(StructType([*snapshot.schema, StructField(_REMOVED, BooleanType())]))
+        return [reader.parquet(commit.path) for commit in self.log.commits[1:]]
+
+    def _overlay(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+        """The base with every changed key replaced by its rows in the last of the changes that names it."""
+        if not changes:
+            return base
+        last = reduce(DataFrame.unionByName, (each.withColumn(_VERSION, F.lit(at)) for at, each in enumerate(changes)))
+        newest = last.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
+        if len(changes) > 1:
+            last = join_on(last, newest, [*self.keys, _VERSION], "left_semi")
+        untouched = join_on(base, newest.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(last.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -40,6 +42,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return storage.child(_session_folder(spark, shared_root(spark)), f"{label}-{uuid4().hex}")
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while a block uses them more than once."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and return a scan of that table.
 

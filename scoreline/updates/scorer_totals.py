@@ -32,10 +32,10 @@ class ScorerTotals:
                 counted = self.ledger.read(self.ledger.commits).select(LINE_KEY)
                 new_lines = join_on(new_lines, counted, LINE_KEY, "left_anti")
             self.ledger.append(new_lines, load_id)
-        caught_up_to = self.totals.log.commits[-1].version if self.totals.exists else -1
-        for load in self.ledger.commits:
-            if load.version > caught_up_to:
-                self.totals.add(self._goals_of(load, "total_goals"), load.label)
+        load_ids = [load.label for load in self.ledger.commits]
+        n_counted = load_ids.index(self.totals.log.commits[-1].label) + 1 if self.totals.exists else 0
+        for load in self.ledger.commits[n_counted:]:
+            self.totals.add(self._goals_of(load, "total_goals"), load.label)
 
     def movement(self) -> DataFrame:
         """Every scorer's goals and rank, before the last load and now."""

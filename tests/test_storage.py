@@ -107,10 +107,36 @@ class TestKeyedTable:
             table.add(goals(("a", 1)))
             assert_rows(table.read(), [("a", total), ("b", 1)])
 
-        assert [commit.kind for commit in table.log.commits].count("snapshot") == 2
-        assert table.superseded() == [commit.path for commit in table.log.commits[:3]]
+        assert [(commit.version, commit.kind) for commit in table.log.commits] == [(4, "snapshot"), (5, "changes")]
+        first_file, *folders = (Path(path) for path in table.superseded())
+        assert [first_file.as_uri()] == early_reader.inputFiles()
+        assert [folder.name[9:] for folder in folders] == ["0-snapshot-", "1-changes-", "2-changes-", "3-changes-"]
         assert_rows(early_reader, [("a", 1), ("b", 1)])
 
+    def test_a_small_batch_reads_and_rewrites_only_its_part_of_a_large_table(self, goals, reopen, as_on_a_cluster):
+        totals = {f"team {number:03d}": 1 for number in range(400)} | {None: 1}
+        reopen().replace_all(goals(*totals.items()))
+        files = set(reopen().read().inputFiles())
+        assert len(files) == 8
+        for teams, n_files in ([["team 200"], 1], [[None, "team 399"], 2], [["unknown"], 0]):
+            found = reopen().rows_for(goals(*((team, 0) for team in teams)))
+            assert len(found.inputFiles()) == n_files
+            assert_rows(found, [(team, 1) for team in teams if team in totals])
+
+        for _ in range(3):
+            reopen().add(goals(("team 200", 1)))
+        assert len(reopen().log.commits) == 1 and len(files.intersection(reopen().read().inputFiles())) >= 6
+        assert_rows(reopen().read(), (totals | {"team 200": 4}).items())
+
+    def test_opening_looks_only_at_the_commits_since_the_last_snapshot(self, goals, reopen, monkeypatch):
+        for number in range(5):
+            reopen().merge(goals(("a", number)), f"load{number}")
+        probed, is_complete = [], storage.is_complete
+        monkeypatch.setattr(storage, "is_complete", lambda spark, path: probed.append(path) or is_complete(spark, path))
+        table = reopen()
+        assert [path[-5:] for path in probed] == ["load4", "load3"]
+        assert table.log.has("load1") and not table.log.has("load5")
+
     def test_a_merge_that_stops_leaves_the_former_table_and_can_be_repeated(self, goals, reopen):
         reopen().replace_all(goals(("a", 1)))
         with pytest.raises(Exception, match="outage"):
