@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreline.functions import outcomes
 from scoreline.operators.versions import last_per_key, newest_per_key
+from scoreline.sources.schemas import MATCH_COLUMNS
 
 NAMES = ["home_team_name", "away_team_name"]
 INITIALS = ["home_team_initials", "away_team_initials"]
@@ -55,6 +56,12 @@ def last_changes(corrections: DataFrame) -> DataFrame:
     return last.withColumn("is_deleted", F.expr("change_kind = 'delete'"))
 
 
+def corrected(reports: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports after one change per match: an upsert replaces all of its reports, and a delete removes them."""
+    upserts = changes.where("NOT is_deleted").select(MATCH_COLUMNS)
+    return reports.join(changes, "match_id", "left_anti").unionByName(upserts, allowMissingColumns=True)
+
+
 def with_score(reports: DataFrame) -> DataFrame:
     """The reports that have both teams' initials and goals."""
     return filled(reports, *INITIALS, *GOALS)

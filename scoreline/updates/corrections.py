@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators.blocks import previous, run_number, with_running
 from scoreline.operators.joins import join_on
-from scoreline.operators.matches import CHANGE_ORDER, GOALS, filled, identified, last_changes, latest_reports
+from scoreline.operators.matches import CHANGE_ORDER, GOALS, corrected, filled, identified, last_changes, latest_reports
 from scoreline.plans.standings import team_standings
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
@@ -23,12 +23,6 @@ def _unapplied(corrections: DataFrame, applied: DataFrame) -> DataFrame:
     return changes.where(F.isnull("done") | (F.struct(CHANGE_ORDER) > F.col("done"))).drop("done")
 
 
-def _corrected(reports: DataFrame, changes: DataFrame) -> DataFrame:
-    """The reports after one change per match: an upsert replaces all of its reports, and a delete removes them."""
-    upserts = changes.where("NOT is_deleted").select(MATCH_COLUMNS)
-    return reports.join(changes, "match_id", "left_anti").unionByName(upserts, allowMissingColumns=True)
-
-
 class StoredMatches:
     """One row per match, kept current with corrections that may come in any number of feeds, in any order.
 
@@ -39,13 +33,17 @@ class StoredMatches:
         self.table = KeyedTable(spark, root, ["match_id"])
 
     def rebuild(self, matches: DataFrame) -> None:
-        """Start afresh from the latest report of each match."""
+        """Start again from the latest report of each match. The changes applied so far stay in force."""
         uncorrected = ["NULL::timestamp_ntz AS changed_at", "NULL::bigint AS change_id", "false AS is_deleted"]
-        self.table.replace_all(latest_reports(matches).selectExpr(*MATCH_COLUMNS, *uncorrected))
+        rows = latest_reports(matches).selectExpr(*MATCH_COLUMNS, *uncorrected)
+        if self.table.exists:
+            applied = filled(self.table.read(), "change_id")
+            rows = rows.join(applied, "match_id", "left_anti").unionByName(applied)
+        self.table.replace_all(rows)
 
     def correct(self, corrections: DataFrame) -> None:
         """Insert, replace or delete each match in the feed by its last change. Only these matches are written."""
-        stored = self.table.read()
+        stored = self.table.rows_for(corrections)
         self.table.merge(_unapplied(corrections, stored).select(stored.columns))
 
     def read(self) -> DataFrame:
@@ -68,7 +66,7 @@ class StoredStandings:
         self._rules = rules
 
     def _current_reports(self) -> DataFrame:
-        return _corrected(self._matches, self._applied.read()) if self._applied.exists else self._matches
+        return corrected(self._matches, self._applied.read()) if self._applied.exists else self._matches
 
     def _standings(self, reports: DataFrame, refreshed: bool) -> DataFrame:
         return team_standings(reports, self._editions, self._rules).withColumn("refreshed", F.lit(refreshed))
@@ -83,17 +81,18 @@ class StoredStandings:
         Teams and editions that are left without a match vanish. The changes are noted last, so a refresh that
         stops is simply run again.
         """
-        news = _unapplied(corrections, self._applied.read()) if self._applied.exists else last_changes(corrections)
+        applied = self._applied
+        news = _unapplied(corrections, applied.rows_for(corrections)) if applied.exists else last_changes(corrections)
         changes, reports = materialize(news, "changes"), self._current_reports()
         losing = reports.join(changes, "match_id", "left_semi").select(EDITION_KEY)
         gaining = changes.where("NOT is_deleted").select(EDITION_KEY)
         touched = materialize(losing.union(gaining).distinct(), "touched")
 
         of_touched = join_on(reports, touched, EDITION_KEY, "left_semi")
-        fresh = self._standings(_corrected(of_touched, changes), refreshed=True)
+        fresh = self._standings(corrected(of_touched, changes), refreshed=True)
         cleared = touched.toDF(*self.table.keys)
         self.table.merge(fresh.unionByName(cleared, allowMissingColumns=True), removes=F.isnull("refreshed"))
-        self._applied.merge(changes)
+        applied.merge(changes)
 
     def read(self) -> DataFrame:
         """The team table as of now."""
