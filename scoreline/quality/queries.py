@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.quality import deliveries, reconciliation, validation
+from scoreline.operators.matches import corrected, last_changes, latest_reports
+from scoreline.quality import deliveries, fixtures, reconciliation, validation
 from scoreline.sources.archive import Archive
 from scoreline.sources.layers import Layer
 from scoreline.sources.workspace import new_folder
@@ -77,3 +78,9 @@ def misjudged_sides(spark: SparkSession, root: str) -> DataFrame:
     """The sides whose published result would change if tiebreaks were read with the repairs on, and why."""
     archive = Archive(spark, root)
     return validation.misjudged_sides(archive.matches, archive.rules)
+
+
+def duplicate_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Matches that are stored under several ids once the corrections are applied."""
+    archive = Archive(spark, root)
+    return fixtures.repeated_fixtures(corrected(latest_reports(archive.matches), last_changes(archive.corrections)))
