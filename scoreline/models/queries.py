@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.models import imputation, outcomes, profiles, ratings
+from scoreline.models import brackets, imputation, outcomes, profiles, ratings
 from scoreline.sources.archive import Archive
 
 
@@ -41,3 +41,9 @@ def impute_player_position(spark: SparkSession, root: str) -> DataFrame:
 def cluster_team_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Teams sorted into five peer groups by how they score, concede and draw."""
     return profiles.peer_groups(Archive(spark, root).matches)
+
+
+def title_chances(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's chance of winning its edition's knock-out bracket, by the Elo ratings from before that year."""
+    archive = Archive(spark, root)
+    return brackets.chances_of_titles(archive.matches, ratings.elo_ratings(archive.matches), archive.rules)
