@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from scoreline.functions.outcomes import CHAMPION
 from scoreline.sources import storage
 from scoreline.sources.layers import Lake, Layer
 from scoreline.sources.schemas import TEXT, column_named
@@ -87,39 +88,38 @@ def audit_layer(layer: Layer) -> DataFrame:
     return columns.join(list_layer(layer), "dataset")
 
 
-def _spread_of_values(rows: DataFrame, data_type: DataType) -> DataFrame:
-    """Distinct values and text length of the columns of one type, stacked so that one count by value serves all."""
+def _value_counts(dataset: str, rows: DataFrame, data_type: DataType) -> DataFrame:
+    """How often each value stands in each column of one type. The columns are stacked, so that one count serves all.
+
+    A further row of count 0 for each column keeps the columns of an empty dataset in view.
+    """
     names = [field.name for field in rows.schema if field.dataType == data_type]
     cells = rows.select(F.posexplode(F.array(*map(column_named, names))).alias("position", "value"))
-    length = F.length("value") if data_type == TEXT else F.lit(0)
-    return (
-        cells.where("value IS NOT NULL")
-        .groupBy("position", "value")
-        .count()
-        .groupBy(F.get(F.lit(names), "position").alias("column_name"))
-        .agg(F.count("*").alias("n_distinct"), F.sum(length * F.col("count")).alias("n_chars"))
-    )
-
-
-def _profile(dataset: str, rows: DataFrame) -> DataFrame:
-    types = dict.fromkeys(field.dataType for field in rows.schema)
-    return (
-        _describe_columns(dataset, rows)
-        .join(_stack(_spread_of_values(rows, data_type) for data_type in types), "column_name", "left")
-        .select(
-            "dataset",
-            "column_name",
-            "n_rows",
-            "n_nulls",
-            F.zeroifnull("n_distinct").alias("n_distinct"),
-            F.when(F.col("column_type") == TEXT.simpleString(), F.zeroifnull("n_chars")).alias("n_chars"),
-        )
+    placeholders = rows.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    length = F.zeroifnull(F.length("value")) if data_type == TEXT else F.lit(None).cast("int")
+    counts = cells.groupBy("position", "value").count().union(placeholders)
+    return counts.select(
+        F.lit(dataset).alias("dataset"),
+        F.get(F.lit(names), "position").alias("column_name"),
+        F.isnull("value").alias("is_null"),
+        length.alias("length"),
+        "count",
     )
 
 
 def profile_columns(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and text length of every column, to prove that a copy lost nothing."""
-    return _stack(_profile(dataset, rows) for dataset, rows in datasets.items())
+    counts = _stack(
+        _value_counts(dataset, rows, data_type)
+        for dataset, rows in datasets.items()
+        for data_type in dict.fromkeys(field.dataType for field in rows.schema)
+    )
+    return counts.groupBy("dataset", "column_name").agg(
+        F.expr("sum(count) AS n_rows"),
+        F.expr("sum(IF(is_null, count, 0)) AS n_nulls"),
+        F.expr("count_if(NOT is_null) AS n_distinct"),
+        F.expr("sum(length * count) AS n_chars"),
+    )
 
 
 def transformed_totals(transformed: Mapping[str, DataFrame]) -> DataFrame:
@@ -160,3 +160,25 @@ def lake_totals(lake: Lake) -> DataFrame:
         for name, layer in layers.items()
         for dataset in GOAL_COLUMNS[name]
     )
+
+
+def team_totals(published: Layer) -> DataFrame:
+    """Per team name, what the three dashboard tables say about it: titles, defences, goals and its best scorer."""
+    rows = _stack(
+        [
+            published.read("general").selectExpr("winner AS team_name", "true AS is_title"),
+            published.read("champions").selectExpr(
+                "team_name", f"final_stage_next_wc <=> '{CHAMPION}' AS is_defended", "team_goals"
+            ),
+            published.read("scorers").select("team_name", "total_goals", "ranking"),
+        ]
+    )
+    return rows.groupBy("team_name").agg(
+        F.count("is_title").alias("n_titles"),
+        F.count("is_defended").alias("n_champion_rows"),
+        F.count_if("is_defended").alias("n_defended"),
+        _total("team_goals").alias("champion_goals"),
+        F.count("total_goals").alias("n_scorers"),
+        _total("total_goals").alias("scorer_goals"),
+        F.min("ranking").alias("best_ranking"),
+    )

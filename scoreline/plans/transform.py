@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,18 @@ def transform(
     team table reads tiebreaks; see ``standings.reading``.
     """
     inputs = raw.read_all({name for dataset in datasets for name in INPUTS[dataset]}, RAW_LAYER)
+    return transform_tables(inputs, transformed, rules, datasets, repaired=repaired)
+
+
+def transform_tables(
+    inputs: Mapping[str, DataFrame],
+    transformed: Layer,
+    rules: Rulebook,
+    datasets: Sequence[str] = DATASETS,
+    *,
+    repaired: bool = False,
+) -> dict[str, DataFrame]:
+    """Like ``transform``, for raw datasets that are already at hand."""
     builders = {"main": edition_table, "teams": partial(team_standings, repaired=repaired), "scorers": edition_scorers}
 
     def build(dataset: str) -> DataFrame:

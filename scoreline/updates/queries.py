@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.plans import audit, load, transform
+from scoreline.sources import storage
 from scoreline.sources.archive import Archive
+from scoreline.sources.layers import Lake, Layer
 from scoreline.sources.workspace import new_folder
 from scoreline.updates.corrections import StoredMatches, StoredStandings, score_history
+from scoreline.updates.intake import DeliveryIntake
+from scoreline.updates.mart import AppearanceMart
+from scoreline.updates.releases import promote
 from scoreline.updates.scorer_totals import ScorerTotals
 
 
+def _received_before(date: str) -> Column:
+    """Rows without a time of receipt count as early ones."""
+    return F.isnull("received_at") | (F.col("received_at") < F.lit(date).cast("timestamp_ntz"))
+
+
 def merge_match_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Store the latest report of each match, and merge the feed of upserts and deletes into that table."""
     archive = Archive(spark, root)
@@ -37,8 +48,39 @@ def match_score_history(spark: SparkSession, root: str) -> DataFrame:
 def merge_scorer_totals(spark: SparkSession, root: str, since: str = "2020-01-01") -> DataFrame:
     """Add the lines received since a date to the stored scorer totals, and show how the ranking moved."""
     lines = Archive(spark, root).lines
-    received, cutoff = F.col("received_at"), F.lit(since).cast("timestamp_ntz")
     totals = ScorerTotals(spark, new_folder(spark, "scorers"))
-    totals.add_load(lines.where(received.isNull() | (received < cutoff)), "earlier")
-    totals.add_load(lines.where(received >= cutoff), "recent")
+    totals.add_load(lines.where(_received_before(since)), "earlier")
+    totals.add_load(lines.where(~_received_before(since)), "recent")
     return totals.movement()
+
+
+def etl_add_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Add the delivered files to the stored raw layer, publish the dashboard, and give its totals per team."""
+    archive = Archive(spark, root)
+    intake = DeliveryIntake(Lake.at(spark, new_folder(spark, "lake")), archive.rules)
+    intake.start(archive.raw_layer)
+    intake.add(archive.deliveries)
+    return audit.team_totals(intake.lake.outputs)
+
+
+def dashboard_release_diff(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Publish the dashboard as it stood when a year began, replace it by the present one, and give the changes."""
+    archive = Archive(spark, root)
+    old, new = (Lake.at(spark, new_folder(spark, "release")) for _ in range(2))
+    known_then = {
+        "editions": archive.editions.where(F.col("edition_year") < year),
+        "match_results": archive.matches.where(_received_before(f"{year}-01-01")),
+        "player_lines": archive.lines.where(_received_before(f"{year}-01-01")),
+    }
+    transform.transform_tables(known_then, old.transformed, archive.rules)
+    load.publish(old.transformed, old.outputs, archive.rules)
+    transform.transform(archive.raw_layer, new.transformed, archive.rules)
+    load.publish(new.transformed, new.outputs, archive.rules)
+    return promote(new.outputs, old.outputs, Layer(spark, storage.child(old.root, "changes")), f"since-{year}")
+
+
+def build_appearance_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star schema of appearances, and give every fact with its team, player and edition."""
+    archive, mart = Archive(spark, root), AppearanceMart(spark, new_folder(spark, "mart"))
+    mart.build(archive.lines, archive.matches, archive.editions, archive.rules)
+    return mart.read()
