@@ -19,9 +19,12 @@ from scoreline.sources.archive import FILES_PER_BATCH, Archive
 from scoreline.sources.csv_files import CsvOptions
 from scoreline.sources.layers import Lake, Layer
 from scoreline.sources.rulebook import Rulebook
-from scoreline.streaming.goals import GoalAttribution, LiveScorers
+from scoreline.streaming.goals import GoalAttribution, LiveScorers, busy_matches
 from scoreline.streaming.matches import LateReports, LiveStandings, MatchStates, ReportLanding
 from scoreline.updates.corrections import StoredMatches, StoredStandings
+from scoreline.updates.intake import DeliveryIntake
+from scoreline.updates.mart import AppearanceMart
+from scoreline.updates.releases import promote
 from scoreline.updates.scorer_totals import ScorerTotals
 
 Arguments = argparse.Namespace
@@ -44,7 +47,7 @@ def _session(args: Arguments) -> SparkSession:
 
 
 def _source(args: Arguments) -> extract.CsvSource:
-    options = CsvOptions(args.infer_types, args.encoding, args.multiline, args.competition_id, args.lenient)
+    options = CsvOptions(args.infer_types, args.encoding, args.competition_id, args.lenient)
     return extract.CsvSource(args.source, dict(args.file), options)
 
 
@@ -86,6 +89,28 @@ def _land(args: Arguments) -> None:
     deliveries.quarantine(files, target).groupBy("dataset", "reason").count().show()
 
 
+def _add_deliveries(args: Arguments) -> None:
+    """Add an archive's new delivered files to a lake, which starts from the archive's tables, and publish it."""
+    archive = Archive(_session(args), args.archive)
+    intake = DeliveryIntake(Lake.at(archive.spark, args.folder), archive.rules)
+    if not intake.has_started:
+        intake.start(archive.raw_layer)
+    intake.add(archive.deliveries)
+
+
+def _release(args: Arguments) -> None:
+    """Log how staged dashboard tables differ from the published ones, and then publish them."""
+    spark = _session(args)
+    changes = promote(Layer(spark, args.staged), Layer(spark, args.published), Layer(spark, args.logs), args.name)
+    changes.groupBy("dataset", "change_kind").count().show()
+
+
+def _mart(args: Arguments) -> None:
+    """Build the star schema of appearances from an archive. Members of earlier runs keep their keys."""
+    archive = Archive(_session(args), args.archive)
+    AppearanceMart(archive.spark, args.folder).build(archive.lines, archive.matches, archive.editions, archive.rules)
+
+
 def _correct(args: Arguments) -> None:
     """Apply an archive's corrections to stored matches and standings, which the first call builds."""
     archive = Archive(_session(args), args.archive)
@@ -111,14 +136,16 @@ def _stream(args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an archive, from where it last stopped."""
     archive = Archive(_session(args), args.archive)
     job_class, tables = STREAMS[args.name]
-    rules = [archive.rules] if job_class is LiveScorers else []
-    job = job_class(*(archive.stream(table, args.files_per_batch) for table in tables), args.folder, *rules)
-    if args.ended and isinstance(job, GoalAttribution):
-        job.close()
+    arguments = [*(archive.stream(table, args.files_per_batch) for table in tables), args.folder]
+    if job_class is LiveScorers:
+        arguments.append(archive.rules)
+    if job_class is GoalAttribution and not storage.subfolders(archive.spark, args.folder):
+        arguments.append(busy_matches(archive.lines))
+    job = job_class(*arguments)
     if args.every:
-        job.start(args.every).awaitTermination()
+        job.watch(job.start(args.every))
     else:
-        job.catch_up().show(truncate=40)
+        (job.finish() if args.ended else job.catch_up()).show(truncate=40)
 
 
 def _audit(args: Arguments) -> None:
@@ -164,11 +191,6 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--infer-types", action="store_true", help="infer types instead of using the declared ones")
     parser.add_argument("--lenient", action="store_true", help="read unfit or missing values as null, without failing")
     parser.add_argument("--encoding", default=CsvOptions.encoding)
-    parser.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        help="whether cells may hold line breaks; default: large files are checked, and split if they have none",
-    )
 
 
 def _rule_options(parser: argparse.ArgumentParser) -> None:
@@ -219,6 +241,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rows", type=int, default=1000, help="rows to show")
 
     command("land", _land, _session_options, _archive_and_folder)
+    command("add-deliveries", _add_deliveries, _session_options, _archive_and_folder)
+    command("mart", _mart, _session_options, _archive_and_folder)
+
+    options = command("release", _release, _session_options)
+    options.add_argument("staged", help="root of the new dashboard tables")
+    options.add_argument("published", help="root of the dashboard tables to replace")
+    options.add_argument("logs", help="root of the change logs")
+    options.add_argument("--name", required=True, help="a name for this release alone; repeat it to resume")
 
     options = command("correct", _correct, _session_options, _archive_and_folder)
     options.add_argument("--rebuild", action="store_true", help="start from the reports again, as new ones have come")
@@ -231,8 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("stream", _stream, _session_options)
     options.add_argument("name", choices=STREAMS)
     _archive_and_folder(options)
-    options.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; default: catch up once")
-    options.add_argument("--ended", action="store_true", help="no more files will ever come: release waiting lines")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; default: catch up once")
+    pace.add_argument("--ended", action="store_true", help="no more files will ever come: release waiting lines")
     options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     options = command("query", _query, _session_options)

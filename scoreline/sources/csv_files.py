@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from scoreline.sources import storage
+from scoreline.sources.csv_records import read_records
 from scoreline.sources.schemas import TEXT, SchemaError, column_named
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Short header names that exports of a single competition use, and the columns they stand for.
 HEADER_ALIASES = {"year": "edition_year", "event": "event_codes", "position": "player_position"}
@@ -36,20 +38,16 @@ OPTIONAL_COLUMNS = {
 class CsvOptions:
     """How source files are read.
 
-    infer_types: take the types from the values, which costs a second pass over the files.
+    infer_types: take the types from the values, which costs another pass over the files.
     encoding: the character set. Bytes that do not fit it become U+FFFD.
-    multiline: whether quoted cells may hold line breaks. Only if they do not can several tasks share one file.
-        By default files are checked for that, provided that one of them is larger than ``split_above_bytes``.
     competition_id: the competition of files that have no such column.
     lenient: let values that do not fit their type, and the missing end of a short line, become null.
     """
 
     infer_types: bool = False
     encoding: str = "UTF-8"
-    multiline: bool | None = None
     competition_id: int | None = None
     lenient: bool = False
-    split_above_bytes: int = 128 * 2**20
 
 
 def header_key(name: str) -> str:
@@ -69,15 +67,23 @@ def _match_header(header: Sequence[str], schema: StructType) -> dict[str, str]:
     return found
 
 
-def _is_read_whole(spark: SparkSession, path: str, options: CsvOptions) -> bool:
-    """Whether each file goes to one task. A cell can only span lines if some line has an odd number of quotes."""
-    if options.multiline is not None:
-        return options.multiline
-    if "\n".encode(options.encoding) != b"\n":
-        return True
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > options.split_above_bytes)
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return large_files.isEmpty() or not spark.read.text(path).where(leaves_quote_open).isEmpty()
+def _column_names(header: str) -> list[str]:
+    """The names in a header line. Empty and repeated ones are told apart by their position."""
+    names = next(csv.reader([header]))
+    lowered = [name.lower() for name in names]
+    return [
+        name if name and lowered.count(name.lower()) == 1 else f"{name or '_c'}{position}"
+        for position, name in enumerate(names)
+    ]
+
+
+def _inferred_types(header: str, records: DataFrame) -> list[DataType]:
+    """Spark's own inference on the records. Only its JVM reader takes a table of texts as it is."""
+    spark = records.sparkSession
+    texts = spark.range(1, numPartitions=1).select(F.lit(header)).union(records)
+    reader = spark.read.options(**DIALECT, header=True, inferSchema=True)._jreader
+    inferred = reader.csv(getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()))
+    return [field.dataType for field in DataFrame(inferred, spark).schema]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOptions = CsvOptions()) -> DataFrame:
@@ -87,10 +93,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
     A file with another header fails the read, and by default so does a value that does not fit its type;
     ``scoreline.quality.deliveries`` is the way in for files that cannot be trusted.
     """
-    mode = "PERMISSIVE" if options.lenient else "FAILFAST"
-    dialect = dict(DIALECT, encoding=options.encoding, multiLine=_is_read_whole(spark, path, options), mode=mode)
-    as_found = spark.read.csv(path, inferSchema=options.infer_types, **dialect)
-    sources = _match_header(as_found.columns, schema)
+    header, records = read_records(spark, path, options.encoding)
+    names = _column_names(header)
+    sources = _match_header(names, schema)
 
     fallbacks: dict[str, int | None] = dict.fromkeys(OPTIONAL_COLUMNS)
     if options.competition_id is not None:
@@ -100,8 +105,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: CsvOpt
         raise SchemaError(f"{storage.printable(path)}: the header lacks {', '.join(missing)}")
 
     declared_types = {source: schema[name].dataType for name, source in sources.items()}
-    file_schema = StructType([_typed(field, declared_types.get(field.name)) for field in as_found.schema])
-    rows = spark.read.csv(path, schema=file_schema, enforceSchema=False, **dialect)
+    as_found = map(StructField, names, _inferred_types(header, records) if options.infer_types else [TEXT] * len(names))
+    file_schema = StructType([_typed(field, declared_types.get(field.name)) for field in as_found])
+    dialect = dict(DIALECT, mode="PERMISSIVE" if options.lenient else "FAILFAST")
+    rows = records.select(F.from_csv("text", file_schema.toDDL(), dialect).alias("row")).select("row.*")
     return rows.select(
         *(
             column_named(sources[field.name]).alias(field.name)
@@ -123,5 +130,5 @@ def _typed(found: StructField, declared: DataType | None) -> StructField:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder's content with UTF-8 CSV files. Empty text and null both become an empty cell."""
     rows.write.mode("overwrite").options(
-        **DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **DIALECT, header=True, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)

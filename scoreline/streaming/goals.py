@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions import times
+from scoreline.functions.constants import constant_array
 from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, lines_with_goal, with_goal_counts
 from scoreline.operators.matches import INITIALS, NAMES, filled
 from scoreline.sources import storage
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY
-from scoreline.streaming.job import AppendJob, UpsertJob, cached, first_arrivals
+from scoreline.sources.workspace import cached
+from scoreline.streaming.job import AppendJob, UpsertJob, first_arrivals
 
 PAIRING_HOURS = 48
 
@@ -24,8 +27,9 @@ _BURST_HOURS = 6
 # Lines only meet the bursts of their own stretch of time. A burst near the edge of one is copied to the next.
 _STRETCH_HOURS = 8 * PAIRING_HOURS
 
-_LINE = [*LINE_KEY, "received_at"]
+LINE_COLUMNS = [*LINE_KEY, "received_at"]
 _REPORT = ["match_id", *EDITION_KEY, *NAMES, *INITIALS]
+REPORT_COLUMNS = [*_REPORT, "received_at"]
 
 
 class LiveScorers(UpsertJob):
@@ -52,23 +56,41 @@ def _stretch(event_time: str, shift_hours: int = 0) -> Column:
     return F.expr(f"(unix_seconds({event_time}) div 3600 + {shift_hours}) div {_STRETCH_HOURS}")
 
 
-def _distinct_lines(lines: DataFrame, salts: int) -> DataFrame:
+def busy_matches(lines: DataFrame) -> dict[int, int]:
+    """For each match with more than one state partition's share of these scorers' lines, how many it would fill."""
+    n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = lines_with_goal(lines).groupBy("match_id").count()
+    filled_partitions = F.ceil(F.col("count") * n_partitions / counts.agg(F.sum("count")).scalar())
+    return dict(counts.select("match_id", filled_partitions.alias("salts")).where("salts > 1").collect())
+
+
+def _lasting_salts(spark: SparkSession, root: str, proposed: Mapping[int, int]) -> Column:
+    """The number of salts of a row's match, as it was when the job first started. Its state is laid out by them."""
+    path = storage.child(root, "salts.json")
+    if not storage.exists(spark, path):
+        storage.write_text(spark, path, json.dumps(list(proposed.items())))
+    salts = dict(json.loads(storage.read_text(spark, path)))
+    by_match = F.map_from_arrays(constant_array(list(salts), "bigint"), constant_array(list(salts.values()), "int"))
+    return F.coalesce(F.try_element_at(by_match, "match_id"), F.lit(1))
+
+
+def _distinct_lines(lines: DataFrame, salts: Column) -> DataFrame:
     """Each line once. Unlike ``distinct`` on a stream, an aggregate merges copies before the shuffle."""
-    return with_goal_counts(lines.groupBy(*_LINE, "event_time").count().drop("count")).withColumns(
-        {"stretch": _stretch("event_time"), "salt": F.pmod(F.hash(*_LINE), F.lit(salts))}
+    return with_goal_counts(lines.groupBy(*LINE_COLUMNS, "event_time").count().drop("count")).withColumns(
+        {"stretch": _stretch("event_time"), "salt": F.pmod(F.hash(*LINE_COLUMNS), salts)}
     )
 
 
-def _report_bursts(reports: DataFrame, salts: int) -> DataFrame:
+def _report_bursts(reports: DataFrame, salts: Column) -> DataFrame:
     """The bursts of reports, with a copy for every stretch and salt in which they may have lines."""
     in_reach = F.sequence(_stretch("burst_end", -PAIRING_HOURS - _BURST_HOURS), _stretch("burst_end", PAIRING_HOURS))
     return (
         reports.groupBy(*_REPORT, F.window("event_time", f"{_BURST_HOURS} hours"))
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         .select(*_REPORT, "first_at", "last_at", F.window_time("window").alias("burst_end"))
-        .withColumnRenamed("match_id", "report_id")
         .withColumn("report_stretch", F.explode(in_reach))
-        .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("report_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .withColumnRenamed("match_id", "report_id")
     )
 
 
@@ -93,7 +115,7 @@ def _paired(lines: DataFrame, bursts: DataFrame) -> DataFrame:
         F.expr("IF(team_initials = away_team_initials, away_team_name, home_team_name)"),
     )
     paired = lines.join(bursts, belong_together, "left").select(
-        *_LINE,
+        *LINE_COLUMNS,
         "goals",
         *EDITION_KEY,
         F.explode(F.array_distinct(own_names)).alias("team_name"),
@@ -108,12 +130,21 @@ class GoalAttribution(AppendJob):
 
     Both streams must arrive in order of ``received_at``, give or take ``disorder``. Watermarks then keep the
     state down to the last few days, and release a line as unpaired once no report can come for it any more.
-    While a feed is silent its watermark stands still; ``advance_clock`` and ``close`` move it on.
+    While a feed is silent its watermark stands still; ``advance_clock`` and ``finish`` move it on.
+    Rows that come later than that are dropped, logged, and counted in ``n_late``.
 
-    A busy match is split by time, and then over ``salts`` state partitions that each get a copy of its reports.
+    Every match is split by time. Those named in ``salts``, as by ``busy_matches``, are also spread over that many
+    state partitions, which each get a copy of their reports.
     """
 
-    def __init__(self, lines: DataFrame, reports: DataFrame, root: str, disorder: str = "1 hour", salts: int = 4):
+    def __init__(
+        self,
+        lines: DataFrame,
+        reports: DataFrame,
+        root: str,
+        salts: Mapping[int, int] | None = None,
+        disorder: str = "1 hour",
+    ):
         self._clock_folder = storage.child(root, "clock")
         # As a pattern, the folder need not exist before the first tick.
         ticks = lines.sparkSession.readStream.schema("event_time timestamp").parquet(storage.child(root, "{clock}"))
@@ -126,8 +157,9 @@ class GoalAttribution(AppendJob):
             with_ticks = packed.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", disorder)
             return with_ticks.select("event_time", F.inline(F.slice("packed", 1, 1)))
 
-        scorers = _distinct_lines(watermarked(lines_with_goal(lines), _LINE), salts)
-        bursts = _report_bursts(watermarked(reports, [*_REPORT, "received_at"]), salts)
+        n_salts = _lasting_salts(lines.sparkSession, root, salts or {})
+        scorers = _distinct_lines(watermarked(lines_with_goal(lines), LINE_COLUMNS), n_salts)
+        bursts = _report_bursts(watermarked(reports, REPORT_COLUMNS), n_salts)
         super().__init__(_paired(scorers, bursts), root)
 
     def _tick(self, time: str) -> None:
@@ -138,6 +170,8 @@ class GoalAttribution(AppendJob):
         """Declare that everything received before ``now`` has arrived on both streams."""
         self._tick(now.isoformat())
 
-    def close(self) -> None:
-        """Declare that both streams have ended, so that the next micro-batches release all waiting lines."""
+    def finish(self) -> DataFrame:
+        """Work off the backlog, and only then move the clock past all times, which releases the waiting lines."""
+        self.catch_up()
         self._tick("+10001-01-01")
+        return self.catch_up()

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreline.session import configured
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State that never expires outgrows the executors' heaps, so it goes to RocksDB unless the session names a provider.
@@ -25,31 +28,17 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Spark keeps the progress of the last hundred micro-batches, which take longer than this.
+_WATCH_SECONDS = 10
+
 # Streams that start at the same time must not take each other's defaults for the caller's choice.
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Hold the defaults while a stream starts and copies its settings; then leave the session as it was."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Those defaults for which the session has no value of its own."""
     defaults = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_DEFAULTS
-    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unchosen:
-            spark.conf.unset(key)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch's rows at hand while they are used more than once."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -64,12 +53,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A stream that is stored below ``root``. A job started on the same root goes on where the last stopped."""
+    """A stream that is stored below ``root``. A job started on the same root goes on where the last stopped.
+
+    ``n_late`` counts what this run has dropped for lying behind a watermark; copies in one task count as one.
+    """
 
     def __init__(self, stream: DataFrame, root: str):
         self.spark = stream.sparkSession
         self.stream = stream
         self.root = root
+        self.n_late = 0
 
     @abstractmethod
     def _sink(self) -> DataStreamWriter:
@@ -81,22 +74,36 @@ class StreamJob(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._sink().option("checkpointLocation", storage.child(self.root, "checkpoint"))
-        with _STARTING, _state_defaults(self.spark):
+        with _STARTING, configured(self.spark, _state_defaults(self.spark)):
             return writer.trigger(**trigger).start()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, with a micro-batch every ``interval``."""
         return self._start(processingTime=interval)
 
-    def catch_up(self) -> DataFrame:
-        """Work off everything that has arrived, stop, and return the ``result``."""
-        query = self._start(availableNow=True)
+    def watch(self, query: StreamingQuery) -> None:
+        """Wait until the query ends, and warn of every micro-batch that drops late rows."""
+        last_seen, has_ended = -1, False
         try:
-            query.awaitTermination()
+            while not has_ended:
+                has_ended = query.awaitTermination(_WATCH_SECONDS)
+                for progress in query.recentProgress:
+                    n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+                    if n_late and progress.batchId > last_seen:
+                        log.warning("Micro-batch %d dropped %d rows that came too late", progress.batchId, n_late)
+                        last_seen, self.n_late = progress.batchId, self.n_late + n_late
         finally:
             query.stop()
+
+    def catch_up(self) -> DataFrame:
+        """Work off everything that has arrived, stop, and return the ``result``."""
+        self.watch(self._start(availableNow=True))
         return self.result()
 
+    def finish(self) -> DataFrame:
+        """Catch up for the last time, since nothing more will ever arrive."""
+        return self.catch_up()
+
 
 class AppendJob(StreamJob):
     """Appends the stream to a Parquet folder. The file sink's own log makes each row count exactly once."""

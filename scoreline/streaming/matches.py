@@ -15,7 +15,8 @@ from scoreline.operators.versions import newest_per_key
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.schemas import EDITION_KEY
-from scoreline.streaming.job import AppendJob, UpsertJob, cached, first_arrivals
+from scoreline.sources.workspace import cached
+from scoreline.streaming.job import AppendJob, UpsertJob, first_arrivals
 
 LATE_AFTER_SECONDS = 24 * 60 * 60
 

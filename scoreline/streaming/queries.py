@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreline.sources.archive import Archive
 from scoreline.sources.workspace import new_folder
-from scoreline.streaming.goals import GoalAttribution, LiveScorers
+from scoreline.streaming.goals import LiveScorers
 from scoreline.streaming.matches import LateReports, LiveStandings, MatchStates, ReportLanding, landed_per_edition
+from scoreline.streaming.replay import replay_attribution
 
 
 def stream_land_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +41,4 @@ def stream_scorer_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_goal_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Scorers' lines paired with their match reports, or flagged if no report came within 48 hours."""
     archive = Archive(spark, root)
-    # An archive's files need not be in order of time, and within a single micro-batch no row is late.
-    lines, reports = (archive.stream(table, files_per_batch=None) for table in ("player_lines", "match_results"))
-    job = GoalAttribution(lines, reports, new_folder(spark, "goals"))
-    job.close()
-    return job.catch_up()
+    return replay_attribution(archive.lines, archive.matches)

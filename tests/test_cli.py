@@ -6,8 +6,9 @@ import pytest
 
 from scoreline import cli, sql
 from scoreline.catalog import all_queries
-from scoreline.updates.corrections import StoredMatches
-from tests.support import assert_agrees, day, line, write_archive
+from scoreline.sources.archive import Archive
+from scoreline.updates.corrections import StoredMatches, StoredStandings
+from tests.support import add_file, assert_agrees, assert_rows, day, line, report, write_archive
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -45,6 +46,23 @@ def test_corrections_are_applied_to_tables_that_outlast_the_command(spark, hosti
     assert_agrees(stored, hostile_archive, sql.statement("merge_match_corrections"))
 
 
+def test_a_rebuild_keeps_earlier_corrections_in_both_tables(spark, tmp_path):
+    reports = [report(1, "ALB", "BOR", 1, 0), report(2, "CEL", "DUN", 2, 2)]
+    changes = [
+        {**reports[0], "away_team_goals": 5, "change_id": 1, "change_kind": "upsert", "changed_at": day(9)},
+        {"match_id": 2, "change_id": 2, "change_kind": "delete", "changed_at": day(9)},
+    ]
+    first = write_archive(tmp_path / "first", match_results=reports, match_corrections=changes)
+    later = Archive(spark, write_archive(tmp_path / "later", match_results=[*reports, report(3, "ALB", "ELM", 3, 4)]))
+    cli.main(["correct", first, str(tmp_path)])
+    cli.main(["correct", later.root, str(tmp_path), "--rebuild"])
+
+    matches = StoredMatches(spark, str(tmp_path / "matches")).read()
+    standings = StoredStandings(str(tmp_path / "teams"), later.matches, later.editions, later.rules).read()
+    assert_rows(matches.select("match_id", "home_team_goals", "away_team_goals"), [(1, 1, 5), (3, 3, 4)])
+    assert_rows(standings.select("team_initials", "team_goals"), [("ALB", 4), ("BOR", 5), ("ELM", 4)])
+
+
 def test_scorers_are_counted_by_load_and_as_a_stream(spark, tmp_path, capsys):
     archive = write_archive(tmp_path / "archive", player_lines=[line(1, "ALB", "KOVAR", "G5'")])
     cli.main(["add-load", f"{archive}/player_lines.parquet", str(tmp_path / "totals"), "--load-id", "first"])
@@ -58,6 +76,14 @@ def test_the_end_of_the_feeds_releases_the_lines_that_wait_for_a_report(spark, t
     assert "KOVAR" in capsys.readouterr().out
 
 
+def test_ending_the_feeds_loses_nothing_of_a_backlog_of_many_batches(spark, tmp_path):
+    archive = write_archive(tmp_path / "archive")
+    for match_id in range(5):
+        add_file(archive, "player_lines", [line(match_id, "ALB", "KOVAR", "G5'", received_at=day(10 * match_id))])
+    cli.main(["stream", "attribution", archive, str(tmp_path / "live"), "--files-per-batch", "1", "--ended"])
+    assert_rows(spark.read.parquet(str(tmp_path / "live" / "rows")).select("match_id"), zip(range(5)))
+
+
 @pytest.mark.parametrize("arguments", [["query", "no_such_query", "."], ["audit", ".", "--conf", "no-value"], []])
 def test_wrong_arguments_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):

@@ -10,7 +10,7 @@ from scoreline.plans.extract import CsvSource, extract
 from scoreline.sources.csv_files import CsvOptions, read_csv, write_csv
 from scoreline.sources.layers import Layer
 from scoreline.sources.schemas import BIGINT, INT, TEXT, TIME, SchemaError, schema_of
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, rows_of, table_of
 
 SCHEMA = schema_of(match_id=BIGINT, stage=TEXT, kickoff=TIME)
 
@@ -41,11 +41,48 @@ def test_every_value_survives_a_write_and_a_read(spark, configure, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA), [*rows, (1, None, None)])
 
 
-@pytest.mark.parametrize("left_out", ["\n", "\r\n"])
-def test_values_also_survive_in_files_that_are_large_enough_to_be_split(spark, tmp_path, left_out):
+@pytest.fixture(params=["128m", "7"], ids=["whole", "split"])
+def any_split(request, configure):
+    """Read files in one piece, or in pieces of seven bytes."""
+    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "8"})
+
+
+@pytest.mark.parametrize("left_out", ["", "\n", "\r\n"])
+def test_values_also_survive_in_files_that_are_split(spark, configure, tmp_path, left_out):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.maxPartitionNum": "8"})
     rows = [(None, text, None) for text in [*AWKWARD_TEXTS, None] if not set(text or "") & set(left_out)]
     write_csv(table_of(spark, SCHEMA, rows), str(tmp_path / "out"))
-    assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA, CsvOptions(split_above_bytes=1)), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), SCHEMA), rows)
+
+
+@pytest.mark.parametrize(
+    "text, stages",
+    [
+        ("\n1,a\n2,\n3,c\n", ["a", None, "c"]),
+        ("\r\n1,a\r\n2,\r\n3,c", ["a", None, "c"]),
+        ("\n1,a\r\n2,\r\n3,c\r\n", ["a", None, "c"]),
+        ("\r\n1,a\n2,b\n3,c\n", ["a", "b", "c"]),
+        ("\n\n1,a\n\r\n2,b\n\n", ["a", "b"]),
+        ('\r\n1,"a\r\nb"\r\n2,"\n\n3,""c""\r"\r\n3,d\r\n', ["a\r\nb", '\n\n3,"c"\r', "d"]),
+        ('\n1,5" tall\n2,"b\nmatch_id,stage\n"\n3,6" wide\n', ['5" tall', "b\nmatch_id,stage\n", '6" wide']),
+        ('\n1,"never closed\n2,b\n3,"c\nd"\n4,"nor this\n5,e\n', ["never closed", "b", "c\nd", "nor this", "e"]),
+    ],
+)
+def test_line_ends_and_quotes_are_read_alike_however_the_file_is_split(read, any_split, text, stages):
+    assert_rows(read(f"match_id,stage{text}"), [(number, stage, None) for number, stage in enumerate(stages, start=1)])
+
+
+def test_a_line_of_one_blank_is_a_short_record(read, any_split):
+    assert_rows(read("stage,match_id\n \na,1\n", lenient=True), [(None, " ", None), (1, "a", None)])
+
+
+def test_only_the_first_line_is_a_header_and_neighbouring_cells_may_both_span_lines(read, any_split):
+    assert_rows(read('a,b\na,b\n"1\n","\n2"\n",\n",\n', schema_of()), [("a", "b"), ("1\n", "\n2"), (",\n", None)])
+
+
+def test_carriage_returns_alone_end_no_lines(read):
+    with pytest.raises(SchemaError, match="LF or CRLF"):
+        read("match_id,stage,kickoff\r1,a,\r")
 
 
 def test_columns_are_found_by_name_and_undeclared_ones_are_kept(read):
@@ -83,16 +120,16 @@ def test_inference_narrows_numbers_but_leaves_declared_text_alone(read):
 
 @pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16LE"])
 def test_other_character_sets(read, encoding):
-    assert_rows(read("match_id,stage\n1,Poule É\n", encoding=encoding, split_above_bytes=1), [(1, "Poule É", None)])
+    assert_rows(read("match_id,stage\n1,Poule É\n", encoding=encoding), [(1, "Poule É", None)])
 
 
-@pytest.mark.parametrize("last_stage, is_split", [('say "Final", twice', True), ("Semi-\nfinals", False)])
-def test_a_large_file_is_shared_by_tasks_unless_a_cell_spans_lines(read, configure, last_stage, is_split):
+@pytest.mark.parametrize("last_stage", ['say "Final", twice', "Semi-\nfinals"])
+def test_a_large_file_is_shared_by_tasks_even_if_a_cell_spans_lines(read, configure, as_on_a_cluster, last_stage):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     stages = ["Group A"] * 500 + [last_stage]
     cells = (stage.replace('"', '""') for stage in stages)
-    rows = read("match_id,stage\n" + "".join(f'1,"{cell}"\n' for cell in cells), split_above_bytes=2000)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    rows = read("match_id,stage\n" + "".join(f'1,"{cell}"\n' for cell in cells))
+    assert max(rows_of(rows.selectExpr("spark_partition_id()")).values()) < 250
     assert_rows(rows, [(1, stage, None) for stage in stages])
 
 

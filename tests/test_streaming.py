@@ -9,11 +9,11 @@ import pytest
 from scoreline import sql
 from scoreline.sources.archive import Archive
 from scoreline.sources.keyed_table import CommitLog
-from scoreline.streaming.goals import GoalAttribution, LiveScorers
+from scoreline.streaming.goals import GoalAttribution, LiveScorers, busy_matches
 from scoreline.streaming.job import STATE_DEFAULTS
 from scoreline.streaming.matches import LateReports, LiveStandings, MatchStates, ReportLanding
 from tests import hostile
-from tests.support import add_file, assert_agrees, assert_rows, day, line, report, write_archive
+from tests.support import add_file, assert_agrees, assert_rows, day, frame, line, report, write_archive
 
 TABLES = hostile.tables(seed=2, n_matches=150)
 
@@ -48,10 +48,10 @@ def stop_after(patch, owner, method: str) -> None:
     "job_class, table, statement, first_write",
     [
         (ReportLanding, "match_results", "clean_matches", (ReportLanding, "_land")),
-        (LiveStandings, "match_results", "stream_team_standings", (CommitLog, "append")),
-        (LateReports, "match_results", "stream_late_reports", (CommitLog, "append")),
-        (MatchStates, "match_corrections", "stream_apply_corrections", (CommitLog, "append")),
-        (LiveScorers, "player_lines", "stream_scorer_totals", (CommitLog, "append")),
+        (LiveStandings, "match_results", "stream_team_standings", (CommitLog, "commit")),
+        (LateReports, "match_results", "stream_late_reports", (CommitLog, "commit")),
+        (MatchStates, "match_corrections", "stream_apply_corrections", (CommitLog, "commit")),
+        (LiveScorers, "player_lines", "stream_scorer_totals", (CommitLog, "commit")),
     ],
 )
 def test_a_job_resumes_without_losing_or_doubling_rows(archive, root, job_class, table, statement, first_write):
@@ -107,9 +107,7 @@ def test_goal_attribution_over_restarts_equals_the_batch_result(archive, root):
             arrived = [row for row in TABLES[table] if start <= (row.get("received_at") or start) < end]
             add_file(archive.root, table, arrived)
         job = attribution(archive, root)
-        if end == datetime.max:
-            job.close()
-        result = job.catch_up()
+        result = job.finish() if end == datetime.max else job.catch_up()
     assert assert_agrees(result, archive.root, sql.statement("stream_goal_attribution")) > 0
 
 
@@ -139,10 +137,36 @@ def test_a_match_that_is_reported_in_bursts_pairs_exactly_the_lines_in_reach(arc
     for start in range(0, 45, 9):
         for table, rows in arrivals.items():
             add_file(archive.root, table, [row for row in rows if day(start) <= row["received_at"] < day(start + 9)])
-    job = GoalAttribution(*(archive.stream(table, files_per_batch=1) for table in reversed(arrivals)), root)
-    job.catch_up()
-    job.close()
-
-    result = job.catch_up()
+    job = GoalAttribution(*(archive.stream(table, files_per_batch=1) for table in reversed(arrivals)), root, {1: 3})
+    result = job.finish()
+    assert job.n_late == 0
     assert_agrees(result, archive.root, sql.statement("stream_goal_attribution"))
     assert_rows(result.select("paired").distinct(), [(True,), (False,)])
+
+
+def test_a_line_behind_the_watermark_is_reported(archive, root, caplog):
+    for match_id, arrival in enumerate([20, 30, 1]):
+        add_file(archive.root, "player_lines", [line(match_id, "ALB", "KOVAR", "G5'", received_at=day(arrival))])
+        add_file(archive.root, "match_results", [report(match_id, "ALB", "BOR", 1, 0, received_at=day(20 + match_id))])
+        job = attribution(archive, root)
+        job.catch_up()
+    assert job.n_late == 1
+    assert "dropped 1 rows that came too late" in caplog.text
+
+
+def test_only_busy_matches_get_salts_and_as_many_as_they_fill(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10"})
+    lines = [line(match_id, "ALB", "KOVAR", "G5'") for match_id in [1] * 45 + [2] * 15 + list(range(10, 50))]
+    assert busy_matches(frame(spark, "player_lines", lines)) == {1: 5, 2: 2}
+
+
+def test_a_restart_keeps_the_salts_by_which_the_state_is_laid_out(archive, root):
+    def start(salts):
+        return GoalAttribution(archive.stream("player_lines"), archive.stream("match_results"), root, salts)
+
+    add_file(archive.root, "player_lines", [line(1, "ALB", name, "G5'", received_at=day(0)) for name in "ABCDEFGH"])
+    job = start({1: 4})
+    job.advance_clock(day(0.5))
+    job.catch_up()
+    add_file(archive.root, "match_results", [report(1, "ALB", "BOR", 1, 0)])
+    assert_rows(start({}).finish().select("paired"), [(True,)] * 8)
