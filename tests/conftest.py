@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from scoreline.catalog import all_queries
 from scoreline.session import build_session
+from scoreline.sources.default_rules import STAGE_RULES
 from tests import hostile
-from tests.support import AS_ON_A_CLUSTER, write_archive
+from tests.support import AS_ON_A_CLUSTER, numbered_rows, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +51,21 @@ def as_on_a_cluster(configure):
     configure(AS_ON_A_CLUSTER)
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a query on an archive that has only the given rows, and by default the built-in stage rules."""
+
+    def run_query(name: str, **tables):
+        tables.setdefault("stage_rules", numbered_rows("stage_rules", STAGE_RULES))
+        return all_queries()[name](spark, write_archive(tmp_path_factory.mktemp("archive"), **tables))
+
+    return run_query
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from scoreline.sources.default_rules import STAGE_RULES
 from scoreline.sources.rulebook import Rulebook
-from scoreline.sources.schemas import ARCHIVE
+from scoreline.sources.schemas import ARCHIVE, PLACINGS
 
 # Makes small data take the paths of large data: many partitions, and no joins turned into broadcasts.
 AS_ON_A_CLUSTER = {
@@ -69,6 +69,17 @@ def line(match_id, team, player, events=None, **others) -> dict:
     }
 
 
+def edition(competition_id, year, country=None, *placings, **others) -> dict:
+    """An edition with its host and as many of its first four as are given."""
+    key = {"competition_id": competition_id, "edition_year": year}
+    return {**key, "country": country, **dict(zip(PLACINGS, placings)), **others}
+
+
+def numbered_rows(table: str, rows) -> list[dict]:
+    """Tuples as rows of a table whose first column is an id, which counts from 1."""
+    return [dict(zip(ARCHIVE[table].names, (number, *row))) for number, row in enumerate(rows, start=1)]
+
+
 def arrow_table(table: str, rows) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(ARCHIVE[table]))
 
