@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreline.plans.audit import audit_layer, profile_columns
 from scoreline.plans.queries import stage_audit
+from scoreline.session import configured
 from scoreline.sources import storage, workspace
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.layers import Layer
@@ -167,3 +168,12 @@ def test_a_cluster_session_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_options_are_restored_even_if_blocks_end_in_the_order_they_began(spark):
+    first, second = (configured(spark, {"scoreline.option": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("scoreline.option") == "on"
+    assert spark.conf.get("scoreline.option", None) is None
