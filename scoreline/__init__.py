@@ -1,3 +1,3 @@
 """Batch and streaming PySpark jobs for an archive of football tournaments."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
