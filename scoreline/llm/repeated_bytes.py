@@ -142,7 +142,9 @@ def _repeats(texts: DataFrame, length: int, anchor_sizes: Sequence[int], max_var
     crowded = distinct.where(is_crowded).selectExpr("digest AS key", "text", "copies")
     if not crowded.isEmpty():
         found = found.union(_repeats(crowded, length, longer, max_variants))
-    inner = materialize(found, "repeats").toDF("digest", "inner_start", "inner_end")
+    # All windows of a segment overlap, so its repeated ones cover a single stretch.
+    stretches = found.groupBy("key").agg(F.min("start"), F.max("end")).toDF("digest", "inner_start", "inner_end")
+    inner = materialize(stretches, "repeats")
     return segments.join(inner, "digest").selectExpr("key", "start + inner_start AS start", "start + inner_end AS end")
 
 
