@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scoreline.llm.corpus import document_key, text_bytes
 from scoreline.llm.sampling import seeded_hash
 from scoreline.llm.tasks import map_partitions
-from scoreline.operators.blocks import total_before, with_running
+from scoreline.operators.blocks import over_blocks, total_before
 from scoreline.operators.joins import join_on
 from scoreline.operators.ranking import number_rows
 from scoreline.sources.workspace import materialize
@@ -91,7 +91,7 @@ def capped_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
     budget, all_weight = sources.agg(F.sum("source_size") * float(share), F.sum("weight")).first()
     cap = F.col("source_size") * max_epochs
     weighted = sources.where("weight > 0").withColumn("full_at", cap / F.col("weight"))
-    before = with_running(
+    before = over_blocks(
         weighted, [], ["full_at", "source"], capped=total_before(cap), capped_weight=total_before(F.col("weight"))
     )
     open_weight = F.greatest((all_weight or 0) - F.col("capped_weight"), "weight")
@@ -154,13 +154,12 @@ def mix_sources(
     Every row is a document, also if its id is null or it repeats another. No documents give an empty mix.
     Other columns are ignored.
     """
-    sizes = docs.select(document_key(), "source", _word_count().alias("size"))
+    sizes = materialize(docs.select(document_key(), "source", _word_count().alias("size")), "sizes")
     shuffled = sizes.withColumn("draw", seeded_hash(seed, "key"))
-    layout = with_running(shuffled, ["source"], ["draw", "key"], offset=total_before(F.col("size")))
-    layout = materialize(layout.drop("draw"), "layout")
+    layout = over_blocks(shuffled, ["source"], ["draw", "key"], offset=total_before(F.col("size"))).drop("draw")
 
     weights = weights.groupBy("source").agg(F.max(F.col("weight").cast("double")).alias("weight"))
-    sources = join_on(layout.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ["source"], "left")
+    sources = join_on(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ["source"], "left")
     sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
     targets = capped_targets(sources, share, max_epochs)
     n_words, n_sources = targets.where("target > 0").selectExpr("nvl(sum(target), 0)", "greatest(count(*), 1)").first()
@@ -173,7 +172,7 @@ def mix_sources(
     quotas = slots.groupBy("shard", "source").agg(F.count("*").alias("quota"), F.min("seat").alias("first_seat"))
 
     drawn = blocks.select("source", "block", "epoch", seeded_hash(seed, "source", "block").alias("draw"))
-    queued = number_rows(drawn, ["source"], ["epoch", "draw"], "turn").selectExpr("source", "block", "turn - 1 AS seat")
+    queued = over_blocks(drawn, ["source"], ["epoch", "draw"], seat=total_before(F.lit(1))).drop("epoch", "draw")
     pieces = join_on(overlaps, join_on(slots, queued, ["source", "seat"]), ["source", "block"]).select(
         "shard", "slot", "position", "source", "key", "offset", "size", "first_word", "end_word"
     )
