@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -23,12 +22,15 @@ class Shared:
     """A broadcast of an object of this package. A plain broadcast would need its class installed on the executors."""
 
     def __init__(self, spark: SparkSession, value: Any):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
-    @cached_property
+    @property
     def value(self) -> Any:
-        """The object, unpacked once per task."""
-        return cloudpickle.loads(self._pickled.value)
+        """The object, which a Python worker unpacks once for all its tasks."""
+        parcel = self._parcel.value
+        if "unpacked" not in parcel:
+            parcel["unpacked"] = cloudpickle.loads(parcel["packed"])
+        return parcel["unpacked"]
 
 
 def _chunks(batches: Batches) -> Iterator[pa.RecordBatch]:

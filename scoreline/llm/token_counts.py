@@ -7,10 +7,10 @@ only ever appended, and each is right on its own. So a run that stops halfway, o
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
 
@@ -26,26 +26,35 @@ CACHE_SCHEMA = "digest BINARY, n_tokens BIGINT"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# Encoding takes about a hundred times a text's size in memory, so longer texts go in parts where that is exact.
-PART_CHARS = 100_000
-_BLANK_AFTER_WORD = re.compile(r"(?<=[\w!-~]) ")
+# A byte-level tokenizer never lets a token reach from a word into the blank after it. Cut there, a text falls into
+# parts that recur all the time, and that take little memory to encode however long the text is.
+_PART = re.compile(r"(?s).(?:[^ ]+|(?<![\w!-~]) )*")
+REMEMBERED_PARTS = 1 << 20
+LONGEST_REMEMBERED = 40
 
 
-def parts_of(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
-    """The text in parts of at least ``part_chars``, each cut between a word and the blank after it."""
-    start = 0
-    while cut := _BLANK_AFTER_WORD.search(text, start + part_chars):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+def parts_of(text: str) -> list[str]:
+    """The text cut before every blank that follows a word."""
+    return _PART.findall(text)
+
+
+class _PartCounts(dict):
+    """Token counts of parts, of which a bounded number of short ones is remembered."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, part: str) -> int:
+        n_tokens = self._count(part)
+        if len(part) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_PARTS:
+            self[part] = n_tokens
+        return n_tokens
 
 
 def _tokenizers_counter(content: bytes) -> Callable[[str], int]:
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
 
-    # Spark already gives every core a task.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -58,10 +67,10 @@ def _tokenizers_counter(content: bytes) -> Callable[[str], int]:
     )
 
     def count(text: str) -> int:
-        parts = parts_of(text) if ends_tokens_at_blanks else [text]
-        return sum(len(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0]) for part in parts)
+        return len(tokenizer.encode(text, add_special_tokens=False))
 
-    return count
+    known = _PartCounts(count)
+    return (lambda text: sum(map(known.__getitem__, parts_of(text)))) if ends_tokens_at_blanks else count
 
 
 def _sentencepiece_counter(content: bytes) -> Callable[[str], int]:
@@ -91,7 +100,8 @@ class Vocabulary:
         """Changes with the file and with the library's release."""
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[str], int]:
+    @cached_property
+    def count(self) -> Callable[[str], int]:
         """A function that counts a text's tokens, without added special tokens, truncation or padding."""
         return (_tokenizers_counter if self.library == "tokenizers" else _sentencepiece_counter)(self.content)
 
@@ -104,12 +114,11 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = Shared(texts.sparkSession, vocabulary)
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        count, done = None, set()
+        done = set()
         for digest, text in rows:
             if digest not in done:
                 done.add(digest)
-                count = count or shared.value.counter()
-                yield digest, count(text)
+                yield digest, shared.value.count(text)
 
     return map_partitions(texts.select("digest", "text"), encode, CACHE_SCHEMA)
 

@@ -63,7 +63,7 @@ def test_stored_counts_are_trusted_and_repeated_entries_do_not_repeat_rows(spark
 def test_cutting_a_text_after_any_word_keeps_its_count():
     pieces = ["a", "é", "7", " ", " ", "\n", "'s", "'", "!", "\u00a0", "\x85", "\x1c", "\u3000", "😀", "<|endoftext|>"]
     text, count = "".join(random.Random(1).choices(pieces, k=20_000)), library_counter(BYTE_BPE)
-    parts = list(parts_of(text, 1))
+    parts = parts_of(text)
     assert len(parts) > 500 and "".join(parts) == text and sum(map(count, parts)) == count(text)
 
 
