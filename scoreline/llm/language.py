@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreline.llm.corpus import text_bytes
 from scoreline.llm.sampling import uniform
-from scoreline.llm.tasks import Shared, map_partitions, map_rows
+from scoreline.llm.tasks import PerWorker, map_partitions, map_rows
 
 UNDETERMINED = "und"
 
@@ -38,6 +38,8 @@ FAMILIES = {
 
 FEATURE_BITS = 14
 LONGEST_NGRAM = 4
+# A long text is counted so many bytes at a time, which bounds the memory.
+STEP_BYTES = 1 << 18
 # Bounds the broadcast model to 128 MiB.
 MAX_MACHINES = 2048
 # Each training text also gives excerpts of so many words, from which the machines learn to judge short texts.
@@ -56,16 +58,21 @@ def _words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_TO_BLANKS).split()
 
 
+def _ngram_counts(data: np.ndarray) -> np.ndarray:
+    """Per hash bucket, the n-grams that start within the first step."""
+    ngrams = [data[: STEP_BYTES + LONGEST_NGRAM - 1].astype(np.uint32)]
+    for width in range(1, LONGEST_NGRAM):
+        ngrams.append(ngrams[-1][:-1] << 8 | ngrams[0][width:])
+    buckets = np.concatenate([each[:STEP_BYTES] for each in ngrams]) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
+    return np.bincount(buckets, minlength=1 << FEATURE_BITS)
+
+
 def features_of(words: Sequence[bytes]) -> Features:
     """The square roots of the shares of hashed n-grams of one to four bytes, which make a vector of length 1."""
     data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
-    ngrams = [data.astype(np.uint32)]
-    for width in range(1, LONGEST_NGRAM):
-        ngrams.append(ngrams[-1][:-1] << 8 | data[width:])
-    buckets = np.concatenate(ngrams) * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
-    counts = np.bincount(buckets)
+    counts = sum(_ngram_counts(data[start:]) for start in range(0, len(data), STEP_BYTES))
     present = np.flatnonzero(counts > 0)
-    return present, np.sqrt(counts[present] / len(buckets)).astype(np.float32)
+    return present, np.sqrt(counts[present] / counts.sum()).astype(np.float32)
 
 
 def fit_machine(
@@ -186,7 +193,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und``, score 0 and no family; so do all if the model knows no language.
     A full tie goes to the first name. Null and repeated ids pass through, and other columns are ignored.
     """
-    shared = Shared(docs.sparkSession, model)
+    shared = PerWorker(docs.sparkSession, lambda: model)
 
     def identify(doc_id: int | None, text: bytes, has_letter: bool) -> tuple:
         if has_letter and shared.value.within_family:

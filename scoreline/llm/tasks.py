@@ -18,19 +18,22 @@ CHUNK_ROWS = 10_000
 Batches = Iterable[pa.RecordBatch]
 
 
-class Shared:
-    """A broadcast of an object of this package. A plain broadcast would need its class installed on the executors."""
+class PerWorker:
+    """An object that each Python worker builds once for all its tasks, from a function that is broadcast.
 
-    def __init__(self, spark: SparkSession, value: Any):
-        self._parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    Unlike a plain broadcast, this does not need the object's class installed on the executors.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[[], Any]):
+        self._parcel = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     @property
     def value(self) -> Any:
-        """The object, which a Python worker unpacks once for all its tasks."""
+        """The object."""
         parcel = self._parcel.value
-        if "unpacked" not in parcel:
-            parcel["unpacked"] = cloudpickle.loads(parcel["packed"])
-        return parcel["unpacked"]
+        if "value" not in parcel:
+            parcel["value"] = cloudpickle.loads(parcel["build"])()
+        return parcel["value"]
 
 
 def _chunks(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -10,14 +10,13 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm.tasks import Shared, map_partitions
+from scoreline.llm.tasks import PerWorker, map_partitions
 from scoreline.operators.joins import join_on
 from scoreline.sources import storage
 from scoreline.sources.workspace import materialize
@@ -100,8 +99,7 @@ class Vocabulary:
         """Changes with the file and with the library's release."""
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
-    @cached_property
-    def count(self) -> Callable[[str], int]:
+    def counter(self) -> Callable[[str], int]:
         """A function that counts a text's tokens, without added special tokens, truncation or padding."""
         return (_tokenizers_counter if self.library == "tokenizers" else _sentencepiece_counter)(self.content)
 
@@ -111,14 +109,14 @@ def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = Shared(texts.sparkSession, vocabulary)
+    counter = PerWorker(texts.sparkSession, vocabulary.counter)
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         done = set()
         for digest, text in rows:
             if digest not in done:
                 done.add(digest)
-                yield digest, shared.value.count(text)
+                yield digest, counter.value(text)
 
     return map_partitions(texts.select("digest", "text"), encode, CACHE_SCHEMA)
 
