@@ -31,6 +31,8 @@ from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.sources.workspace import materialize
 
 BLOCK_BYTES = 128 << 10
+# A long text is hashed so many windows at a time, which bounds the memory.
+STEP_WINDOWS = 1 << 18
 
 
 def _over_windows(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -49,22 +51,26 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def segments_of(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[int, bytes, int, int, bool]]:
-    """Each segment's anchor, digest, start and end, and whether its anchor recurs within it, as in periodic text."""
-    if len(text) < length:
-        return
-    reach = length - anchor_bytes + 1
+def _anchor_runs(text: bytes, anchor_bytes: int, reach: int) -> Iterator[tuple[int, int, int, bool]]:
+    """Each anchor with the first and the end of its run of windows, and whether it recurs, as in periodic text."""
     hashes = _over_windows(np.frombuffer(text, np.uint8).astype(np.uint64) * MULTIPLIER, anchor_bytes, _mix)
     anchors = _over_windows(hashes, reach, np.minimum)
     goes_on = np.append(anchors[1:] == anchors[:-1], False)
     ends = np.flatnonzero(~goes_on) + 1
     starts = np.append(0, ends[:-1])
     recurs = np.logical_or.reduceat(goes_on & (hashes[: len(anchors)] == anchors), starts)
-    runs = zip(anchors[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist(), recurs.tolist())
-    for anchor, run_start, run_end, is_periodic in runs:
-        for start in range(run_start, run_end, reach):
-            end = min(start + reach, run_end) + length - 1
-            yield anchor, xxh3_128_digest(text[start:end]), start, end, is_periodic
+    return zip(anchors[starts].view(np.int64).tolist(), starts.tolist(), ends.tolist(), recurs.tolist())
+
+
+def segments_of(text: bytes, length: int, anchor_bytes: int) -> Iterator[tuple[int, bytes, int, int, bool]]:
+    """Each segment's anchor, digest, start and end, and whether it may repeat within itself."""
+    reach = length - anchor_bytes + 1
+    for offset in range(0, len(text) - length + 1, STEP_WINDOWS):
+        step = text[offset : offset + STEP_WINDOWS + length - 1]
+        for anchor, run_start, run_end, is_periodic in _anchor_runs(step, anchor_bytes, reach):
+            for start in range(run_start, run_end, reach):
+                end = min(start + reach, run_end) + length - 1
+                yield anchor, xxh3_128_digest(step[start:end]), offset + start, offset + end, is_periodic
 
 
 def repeats_in_block(segments: Sequence[bytes], copies: Sequence[int], length: int) -> Iterator[tuple[int, int, int]]:
