@@ -26,6 +26,8 @@ LINE_BREAK = re.compile(r"\n\s*")
 PARAGRAPH_BREAK = re.compile(r"\n[^\S\n]*\n\s*")
 SENTENCE_BREAK = re.compile(r"[.!?。！？](?:\s+|(?<![.!?]))")
 
+# In scripts that have no blanks, so many bytes count as a word.
+BYTES_PER_WORD = 10
 # So many bytes of text are first deduplicated among themselves, which is what thins out a very frequent line.
 LOCAL_BYTES = 16 << 20
 LAST = 2**63 - 1
@@ -59,7 +61,7 @@ class Units:
                 raw = text[start:end]
                 if words := unicodedata.normalize("NFKC", raw).casefold().split():
                     sentences.append(" ".join(words).encode())
-                    sizes.append(len(words))
+                    sizes.append(max(len(words), len(sentences[-1]) // BYTES_PER_WORD))
                     spans.append((end - len(raw.lstrip()), start + len(raw.rstrip())))
             if sum(sizes[first:]) >= max(self.min_words, 1):
                 units.add((first, len(sentences)))

@@ -50,6 +50,11 @@ def test_a_passage_inside_a_line_goes_and_the_lines_around_it_stay_apart(spark):
     assert left_of(remove_repeated_lines(numbered(spark, texts), Units(run_words=None))) == texts
 
 
+def test_a_script_without_blanks_is_measured_in_bytes(spark):
+    notice = "本网站的所有内容均受版权保护不得转载。"
+    assert left_of(remove_repeated_lines(numbered(spark, [f"{notice}\n你好"] * 2))) == [f"{notice}\n你好", "你好"]
+
+
 def test_paragraphs_are_compared_whole_and_priority_outranks_the_id(spark):
     rows = [(0, "a b c\nd e\n\nrest", None, "web"), (1, "a b c d\ne", None, "book"), (2, "a b c d e\nf", None, None)]
     priority = F.when(F.col("source") == "book", 1)
