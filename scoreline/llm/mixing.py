@@ -37,7 +37,7 @@ class Mix:
 
     targets: each ``source`` with its ``source_size`` and ``target`` in words.
     layout: each document's ``key``, ``source``, ``size`` and ``offset`` in its source.
-    quotas: per ``shard`` and ``source``, its ``quota`` of blocks and how many it got before (``first_seat``).
+    quotas: per ``shard`` and ``source``, its ``quota`` of blocks, their ``slots``, and its ``blocks_before``.
     pieces: per ``shard`` and ``slot``, the words from ``first_word`` up to ``end_word`` of the documents in its
         block, each with its ``position`` there.
     """
@@ -121,14 +121,19 @@ def _cut_into_blocks(layout: DataFrame, targets: DataFrame, block_words: int, ma
     )
 
 
-def apportion(seats: DataFrame, n_slots: int) -> DataFrame:
-    """Give the slots, from 0, to the highest Sainte-Laguë quotients; of equal ones, to the first source.
+def apportion(seats: DataFrame, n_slots: int, blocks_per_shard: int) -> DataFrame:
+    """The quotas of all shards, if the slots go to the highest Sainte-Laguë quotients, and ties to the first source.
 
     ``seats`` has a row for every block that a ``source`` could supply, with its ``target`` and a ``seat`` from 0.
     """
     claims = seats.selectExpr("source", "seat", "-target / (2 * seat + 1) AS falling_quotient")
     ranked = number_rows(claims, [], ["falling_quotient", "source", "seat"], "rank")
-    return ranked.where(F.col("rank") <= n_slots).selectExpr("source", "seat", "rank - 1 AS slot")
+    won = ranked.where(F.col("rank") <= n_slots).withColumn("slot", F.col("rank") - 1)
+    return won.groupBy(F.expr(f"slot div {blocks_per_shard} AS shard"), "source").agg(
+        F.count("*").alias("quota"),
+        F.sort_array(F.collect_list("slot")).alias("slots"),
+        F.min("seat").alias("blocks_before"),
+    )
 
 
 def _word_count() -> Column:
@@ -167,10 +172,10 @@ def mix_sources(
 
     overlaps = materialize(_cut_into_blocks(layout, targets, block_words, max_epochs), "overlaps")
     blocks = overlaps.where("position = 0").select("source", "target", "block", "epoch")
-    slots = apportion(blocks.withColumnRenamed("block", "seat"), round(n_words / block_words))
-    slots = slots.withColumn("shard", F.expr(f"slot div {blocks_per_shard}"))
-    quotas = slots.groupBy("shard", "source").agg(F.count("*").alias("quota"), F.min("seat").alias("first_seat"))
+    quotas = apportion(blocks.withColumnRenamed("block", "seat"), round(n_words / block_words), blocks_per_shard)
 
+    slots = quotas.selectExpr("shard", "source", "blocks_before", "posexplode(slots) AS (turn, slot)")
+    slots = slots.withColumn("seat", F.expr("blocks_before + turn"))
     drawn = blocks.select("source", "block", "epoch", seeded_hash(seed, "source", "block").alias("draw"))
     queued = over_blocks(drawn, ["source"], ["epoch", "draw"], seat=total_before(F.lit(1))).drop("epoch", "draw")
     pieces = join_on(overlaps, join_on(slots, queued, ["source", "seat"]), ["source", "block"]).select(

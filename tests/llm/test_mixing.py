@@ -64,7 +64,7 @@ def test_shard_quotas_are_those_of_handing_out_one_seat_at_a_time(mix):
         winner = max(targets, key=lambda source: targets[source] / (2 * seats[source] + 1))
         seats[winner] += 1
         quotas[slot // 50, winner] += 1
-    assert_rows(mix.quotas.drop("first_seat"), [(*place, quota) for place, quota in quotas.items()])
+    assert_rows(mix.quotas.select("shard", "source", "quota"), [(*place, quota) for place, quota in quotas.items()])
 
 
 def test_the_texts_fill_equal_blocks_with_the_words_taken(spark, mix, rows):
