@@ -118,3 +118,17 @@ def suffix_dedup(spark: SparkSession, root: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+QUERIES = (
+    nearest_vectors,
+    quality_selection,
+    source_mix,
+    benchmark_contamination,
+    document_languages,
+    personal_data,
+    near_duplicate_groups,
+    token_counts,
+    line_dedup,
+    suffix_dedup,
+)
