@@ -18,7 +18,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from scoreline.operators.joins import join_on
 from scoreline.sources import storage
 from scoreline.sources.ranged_files import KeyRange, RangedFiles
-from scoreline.sources.workspace import materialize
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
@@ -112,15 +111,14 @@ class KeyedTable:
         return join_on(nearby, keys, self.keys, "left_semi")
 
     def replace_all(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. Cutting them into ranges reads them twice."""
         self._commit_snapshot(rows, [], label)
 
     def merge(self, rows: DataFrame, label: str = "", removes: Column | None = None) -> None:
         """Replace the stored rows of every key in ``rows``. Rows for which ``removes`` holds add nothing."""
         changes = rows.withColumn(_REMOVED, F.coalesce(F.lit(removes), F.lit(False)))
         if not self.exists:
-            # Cutting rows into ranges reads them twice, which would run a micro-batch's stateful steps twice.
-            self.replace_all(materialize(changes.where(~F.col(_REMOVED)).drop(_REMOVED), "first-rows"), label)
+            self.replace_all(changes.where(~F.col(_REMOVED)).drop(_REMOVED), label)
             return
         self.log.append(changes, label)
         if len(self.log.commits[1:]) > self.max_changes:

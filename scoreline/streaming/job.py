@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from scoreline.session import configured
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
+from scoreline.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +130,8 @@ class UpsertJob(StreamJob):
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         """Fold one micro-batch into the table. The commit to ``self.table`` must come last."""
-        self.table.merge(batch, label)
+        # The first snapshot reads its rows twice, which would run the stream's stateful steps twice.
+        self.table.merge(batch if self.table.exists else materialize(batch, "first-batch"), label)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
