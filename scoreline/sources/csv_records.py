@@ -55,10 +55,11 @@ def _joined(lines: DataFrame) -> DataFrame:
     open_if_inside = F.when(continues, _opens(F.concat(F.lit('"'), text))).otherwise(_opens(text))
     # A line either keeps the state, flips it, or ends in one state whatever it began in.
     flips = total_since_reset(F.col("opens").cast("int"), resets=F.col("opens") == F.col("open_if_inside"))
+    filled_before = total_before((_without_return(text) != "").cast("int"))
     judged = lines.withColumns({"opens": _opens(text), "open_if_inside": open_if_inside, "continues": continues})
     placed = (
-        over_blocks(judged, ["file"], _ORDER, flips=flips, line_no=total_before(F.lit(1)))
-        .where("line_no > 0")
+        over_blocks(judged, ["file"], _ORDER, flips=flips, line_no=total_before(F.lit(1)), n_filled=filled_before)
+        .where("n_filled > 0")
         .withColumn("goes_on", F.expr("flips % 2 = 1 AND continues"))
         .select("file", "line_no", "text", "goes_on", F.expr("IF(goes_on, open_if_inside, opens) AS ends_open"))
     )
@@ -83,13 +84,14 @@ def read_records(spark: SparkSession, path: str, encoding: str) -> tuple[str, Da
         _decoded(F.col("value"), encoding).alias("text"),
     )
     content, number = _without_return(F.col("text")), F.monotonically_increasing_id()
-    first_line = lines.where("split = 0").select(content).first()
+    may_be_header = (F.col("split") == 0) & (content != "")
+    first_line = lines.where(may_be_header).select(content).first()
     header = first_line[0].removeprefix("\N{BYTE ORDER MARK}") if first_line else ""
     if "\r" in header:
         raise SchemaError(f"{storage.printable(path)}: lines must end in LF or CRLF")
 
     like_header = content.isin(header, "\N{BYTE ORDER MARK}" + header)
-    at_start = F.when(F.col("split") == 0, F.col("number"))
+    at_start = F.when(may_be_header, F.col("number"))
     files = lines.withColumn("number", number).groupBy("file")
     findings = files.agg(
         F.min(at_start).eqNullSafe(F.min(F.when(like_header, at_start))).alias("has_header"),

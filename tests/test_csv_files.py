@@ -80,6 +80,11 @@ def test_only_the_first_line_is_a_header_and_neighbouring_cells_may_both_span_li
     assert_rows(read('a,b\na,b\n"1\n","\n2"\n",\n",\n', schema_of()), [("a", "b"), ("1\n", "\n2"), (",\n", None)])
 
 
+def test_empty_lines_may_precede_the_header(read):
+    assert_rows(read("\n\r\nmatch_id,stage\n1,a\n"), [(1, "a", None)])
+    assert_rows(read('\n\r\nmatch_id,stage\n1,"a\n\nb"\n'), [(1, "a\n\nb", None)])
+
+
 def test_carriage_returns_alone_end_no_lines(read):
     with pytest.raises(SchemaError, match="LF or CRLF"):
         read("match_id,stage,kickoff\r1,a,\r")
