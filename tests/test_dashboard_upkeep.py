@@ -16,7 +16,18 @@ from scoreline.updates.intake import DeliveryIntake
 from scoreline.updates.mart import AppearanceMart
 from scoreline.updates.releases import KEYS, changed_keys
 from tests import hostile
-from tests.support import assert_rows, connect, edition, files_below, line, report, rows_of, table_of, write_archive
+from tests.support import (
+    assert_agrees,
+    assert_rows,
+    connect,
+    edition,
+    files_below,
+    line,
+    report,
+    rows_of,
+    table_of,
+    write_archive,
+)
 
 
 class TestDeliveryIntake:
@@ -146,6 +157,11 @@ def test_the_mart_has_every_appearance_once_and_its_keys_last(spark, tmp_path):
     assert_rows(built("second"), [(1, 1, 1, 2, "BOR", "KOVAC", 1, 2000, "Boria 2000", True, 3, 1), *unknown, newcomer])
 
 
+def test_the_mart_agrees_with_its_statement(spark, hostile_archive):
+    facts = queries.build_appearance_mart(spark, hostile_archive).drop("team_key", "player_key", "edition_key")
+    assert assert_agrees(facts, hostile_archive, sql.statement("appearances")) > 0
+
+
 @pytest.mark.parametrize("name", ["etl_add_deliveries", "dashboard_release_diff", "build_appearance_mart"])
 def test_an_empty_archive_gives_no_rows(spark, empty_archive, name):
     assert getattr(queries, name)(spark, empty_archive).count() == 0
