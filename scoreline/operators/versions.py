@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.functions.times import since_year_one
-
 
 def last_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in ``order``. Works on streams too, in update mode."""
@@ -23,11 +21,12 @@ def last_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def newest_per_key(df: DataFrame, key: str, time: str) -> DataFrame:
     """Per key, a row with the latest ``time`` (null is earliest), and whether a different row is ``tied``.
 
-    The latest rows are all equal exactly if the highest and the lowest of them are.
+    The latest rows are all equal if their highest and lowest digest are, so only one whole row per key is shuffled.
     """
-    others = F.struct(*(name for name in df.columns if name not in (key, time))).alias("others")
-    highest = F.max(F.struct(time, others))
-    lowest = F.min(F.struct(F.isnull(time), F.negative(since_year_one(F.col(time))), others))
+    others = [name for name in df.columns if name not in (key, time)]
+    # A hash skips nulls, so where they stand is hashed too.
+    digest = F.xxhash64(*others, *map(F.isnull, others))
+    highest = F.max(F.struct(time, digest.alias("digest"), F.struct(others).alias("others")))
+    lowest = F.bitwise_not(F.max(F.struct(time, F.bitwise_not(digest).alias("inverse")))["inverse"])
     extremes = df.groupBy(key).agg(highest.alias("highest"), lowest.alias("lowest"))
-    tied = ~F.equal_null("highest.others", "lowest.others")
-    return extremes.select(key, "highest.others.*", f"highest.{time}", tied.alias("tied"))
+    return extremes.select(key, "highest.others.*", f"highest.{time}", F.expr("highest.digest != lowest AS tied"))

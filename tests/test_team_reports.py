@@ -87,6 +87,11 @@ def test_form_covers_the_five_matches_before_and_never_the_match_itself(run):
     assert_rows(run("team_form", match_results=reports).where("team_initials = 'A'"), expected)
 
 
+def test_reports_that_differ_only_in_where_a_null_stands_contradict_each_other(run):
+    rivals = [{"match_id": 1, "home_team_goals": 1}, {"match_id": 1, "away_team_goals": 1}]
+    assert_rows(run("merge_match_corrections", match_results=rivals), [])
+
+
 def test_of_equally_long_unbeaten_runs_the_earliest_counts(run):
     scores = [(1, 0), (0, 0), (0, 1), (0, 0), (2, 2)]
     reports = [report(number, "A", "B", *score) for number, score in enumerate(scores, start=1)]
