@@ -27,8 +27,8 @@ def _day() -> Column:
 def replay_attribution(lines: DataFrame, reports: DataFrame, min_periods: int = 3) -> DataFrame:
     """Feed the tables to ``GoalAttribution`` period by period, finish it, and return its result.
 
-    Periods are runs of days with about equally many lines. Each is one micro-batch, after which the state that lies
-    behind the watermark is dropped.
+    Periods are runs of days with about equally many lines. Each is one micro-batch, which also drops the state that
+    lies behind the watermark.
     """
     spark = lines.sparkSession
     lines = filled(lines_with_goal(lines), "received_at").select(LINE_COLUMNS)
@@ -55,7 +55,9 @@ def replay_attribution(lines: DataFrame, reports: DataFrame, min_periods: int =
     with configured(spark, {PARTITIONS: str(n_tasks)}):
         streams = (spark.readStream.schema(rows.schema).parquet(folder) for folder, rows in feeds.items())
         job = GoalAttribution(*streams, storage.child(root, "job"), busy_matches(lines))
-        for number in range(1, n_periods):
-            job.catch_up()
-            deliver(number)
+        # The next period's micro-batch drops the old state anyway, so none is run for that alone.
+        with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            for number in range(1, n_periods):
+                job.catch_up()
+                deliver(number)
         return job.finish()
