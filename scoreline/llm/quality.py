@@ -23,7 +23,7 @@ from scoreline.operators.ranking import number_rows
 from scoreline.sources.workspace import materialize
 
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
-N_BUCKETS = 1 << 18
+N_BUCKETS = 1 << 20
 LONGEST_STUTTER = 8
 RAW, TARGET = 0, 1
 
@@ -103,7 +103,8 @@ def resample_by_importance(
     ``examples`` marks some ``doc_id`` values with a boolean ``is_target``; at most ``max_examples`` of them are
     used and broadcast. The raw model counts all documents. Without ``k``, the sample ends where it best parts the
     target examples from the others. ``log_weight`` is the log ratio per n-gram, so length itself earns nothing; it
-    is divided by ``temperature`` before the noise is added. ``draw`` is the order of drawing, from 1.
+    is divided by ``temperature`` before the noise is added. By default that weighs every text like one of 2,000
+    n-grams. ``draw`` is the order of drawing, from 1.
 
     A null text is empty and has log weight 0, as have all texts if there is no target. Examples with a null are
     ignored, and an id that is marked both ways is no target. Rows with a null or repeated id are drawn like any
