@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 10_000
+SLICE_CELLS = 1 << 13
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -96,17 +98,35 @@ def map_rows(df: DataFrame, function: Callable[..., tuple], schema: str) -> Data
     return map_partitions(df, lambda rows: (function(*row) for row in rows), schema)
 
 
+def _packed_slices(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    cells = counts.ravel()
+    for start in range(0, len(cells), SLICE_CELLS):
+        if (own := cells[start : start + SLICE_CELLS]).any():
+            yield start, zlib.compress(own.tobytes(), level=1)
+
+
+def _added_slices(slices: Iterable[tuple[int, bytes]], shape: tuple) -> np.ndarray:
+    totals = np.zeros(shape, np.int64)
+    for start, packed in slices:
+        own = np.frombuffer(zlib.decompress(packed), np.int64)
+        totals.ravel()[start : start + len(own)] += own
+    return totals
+
+
 def summed_counts(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple) -> np.ndarray:
-    """Counters of a fixed ``shape`` over all rows. ``add`` counts one batch into its task's own copy of them."""
+    """Counters of a fixed ``shape`` over all rows. ``add`` counts one batch into its task's own copy of them.
+
+    The copies are shuffled in compressed slices and added up in parallel, so only one set of counters comes back.
+    """
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(shape, np.int64)
         for batch in batches:
             add(counts, batch)
-        cells = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch([cells, counts.ravel()[cells]], names=["cell", "count"])
+        if slices := list(_packed_slices(counts)):
+            yield pa.record_batch(list(zip(*slices)), names=["start", "counts"])
 
-    cells, sums = df.mapInArrow(count, "cell INT, count BIGINT").groupBy("cell").sum("count").toArrow().columns
-    totals = np.zeros(shape, np.int64)
-    np.put(totals, cells.to_numpy(), sums.to_numpy())
-    return totals
+    schema = "start BIGINT, counts BINARY"
+    dealt = df.mapInArrow(count, schema).repartition("start")
+    sums = map_partitions(dealt, lambda slices: _packed_slices(_added_slices(slices, shape)), schema)
+    return _added_slices(sums.collect(), shape)
