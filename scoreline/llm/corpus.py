@@ -14,7 +14,8 @@ SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
 }
 
-KEY_FIELD = "key STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+KEY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+KEY_FIELD = f"key {KEY_TYPE}"
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -23,8 +24,11 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A document's ``key``: its id and a hash of its text, which tells rows with a null or reused id apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    """A document's ``key``: its id and a hash of its text, which tells rows with a null or reused id apart.
+
+    It has exactly the type of a stored key. Otherwise a join would cast it, and could not share its shuffle.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def text_bytes() -> Column:
