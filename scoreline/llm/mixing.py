@@ -121,13 +121,19 @@ def _cut_into_blocks(layout: DataFrame, targets: DataFrame, block_words: int, ma
     )
 
 
+def _claim(block_words: int, max_epochs: int) -> Column:
+    """A target in blocks. A source at its cap also claims its last block, however short, so no small one is lost."""
+    in_blocks = F.col("target") / block_words
+    return F.when(F.col("target") == F.col("source_size") * max_epochs, F.ceil(in_blocks)).otherwise(in_blocks)
+
+
 def apportion(seats: DataFrame, n_slots: int, blocks_per_shard: int) -> DataFrame:
     """The quotas of all shards, if the slots go to the highest Sainte-Laguë quotients, and ties to the first source.
 
-    ``seats`` has a row for every block that a ``source`` could supply, with its ``target`` and a ``seat`` from 0.
+    ``seats`` has a row for every block that a ``source`` could supply, with its ``claim`` and a ``seat`` from 0.
     """
-    claims = seats.selectExpr("source", "seat", "-target / (2 * seat + 1) AS falling_quotient")
-    ranked = number_rows(claims, [], ["falling_quotient", "source", "seat"], "rank")
+    quotients = seats.selectExpr("source", "seat", "-claim / (2 * seat + 1) AS falling_quotient")
+    ranked = number_rows(quotients, [], ["falling_quotient", "source", "seat"], "rank")
     won = ranked.where(F.col("rank") <= n_slots).withColumn("slot", F.col("rank") - 1)
     return won.groupBy(F.expr(f"slot div {blocks_per_shard} AS shard"), "source").agg(
         F.count("*").alias("quota"),
@@ -170,9 +176,11 @@ def mix_sources(
     n_words, n_sources = targets.where("target > 0").selectExpr("nvl(sum(target), 0)", "greatest(count(*), 1)").first()
     block_words = min(max_block_words, max(1, int(n_words / n_sources / BLOCKS_PER_SOURCE)))
 
-    overlaps = materialize(_cut_into_blocks(layout, targets, block_words, max_epochs), "overlaps")
-    blocks = overlaps.where("position = 0").select("source", "target", "block", "epoch")
-    quotas = apportion(blocks.withColumnRenamed("block", "seat"), round(n_words / block_words), blocks_per_shard)
+    claims = targets.withColumn("claim", _claim(block_words, max_epochs))
+    n_slots = round(claims.agg(F.sum("claim")).first()[0] or 0)
+    overlaps = materialize(_cut_into_blocks(layout, claims, block_words, max_epochs), "overlaps")
+    blocks = overlaps.where("position = 0").select("source", "claim", "block", "epoch")
+    quotas = apportion(blocks.withColumnRenamed("block", "seat"), n_slots, blocks_per_shard)
 
     slots = quotas.selectExpr("shard", "source", "blocks_before", "posexplode(slots) AS (turn, slot)")
     slots = slots.withColumn("seat", F.expr("blocks_before + turn"))

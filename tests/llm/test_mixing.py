@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from math import ceil
 
 import pytest
 
@@ -58,10 +59,13 @@ def test_sources_take_their_capped_targets_within_a_block(mix, rows):
 
 
 def test_shard_quotas_are_those_of_handing_out_one_seat_at_a_time(mix):
-    targets = {row["source"]: row["target"] for row in mix.targets.orderBy("source").collect()}
+    claims = {
+        source: (ceil if target == 2 * size else float)(target / mix.block_words)
+        for source, size, target in mix.targets.orderBy("source").collect()
+    }
     seats, quotas = Counter(), Counter()
-    for slot in range(round(sum(targets.values()) / mix.block_words)):
-        winner = max(targets, key=lambda source: targets[source] / (2 * seats[source] + 1))
+    for slot in range(round(sum(claims.values()))):
+        winner = max(claims, key=lambda source: claims[source] / (2 * seats[source] + 1))
         seats[winner] += 1
         quotas[slot // 50, winner] += 1
     assert_rows(mix.quotas.select("shard", "source", "quota"), [(*place, quota) for place, quota in quotas.items()])
@@ -83,14 +87,19 @@ def test_the_seed_decides_the_blocks_and_the_partitioning_does_not(spark, mix, r
 
 
 def test_odd_rows_each_get_a_result(spark):
-    # Source x has exactly 400 blocks, so all of it can be taken twice.
     twice = (3, "a\tb\x0bc\u00a0d", None, "x")
-    rows = [(1, None, None, "x"), (2, " \n", None, "empty"), twice, twice, (None, "w " * 204_794, None, "x"), (5, "z")]
+    rows = [(1, None, None, "x"), (2, " \n", None, "empty"), twice, twice, (None, "w " * 200_000, None, "x"), (5, "z")]
     docs = documents(spark, rows)
     mix = mix_sources(docs, table_of(spark, "source STRING, weight DOUBLE", [("x", 1.0), ("empty", 1.0)]), 5, 2)
-    expected = [(1, 0, 0), (2, 0, 0), (3, 3, 6), (3, 3, 6), (None, 204_794, 409_588), (5, 1, 0)]
+    expected = [(1, 0, 0), (2, 0, 0), (3, 3, 6), (3, 3, 6), (None, 200_000, 400_000), (5, 1, 0)]
     assert_rows(mix.taken_words().select("doc_id", "size", "taken"), expected)
-    assert_rows(mix.texts(docs).groupBy("doc_id").sum("n_words"), [(3, 12), (None, 409_588)])
+    assert_rows(mix.texts(docs).groupBy("doc_id").sum("n_words"), [(3, 12), (None, 400_000)])
+
+
+def test_a_source_far_smaller_than_a_block_is_not_lost(spark):
+    mix = planned(documents(spark, [(1, "w " * 30_000, None, "large"), (2, "word", None, "tiny")]))
+    assert mix.block_words == 16
+    assert_rows(mix.taken_words().where("source = 'tiny'").select("target", "taken"), [(2, 2)])
 
 
 def test_no_documents_give_an_empty_mix(spark):
