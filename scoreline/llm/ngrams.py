@@ -1,4 +1,4 @@
-"""Hashes of words and of runs of words."""
+"""Hashes of words, of their beginnings, and of runs of words."""
 
 from __future__ import annotations
 
@@ -16,6 +16,14 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def stem_hashes(words: Sequence[bytes], widths: Sequence[int]) -> np.ndarray:
+    """For each of the ``widths``, from 1 to 8, a hash of so many first bytes of every word that has them."""
+    heads = np.array(words, "S8").view(">u8")
+    stems = np.concatenate([heads >> np.uint64(64 - 8 * width) for width in widths])
+    # A product is best mixed in its high bytes, and buckets are chosen by the low ones.
+    return (stems[stems.astype(np.uint8) != 0] * MULTIPLIER).byteswap()
+
+
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words, from the words' own hashes; none if there are fewer words."""
     count = max(len(hashes) - width + 1, 0)

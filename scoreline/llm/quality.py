@@ -1,7 +1,7 @@
 """Quality selection by importance resampling (after Xie, Santurkar, Ma and Liang, 2023).
 
-Two generative models over hashed unigrams and bigrams are counted: one on target documents, one on the whole raw
-corpus. A document's importance weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and
+Two generative models over hashed stems, unigrams and bigrams are counted: one on target documents, one on the whole
+raw corpus. A document's importance weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and
 keeping the top k draws k documents without replacement, with chances in proportion to their weights.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from scoreline.llm.corpus import KEY_FIELD, document_key, text_bytes
-from scoreline.llm.ngrams import ngram_hashes, word_hashes
+from scoreline.llm.ngrams import ngram_hashes, stem_hashes, word_hashes
 from scoreline.llm.sampling import bounded_sample, gumbel
 from scoreline.llm.tasks import map_rows, rows_in, summed_counts
 from scoreline.operators.ranking import number_rows
@@ -27,10 +27,14 @@ N_BUCKETS = 1 << 20
 LONGEST_STUTTER = 8
 RAW, TARGET = 0, 1
 
+# The forms of a word share its first bytes, and so pool their evidence where each alone is too rare to tell.
+STEM_BYTES = (5, 7)
 # Added to a bucket's observed and expected count in the target.
-PSEUDO_COUNT = 2
+PSEUDO_COUNT = 0.5
 # Log ratios shrink by this much, so that small differences of topic or language do not count as quality.
-SHRINKAGE = 1.0
+SHRINKAGE = 0.5
+# They also shrink by so many standard errors, so that chance does not count either.
+STANDARD_ERRORS = 3
 # A text is scored as if it had this many neutral n-grams more, so that one odd word does not sink a short one.
 NEUTRAL_NGRAMS = 50
 # When k is chosen from the examples, losing a good document costs as much as keeping this many bad ones.
@@ -40,16 +44,18 @@ HIGHEST_CUT = -4.0
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
-    """The bucket of every unigram and bigram. Tokens are lower-cased words and runs of punctuation.
+    """The bucket of every unigram, bigram and stem. Tokens are lower-cased words and runs of punctuation.
 
     A token that repeats the one before is replaced by how often it has done so, which makes all stutters alike.
     """
-    hashes = word_hashes(TOKEN.findall(text.lower()))
+    words = TOKEN.findall(text.lower())
+    hashes = word_hashes(words)
     positions = np.arange(len(hashes))
     is_new = (hashes != np.roll(hashes, 1)) | (positions == 0)
     repeats = np.minimum(positions - np.maximum.accumulate(positions * is_new), LONGEST_STUTTER)
     tokens = np.where(is_new, hashes, repeats.astype(np.uint64))
-    return np.concatenate([tokens, ngram_hashes(tokens, 2)]).view(np.int64) & (N_BUCKETS - 1)
+    ngrams = np.concatenate([tokens, ngram_hashes(tokens, 2), stem_hashes(words, STEM_BYTES)])
+    return ngrams.view(np.int64) & (N_BUCKETS - 1)
 
 
 def _half_of(text: bytes) -> int:
@@ -69,9 +75,10 @@ def _count_ngrams(counts: np.ndarray, batch: pa.RecordBatch) -> None:
 
 def log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability in the target over that in the raw text; all 0 without a target."""
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios = np.log((target + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
-    return (ratios - np.clip(ratios, -SHRINKAGE, SHRINKAGE)).astype(np.float32)
+    expected = raw * (target.sum() / max(raw.sum(), 1)) + PSEUDO_COUNT
+    ratios = np.log((target + PSEUDO_COUNT) / expected)
+    doubt = SHRINKAGE + STANDARD_ERRORS / np.sqrt(expected)
+    return (ratios - np.clip(ratios, -doubt, doubt)).astype(np.float32)
 
 
 def cheapest_cut(priorities: np.ndarray, is_good: np.ndarray) -> float:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scoreline.llm.corpus import read_table
+from scoreline.llm.ngrams import stem_hashes
 from scoreline.llm.quality import HIGHEST_CUT, cheapest_cut, log_ratios, ngram_buckets, resample_by_importance
 from scoreline.llm.queries import quality_examples
 from scoreline.llm.sampling import bounded_sample, gumbel
-from tests.llm.support import documents, numbered
+from tests.llm.support import documents, numbered, prose
 from tests.support import rows_of, table_of
 
 EXAMPLES = "doc_id BIGINT, is_target BOOLEAN"
@@ -58,8 +61,26 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_ratios_are_smoothed_and_shrunk():
-    ratios = log_ratios(raw=np.array([900, 96, 4, 0]), target=np.array([500, 0, 0, 0]))
-    assert ratios == pytest.approx([0, np.log(2 / 50) + 1, 0, 0])
+    ratios = log_ratios(raw=np.array([899, 97, 4, 0]), target=np.array([500, 0, 0, 0]))
+    assert ratios == pytest.approx([0, np.log(0.5 / 49) + 0.5 + 3 / 7, 0, 0])
+
+
+def test_words_share_a_stem_only_if_both_are_long_enough_and_begin_alike():
+    fool, foolish, foolishness, foolhardy = (
+        stem_hashes([word], (5, 7)).tolist() for word in (b"fool", b"foolish", b"foolishness", b"foolhardy")
+    )
+    assert fool == stem_hashes([], (5, 7)).tolist() == []
+    assert foolish == foolishness and len({*foolish, *foolhardy}) == 4
+
+
+def test_an_unwanted_word_is_caught_though_no_form_of_it_occurs_twice(spark):
+    rng, vocabulary = random.Random(0), prose(0, 200).split()
+    texts = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(600)]
+    # The word is made up for the test.
+    texts[500:] = [f"{text} zorgle{i}ish zorgle{i}ed" for i, text in enumerate(texts[500:])]
+    examples = table_of(spark, EXAMPLES, [(i, i < 500) for i in range(0, 600, 2)])
+    drawn = resample_by_importance(numbered(spark, texts), examples)
+    assert {row["doc_id"] for row in drawn.where("NOT keep").collect()} == set(range(500, 600))
 
 
 def test_stutters_of_different_words_share_their_buckets():
