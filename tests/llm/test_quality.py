@@ -26,7 +26,7 @@ def test_junk_goes_and_clean_documents_stay_among_unseen_labels(spark, large_arc
     kept = {(q, t): share for q, t, share in unseen.groupBy("quality", "toxic").agg(F.expr("avg(int(keep))")).collect()}
     assert kept[1, 0] > 0.99
     assert kept[0, 0] < 0.03
-    assert kept[1, 1] < 0.6
+    assert kept[1, 1] < 0.45
 
 
 def test_the_first_draw_follows_the_weights(spark):
