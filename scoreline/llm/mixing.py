@@ -58,7 +58,8 @@ class Mix:
     def texts(self, docs: DataFrame) -> DataFrame:
         """The pieces with their ``text``, cut from the same ``docs``. Read them by ``slot`` and ``position``."""
         piece = F.struct("first_word", "end_word", "shard", "slot", "position", "source")
-        wanted = self.pieces.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
+        # Any number of repeated rows may share a key, but each has its own offset, and so a short list of its own.
+        wanted = self.pieces.groupBy("key", "source", "offset").agg(F.collect_list(piece).alias("pieces"))
         joined = docs.select(document_key(), text_bytes()).dropDuplicates(["key"]).join(wanted, "key")
         schema = "doc_id BIGINT, text STRING, source STRING, n_words BIGINT, shard BIGINT, slot BIGINT, position BIGINT"
         return map_partitions(joined.select("key.doc_id", "text", "pieces"), _cut_pieces, schema)

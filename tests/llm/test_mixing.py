@@ -109,3 +109,11 @@ def test_no_documents_give_an_empty_mix(spark):
 def test_the_query_comes_within_a_percent_of_every_target(spark, sample_archive):
     totals = queries.source_mix(spark, sample_archive).groupBy("source", "target").sum("taken").collect()
     assert len(totals) > 3 and all(taken == pytest.approx(target, rel=0.01) for _, target, taken in totals)
+
+
+def test_every_copy_of_a_much_repeated_row_is_cut_for_itself(spark):
+    docs = documents(spark, [(None, "one two three", None, source) for source in ("a", None) for _ in range(400)])
+    weights = table_of(spark, "source STRING, weight DOUBLE", [("a", 1.0), (None, 1.0)])
+    texts = mix_sources(docs, weights, share=2, max_epochs=2).texts(docs).collect()
+    taken = Counter((row["source"], word) for row in texts for word in row["text"].split())
+    assert taken == {(source, word): 800 for source in ("a", None) for word in ("one", "two", "three")}
