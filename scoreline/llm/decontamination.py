@@ -113,6 +113,17 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     return verified.selectExpr("key", "phrase", "named_struct('start', start, 'end', start + length) AS span")
 
 
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per ``key``, the ``spans`` of its occurrences and the ``items`` that have those windows.
+
+    A document meets a window's items once, however often either repeats the window.
+    """
+    owners = windows.select("phrase", "item").distinct()
+    items = join_on(occurrences.select("key", "phrase").distinct(), owners, ["phrase"])
+    found = occurrences.unionByName(items, allowMissingColumns=True)
+    return found.groupBy("key").agg(F.collect_set("span").alias("spans"), F.collect_set("item").alias("items"))
+
+
 def _n_covered(spans: Column) -> Column:
     """How many positions lie in at least one of the sorted spans."""
 
@@ -150,12 +161,7 @@ def find_contamination(
     prefixes = materialize(_prefixes(windows, texts, widths, containment), "prefixes")
     probes = materialize(_probes(texts, prefixes, widths, window_words), "probes")
 
-    hits = (
-        _occurrences(probes, prefixes)
-        .join(windows.select("phrase", "item"), "phrase")
-        .groupBy("key")
-        .agg(F.collect_set("span").alias("spans"), F.collect_set("item").alias("items"))
-    )
+    hits = _hits(materialize(_occurrences(probes, prefixes), "occurrences"), windows)
     found = (
         join_on(probes.drop("probes"), hits, ["key"], "left")
         .withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in ("spans", "items")})

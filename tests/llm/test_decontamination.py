@@ -76,6 +76,12 @@ def test_word_rules_the_threshold_and_odd_rows(spark):
     ]
 
 
+def test_a_window_that_both_sides_repeat_is_not_matched_in_all_pairs(spark):
+    chant = "la " * 50_000
+    found = find_contamination(numbered(spark, [chant]), corpus_table(spark, "benchmark", [(1, chant), (2, "la")]))
+    assert reported(found) == [(0, 50_000, 50_000, ("1", "2"), True)]
+
+
 def test_empty_tables(spark):
     no_items, one_item = (corpus_table(spark, "benchmark", rows) for rows in ([], [(1, "a b")]))
     assert reported(find_contamination(numbered(spark, ["a b"]), no_items)) == [(0, 2, 0, (), False)]
