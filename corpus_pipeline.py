@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreline.llm.corpus import one_row_for_each, read_table, without_documents
 from scoreline.llm.decontamination import find_contamination
 from scoreline.llm.pii.detector import default_detector, redact
-from scoreline.llm.quality import resample_by_importance
+from scoreline.llm.quality import resampled_documents
 from scoreline.llm.queries import quality_examples, training_mix
 from scoreline.llm.simhash import group_near_duplicates
 from scoreline.sources.workspace import materialize
@@ -21,8 +21,7 @@ from scoreline.sources.workspace import materialize
 
 def select_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that importance resampling rejects. Without labels, and without a text, none is."""
-    drawn = resample_by_importance(docs, quality_examples(spark, root))
-    return without_documents(docs, drawn.where("NOT keep"))
+    return resampled_documents(docs, quality_examples(spark, root))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,14 +11,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from scoreline.llm.corpus import KEY_FIELD, document_key, text_bytes
+from scoreline.llm.corpus import document_key, text_bytes
 from scoreline.llm.ngrams import ngram_hashes, stem_hashes, word_hashes
 from scoreline.llm.sampling import bounded_sample, gumbel
-from scoreline.llm.tasks import map_rows, rows_in, summed_counts
+from scoreline.llm.tasks import rows_in, summed_counts
 from scoreline.operators.ranking import number_rows
 from scoreline.sources.workspace import materialize
 
@@ -26,6 +26,8 @@ TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 N_BUCKETS = 1 << 20
 LONGEST_STUTTER = 8
 RAW, TARGET = 0, 1
+TEMPERATURE = 0.0005
+MAX_EXAMPLES = 200_000
 
 # The forms of a word share its first bytes, and so pool their evidence where each alone is too rare to tell.
 STEM_BYTES = (5, 7)
@@ -90,10 +92,37 @@ def cheapest_cut(priorities: np.ndarray, is_good: np.ndarray) -> float:
     return min(float(priorities[n_cut - 1 : n_cut + 1].mean()), HIGHEST_CUT) if n_cut else -np.inf
 
 
-def _sample_size(drawn: DataFrame) -> int:
-    examples = drawn.where("is_target IS NOT NULL").groupBy("key.doc_id", "is_target").max("priority").toArrow()
-    _, is_good, priorities = (column.to_numpy() for column in examples.columns)
-    return drawn.where(F.col("priority") > cheapest_cut(priorities, is_good)).count()
+def _marked_texts(docs: DataFrame, examples: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """Every ``doc_id`` and ``text``, with ``is_target`` where it is one of at most ``max_examples`` examples."""
+    marks = examples.select("doc_id", "is_target").dropna().groupBy("doc_id").agg(F.min("is_target").alias("is_target"))
+    marks = materialize(bounded_sample(marks, "doc_id", max_examples, seed), "examples")
+    return docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id", "left")
+
+
+def _fitted_log_weight(texts: DataFrame) -> Column:
+    """Count both models on the marked texts, and return the log weight that they give to a ``text`` column."""
+    halves = summed_counts(texts.select(text_bytes(), "is_target"), _count_ngrams, (2, 2, N_BUCKETS))
+    ratios = texts.sparkSession.sparkContext.broadcast([log_ratios(half[RAW], half[TARGET]) for half in halves])
+
+    def weigh(text: bytes) -> float:
+        evidence = ratios.value[1 - _half_of(text)][ngram_buckets(text)]
+        return evidence.sum(dtype=np.float64) / (len(evidence) + NEUTRAL_NGRAMS)
+
+    @F.arrow_udf("double")
+    def log_weight(batch: pa.Array) -> pa.Array:
+        return pa.array([weigh(text.as_py()) for text in batch], pa.float64())
+
+    return log_weight(text_bytes())
+
+
+def _priority(log_weight: Column, temperature: float, seed: int) -> Column:
+    return log_weight / temperature + gumbel(seed, document_key())
+
+
+def _cut_by_examples(texts: DataFrame, priority: Column) -> float:
+    examples = texts.where("is_target IS NOT NULL").select("doc_id", "is_target", priority.alias("priority"))
+    highest = examples.groupBy("doc_id", "is_target").agg(F.max("priority").alias("priority")).toArrow()
+    return cheapest_cut(highest["priority"].to_numpy(), highest["is_target"].to_numpy())
 
 
 def resample_by_importance(
@@ -101,8 +130,8 @@ def resample_by_importance(
     examples: DataFrame,
     k: int | None = None,
     *,
-    temperature: float = 0.0005,
-    max_examples: int = 200_000,
+    temperature: float = TEMPERATURE,
+    max_examples: int = MAX_EXAMPLES,
     seed: int = 0,
 ) -> DataFrame:
     """Draw the ``k`` documents to keep. Every row gets ``doc_id``, ``log_weight``, ``draw``, ``keep`` and ``key``.
@@ -117,21 +146,29 @@ def resample_by_importance(
     ignored, and an id that is marked both ways is no target. Rows with a null or repeated id are drawn like any
     other; ties go to the smaller id. No documents give no rows. Other columns are ignored.
     """
-    marks = examples.select("doc_id", "is_target").dropna().groupBy("doc_id").agg(F.min("is_target").alias("is_target"))
-    marks = materialize(bounded_sample(marks, "doc_id", max_examples, seed), "examples")
-    texts = docs.select("doc_id", document_key(), text_bytes()).join(F.broadcast(marks), "doc_id", "left")
+    texts = _marked_texts(docs, examples, max_examples, seed)
+    weighed = texts.withColumn("log_weight", _fitted_log_weight(texts))
+    priority = _priority(F.col("log_weight"), temperature, seed).alias("priority")
+    drawn = materialize(weighed.select("doc_id", document_key(), "is_target", "log_weight", priority), "draws")
+    if k is None:
+        k = drawn.where(drawn["priority"] > _cut_by_examples(drawn, drawn["priority"])).count()
+    ranked = number_rows(drawn.selectExpr("key", "log_weight", "-priority AS delay"), [], ["delay", "key"], "draw")
+    return ranked.select("key.doc_id", "log_weight", "draw", (F.col("draw") <= k).alias("keep"), "key")
 
-    halves = summed_counts(texts.select("text", "is_target"), _count_ngrams, (2, 2, N_BUCKETS))
-    ratios = docs.sparkSession.sparkContext.broadcast([log_ratios(half[RAW], half[TARGET]) for half in halves])
 
-    def weigh(key: dict, text: bytes, is_target: bool | None) -> tuple:
-        evidence = ratios.value[1 - _half_of(text)][ngram_buckets(text)]
-        return key, is_target, evidence.sum(dtype=np.float64) / (len(evidence) + NEUTRAL_NGRAMS)
-
-    schema = f"{KEY_FIELD}, is_target BOOLEAN, log_weight DOUBLE"
-    weighed = map_rows(texts.select("key", "text", "is_target"), weigh, schema)
-    priority = F.col("log_weight") / temperature + gumbel(seed, "key")
-    drawn = materialize(weighed.withColumn("priority", priority), "draws")
-    ranked = number_rows(drawn.withColumn("delay", -F.col("priority")), [], ["delay", "key"], "draw")
-    keep = F.col("draw") <= (_sample_size(drawn) if k is None else k)
-    return ranked.select("key.doc_id", "log_weight", "draw", keep.alias("keep"), "key")
+def resampled_documents(
+    docs: DataFrame,
+    examples: DataFrame,
+    *,
+    temperature: float = TEMPERATURE,
+    max_examples: int = MAX_EXAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``resample_by_importance`` keeps when it chooses k from the examples.
+
+    The Gumbel top k are the rows whose noisy weight exceeds the cut, and the examples alone fix that cut. So every
+    row is judged where it is read, and no text is shuffled. Odd rows and empty tables are treated as described there.
+    """
+    texts = _marked_texts(docs, examples, max_examples, seed)
+    priority = _priority(_fitted_log_weight(texts), temperature, seed)
+    return docs.where(priority > _cut_by_examples(texts, priority))

@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def seeded_hash(seed: int, *columns: str) -> Column:
+def seeded_hash(seed: int, *columns: Column | str) -> Column:
     """A 64-bit hash of the columns. Sorting by it shuffles rows."""
     return F.xxhash64(F.lit(seed).cast("long"), *columns)
 
 
-def uniform(seed: int, *columns: str) -> Column:
+def uniform(seed: int, *columns: Column | str) -> Column:
     """A number strictly between 0 and 1."""
     return (F.shiftrightunsigned(seeded_hash(seed, *columns), 12) + 0.5) / 2.0**52
 
 
-def gumbel(seed: int, *columns: str) -> Column:
+def gumbel(seed: int, *columns: Column | str) -> Column:
     """Standard Gumbel noise. With 52 random bits it is never below -3.7."""
     return -F.log(-F.log(uniform(seed, *columns)))
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from scoreline.llm.corpus import read_table
 from scoreline.llm.ngrams import stem_hashes
-from scoreline.llm.quality import HIGHEST_CUT, cheapest_cut, log_ratios, ngram_buckets, resample_by_importance
+from scoreline.llm.quality import (
+    HIGHEST_CUT,
+    cheapest_cut,
+    log_ratios,
+    ngram_buckets,
+    resample_by_importance,
+    resampled_documents,
+)
 from scoreline.llm.queries import quality_examples
 from scoreline.llm.sampling import bounded_sample, gumbel
 from tests.llm.support import documents, numbered, prose
@@ -29,6 +36,15 @@ def test_junk_goes_and_clean_documents_stay_among_unseen_labels(spark, large_arc
     assert kept[1, 1] < 0.45
 
 
+def test_judging_rows_in_place_keeps_the_top_k_without_a_shuffle(spark, sample_archive, as_on_a_cluster, capsys):
+    docs, examples = read_table(spark, sample_archive, "documents"), quality_examples(spark, sample_archive)
+    kept = resampled_documents(docs, examples)
+    top_k = rows_of(resample_by_importance(docs, examples).where("keep"), "doc_id")
+    assert rows_of(kept, "doc_id") == top_k and 0 < len(top_k) < docs.count()
+    kept.explain()
+    assert kept.schema == docs.schema and "Exchange" not in capsys.readouterr().out
+
+
 def test_the_first_draw_follows_the_weights(spark):
     items = spark.range(60_000).selectExpr("id", "id div 3 AS trial", "id % 3 + 1 AS weight")
     winners = items.groupBy("trial").agg(F.max_by("weight", F.log("weight") + gumbel(0, "id")).alias("weight"))
