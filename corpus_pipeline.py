@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def decontaminate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents of which a twentieth or more stands in the benchmark. One without words stays."""
     found = find_contamination(docs, read_table(spark, root, "benchmark"))
-    return without_documents(docs, materialize(found.where("contaminated").select("key"), "contaminated"))
+    return without_documents(docs, found.where("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 32 MiB. More keys than cells only let more rows through to the join.
@@ -33,3 +34,16 @@ def passing(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         is_set = (contents[positions] >> ((hashes[positions] >> place) & 63)) & 1
         positions = positions[is_set == 1]
     return positions
+
+
+def may_hold(cells: Broadcast, hashes: Column) -> Column:
+    """Whether a non-null hash may be in the broadcast filter."""
+
+    @F.arrow_udf("boolean")
+    def passes(batch: pa.Array) -> pa.Array:
+        found = np.zeros(len(batch), bool)
+        found[passing(cells.value, batch.to_numpy())] = True
+        return pa.array(found)
+
+    # Only so does the optimizer leave the test in front of the join that it guards.
+    return passes.asNondeterministic()(hashes)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.llm import bloom
 from scoreline.sources import storage
+from scoreline.sources.workspace import materialize
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -42,8 +44,16 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``key`` is not in ``rejected``."""
-    return _packed(docs).join(rejected.select("key"), "key", "left_anti").select("row.*")
+    """The rows of ``docs``, unchanged, whose ``key`` is not in ``rejected``.
+
+    Meant for rare rejections: only the rows that a Bloom filter suspects enter the exact join, so the other texts are
+    never shuffled. In return, ``docs`` is read twice.
+    """
+    keys = materialize(rejected.select("key"), "rejected")
+    cells = bloom.broadcast_filter(keys.select(F.xxhash64("key").alias("hash")), "hash")
+    rows, is_suspect = _packed(docs), bloom.may_hold(cells, F.xxhash64("key"))
+    cleared = rows.where(is_suspect).join(keys, "key", "left_anti")
+    return rows.where(~is_suspect).unionByName(cleared).select("row.*")
 
 
 def one_row_for_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
