@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm.tasks import PerWorker, map_partitions
@@ -104,8 +104,13 @@ class Vocabulary:
         return (_tokenizers_counter if self.library == "tokenizers" else _sentencepiece_counter)(self.content)
 
 
-def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CACHE_SCHEMA).parquet(folder)
+def _stored_counts(folder: str, wanted: DataFrame) -> DataFrame:
+    """The cache's entries for the ``wanted`` digests. If these are few, the cache is scanned but not shuffled."""
+    spark = wanted.sparkSession
+    if not storage.exists(spark, folder):
+        return wanted.selectExpr("digest", "0L AS n_tokens").limit(0)
+    entries = spark.read.schema(CACHE_SCHEMA).parquet(folder)
+    return materialize(entries.join(wanted, "digest", "left_semi"), "hits")
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,21 +135,20 @@ def count_tokens(
     then ``normalise`` is applied. Pass there what your training input does to texts, such as trimming them.
 
     Only digests are grouped to find the distinct misses. One holder of each is then fetched by its id, so a text with
-    countless copies is no hot key, and few misses need no shuffle of the texts at all.
+    countless copies is no hot key, and few misses need no shuffle of the texts at all. The cache is read once.
 
     Rows with a null or repeated id each get their own row. No documents give no rows. Other columns are ignored.
     """
-    spark = docs.sparkSession
     folder = storage.child(cache, f"tokenizer={vocabulary.version_digest}")
     normal = normalise(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", normal.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = materialize(texts.selectExpr("doc_id", "digest", "bigint(octet_length(text)) AS n_bytes"), "digests")
 
-    misses = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    if storage.exists(spark, folder):
-        misses = misses.join(_read_cache(spark, folder), "digest", "left_anti")
-    holders = join_on(texts, materialize(misses, "misses"), ["doc_id", "digest"], "left_semi")
-    _encoded(holders, vocabulary).write.mode("append").parquet(folder)
+    wanted = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "wanted")
+    hits = _stored_counts(folder, wanted)
+    misses = wanted if hits.isEmpty() else materialize(wanted.join(hits, "digest", "left_anti"), "misses")
+    fresh = materialize(_encoded(join_on(texts, misses, ["doc_id", "digest"], "left_semi"), vocabulary), "fresh")
+    fresh.write.mode("append").parquet(folder)
 
-    counts = _read_cache(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    counts = hits.unionByName(fresh).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_on(digests, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")

@@ -60,6 +60,14 @@ def test_stored_counts_are_trusted_and_repeated_entries_do_not_repeat_rows(spark
     assert_rows(count_tokens(numbered(spark, ["a", "b"]), vocabulary, str(tmp_path)), [(0, 1, 99), (1, 1, 1)])
 
 
+def test_a_result_rests_on_its_own_entries_and_not_on_the_whole_cache(spark, tmp_path):
+    vocabulary = Vocabulary.read(path_of(BYTE_BPE))
+    count_tokens(numbered(spark, ["a", "other"]), vocabulary, str(tmp_path))
+    counts = count_tokens(numbered(spark, ["a", "b c"]), vocabulary, str(tmp_path))
+    assert not any(str(tmp_path) in file for file in counts.inputFiles())
+    assert_rows(counts, [(0, 1, 1), (1, 3, 2)])
+
+
 def test_cutting_a_text_after_any_word_keeps_its_count():
     pieces = ["a", "é", "7", " ", " ", "\n", "'s", "'", "!", "\u00a0", "\x85", "\x1c", "\u3000", "😀", "<|endoftext|>"]
     text, count = "".join(random.Random(1).choices(pieces, k=20_000)), library_counter(BYTE_BPE)
