@@ -33,9 +33,12 @@ def with_verdict(matches: DataFrame, editions: DataFrame, rules: Rulebook) -> Da
 
 
 def split_by_verdict(judged: DataFrame, target: str) -> DataFrame:
-    """Write the reports to ``target/split=valid`` and ``target/split=quarantine`` in one pass; return both."""
+    """Write the reports to ``target/split=valid`` and ``target/split=quarantine`` in one pass; return both.
+
+    A target that already exists is refused.
+    """
     split = judged.withColumn("split", F.when(F.col("verdict") == VALID, VALID).otherwise("quarantine"))
-    split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(target)
+    split.write.partitionBy("split").parquet(target)
     return judged.sparkSession.read.schema(split.schema).parquet(target)
 
 

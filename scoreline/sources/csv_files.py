@@ -128,7 +128,7 @@ def _typed(found: StructField, declared: DataType | None) -> StructField:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder's content with UTF-8 CSV files. Empty text and null both become an empty cell."""
-    rows.write.mode("overwrite").options(
+    """Write UTF-8 CSV files into a new folder. Empty text and null both become an empty cell."""
+    rows.write.options(
         **DIALECT, header=True, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)
