@@ -16,7 +16,7 @@ from scoreline.llm.pii.candidates import KINDS
 from scoreline.llm.pii.detector import default_detector, find_personal_data
 from scoreline.llm.quality import resample_by_importance
 from scoreline.llm.repeated_bytes import remove_repeated_bytes
-from scoreline.llm.repeated_lines import remove_repeated_lines
+from scoreline.llm.repeated_lines import Units, remove_repeated_lines
 from scoreline.llm.search import quantised, top_inner_products
 from scoreline.llm.simhash import group_near_duplicates
 from scoreline.llm.token_counts import Vocabulary, count_tokens
@@ -105,8 +105,8 @@ def token_counts(spark: SparkSession, root: str, tokenizers: str | None = None,
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines and passages that stand earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, root, "documents"))
+    """Every document without the lines, however short, and the passages that stand earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, root, "documents"), Units(min_words=1))
 
 
 def suffix_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreline.llm import queries
 from scoreline.llm.repeated_lines import PARAGRAPH_BREAK, Units, remove_repeated_lines
-from tests.llm.support import by_id, documents, numbered, prose, query
+from tests.llm.support import by_id, documents, numbered, prose, query, write_corpus
 from tests.support import assert_rows
 
 FOOTER = "All rights reserved by the café"
@@ -72,6 +72,22 @@ def test_odd_rows_each_get_a_result(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_the_query_removes_repeated_lines_however_short(spark, tmp_path):
+    own = [prose(seed, 12) for seed in range(6)]
+    cases = [
+        (f"{own[0]}\nShare this page now\n{own[1]}\nMenu", f"{own[0]}\nShare this page now\n{own[1]}\nMenu"),
+        (f"{own[2]}\nShare this page now\n{own[3]}", f"{own[2]}\n{own[3]}"),
+        (f"{own[4]}\nMENU\n{own[5]}", f"{own[4]}\n{own[5]}"),
+        ("Not found", "Not found"),
+        ("Not found", ""),
+        ("你好\n你好\nMenu of today", "你好\nMenu of today"),
+        (" \n\n", " \n\n"),
+        (" \n\n", " \n\n"),
+    ]
+    corpus = write_corpus(spark, tmp_path, documents=[(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    assert left_of(queries.line_dedup(spark, corpus)) == [left for _, left in cases]
+
+
 def test_the_query_can_be_undone_from_its_offsets(spark, sample_archive):
     found = by_id(queries.line_dedup(spark, sample_archive))
     assert 0 < sum(row["n_removed"] > 0 for row in found.values()) < len(found)
