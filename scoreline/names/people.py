@@ -9,16 +9,15 @@ by different given names therefore never end up in one person. Stints are never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scoreline.functions import events, spelling
 from scoreline.names.spellings import typo_groups
 from scoreline.operators.graph import with_linked_group
+from scoreline.operators.groups import gathered, group_by_group, joins_in_place
 from scoreline.operators.joins import join_on, with_aggregates
-from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, with_event_counts
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, SIDE_KEY, with_event_counts
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.operators.ranking import dense_rank_by_count, most_frequent
 from scoreline.sources.rulebook import Rulebook
@@ -39,7 +38,7 @@ _ABBREVIATION = r"(?<![^ .])([^ .])[^ .]*+\.(?=[ .]*+[^ .])"
 _SHIRT = ["lineage", "shirt"]
 _SURNAME = ["lineage", "surname"]
 _PLACE = [*_SURNAME, "shirt"]
-_FAMILY = [*_SURNAME, "era"]
+_PERSON = [*_SURNAME, "era", "distinction"]
 
 
 def _match_year() -> Column:
@@ -69,8 +68,18 @@ def team_lineages(matches: DataFrame, rules: Rulebook) -> DataFrame:
     return lineages.select("team_code", "lineage", "team_name").distinct()
 
 
-def _stints(lines: DataFrame, matches: DataFrame) -> DataFrame:
-    """The stints with their goals. Each goal counts in exactly one, even if its match is unknown."""
+def _stints(lines: DataFrame, matches: DataFrame, lineages: DataFrame) -> DataFrame:
+    """The stints with their lineage and goals. Each goal counts in exactly one, even if its match is unknown."""
+
+    def condensed(lines: DataFrame, sheets: DataFrame) -> DataFrame:
+        year = F.coalesce("match_year", "year_received").alias("year")
+        return (
+            with_event_counts(lines, {"goals": events.GOALS, "penalty_goals": [events.PENALTY_GOAL]})
+            .join(sheets, SIDE_KEY)
+            .groupBy(*PLAYER_KEY, "lineage", "team_name", "shirt", "competition_id", year)
+            .agg(F.count("*").alias("n_lines"), *(F.sum(name).alias(name) for name in ("goals", "penalty_goals")))
+        )
+
     settings = (
         identified(matches)
         .groupBy("match_id")
@@ -79,12 +88,18 @@ def _stints(lines: DataFrame, matches: DataFrame) -> DataFrame:
     lines = filled(lines, "match_id", "player_name").selectExpr(
         *LINE_KEY, "IF(shirt_number > 0, shirt_number, NULL) AS shirt", "year(received_at) AS year_received"
     )
-    counted = with_event_counts(lines, {"goals": events.GOALS, "penalty_goals": [events.PENALTY_GOAL]})
-    return (
-        join_on(counted, settings, ["match_id"], "left")
-        .groupBy(*PLAYER_KEY, "shirt", "competition_id", F.coalesce("match_year", "year_received").alias("year"))
-        .agg(F.count("*").alias("n_lines"), *(F.sum(name).alias(name) for name in ("goals", "penalty_goals")))
+    sheets = materialize(
+        join_on(lines.select(SIDE_KEY).distinct(), settings, ["match_id"], "left")
+        .withColumn("team_code", F.upper("team_initials"))
+        .join(lineages, "team_code", "left")
+        .withColumn("lineage", F.coalesce("lineage", "team_code"))
+        .drop("team_code"),
+        "sheets",
     )
+    # Inside a struct, missing initials are a join key like any other.
+    wrapped = (rows.withColumn("team_initials", F.struct("team_initials")) for rows in (lines, sheets))
+    stints = group_by_group(condensed, ["team_initials"], *wrapped)
+    return stints.withColumn("team_initials", F.col("team_initials.team_initials"))
 
 
 def _with_name_parts(stints: DataFrame, rules: Rulebook) -> DataFrame:
@@ -126,17 +141,18 @@ def _with_typos_mended(stints: DataFrame) -> DataFrame:
     A stint without a shirt follows if its surname has gone the same way under every shirt.
     """
     worn = filled(stints, *_SHIRT, "surname")
-    names = worn.groupBy(*_SHIRT, "plain_name", "surname").agg(F.sum("n_lines").alias("n_lines"))
+    names = worn.select(*_SHIRT, "plain_name", "surname", "n_lines")
     names = names.toDF("team_initials", "shirt_number", "player_name", "surname", "n_lines")
-    variants = typo_groups(names).groupBy("team_initials", "shirt_number", "surname", "group_id").sum("n_lines")
-    variants = materialize(variants.toDF(*_SHIRT, "surname", "group_id", "n_lines"), "variants")
+    variants = typo_groups(names, "n_lines").withColumnsRenamed({"team_initials": "lineage", "shirt_number": "shirt"})
+    variants = materialize(variants, "variants")
     most_used = F.expr("min(struct(-n_lines, surname)).surname")
     slips = with_aggregates(variants, ["group_id"], mended=most_used).where("mended != surname")
-    slips = slips.select(*_PLACE, "mended")
+    slips = materialize(slips.select(*_PLACE, "mended"), "slips")
 
     shirts = worn.select(_PLACE).join(slips, _SURNAME, "left_semi").join(slips, _PLACE, "left")
     outcome = F.coalesce("mended", "surname")
-    shirtless = shirts.groupBy(_SURNAME).agg(F.when(_at_most_one(outcome), F.max("mended")).alias("mended"))
+    one_outcome = F.min(F.xxhash64(outcome)) == F.max(F.xxhash64(outcome))
+    shirtless = shirts.groupBy(_SURNAME).agg(F.when(one_outcome, F.max("mended")).alias("mended"))
     mendings = materialize(slips.unionByName(shirtless, allowMissingColumns=True), "mendings")
     return join_on(stints, mendings, _PLACE, "left").withColumn("surname", outcome).drop("mended")
 
@@ -155,66 +171,77 @@ def _with_given_name(stints: DataFrame) -> DataFrame:
     return chosen.withColumn("given", F.expr("get(givens, nvl(try_mod(at, size(givens)), 0))")).drop("at", "givens")
 
 
-def _with_era(stints: DataFrame) -> DataFrame:
-    """Add the ``era``: the year since which the surname has been in the lineage without a long break."""
-    dated = with_aggregates(stints, _SURNAME, years=F.sort_array(F.collect_set("year")))
-    starts = f"filter(years, (y, i) -> i = 0 OR bigint(y) - get(years, i - 1) > {MAX_BREAK_YEARS})"
-    return dated.withColumn("era", F.expr(f"array_max(filter({starts}, y -> y <= year OR year IS NULL))")).drop("years")
+def _namesakes(*keys: str) -> WindowSpec:
+    """The rows of a surname in a lineage that agree in ``keys``. The surname leads, since it sorts with fewer ties."""
+    return Window.partitionBy("surname", "lineage", *keys)
 
 
-def _at_most_one(value: Column) -> Column:
+def _at_most_one(value: Column, group: WindowSpec) -> Column:
     """Whether a group has no two different non-null values."""
     digest = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.min(digest).eqNullSafe(F.max(digest))
+    return F.min(digest).over(group).eqNullSafe(F.max(digest).over(group))
+
 
+def _initial(name: str) -> Column:
+    return F.left(name, F.lit(1))
 
-def _initial() -> Column:
-    return F.left("given", F.lit(1))
 
+def _one_shirt(group: WindowSpec) -> Column:
+    return F.min("shirt").over(group).eqNullSafe(F.max("shirt").over(group))
 
-def _given_names_agree() -> Column:
-    return _at_most_one(_initial()) & _at_most_one(F.when(F.length("given") > 1, F.col("given")))
+
+def _given_names_agree(group: WindowSpec) -> Column:
+    return _at_most_one(_initial("given"), group) & _at_most_one(F.when(F.length("given") > 1, F.col("given")), group)
+
+
+def _with_era(stints: DataFrame) -> DataFrame:
+    """Add the ``era``: the year since which the surname has been in the lineage without a long break.
+
+    Nearly all surnames plainly are one person, and are marked as ``plain``.
+    """
+    surname = _namesakes()
+    span = F.zeroifnull(F.max("year").over(surname).cast("bigint") - F.min("year").over(surname))
+    is_plain = _given_names_agree(surname) & _one_shirt(surname) & (span <= MAX_BREAK_YEARS)
+    dated = stints.withColumns({"plain": is_plain, "years": F.sort_array(F.collect_set("year").over(surname))})
+    starts = f"filter(years, (y, i) -> i = 0 OR bigint(y) - get(years, i - 1) > {MAX_BREAK_YEARS})"
+    return dated.withColumn("era", F.expr(f"array_max(filter({starts}, y -> y <= year OR year IS NULL))")).drop("years")
 
 
 def _told_apart(stints: DataFrame) -> DataFrame:
     """Add the ``distinction`` of a person within the family: a given name, else a shirt number if one is needed."""
 
-    def with_evidence(rows: DataFrame, source: DataFrame, keys: Sequence[str], finding: Column) -> DataFrame:
-        return join_on(rows, source.groupBy(*_FAMILY, *keys).agg(finding), [*_FAMILY, *keys], "left")
-
-    agreed, one_shirt = F.when(_given_names_agree(), F.max("given")), _at_most_one(F.col("shirt"))
-    squads = stints.groupBy(*_FAMILY, "competition_id", "year").agg(one_shirt.alias("one_shirt"))
-    has_namesakes = F.expr("avg(int(NOT one_shirt))") >= MIN_NAMESAKE_SHARE
-    informed = with_evidence(stints, squads, [], has_namesakes.alias("has_namesakes"))
-    informed = with_evidence(informed, filled(stints, "shirt"), ["shirt"], agreed.alias("by_shirt"))
-    informed = with_evidence(informed, stints, ["competition_id"], agreed.alias("by_competition"))
-    informed = with_evidence(informed, stints, [], F.when(one_shirt, agreed).alias("by_family"))
-    borrowed = F.expr("coalesce(by_shirt, given, IF(has_namesakes, NULL, by_competition), by_family)")
-
-    informed = informed.withColumn("given", borrowed).withColumn("initial", _initial())
-    informed = with_evidence(informed, stints.withColumn("initial", _initial()), ["initial"], agreed.alias("in_full"))
-    distinction = F.expr("coalesce(in_full, given, IF(has_namesakes, string(shirt), NULL)) AS distinction")
+    def agreed(*keys: str) -> Column:
+        group = _namesakes("era", *keys)
+        return F.when(_given_names_agree(group), F.max("given").over(group))
+
+    family, squad = _namesakes("era"), _namesakes("era", "competition_id", "year")
+    speaks_for_squad = F.row_number().over(squad.orderBy("year")) == 1
+    informed = (
+        stints.withColumn("two_shirts", F.when(speaks_for_squad, (~_one_shirt(squad)).cast("int")))
+        .withColumn("by_competition", agreed("competition_id"))
+        .withColumn("has_namesakes", F.avg("two_shirts").over(family) >= MIN_NAMESAKE_SHARE)
+        .withColumn("by_family", F.when(_one_shirt(family), agreed()))
+        .withColumn("by_shirt", F.when(F.isnotnull("shirt"), agreed("shirt")))
+        .withColumn("borrowed", F.expr("coalesce(by_shirt, given, IF(has_namesakes, NULL, by_competition), by_family)"))
+        # Borrowing never changes an initial, so all given names that have this one meet here.
+        .withColumn("initial", _initial("borrowed"))
+        .withColumn("in_full", agreed("initial"))
+    )
+    distinction = F.expr("coalesce(in_full, borrowed, IF(has_namesakes, string(shirt), NULL)) AS distinction")
     return informed.select(*stints.columns, distinction)
 
 
 def _with_person(stints: DataFrame) -> DataFrame:
-    """Add the ``person_id``. Nearly all surnames plainly are one person, and only the others get a closer look."""
-    span = F.zeroifnull(F.max("year").cast("bigint") - F.min("year"))
-    is_plain = _given_names_agree() & _at_most_one(F.col("shirt")) & (span <= MAX_BREAK_YEARS)
-    doubtful = materialize(stints.groupBy(_SURNAME).agg(is_plain.alias("plain")).where("NOT plain"), "surnames")
-    families = materialize(_with_era(join_on(stints, doubtful, _SURNAME, "left_semi")), "families")
-    return (
-        join_on(stints, doubtful, _SURNAME, "left_anti")
-        .unionByName(_told_apart(families), allowMissingColumns=True)
-        .withColumn("person_id", F.md5(F.to_json(F.struct(*_FAMILY, "distinction"))))
-    )
+    """Add the columns of ``_PERSON``, in one shuffle. A plain surname needs neither an era nor a distinction."""
+    judged = _told_apart(_with_era(gathered(stints, _SURNAME)))
+    return judged.withColumns({name: F.when(~F.col("plain"), F.col(name)) for name in ("era", "distinction")})
 
 
-def _best_name() -> Column:
+def _best_name(person: WindowSpec) -> Column:
     """The spelling to show for a person: intact, with a given name, not abbreviated, and else the most used."""
     name = F.trim("player_name")
     merits = [~spelling.is_garbled(name), F.size(spelling.pieces(name)) == 2, ~name.contains("."), F.col("n_lines")]
-    return F.max(F.struct(*merits, name.alias("name")))["name"]
+    return F.max(F.struct(*merits, name.alias("name"))).over(person)["name"]
 
 
 def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFrame:
@@ -222,24 +249,27 @@ def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFr
 
     A spelling that namesakes share has a row for each of them.
     """
-    stints = (
-        _with_name_parts(_stints(lines, matches), rules)
-        .withColumn("team_code", F.upper("team_initials"))
-        .join(team_lineages(matches, rules), "team_code", "left")
-        .withColumn("lineage", F.coalesce("lineage", "team_code"))
-    )
-    mended = _with_typos_mended(_with_repaired_surname(materialize(stints, "stints")))
-    spellings = materialize(
-        _with_person(_with_given_name(mended))
-        .groupBy("person_id", "team_name", "team_initials", "raw_name", "player_name")
+    lineages = materialize(team_lineages(matches, rules), "lineages")
+    stints = _with_name_parts(_stints(lines, matches, lineages), rules)
+    with joins_in_place(lines.sparkSession):
+        # In this order the stints compress well, both here and in the shuffles that follow.
+        stints = materialize(stints.sortWithinPartitions(*_SURNAME, "raw_name"), "stints")
+    spellings = (
+        _with_person(_with_given_name(_with_typos_mended(_with_repaired_surname(stints))))
+        .groupBy(*_PERSON, "team_name", "team_initials", "raw_name", "player_name")
         .agg(
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             *(F.sum(name).alias(name) for name in ("n_lines", "goals", "penalty_goals")),
-        ),
-        "spellings",
+        )
     )
-    return with_aggregates(spellings, ["person_id"], person_name=_best_name(), person_goals=F.sum("goals")).selectExpr(
+    person = _namesakes("era", "distinction")
+    personal = {
+        "person_id": F.md5(F.to_json(F.struct(*_PERSON))),
+        "person_name": _best_name(person),
+        "person_goals": F.sum("goals").over(person),
+    }
+    return spellings.withColumns(personal).selectExpr(
         "person_id",
         "person_name",
         "team_name",
@@ -267,4 +297,4 @@ def scorer_ranking(people: DataFrame) -> DataFrame:
             F.sum("penalty_goals").alias("total_penalty_goals"),
         )
     )
-    return dense_rank_by_count(totals, "total_goals", "ranking")
+    return dense_rank_by_count(materialize(totals, "totals"), "total_goals", "ranking")

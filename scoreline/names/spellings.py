@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import spelling
 from scoreline.operators.graph import with_linked_group
+from scoreline.operators.groups import group_by_group, joins_in_place
 from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import PLAYER_KEY
 from scoreline.operators.matches import filled, identified, sides
@@ -17,6 +18,7 @@ from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.workspace import materialize
 
 _SHIRT = ["team_initials", "shirt_number"]
+_FAMILY = ["surname", *_SHIRT]
 _ALIKE = ["team_initials", "skeleton"]
 _LANES = 6
 
@@ -42,33 +44,45 @@ def _family(surname: Column) -> Column:
     return F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
 
 
-def _contested(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is also held by another ``family``."""
-    family = F.xxhash64("family")
-    keys = keyed.groupBy("key").agg((F.min(family) != F.max(family)).alias("contested")).where("contested")
-    return join_on(keyed, materialize(keys, "keys"), ["key"], "left_semi")
+def _contested(keyed: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` is also held by another ``surname`` under their shirt."""
+    surname, holders = F.xxhash64("surname"), Window.partitionBy(*key, *_SHIRT)
+    is_contested = F.min(surname).over(holders) != F.max(surname).over(holders)
+    return keyed.withColumn("contested", is_contested).where("contested").drop("contested")
 
 
 def _typo_keys(names: DataFrame) -> DataFrame:
-    """Each ``family`` with the one-edit patterns that it shares. Only names that share a half are taken apart."""
+    """Each family with the one-edit patterns that it shares. Only names that share a half are taken apart."""
     name = F.col("player_name")
-    halves = F.array(*(F.xxhash64(*_SHIRT, half) for half in spelling.halves(name)))
-    suspects = _contested(names.withColumn("key", F.explode(halves))).select(*_SHIRT, name, "family").distinct()
+    suspects = _contested(names.withColumn("half", F.explode(F.array(*spelling.halves(name)))), "half")
     # 128 bits, so that the keys of a long name take no more room than those of a short one.
-    pattern = F.struct(*(F.xxhash64(*_SHIRT, part) for part in spelling.around_hole(name, F.col("hole"))))
+    before, after = (F.xxhash64(*_SHIRT, part) for part in spelling.around_hole(name, F.col("hole")))
     patterns = (
-        materialize(suspects, "suspects")
+        suspects.drop("half")
+        .distinct()
         .withColumn("hole", F.explode(spelling.holes(name)))
-        .select("family", pattern.alias("key"))
+        .withColumns({"before": before, "after": after})
+        .drop("player_name", "hole")
     )
-    return materialize(_contested(patterns), "patterns")
+    return _contested(patterns, "before", "after")
 
 
-def typo_groups(names: DataFrame) -> DataFrame:
-    """Those names whose ``surname`` one typing error links to another under their team's shirt, with a ``group_id``."""
-    names = materialize(names.withColumn("family", _family(F.col("surname"))), "names")
-    keys = _typo_keys(names)
-    return with_linked_group(names.join(keys, "family", "left_semi"), "family", keys)
+def typo_groups(names: DataFrame, tally: str | None = None) -> DataFrame:
+    """Each ``surname`` that one typing error links to another under its team's shirt, with a ``group_id``.
+
+    The column ``tally`` is summed over all names with that surname and shirt, which may then repeat.
+    """
+
+    def keys_of(worn: DataFrame) -> DataFrame:
+        if tally:
+            worn = worn.groupBy(*_FAMILY, "player_name").agg(F.sum(tally).alias(tally))
+            worn = worn.withColumn(tally, F.sum(tally).over(Window.partitionBy(_FAMILY)))
+        return _typo_keys(worn)
+
+    keys = materialize(group_by_group(keys_of, _SHIRT, names), "patterns")
+    keys = keys.withColumn("family", _family(F.col("surname")))
+    families, holders = keys.drop("before", "after").distinct(), keys.select("family", F.struct("before", "after"))
+    return with_linked_group(families, "family", holders).drop("family")
 
 
 def player_groups(lines: DataFrame) -> DataFrame:
@@ -77,15 +91,22 @@ def player_groups(lines: DataFrame) -> DataFrame:
     Names are never compared in pairs. Those with one surname form a family from the start, and families are
     linked where their names have a one-edit pattern in common.
     """
+
+    def grouped(names: DataFrame, linked: DataFrame) -> DataFrame:
+        group = Window.partitionBy(F.coalesce("group_id", _family(F.col("surname"))), *_SHIRT)
+        return (
+            names.join(linked, _FAMILY, "left")
+            .withColumns({"group_name": F.min("player_name").over(group), "group_size": F.count("*").over(group)})
+            .where("group_size > 1")
+            .select(*_SHIRT, "player_name", "group_name", "group_size")
+        )
+
     spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, "player_name").distinct()
     surname = F.coalesce(spelling.surname(F.col("player_name")), "player_name")
-    names = materialize(spellings.withColumn("family", _family(surname)), "names")
-    grouped = with_linked_group(names, "family", _typo_keys(names))
-    return (
-        _with_smallest_member(grouped, ["player_name"])
-        .where("group_size > 1")
-        .selectExpr(*_SHIRT, "player_name", "smallest.player_name AS group_name", "group_size")
-    )
+    names = materialize(spellings, "names").withColumn("surname", surname)
+    groups = group_by_group(grouped, _SHIRT, names, materialize(typo_groups(names), "linked"))
+    with joins_in_place(lines.sparkSession):
+        return materialize(groups, "groups")
 
 
 def candidate_pairs(intact: DataFrame, garbled: DataFrame) -> DataFrame:

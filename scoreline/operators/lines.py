@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.functions import events
+from scoreline.operators.groups import group_by_group, joins_in_place
 from scoreline.operators.matches import filled, identified
 from scoreline.sources.schemas import EDITION_KEY
+from scoreline.sources.workspace import materialize
 
 SIDE_KEY = ["match_id", "team_initials"]
 PLAYER_KEY = ["team_initials", "player_name"]
@@ -96,5 +98,12 @@ def goals_per_edition(lines: DataFrame, matches: DataFrame) -> DataFrame:
 
 def squad_members(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per edition, team and player name that stood on one of the team's sheets there."""
-    appearances = with_editions(named_lines(lines).select(APPEARANCE_KEY), matches)
-    return appearances.select(*EDITION_KEY, *PLAYER_KEY).distinct()
+
+    def members(appearances: DataFrame, sheets: DataFrame) -> DataFrame:
+        distinct = appearances.join(sheets, SIDE_KEY).select(*EDITION_KEY, *PLAYER_KEY).distinct()
+        return distinct.sortWithinPartitions("team_initials", *EDITION_KEY, "player_name")
+
+    appearances = named_lines(lines).select(APPEARANCE_KEY)
+    sheets = materialize(with_editions(appearances.select(SIDE_KEY).distinct(), matches), "sheets")
+    with joins_in_place(lines.sparkSession):
+        return materialize(group_by_group(members, ["team_initials"], appearances, sheets), "members")

@@ -4,15 +4,16 @@ Both joins use prefix filtering (Chaudhuri, Ganti, Kaushik 2006; Xiao, Wang, Lin
 from rare to common, two sets that share k items must share one outside the last k - 1 of either. So the most
 common items, where pairing would explode, produce no candidates and are only looked up afterwards.
 
-``members`` has one distinct row per set and item. Results name a pair's sets by the structs ``a`` < ``b`` of
-their key columns and ``size``. No set is ever collected into one row or task.
+``members`` has one distinct row per set and item. They are read twice, so costly ones should be materialized first.
+Results name a pair's sets by the structs ``a`` < ``b`` of their key columns and ``size``. No set is ever collected
+into one row or task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators.joins import join_on
@@ -30,10 +31,11 @@ def _numbered(
     members: DataFrame, set_key: Sequence[str], item_key: Sequence[str], min_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The sets of at least ``min_size`` items, each with a ``set_id``, and their members under that id."""
-    members = materialize(members, "members")
     sizes = members.groupBy(*set_key).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sets = materialize(sizes.withColumn("set_id", F.monotonically_increasing_id()), "sets")
-    return sets, members.join(sets, list(set_key)).select("set_id", "size", *item_key)
+    # A merge join leaves each set's members together, so they compress well from here on.
+    numbered = members.join(sets.hint("merge"), list(set_key)).select("set_id", "size", *item_key)
+    return sets, materialize(numbered, "numbered")
 
 
 def _named(pairs: DataFrame, sets: DataFrame, measure: str) -> DataFrame:
@@ -73,25 +75,49 @@ def pairs_sharing(members: DataFrame, set_key: Sequence[str], item_key: Sequence
     return _named(overlaps.where(F.col("overlap") >= min_overlap), sets, "overlap")
 
 
+def _prefix_matches(placed: DataFrame, item: str, threshold: float) -> DataFrame:
+    """Sets ``x`` and ``y`` that may be similar, once for each item in both their prefixes. The smaller of the two is x.
+
+    Sets that share an item by chance grow with the square of its frequency, so they are dropped before any shuffle.
+    Each item sets one bit of a signature, and a bit in which two signatures differ proves an item that only one set
+    has (bitmap filtering; Sandes, Teodoro, Melo 2020).
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(item), F.lit(64)))
+    share = threshold / (1 + threshold)
+
+    def in_prefix(needed_share: float) -> Column:
+        return F.col("place") + _SLACK >= needed_share * F.col("size")
+
+    signatures = placed.groupBy("set_id").agg(F.bit_or(bit).alias("bits"))
+    signed = materialize(join_on(placed.where(in_prefix(threshold)), signatures, ["set_id"]), "prefixes")
+
+    def of(role: str, rows: DataFrame) -> DataFrame:
+        described = (F.col(name).alias(f"{role}_{name}") for name in ("size", "place", "bits"))
+        return rows.select(F.col("set_id").alias(role), *described, item)
+
+    most_differences = (1 - 2 * share) * (F.col("x_size") + F.col("y_size"))
+    return (
+        of("x", signed.where(in_prefix(2 * share)))
+        .join(of("y", signed), item)
+        .where("x_size < y_size OR x_size = y_size AND x < y")
+        .where(F.col("x_size") + _SLACK >= threshold * F.col("y_size"))
+        .where(F.expr("bit_count(x_bits ^ y_bits)") <= most_differences + _SLACK)
+    )
+
+
 def similar_sets(members: DataFrame, set_key: Sequence[str], item: str, threshold: float, min_size: int) -> DataFrame:
     """All pairs of sets of at least ``min_size`` items whose Jaccard ``similarity`` is at least ``threshold``."""
     sets, members = _numbered(members, set_key, [item], min_size)
     # Counted from the commonest item, a place is also the most that can be shared from that item on.
     placed = number_rows(_commoner_than(members, [item], 1), ["set_id"], ["rarity", item], "place")
+    placed = materialize(placed.drop("rarity"), "placed")
 
-    def prefixes(role: str, needed_share: float) -> DataFrame:
-        in_prefix = placed.where(F.col("place") + _SLACK >= needed_share * F.col("size"))
-        return in_prefix.select("set_id", "size", "place", item).toDF(role, f"{role}_size", f"{role}_place", item)
-
-    # Similar sets share at least this part of their summed sizes. The smaller of the two is x.
+    # Similar sets share at least this part of their summed sizes.
     share = threshold / (1 + threshold)
     sizes = F.col("x_size") + F.col("y_size")
     pair = ["x", "y", "x_size", "y_size"]
     candidates = (
-        prefixes("x", 2 * share)
-        .join(prefixes("y", threshold), item)
-        .where("x_size < y_size OR x_size = y_size AND x < y")
-        .where(F.col("x_size") + _SLACK >= threshold * F.col("y_size"))
+        _prefix_matches(placed, item, threshold)
         .groupBy(pair)
         .agg(F.expr("count(*) + least(min(x_place), min(y_place)) - 1 AS most_overlap"))
         .where(F.col("most_overlap") + _SLACK >= share * sizes)

@@ -9,6 +9,7 @@ from scoreline.functions.outcomes import CHAMPION
 from scoreline.operators.periods import next_editions
 from scoreline.operators.ranking import dense_rank_by_count
 from scoreline.sources.rulebook import Rulebook
+from scoreline.sources.workspace import materialize
 
 # What the dashboard shows for a champion that has no result in a following edition.
 NO_NEXT_EDITION = "No WC Available"
@@ -56,7 +57,7 @@ def alltime_scorers(scorers: DataFrame) -> DataFrame:
     totals = scorers.groupBy("player_name", "team_name").agg(
         *(F.sum(measure).alias(measure) for measure in ("total_goals", "total_penalty_goals"))
     )
-    return dense_rank_by_count(totals, "total_goals", "ranking")
+    return dense_rank_by_count(materialize(totals, "totals"), "total_goals", "ranking")
 
 
 def titles_per_country(editions: DataFrame) -> DataFrame:

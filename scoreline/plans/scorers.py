@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.operators.blocks import dense_rank, with_running
-from scoreline.operators.lines import PLAYER_KEY, SIDE_KEY, scoring_lines
+from scoreline.operators.groups import group_by_group, joins_in_place
+from scoreline.operators.lines import PLAYER_KEY, SIDE_KEY, lines_with_goal, scoring_lines
 from scoreline.operators.matches import identified, sides
 from scoreline.plans.editions import named_editions
 from scoreline.sources.rulebook import Rulebook
@@ -21,13 +22,18 @@ def scorer_totals(lines: DataFrame, matches: DataFrame, editions: DataFrame, rul
     Goals of a side that no report knows are kept, with a null edition and team name. If the reports of a
     match disagree on the edition or the team's name, its goals count under each version.
     """
-    teams = sides(identified(matches)).select(*SIDE_KEY, *EDITION_KEY, "team_name").distinct()
-    goals = scoring_lines(lines).join(teams, SIDE_KEY, "left").join(named_editions(editions), EDITION_KEY, "left")
-    return (
-        rules.unify_player_names(rules.repair_team_names(goals))
-        .groupBy(*_NAMED_EDITION, "team_name", *PLAYER_KEY)
-        .agg(F.sum("goals").alias("total_goals"), F.sum("penalty_goals").alias("total_penalty_goals"))
-    )
+
+    def summed(goal_lines: DataFrame, team_sides: DataFrame) -> DataFrame:
+        teams = team_sides.select(*SIDE_KEY, *EDITION_KEY, "wc_name", "team_name").distinct()
+        goals = scoring_lines(goal_lines).join(teams, SIDE_KEY, "left")
+        return (
+            rules.unify_player_names(rules.repair_team_names(goals))
+            .groupBy(*_NAMED_EDITION, "team_name", *PLAYER_KEY)
+            .agg(F.sum("goals").alias("total_goals"), F.sum("penalty_goals").alias("total_penalty_goals"))
+        )
+
+    reports = identified(matches).join(named_editions(editions), EDITION_KEY, "left")
+    return group_by_group(summed, ["team_initials"], lines_with_goal(lines), sides(reports))
 
 
 def edition_scorers(lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> DataFrame:
@@ -38,5 +44,6 @@ def edition_scorers(lines: DataFrame, matches: DataFrame, editions: DataFrame, r
     """
     totals = scorer_totals(lines, matches, editions, rules).withColumn("fewer_goals", F.negative("total_goals"))
     level = ["fewer_goals", "team_initials"]
-    ranked = with_running(totals, _NAMED_EDITION, [*level, "player_name"], ranking=dense_rank(level))
+    with joins_in_place(lines.sparkSession):
+        ranked = with_running(totals, _NAMED_EDITION, [*level, "player_name"], ranking=dense_rank(level))
     return ranked.withColumn("ranking", F.col("ranking").cast("int")).select(TRANSFORMED_LAYER["scorers"].names)

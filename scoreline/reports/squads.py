@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.operators import overlap
+from scoreline.operators.groups import group_by_group
 from scoreline.operators.lines import APPEARANCE_KEY, PLAYER_KEY, SIDE_KEY, named_lines, squad_members
 from scoreline.operators.periods import next_editions, year_by_year
 from scoreline.sources.schemas import EDITION_KEY
+from scoreline.sources.workspace import materialize
 
 _SQUAD_KEY = [*EDITION_KEY, "team_initials"]
 
@@ -38,7 +40,10 @@ def retention(editions: DataFrame, matches: DataFrame, lines: DataFrame) -> Data
 
 def teammate_pairs(lines: DataFrame, min_starts: int = 10) -> DataFrame:
     """The pairs of players who started at least ``min_starts`` matches together for one team."""
-    starts = named_lines(lines).where("line_up = 'S'").select(APPEARANCE_KEY).distinct()
+    starters = named_lines(lines).where("line_up = 'S'").select(APPEARANCE_KEY)
+    starts = group_by_group(lambda rows: rows.distinct(), ["team_initials"], starters)
+    # A player's starts lie together, so they compress well and are counted before any further shuffle.
+    starts = materialize(starts.sortWithinPartitions(*PLAYER_KEY, "match_id"), "starts")
     return overlap.pairs_sharing(starts, PLAYER_KEY, SIDE_KEY, min_starts).selectExpr(
         "a.team_initials",
         "a.player_name AS player_a",

@@ -17,6 +17,9 @@ from scoreline.sources.schemas import TEXT, SchemaError, column_named
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Tasks cannot share a gzipped file, so each is kept to about one task's worth of rows.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 500_000}
+
 # Short header names that exports of a single competition use, and the columns they stand for.
 HEADER_ALIASES = {"year": "edition_year", "event": "event_codes", "position": "player_position"}
 
@@ -127,8 +130,7 @@ def _typed(found: StructField, declared: DataType | None) -> StructField:
     return found
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files into a new folder. Empty text and null both become an empty cell."""
-    rows.write.options(
-        **DIALECT, header=True, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path)
+def write_csv(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Write UTF-8 CSV files, plain or gzipped, into a new folder. Empty text and null both become an empty cell."""
+    writer = rows.write.options(**DIALECT, header=True, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    (writer.options(**_GZIP) if compressed else writer).csv(path)

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scoreline.session import parquet_codec
 from scoreline.sources import storage
 from scoreline.sources.schemas import conform
 
@@ -64,7 +65,7 @@ class Layer:
     def write(self, dataset: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset's content, and return a scan of what was stored."""
         path = self.path(dataset)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, compression=parquet_codec(self.spark))
         log.info("Wrote %s", storage.printable(path))
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -29,12 +29,16 @@ def replay_attribution(lines: DataFrame, reports: DataFrame, min_periods: int =
 
     Periods are runs of days with about equally many lines. Each is one micro-batch, which also drops the state that
     lies behind the watermark.
+
+    Every stateful task reports a metric for every state partition, so what a micro-batch sends to the driver grows with
+    the square of their number. They are therefore no more than the cores, and more lines make more periods instead.
     """
     spark = lines.sparkSession
     lines = filled(lines_with_goal(lines), "received_at").select(LINE_COLUMNS)
     reports = filled(reports, "match_id", "received_at").select(REPORT_COLUMNS)
 
-    n_lines, max_tasks = lines.count(), int(spark.conf.get(PARTITIONS))
+    n_lines = lines.count()
+    max_tasks = min(int(spark.conf.get(PARTITIONS)), spark.sparkContext.defaultParallelism)
     n_periods = max(min_periods, ceil(n_lines / (max_tasks * MAX_LINES_PER_TASK)))
     n_tasks = min(max_tasks, n_lines // (n_periods * MIN_LINES_PER_TASK) + 1)
     shares = [number / n_periods for number in range(1, n_periods + 1)]

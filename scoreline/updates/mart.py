@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.functions import events
+from scoreline.operators.groups import group_by_group, joins_in_place
 from scoreline.operators.joins import join_on
-from scoreline.operators.lines import APPEARANCE_KEY, LINE_KEY, PLAYER_KEY, named_lines, with_event_counts
+from scoreline.operators.lines import APPEARANCE_KEY, LINE_KEY, PLAYER_KEY, SIDE_KEY, named_lines, with_event_counts
 from scoreline.operators.matches import identified
 from scoreline.operators.ranking import number_rows
 from scoreline.plans.editions import named_editions
@@ -46,10 +47,20 @@ class Dimension:
 
 def appearances(lines: DataFrame, rules: Rulebook) -> DataFrame:
     """One row per match, team and unified player name, with the ``MEASURES``."""
+
+    def summed(named: DataFrame) -> DataFrame:
+        counted = with_event_counts(named, {"goals": events.GOALS, "penalty_goals": [events.PENALTY_GOAL]})
+        totals = (F.sum(name).alias(name) for name in ("goals", "penalty_goals"))
+        unified = rules.unify_player_names(counted)
+        return unified.groupBy(APPEARANCE_KEY).agg(F.bool_or("started").alias("started"), *totals)
+
     named = named_lines(lines).select(*LINE_KEY, F.expr("line_up <=> 'S' AS started"))
-    counted = with_event_counts(named, {"goals": events.GOALS, "penalty_goals": [events.PENALTY_GOAL]})
-    totals = (F.sum(name).alias(name) for name in ("goals", "penalty_goals"))
-    return rules.unify_player_names(counted).groupBy(APPEARANCE_KEY).agg(F.bool_or("started").alias("started"), *totals)
+    return group_by_group(summed, ["team_initials"], named)
+
+
+def _facts(played: DataFrame, sheets: DataFrame, players: DataFrame) -> DataFrame:
+    """The appearances with the team and edition keys of their sheet, and the key of their player."""
+    return played.join(sheets, SIDE_KEY).join(players, PLAYER_KEY)
 
 
 def sole_editions(matches: DataFrame, editions: DataFrame) -> DataFrame:
@@ -75,7 +86,9 @@ class AppearanceMart:
 
     def build(self, lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> None:
         """Extend the dimensions, and only then replace the facts, so that no fact ever refers to a missing member."""
-        played = materialize(appearances(lines, rules), "appearances")
+        # In this order the appearances compress well, both here and in the shuffles that follow.
+        ordered = appearances(lines, rules).sortWithinPartitions(*PLAYER_KEY, "match_id")
+        played = materialize(ordered, "appearances")
         named = named_editions(editions).select(*EDITION_KEY, "wc_name")
         members = {
             "team": played.select("team_initials").distinct(),
@@ -84,11 +97,14 @@ class AppearanceMart:
         }
         admitted = side_by_side(self._layer.spark, members, lambda name: self.dimensions[name].admit(members[name]))
 
-        facts = join_on(played, sole_editions(matches, editions), ["match_id"], "left")
-        for name, dimension in self.dimensions.items():
-            facts = join_on(facts, admitted[name], dimension.table.keys)
+        sheets = join_on(played.select(SIDE_KEY).distinct(), sole_editions(matches, editions), ["match_id"], "left")
+        for name in ("edition", "team"):
+            sheets = join_on(sheets, admitted[name], self.dimensions[name].table.keys)
+        sheets = materialize(sheets.select(*SIDE_KEY, "team_key", "edition_key"), "sheets")
+        facts = group_by_group(_facts, ["team_initials"], played, sheets, admitted["player"])
         keys = (dimension.key for dimension in self.dimensions.values())
-        self._layer.write("facts", facts.select("match_id", *keys, *MEASURES))
+        with joins_in_place(self._layer.spark):
+            self._layer.write("facts", facts.select("match_id", *keys, *MEASURES))
 
     def read(self) -> DataFrame:
         """Every fact with the values of its members."""

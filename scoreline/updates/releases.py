@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.operators.joins import join_on
+from scoreline.operators.groups import group_by_group
 from scoreline.sources.layers import Layer
 from scoreline.sources.schemas import column_named
 
@@ -20,6 +20,26 @@ KEYS = {
 }
 
 
+def _differences(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows do not cancel out, with ``n_old``, ``n_new`` and the ``positions`` of differing values."""
+    counts = ("n_old", "n_new")
+    return (
+        tagged.groupBy(*keys, "values")
+        .agg(F.expr("count_if(sign < 0) AS n_old"), F.expr("count_if(sign > 0) AS n_new"))
+        .select(*keys, *counts, F.expr("posexplode_outer(IF(n_old != n_new, `values`, NULL)) AS (position, value)"))
+        .groupBy(*keys, "position", "value")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .groupBy(*keys)
+        .agg(
+            # A row that was taken apart is counted at its first column.
+            *(F.expr(f"sum({count}) FILTER (WHERE nvl(position, 0) = 0) AS {count}") for count in counts),
+            F.expr("collect_set(position) FILTER (WHERE n_old != n_new) AS positions"),
+            F.expr("count(position) > 0 AS differs"),
+        )
+        .where("differs")
+    )
+
+
 def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with ``change_kind``, ``n_old``, ``n_new`` and the ``changed_columns``.
 
@@ -29,23 +49,10 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     others = [name for name in new.columns if name not in keys]
     values = F.array(*(column_named(name).cast("string") for name in others)).alias("values")
     tagged = (rows.select(*keys, values, F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1)))
-    versions = (
-        reduce(DataFrame.union, tagged)
-        .groupBy(*keys, "values")
-        .agg(F.expr("count_if(sign < 0) AS n_old"), F.expr("count_if(sign > 0) AS n_new"))
-    )
-    differences = (
-        versions.where("n_old != n_new")
-        .select(*keys, F.posexplode("values").alias("position", "value"), F.expr("n_new - n_old AS gain"))
-        .groupBy(*keys, "position", "value")
-        .agg(F.sum("gain").alias("gain"))
-        .groupBy(*keys)
-        .agg(F.expr("collect_set(position) FILTER (WHERE gain != 0) AS positions"))
-    )
-    sizes = versions.groupBy(*keys).agg(F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"))
+    compared = group_by_group(partial(_differences, keys=keys), keys, reduce(DataFrame.union, tagged))
     kind = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
     names = F.array_join(F.filter(F.lit(others), lambda _, position: F.array_contains("positions", position)), ",")
-    return join_on(sizes, differences, keys).select(
+    return compared.select(
         *keys, kind.alias("change_kind"), "n_old", "n_new", F.when(kind == "changed", names).alias("changed_columns")
     )
 
