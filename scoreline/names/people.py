@@ -20,6 +20,7 @@ from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, SIDE_KEY, with_event_counts
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.operators.ranking import dense_rank_by_count, most_frequent
+from scoreline.session import room_for
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.workspace import materialize
 
@@ -249,19 +250,17 @@ def link_people(lines: DataFrame, matches: DataFrame, rules: Rulebook) -> DataFr
 
     A spelling that namesakes share has a row for each of them.
     """
-    lineages = materialize(team_lineages(matches, rules), "lineages")
-    stints = _with_name_parts(_stints(lines, matches, lineages), rules)
-    with joins_in_place(lines.sparkSession):
-        # In this order the stints compress well, both here and in the shuffles that follow.
-        stints = materialize(stints.sortWithinPartitions(*_SURNAME, "raw_name"), "stints")
-    spellings = (
-        _with_person(_with_given_name(_with_typos_mended(_with_repaired_surname(stints))))
-        .groupBy(*_PERSON, "team_name", "team_initials", "raw_name", "player_name")
-        .agg(
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            *(F.sum(name).alias(name) for name in ("n_lines", "goals", "penalty_goals")),
-        )
+    with room_for(lines):
+        lineages = materialize(team_lineages(matches, rules), "lineages")
+        stints = _with_name_parts(_stints(lines, matches, lineages), rules)
+        with joins_in_place(lines.sparkSession):
+            # In this order the stints compress well, both here and in the shuffles that follow.
+            stints = materialize(stints.sortWithinPartitions(*_SURNAME, "raw_name"), "stints")
+        stints = _with_person(_with_given_name(_with_typos_mended(_with_repaired_surname(stints))))
+    spellings = stints.groupBy(*_PERSON, "team_name", "team_initials", "raw_name", "player_name").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        *(F.sum(name).alias(name) for name in ("n_lines", "goals", "penalty_goals")),
     )
     person = _namesakes("era", "distinction")
     personal = {

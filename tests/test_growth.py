@@ -61,3 +61,10 @@ def test_a_group_that_outgrows_a_task_is_left_spread(spark):
     total, largest = sizes.groupBy("task").count().selectExpr("sum(count)", "max(count)").first()
     assert total == 800
     assert largest < 200
+
+
+def test_people_are_linked_in_as_many_partitions_as_the_lines_need(spark, run, stored):
+    people = run("link_players_across_teams", **TABLES).select("team_initials", "person_name", "person_goals")
+    assert_rows(people, [(team, name, 10) for team in TEAMS for name in NAMES])
+    assert stored["stints"].partitions == people.rdd.getNumPartitions() == 3
+    assert spark.conf.get(PARTITIONS) == "1"
