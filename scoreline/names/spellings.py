@@ -14,6 +14,7 @@ from scoreline.operators.joins import join_on, with_aggregates
 from scoreline.operators.lines import PLAYER_KEY
 from scoreline.operators.matches import filled, identified, sides
 from scoreline.operators.ranking import number_rows
+from scoreline.session import room_for
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.workspace import materialize
 
@@ -44,6 +45,13 @@ def _family(surname: Column) -> Column:
     return F.concat_ws(" ", surname, *_SHIRT, F.length(surname))
 
 
+def _with_surname(names: DataFrame) -> DataFrame:
+    """Add the ``surname`` unless it is given. A name that has none stands for itself."""
+    if "surname" in names.columns:
+        return names
+    return names.withColumn("surname", F.coalesce(spelling.surname(F.col("player_name")), "player_name"))
+
+
 def _contested(keyed: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` is also held by another ``surname`` under their shirt."""
     surname, holders = F.xxhash64("surname"), Window.partitionBy(*key, *_SHIRT)
@@ -71,9 +79,11 @@ def typo_groups(names: DataFrame, tally: str | None = None) -> DataFrame:
     """Each ``surname`` that one typing error links to another under its team's shirt, with a ``group_id``.
 
     The column ``tally`` is summed over all names with that surname and shirt, which may then repeat.
+    Surnames that are not given are read from the names, after these have been shuffled.
     """
 
     def keys_of(worn: DataFrame) -> DataFrame:
+        worn = _with_surname(worn)
         if tally:
             worn = worn.groupBy(*_FAMILY, "player_name").agg(F.sum(tally).alias(tally))
             worn = worn.withColumn(tally, F.sum(tally).over(Window.partitionBy(_FAMILY)))
@@ -95,18 +105,20 @@ def player_groups(lines: DataFrame) -> DataFrame:
     def grouped(names: DataFrame, linked: DataFrame) -> DataFrame:
         group = Window.partitionBy(F.coalesce("group_id", _family(F.col("surname"))), *_SHIRT)
         return (
-            names.join(linked, _FAMILY, "left")
+            _with_surname(names)
+            .join(linked, _FAMILY, "left")
             .withColumns({"group_name": F.min("player_name").over(group), "group_size": F.count("*").over(group)})
             .where("group_size > 1")
             .select(*_SHIRT, "player_name", "group_name", "group_size")
         )
 
     spellings = filled(lines, *PLAYER_KEY).where("shirt_number > 0").select(*_SHIRT, "player_name").distinct()
-    surname = F.coalesce(spelling.surname(F.col("player_name")), "player_name")
-    names = materialize(spellings, "names").withColumn("surname", surname)
-    groups = group_by_group(grouped, _SHIRT, names, materialize(typo_groups(names), "linked"))
-    with joins_in_place(lines.sparkSession):
-        return materialize(groups, "groups")
+    with room_for(lines):
+        # In this order the names compress well, both here and in the shuffles that follow.
+        names = materialize(spellings.sortWithinPartitions(*_SHIRT, "player_name"), "names")
+        groups = group_by_group(grouped, _SHIRT, names, materialize(typo_groups(names), "linked"))
+        with joins_in_place(lines.sparkSession):
+            return materialize(groups, "groups")
 
 
 def candidate_pairs(intact: DataFrame, garbled: DataFrame) -> DataFrame:

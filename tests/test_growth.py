@@ -68,3 +68,13 @@ def test_people_are_linked_in_as_many_partitions_as_the_lines_need(spark, run, s
     assert_rows(people, [(team, name, 10) for team in TEAMS for name in NAMES])
     assert stored["stints"].partitions == people.rdd.getNumPartitions() == 3
     assert spark.conf.get(PARTITIONS) == "1"
+
+
+def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they_need(spark, run, stored):
+    names = ["A. ORT", "Al ORT", "Al ORX"]
+    lines = [line(1, "AAA", name, shirt_number=shirt) for name in names for shirt in range(80, 0, -1)]
+    groups = run("player_spelling_groups", player_lines=lines)
+    assert_rows(groups, [("AAA", shirt, name, "A. ORT", 3) for name in names for shirt in range(1, 81)])
+    spellings = spark.read.parquet(stored["names"].path).collect()
+    assert spellings == sorted(spellings)
+    assert stored["patterns"].partitions == 3
