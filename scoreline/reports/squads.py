@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators import overlap
 from scoreline.operators.groups import group_by_group
 from scoreline.operators.lines import APPEARANCE_KEY, PLAYER_KEY, SIDE_KEY, named_lines, squad_members
 from scoreline.operators.periods import next_editions, year_by_year
+from scoreline.session import room_for
 from scoreline.sources.schemas import EDITION_KEY
 from scoreline.sources.workspace import materialize
 
@@ -38,13 +39,25 @@ def retention(editions: DataFrame, matches: DataFrame, lines: DataFrame) -> Data
     return compared.where("returned").drop("returned")
 
 
+def regular_starts(lines: DataFrame, min_starts: int) -> DataFrame:
+    """The distinct starts of the players who have at least ``min_starts`` of them for their team."""
+
+    def of_regulars(starters: DataFrame) -> DataFrame:
+        # A player's starts end up together and in order, so they compress well in any further shuffle.
+        career = Window.partitionBy(PLAYER_KEY).orderBy("match_id")
+        n_starts = F.count("*").over(career.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return starters.distinct().withColumn("regular", n_starts >= min_starts).where("regular").drop("regular")
+
+    starters = named_lines(lines).where("line_up = 'S'").select(APPEARANCE_KEY)
+    return group_by_group(of_regulars, ["team_initials"], starters)
+
+
 def teammate_pairs(lines: DataFrame, min_starts: int = 10) -> DataFrame:
     """The pairs of players who started at least ``min_starts`` matches together for one team."""
-    starters = named_lines(lines).where("line_up = 'S'").select(APPEARANCE_KEY)
-    starts = group_by_group(lambda rows: rows.distinct(), ["team_initials"], starters)
-    # A player's starts lie together, so they compress well and are counted before any further shuffle.
-    starts = materialize(starts.sortWithinPartitions(*PLAYER_KEY, "match_id"), "starts")
-    return overlap.pairs_sharing(starts, PLAYER_KEY, SIDE_KEY, min_starts).selectExpr(
+    with room_for(lines):
+        starts = materialize(regular_starts(lines, min_starts), "starts")
+        pairs = overlap.pairs_sharing(starts, PLAYER_KEY, SIDE_KEY, min_starts)
+    return pairs.selectExpr(
         "a.team_initials",
         "a.player_name AS player_a",
         "b.player_name AS player_b",

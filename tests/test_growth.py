@@ -78,3 +78,11 @@ def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they
     spellings = spark.read.parquet(stored["names"].path).collect()
     assert spellings == sorted(spellings)
     assert stored["patterns"].partitions == 3
+
+
+def test_players_with_too_few_starts_are_not_carried_into_the_pairing(spark, run, stored):
+    starts = {"KAL": MATCHES, "ORT": [*MATCHES, 11], "VEN": [*MATCHES[1:], *MATCHES[1:]]}
+    lines = [line(match, "AAA", name) for name, matches in starts.items() for match in matches]
+    assert_rows(run("teammate_pairs", player_lines=lines), [("AAA", "KAL", "ORT", 10, 10, 11, 10 / 11)])
+    carried = spark.read.parquet(stored["starts"].path).groupBy("player_name").count()
+    assert_rows(carried, [("KAL", 10), ("ORT", 11)])
