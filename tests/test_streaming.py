@@ -9,6 +9,7 @@ import pytest
 from scoreline import sql
 from scoreline.sources.archive import Archive
 from scoreline.sources.keyed_table import CommitLog
+from scoreline.streaming import replay
 from scoreline.streaming.goals import GoalAttribution, LiveScorers, busy_matches
 from scoreline.streaming.job import STATE_DEFAULTS
 from scoreline.streaming.matches import LateReports, LiveStandings, MatchStates, ReportLanding
@@ -170,3 +171,16 @@ def test_a_restart_keeps_the_salts_by_which_the_state_is_laid_out(archive, root)
     job.catch_up()
     add_file(archive.root, "match_results", [report(1, "ALB", "BOR", 1, 0)])
     assert_rows(start({}).finish().select("paired"), [(True,)] * 8)
+
+
+def test_a_replay_keeps_no_more_state_partitions_than_cores(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "6"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(replay, "MIN_LINES_PER_TASK", 1)
+    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path))
+    lines = frame(spark, "player_lines", [line(i, "AAA", "ORT", "G1'", received_at=day(i)) for i in range(1, 13)])
+    reports = frame(spark, "match_results", [report(i, "AAA", "BBB", 1, 0) for i in range(1, 12)])
+
+    paired = replay.replay_attribution(lines, reports, min_periods=1)
+    assert_rows(paired.select("match_id", "paired"), [(i, i < 12) for i in range(1, 13)])
+    assert {folder.name for folder in tmp_path.glob("job/checkpoint/state/*/[0-9]*")} == {"0", "1"}
