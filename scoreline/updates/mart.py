@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from scoreline.operators.lines import APPEARANCE_KEY, LINE_KEY, PLAYER_KEY, SIDE
 from scoreline.operators.matches import identified
 from scoreline.operators.ranking import number_rows
 from scoreline.plans.editions import named_editions
+from scoreline.session import room_for
 from scoreline.sources import storage
 from scoreline.sources.keyed_table import KeyedTable
 from scoreline.sources.layers import Layer, side_by_side
@@ -86,6 +86,10 @@ class AppearanceMart:
 
     def build(self, lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> None:
         """Extend the dimensions, and only then replace the facts, so that no fact ever refers to a missing member."""
+        with room_for(lines):
+            self._build(lines, matches, editions, rules)
+
+    def _build(self, lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> None:
         # In this order the appearances compress well, both here and in the shuffles that follow.
         ordered = appearances(lines, rules).sortWithinPartitions(*PLAYER_KEY, "match_id")
         played = materialize(ordered, "appearances")
@@ -109,6 +113,8 @@ class AppearanceMart:
     def read(self) -> DataFrame:
         """Every fact with the values of its members."""
         teams, players, editions = (dimension.table.read() for dimension in self.dimensions.values())
-        members = {"team_key": teams, "player_key": players.drop("team_initials"), "edition_key": editions}
-        described = reduce(lambda facts, key: facts.join(members[key], key), members, self._layer.read("facts"))
-        return described.select("match_id", *members, *PLAYER_KEY, *EDITION_KEY, "wc_name", *MEASURES)
+        # Teams meet their players first, which spares the facts a shuffle.
+        keys, members = ["team_key", "player_key"], players.join(teams, "team_initials")
+        named = group_by_group(lambda facts, known: facts.join(known, keys), keys, self._layer.read("facts"), members)
+        described = named.join(editions, "edition_key")
+        return described.select("match_id", *keys, "edition_key", *PLAYER_KEY, *EDITION_KEY, "wc_name", *MEASURES)

@@ -70,6 +70,12 @@ def test_people_are_linked_in_as_many_partitions_as_the_lines_need(spark, run, s
     assert spark.conf.get(PARTITIONS) == "1"
 
 
+def test_the_mart_is_built_in_as_many_partitions_as_the_lines_need(run, stored):
+    facts = run("build_appearance_mart", **TABLES).select("match_id", "team_initials", "player_name", "wc_name")
+    assert_rows(facts, [(match, team, name, "Host 2000") for match in MATCHES for team in TEAMS for name in NAMES])
+    assert stored["appearances"].partitions == stored["facts"].partitions == 3
+
+
 def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they_need(spark, run, stored):
     names = ["A. ORT", "Al ORT", "Al ORX"]
     lines = [line(1, "AAA", name, shirt_number=shirt) for name in names for shirt in range(80, 0, -1)]
