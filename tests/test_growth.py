@@ -76,6 +76,11 @@ def test_the_mart_is_built_in_as_many_partitions_as_the_lines_need(run, stored):
     assert stored["appearances"].partitions == stored["facts"].partitions == 3
 
 
+def test_squads_are_compared_in_as_many_partitions_as_the_lines_need(run, stored):
+    assert_rows(run("similar_squads", **TABLES), [(1, 2000, "AAA", 1, 2000, "BBB", 1.0)])
+    assert stored["members"].partitions == stored["placed"].partitions == 3
+
+
 def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they_need(spark, run, stored):
     names = ["A. ORT", "Al ORT", "Al ORX"]
     lines = [line(1, "AAA", name, shirt_number=shirt) for name in names for shirt in range(80, 0, -1)]
