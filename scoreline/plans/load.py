@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.plans import dashboard
+from scoreline.session import room_for
 from scoreline.sources.layers import Layer
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import TRANSFORMED_LAYER
@@ -30,7 +31,8 @@ def publish(
         "scorers": lambda: dashboard.alltime_scorers(inputs["scorers"]),
         "general": lambda: inputs["main"],
     }
-    return outputs.write_all(datasets, lambda dataset: tables[dataset]())
+    with room_for(*inputs.values()):
+        return outputs.write_all(datasets, lambda dataset: tables[dataset]())
 
 
 def show_preview(published: Mapping[str, DataFrame], rows: int = 20) -> None:

@@ -81,6 +81,14 @@ def test_squads_are_compared_in_as_many_partitions_as_the_lines_need(run, stored
     assert stored["members"].partitions == stored["placed"].partitions == 3
 
 
+def test_a_release_is_published_in_as_many_partitions_as_its_scorers_need(run, stored):
+    names, late = [f"PLAYER {number}" for number in range(240)], report(8000, *TEAMS, 240, 0)
+    lines = [line(8000, "AAA", name, "G1'", received_at=late["received_at"]) for name in names]
+    changes = run("dashboard_release_diff", editions=TABLES["editions"], match_results=[late], player_lines=lines)
+    assert_rows(changes.select("player_name", "change_kind"), [(name, "added") for name in names])
+    assert stored["totals"].partitions == 3
+
+
 def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they_need(spark, run, stored):
     names = ["A. ORT", "Al ORT", "Al ORX"]
     lines = [line(1, "AAA", name, shirt_number=shirt) for name in names for shirt in range(80, 0, -1)]
