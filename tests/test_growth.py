@@ -99,6 +99,13 @@ def test_spellings_are_stored_in_order_and_grouped_in_as_many_partitions_as_they
     assert stored["patterns"].partitions == 3
 
 
+def test_the_transformation_has_as_many_partitions_as_its_largest_input_needs(spark, run, stored):
+    run("run_transform_stage", **TABLES)
+    scorers = spark.read.parquet(stored["scorers"].path).select("team_initials", "player_name", "total_goals")
+    assert_rows(scorers, [(team, name, 10) for team in TEAMS for name in NAMES])
+    assert stored["scorers"].partitions == stored["teams"].partitions == 3
+
+
 def test_players_with_too_few_starts_are_not_carried_into_the_pairing(spark, run, stored):
     starts = {"KAL": MATCHES, "ORT": [*MATCHES, 11], "VEN": [*MATCHES[1:], *MATCHES[1:]]}
     lines = [line(match, "AAA", name) for name, matches in starts.items() for match in matches]
