@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,28 +19,39 @@ from scoreline.streaming.goals import LINE_COLUMNS, REPORT_COLUMNS, GoalAttribut
 # micro-batch takes a minute or so, which is what a stop can lose.
 MIN_LINES_PER_TASK, MAX_LINES_PER_TASK = 10_000, 500_000
 
+# Beyond this many state partitions, twice as many take four times the lines.
+FEW_TASKS = 4
+
 
 def _day() -> Column:
     return F.unix_date(F.col("received_at").cast("date"))
 
 
+def _periods_and_tasks(n_lines: int, min_periods: int, max_tasks: int) -> tuple[int, int]:
+    """How many periods and state partitions the lines get.
+
+    Every stateful task reports a metric for every state partition, so what a micro-batch sends to the driver grows with
+    the square of their number. They therefore grow with the square root of a period's lines, which keeps these reports
+    in proportion to the input on a cluster of any width. Once the tasks are full, more lines make more periods.
+    """
+    max_tasks = min(max_tasks, FEW_TASKS * ceil(MAX_LINES_PER_TASK / MIN_LINES_PER_TASK))
+    n_periods = max(min_periods, ceil(n_lines / (max_tasks * MAX_LINES_PER_TASK)))
+    worthwhile = n_lines // (n_periods * MIN_LINES_PER_TASK) + 1
+    return n_periods, min(max_tasks, worthwhile, isqrt(FEW_TASKS * worthwhile))
+
+
 def replay_attribution(lines: DataFrame, reports: DataFrame, min_periods: int = 3) -> DataFrame:
     """Feed the tables to ``GoalAttribution`` period by period, finish it, and return its result.
 
     Periods are runs of days with about equally many lines. Each is one micro-batch, which also drops the state that
-    lies behind the watermark.
-
-    Every stateful task reports a metric for every state partition, so what a micro-batch sends to the driver grows with
-    the square of their number. They are therefore no more than the cores, and more lines make more periods instead.
+    lies behind the watermark. The state has no more partitions than the session has cores.
     """
     spark = lines.sparkSession
     lines = filled(lines_with_goal(lines), "received_at").select(LINE_COLUMNS)
     reports = filled(reports, "match_id", "received_at").select(REPORT_COLUMNS)
 
-    n_lines = lines.count()
     max_tasks = min(int(spark.conf.get(PARTITIONS)), spark.sparkContext.defaultParallelism)
-    n_periods = max(min_periods, ceil(n_lines / (max_tasks * MAX_LINES_PER_TASK)))
-    n_tasks = min(max_tasks, n_lines // (n_periods * MIN_LINES_PER_TASK) + 1)
+    n_periods, n_tasks = _periods_and_tasks(lines.count(), min_periods, max_tasks)
     shares = [number / n_periods for number in range(1, n_periods + 1)]
     last_days = lines.agg(F.percentile_approx(_day(), shares)).first()[0] or []
     period = F.size(F.filter(constant_array(last_days[:-1], "int"), lambda last_day: last_day < _day()))

@@ -184,3 +184,19 @@ def test_a_replay_keeps_no_more_state_partitions_than_cores(spark, configure, mo
     paired = replay.replay_attribution(lines, reports, min_periods=1)
     assert_rows(paired.select("match_id", "paired"), [(i, i < 12) for i in range(1, 13)])
     assert {folder.name for folder in tmp_path.glob("job/checkpoint/state/*/[0-9]*")} == {"0", "1"}
+
+
+@pytest.mark.parametrize(("n_lines", "n_partitions"), [(4, 4), (16, 8)])
+def test_four_times_the_lines_get_twice_the_state_partitions_on_a_wide_cluster(
+    spark, configure, monkeypatch, tmp_path, n_lines, n_partitions
+):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 20)
+    monkeypatch.setattr(replay, "MIN_LINES_PER_TASK", 1)
+    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path))
+    lines = frame(spark, "player_lines", [line(i, "AAA", "ORT", "G1'", received_at=day(i)) for i in range(n_lines)])
+    reports = frame(spark, "match_results", [report(i, "AAA", "BBB", 1, 0) for i in range(1, n_lines)])
+
+    paired = replay.replay_attribution(lines, reports, min_periods=1)
+    assert_rows(paired.select("match_id", "paired"), [(i, i > 0) for i in range(n_lines)])
+    assert len({folder.name for folder in tmp_path.glob("job/checkpoint/state/*/[0-9]*")}) == n_partitions
