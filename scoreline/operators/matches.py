@@ -19,6 +19,9 @@ INITIALS = ["home_team_initials", "away_team_initials"]
 GOALS = ["home_team_goals", "away_team_goals"]
 CHANGE_ORDER = ["changed_at", "change_id"]
 
+# What a report says besides who played whom at which stage, and how it ended.
+CIRCUMSTANCES = ["round_id", "kickoff", "stadium", "attendance", "received_at"]
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have a match id."""
@@ -35,6 +38,14 @@ def distinct_reports(matches: DataFrame) -> DataFrame:
     return identified(matches).distinct()
 
 
+def condensed(reports: DataFrame) -> DataFrame:
+    """Put one 64-bit digest in place of the circumstances, for jobs that only tell a match's reports apart by them."""
+    names = [name for name in CIRCUMSTANCES if name in reports.columns]
+    # The hash skips nulls, so it is also told where they stand.
+    parts = (part for name in names for part in (F.isnull(name), F.col(name)))
+    return reports.withColumn("_circumstances", F.xxhash64("match_id", *parts)).drop(*names)
+
+
 def scored_reports(matches: DataFrame) -> DataFrame:
     """The distinct reports that have both teams' initials and goals."""
     return distinct_reports(with_score(matches))

@@ -9,7 +9,7 @@ from scoreline.functions import outcomes
 from scoreline.functions.outcomes import DRAW, LOSS, WIN
 from scoreline.functions.text import first_word
 from scoreline.operators.groups import group_by_group
-from scoreline.operators.matches import distinct_reports, identified, sides
+from scoreline.operators.matches import condensed, distinct_reports, identified, sides
 from scoreline.plans.editions import named_editions
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY, PLACINGS, TRANSFORMED_LAYER
@@ -95,7 +95,7 @@ def team_standings(matches: DataFrame, editions: DataFrame, rules: Rulebook, *,
             .agg(*_outcome_counts(), F.sum("team_goals").alias("team_goals"), F.max("stage_ordinal").alias("reach"))
         )
 
-    records = group_by_group(summed, EDITION_KEY, identified(matches))
+    records = group_by_group(summed, EDITION_KEY, condensed(identified(matches)))
     final_stage = outcomes.final_stage(F.col("reach"), outcomes.place_of(F.col("team_name"), PLACINGS))
     placed = records.join(named_editions(editions), EDITION_KEY, "left").withColumns(
         {"wc_year": F.col("edition_year"), "final_stage": final_stage}

@@ -41,6 +41,13 @@ def test_the_team_table_reads_the_reports_once_and_forces_no_broadcast(archive,
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan)
 
 
+def test_the_team_table_shuffles_the_reports_without_their_circumstances(archive, plan_of):
+    plan = plan_of(standings.team_standings(archive.matches, archive.editions, archive.rules))
+    after_shuffle, shuffle, _ = plan.partition("REPARTITION_BY_NUM")
+    assert shuffle and "home_team_goals" in after_shuffle
+    assert not re.search("round_id|kickoff|stadium|attendance|received_at", after_shuffle)
+
+
 def test_the_scorer_table_reads_only_the_columns_that_it_needs(archive, plan_of):
     plan = plan_of(scorers.scorer_totals(archive.lines, archive.matches, archive.editions, archive.rules))
     (lines,), (reports,) = scans_of("player_lines", plan), scans_of("match_results", plan)

@@ -8,7 +8,7 @@ from scoreline.plans import standings
 from scoreline.quality import reconciliation, validation
 from scoreline.sources.archive import Archive
 from scoreline.sources.schemas import PLACINGS
-from tests.support import assert_rows, frame, report, rulebook
+from tests.support import assert_rows, day, frame, report, rulebook
 
 KNOCK_OUTS = [
     report(1, "ALB", "NEW BOR", 1, 1, stage="Round of 16", win_conditions="New Bor win on penalties (3 - 4) "),
@@ -26,6 +26,14 @@ def test_the_repairs_find_the_winners_that_the_first_word_misses(spark, repaired
     assert_rows(table.where("w = 1").select("team_initials"), [(team,) for team in winners])
 
 
+def test_reports_that_differ_only_in_their_circumstances_each_count_once(spark):
+    changes = [{}, {"round_id": 7}, {"attendance": 7}, {"stadium": ""}, {"kickoff": None}, {"received_at": None}]
+    versions = [report(1, "ALB", "BOR", 2, 0, **change) for change in [*changes, {"received_at": day(2)}]]
+    matches, editions = frame(spark, "match_results", versions * 2), frame(spark, "editions", [])
+    table = standings.team_standings(matches, editions, rulebook(spark))
+    assert_rows(table.select("team_initials", "w", "l", "team_goals"), [("ALB", 7, 0, 14), ("BOR", 0, 7, 0)])
+
+
 def test_each_misjudged_side_is_given_its_cause(spark):
     misjudged = validation.misjudged_sides(frame(spark, "match_results", KNOCK_OUTS), rulebook(spark))
     expected = [
