@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.operators.blocks import dense_rank, with_running
 from scoreline.operators.groups import group_by_group, joins_in_place
-from scoreline.operators.lines import PLAYER_KEY, SIDE_KEY, lines_with_goal, scoring_lines
+from scoreline.operators.lines import LINE_KEY, PLAYER_KEY, SIDE_KEY, lines_with_goal, scoring_lines
 from scoreline.operators.matches import identified, sides
 from scoreline.plans.editions import named_editions
+from scoreline.session import PARTITIONS, configured, partitions_for
 from scoreline.sources.rulebook import Rulebook
 from scoreline.sources.schemas import EDITION_KEY, TRANSFORMED_LAYER
 
 _NAMED_EDITION = ["competition_id", "wc_name"]
 
 
+@contextmanager
+def goal_lines_at_hand(lines: DataFrame) -> Iterator[DataFrame]:
+    """Read the lines once, and keep those with a goal for a block whose shuffles have room for all the lines.
+
+    The scorer table passes over its lines up to three times, but needs only these few. They wait on the executors'
+    disks in the partitions in which they were read, so they take no memory and no task gets more of them.
+    """
+    spark = lines.sparkSession
+    # An Observation object would leave the session unserializable, and Spark ML sends it along with some models.
+    goal_lines = lines_with_goal(lines.select(LINE_KEY).observe("n_lines", F.count("*")))
+    try:
+        goal_lines.persist(StorageLevel.DISK_ONLY).write.format("noop").mode("append").save()
+        n_lines = goal_lines._jdf.queryExecution().observedMetrics().apply("n_lines").getLong(0)
+        with configured(spark, {PARTITIONS: str(partitions_for(spark, n_lines))}):
+            yield goal_lines
+    finally:
+        goal_lines.unpersist()
+
+
 def scorer_totals(lines: DataFrame, matches: DataFrame, editions: DataFrame, rules: Rulebook) -> DataFrame:
     """Goals and penalty goals per edition, team and player, under repaired and unified names.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scoreline.plans.editions import edition_table
-from scoreline.plans.scorers import edition_scorers
+from scoreline.plans.scorers import edition_scorers, goal_lines_at_hand
 from scoreline.plans.standings import team_standings
 from scoreline.session import room_for
 from scoreline.sources.layers import Layer
@@ -46,9 +47,12 @@ def transform_tables(
 ) -> dict[str, DataFrame]:
     """Like ``transform``, for raw datasets that are already at hand."""
     builders = {"main": edition_table, "teams": partial(team_standings, repaired=repaired), "scorers": edition_scorers}
+    tables = {name: rows for name, rows in inputs.items() if name != "player_lines"}
 
     def build(dataset: str) -> DataFrame:
-        return builders[dataset](*(inputs[name] for name in INPUTS[dataset]), rules)
+        return builders[dataset](*(tables[name] for name in INPUTS[dataset]), rules)
 
-    with room_for(*inputs.values()):
+    with room_for(*tables.values()), ExitStack() as kept:
+        if "scorers" in datasets:
+            tables["player_lines"] = kept.enter_context(goal_lines_at_hand(inputs["player_lines"]))
         return transformed.write_all(datasets, build)

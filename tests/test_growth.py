@@ -106,6 +106,13 @@ def test_the_transformation_has_as_many_partitions_as_its_largest_input_needs(sp
     assert stored["scorers"].partitions == stored["teams"].partitions == 3
 
 
+@pytest.mark.parametrize("n_goals", [0, 1])
+def test_lines_without_a_goal_or_a_match_count_towards_the_transformation_s_partitions(run, stored, n_goals):
+    lines = [line(1, "AAA", "KAL"), line(None, None, None)] * 120 + [line(1, "AAA", "ORT", "G1'")] * n_goals
+    assert run("transform_edition_scorers", **TABLES | {"player_lines": lines}).count() == n_goals
+    assert stored["scorers"].partitions == 3
+
+
 def test_players_with_too_few_starts_are_not_carried_into_the_pairing(spark, run, stored):
     starts = {"KAL": MATCHES, "ORT": [*MATCHES, 11], "VEN": [*MATCHES[1:], *MATCHES[1:]]}
     lines = [line(match, "AAA", name) for name, matches in starts.items() for match in matches]
