dashboard_release_diff: find oversized groups with one aggregation

Symptom: Each search for oversized groups worked out the group sizes twice, and a ranking with a very large group scanned its rows three times for them.
Evidence: On 6.5 million lines, the nine searches took 43 of the query's 145 stages.
Fix: Take the total and the largest groups from one aggregation, shared by group_by_group and with_running, and split the rows with a filter instead of two joins. The thresholds are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2020 -> 1882 s, shuffle 4.31 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.10 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 276 -> 276 MB; at 6 GB of input CPU 6641 -> 3683 s, shuffle 27.75 -> 26.48 GB, spill 0.00 -> 0.00 GB, read 33.34 -> 30.08 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 2000 -> 1139 s, shuffle 4.35 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 276 -> 276 MB.

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scoreline.operators.groups import largest_groups
 from scoreline.operators.joins import join_on
 from scoreline.sources.workspace import materialize
 
@@ -171,11 +172,11 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], **funct
         return over_blocks(df, by, order, **functions)
 
     rows = materialize(df, "groups")
-    sizes = rows.groupBy(*by).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total or largest * _n_tasks(df) <= total:
+    n_rows, sizes = largest_groups(rows, by, _n_tasks(df))
+    too_large = [digest for digest, size in sizes.items() if size * _n_tasks(df) > n_rows]
+    if not too_large:
         return _over_groups(rows, by, order, functions)
 
-    too_large = F.broadcast(sizes.where(F.col("count") * _n_tasks(df) > total))
-    whole = _over_groups(join_on(rows, too_large, by, "left_anti"), by, order, functions)
-    return whole.unionByName(over_blocks(join_on(rows, too_large, by, "left_semi"), by, order, **functions))
+    is_large = F.xxhash64(*by).isin(too_large)
+    whole = _over_groups(rows.where(~is_large), by, order, functions)
+    return whole.unionByName(over_blocks(rows.where(is_large), by, order, **functions))

@@ -28,13 +28,27 @@ def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
     return configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
 
 
+def largest_groups(rows: DataFrame, keys: Sequence[str], n_groups: int, above: int = 0) -> tuple[int, dict[int, int]]:
+    """The number of rows, and the sizes of the ``n_groups`` largest groups of more than ``above`` rows, by digest.
+
+    Every row also counts under the null digest, so that one aggregation gives both the sizes and their total.
+    """
+    sizes = rows.select(F.explode(F.array(F.xxhash64(*keys), F.lit(None))).alias("digest")).groupBy("digest").count()
+    largest = sizes.where(F.isnull("digest") | (F.col("count") > above)).orderBy(F.desc("count")).limit(n_groups + 1)
+    # Gathered by a task, so that the candidates of all the partitions do not come to this process.
+    found = dict(largest.agg(F.collect_list(F.struct("digest", "count"))).first()[0])
+    return found.pop(None, 0), found
+
+
 def _measured(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
     """The number of rows, and digests of the groups with more than one task's share, which are fewer than the tasks."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("digest")).count()
-    share = sizes.agg(F.sum("count")).scalar() / int(rows.sparkSession.conf.get(PARTITIONS))
-    is_large = F.col("count") > F.least(F.greatest(share, F.lit(ROWS_PER_TASK)), F.lit(MAX_ROWS_PER_TASK))
-    marked = sizes.select("count", F.when(is_large, F.col("digest")).alias("large"))
-    return tuple(marked.agg(F.zeroifnull(F.sum("count")), F.collect_list("large")).first())
+    n_tasks, small = int(rows.sparkSession.conf.get(PARTITIONS)), min(ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    n_rows, sizes = largest_groups(rows, keys, n_tasks, above=small)
+    share = min(max(n_rows / n_tasks, ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+    if sum(size > share for size in sizes.values()) == n_tasks:
+        # The session has too few partitions for these rows, so further groups may be too large.
+        _, sizes = largest_groups(rows, keys, partitions_for(rows.sparkSession, n_rows), above=small)
+    return n_rows, [digest for digest, size in sizes.items() if size > share]
 
 
 def group_by_group(

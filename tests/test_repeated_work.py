@@ -8,12 +8,16 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from scoreline.operators.groups import group_by_group
+from scoreline.operators.ranking import number_rows
 from scoreline.plans import scorers, transform
 from scoreline.session import PARTITIONS
 from scoreline.sources.archive import Archive
 from scoreline.sources.layers import Layer
-from tests.support import assert_rows, edition, line, report, rows_of, write_archive
+from tests.support import assert_rows, edition, line, report, rows_of, table_of, write_archive
 
 
 @contextmanager
@@ -75,3 +79,39 @@ def test_the_session_can_still_travel_with_a_model_after_lines_were_kept(spark,
     streams = spark._jvm.java.io
     with scorers.goal_lines_at_hand(Archive(spark, hostile_archive).lines):
         streams.ObjectOutputStream(streams.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
+
+
+@pytest.mark.parametrize("n_rows, team", [(1000, "id"), (1000, "NULL"), (0, "id")])
+def test_groups_are_sized_by_one_aggregation(spark, any_team_size, n_rows, team):
+    rows = spark.range(n_rows, numPartitions=2).selectExpr(f"bigint({team}) AS team")
+    with metered(spark) as work:
+        counts = group_by_group(lambda group: group.groupBy("team").count(), ["team"], rows)
+    assert work.stages <= 3
+    assert work.rows == n_rows
+    assert rows_of(counts) == rows_of(rows.groupBy("team").count())
+
+
+def test_large_groups_are_all_left_spread_even_if_they_outnumber_the_partitions(spark, configure, monkeypatch):
+    configure({PARTITIONS: "2"})
+    for module in ("scoreline.session", "scoreline.operators.groups"):
+        monkeypatch.setattr(f"{module}.MAX_ROWS_PER_TASK", 100)
+    rows = spark.range(1000, numPartitions=10).selectExpr("id % 5 AS team")
+    tasks = rows_of(group_by_group(lambda group: group, ["team"], rows), F.spark_partition_id())
+    assert list(tasks.values()) == [100] * 10
+
+
+def test_a_window_with_a_large_group_sizes_its_groups_once(spark):
+    rows = spark.range(1000).selectExpr("IF(id % 2 = 0, NULL, id) AS team", "id")
+    with metered(spark) as work:
+        numbered = rows_of(number_rows(rows, ["team"], ["id"], "n"))
+    # The rows are stored, sized, sampled and read by both windows; the large half is then read back twice.
+    assert work.rows <= 6 * 1000
+    assert numbered == rows_of(rows.withColumn("n", F.row_number().over(Window.partitionBy("team").orderBy("id"))))
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 60])
+def test_a_window_keeps_apart_the_groups_that_differ_only_in_where_their_null_stands(spark, n_rows):
+    keys = [("a", None)] * 50 + [(None, "a"), (None, None), ("a", "a"), ("", None), ("b", "c")] * 2
+    rows = table_of(spark, "x string, y string, position int", [(*key, 1) for key in keys[:n_rows]])
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("x", "y").orderBy("position")))
+    assert rows_of(number_rows(rows, ["x", "y"], ["position"], "n")) == rows_of(expected)
