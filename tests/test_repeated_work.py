@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreline.operators.groups import group_by_group
 from scoreline.operators.ranking import number_rows
 from scoreline.plans import scorers, transform
-from scoreline.session import PARTITIONS
+from scoreline.session import PARTITIONS, room_for
 from scoreline.sources.archive import Archive
 from scoreline.sources.layers import Layer
 from tests.support import assert_rows, edition, line, report, rows_of, table_of, write_archive
@@ -115,3 +115,13 @@ def test_a_window_keeps_apart_the_groups_that_differ_only_in_where_their_null_st
     rows = table_of(spark, "x string, y string, position int", [(*key, 1) for key in keys[:n_rows]])
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("x", "y").orderBy("position")))
     assert rows_of(number_rows(rows, ["x", "y"], ["position"], "n")) == rows_of(expected)
+
+
+@pytest.mark.parametrize("sizes, partitions", [((150, 250, 0), 3), ((250, 250), 3), ((0, 0), 1)])
+def test_tables_are_counted_together_with_null_and_repeated_rows(spark, configure, monkeypatch, sizes, partitions):
+    configure({PARTITIONS: "1"})
+    monkeypatch.setattr("scoreline.session.MAX_ROWS_PER_TASK", 100)
+    tables = [spark.range(size).selectExpr(f"NULL AS column_{size}") for size in sizes]
+    with metered(spark) as work, room_for(*tables):
+        assert int(spark.conf.get(PARTITIONS)) == partitions
+    assert work.stages <= 2
